@@ -11,7 +11,7 @@ from yearmark.features.vocabulary import VocabularyRule
 from yearmark.functions.hashing import hashed_cells
 from yearmark.functions.lists import joined
 from yearmark.functions.sparse import cell, drop_zeros, map_values, unit_length
-from yearmark.functions.text import terms
+from yearmark.functions.text import strip_accents, terms
 
 WEIGHTINGS = ("count", "unit", "tfidf")
 
@@ -106,6 +106,7 @@ class Terms(LearnedBlock):
     fill: str = ""
     min_df: int = 1
     max_df_share: float = 1.0
+    keep_accents: bool = True
 
     def __post_init__(self) -> None:
         if self.weighting not in WEIGHTINGS:
@@ -114,7 +115,7 @@ class Terms(LearnedBlock):
     def rule(self) -> VocabularyRule:
         text = F.when(F.col(self.column).isNotNull(), joined(self.column)).otherwise(self.fill)
         return VocabularyRule(
-            terms(text),
+            terms(text if self.keep_accents else strip_accents(text)),
             self.learn_where,
             exclude=self.stop_words,
             max_size=self.max_terms,

@@ -140,15 +140,16 @@ def learn_vocabularies(df: DataFrame, rules: Sequence[VocabularyRule]) -> list[V
 def _count_items(df: DataFrame, rules: Sequence[VocabularyRule]) -> DataFrame:
     """(rule, item, occurrences, df). The null item's df is the number of rows that the rule saw."""
     lists = df.select(*[F.when(F.expr(r.where), r.items).alias(f"items_{i}") for i, r in enumerate(rules)])
+    channel = "struct({} as rule, {} as once_per_row, {} as items)"
     channels, admitted = [], F.expr("item is null")
     for number, rule in enumerate(rules):
-        channels.append(f"{number}, false, items_{number}")
+        channels.append(channel.format(number, "false", f"items_{number}"))
         if rule.counts_rows:
-            channels.append(f"{number}, true, array_union(items_{number}, array(null))")
+            channels.append(channel.format(number, "true", f"array_union(items_{number}, array(null))"))
         often = F.expr(f"rule = {number} and occurrences >= {rule.min_count} and coalesce(df, 1) >= {rule.min_df}")
         admitted |= often & ~F.array_contains(constant_array(rule.exclude, "string"), F.col("item"))
     return (
-        lists.selectExpr(f"stack({len(channels)}, {', '.join(channels)}) as (rule, once_per_row, items)")
+        lists.selectExpr(f"inline(array({', '.join(channels)}))")
         .selectExpr("rule", "once_per_row", "explode(items) as item")
         .groupBy("rule", "item")
         .agg(F.expr("count_if(not once_per_row) as occurrences"), F.expr("nullif(count_if(once_per_row), 0) as df"))

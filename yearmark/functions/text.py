@@ -1,5 +1,7 @@
 """Expressions over free text."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,12 +12,21 @@ TERM_PATTERN = f"[{WORD_CHARACTERS}]{{2,}}"
 # The years 1950 to 2022.
 YEAR_PATTERN = "19[5-9][0-9]|20[01][0-9]|202[0-2]"
 
+ACCENTED_LATIN = (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00))
+
 
 def terms(text: Column | str) -> Column:
     """Lower-cased runs of two or more letters, numbers or underscores. Null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
 
 
+def strip_accents(text: Column | str) -> Column:
+    """Replace accented Latin letters by their base letters, and drop combining marks."""
+    decomposed = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in ACCENTED_LATIN}
+    bases = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1}
+    return F.regexp_replace(F.translate(text, "".join(bases), "".join(bases.values())), r"\p{Mn}", "")
+
+
 def text_length(text: Column | str, fill: str = "") -> Column:
     """Code points of the lower-cased text, with `fill` standing in for null."""
     return F.length(F.lower(F.coalesce(text, F.lit(fill))))

@@ -1,5 +1,6 @@
 """Reshaping tables: missing values, schemas, unions and joins on a row key."""
 
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+log = logging.getLogger(__name__)
+
 
 def fill_missing(df: DataFrame, fillers: Mapping[str, Any]) -> DataFrame:
     """Replace nulls by a constant per column. Unlike `fillna`, this also fills lists."""
@@ -38,14 +41,11 @@ def align_schema(df: DataFrame, schema: StructType, fill: Any = 0) -> DataFrame:
     return df.select(*[aligned(field.name, field.dataType).alias(field.name) for field in schema])
 
 
-def repeated_columns(df: DataFrame) -> list[str]:
-    """The names that occur more than once."""
-    return [name for name, n in Counter(df.columns).items() if n > 1]
-
-
 def dedupe_columns(df: DataFrame) -> DataFrame:
-    """Keep the first column of every name."""
+    """Keep the first column of every name, and warn of the names that were repeated."""
     names = df.columns
+    if repeated := [name for name, n in Counter(names).items() if n > 1]:
+        log.warning("dropping repeats of the columns %s", repeated)
     numbered = df.toDF(*[f"c{i}" for i in range(len(names))])
     return numbered.select(*[F.col(f"c{names.index(name)}").alias(name) for name in dict.fromkeys(names)])
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.features.bins import UniformBins
-from yearmark.features.blocks import Names
+from yearmark.features.blocks import Category, Names
 from yearmark.features.featurizer import Featurizer
 from yearmark.functions.lists import joined
 from yearmark.jobs import job
@@ -13,13 +13,15 @@ from yearmark.plans.feature_sets import (
     ENTRYTYPE,
     FREQUENT_AUTHORS,
     FREQUENT_EDITORS,
+    KEY,
     KEY_WITH_ORIGIN,
     MEASURES,
     PUBLISHER,
     all_papers,
+    train_papers,
     with_measures,
 )
-from yearmark.sources.tables import read_both
+from yearmark.sources.tables import RECORD_COLUMNS, read_both
 
 ENTRY_TYPES = ("article", "inproceedings", "proceedings")
 
@@ -56,6 +58,22 @@ def one_hot_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
+def one_hot_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One-hot encode the whole values of all six columns of the labelled input, in one range of slots."""
+    papers = train_papers(spark, input_dir)
+    encoder = Featurizer([Category(column, fill="") for column in RECORD_COLUMNS], KEY).fit(papers)
+    return encoder.entries(papers, *KEY).select(*KEY, "block", "slot")
+
+
+@job
+def entrytype_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sum each entry type's indicator in both inputs, to check that they hold the same kinds of paper."""
+    papers = read_both(spark, input_dir)
+    indicators = Featurizer([ENTRYTYPE], KEY_WITH_ORIGIN).fit(papers).entries(papers, "origin")
+    return indicators.groupBy("origin", "item", "slot").agg(F.sum("value").cast("bigint").alias("total"))
+
+
 @job
 def author_indicators(spark: SparkSession, input_dir: str, *, authors: Names = FREQUENT_AUTHORS) -> DataFrame:
     """Encode each author list as indicators of the frequent authors."""

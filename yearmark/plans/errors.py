@@ -16,9 +16,10 @@ from yearmark.models.trees import Forest
 from yearmark.operators.distributions import histogram, kernel_density
 from yearmark.operators.feature_stats import Target, describe_features, line_fits, non_binary
 from yearmark.operators.ordering import magnitude, top_by_magnitude, with_rank
+from yearmark.operators.relational import exclude_rows
 from yearmark.operators.residuals import error_cohort, outlier_side, summarize_errors, with_error
 from yearmark.plans.experiments import Experiment, labelled, with_figures
-from yearmark.plans.feature_sets import UNKNOWN, standard_encoder, with_measures
+from yearmark.plans.feature_sets import KEY, MEASURES, UNKNOWN, standard_encoder, with_measures
 from yearmark.runtime import materialize, materialize_with, together
 from yearmark.sources.outputs import Output, publish
 from yearmark.sources.tables import read_train
@@ -52,6 +53,22 @@ def residual_outliers(spark: SparkSession, input_dir: str, *, predictions: str |
     )
 
 
+@job
+def large_errors(
+    spark: SparkSession, input_dir: str, *, years: float = 10, predictions: str | None = None
+) -> DataFrame:
+    """List the papers that a model misses by more than some years, with their numeric features."""
+    missed = _errors(spark, input_dir, predictions).where(F.abs("error") > years)
+    return missed.select("paper_id", "year", "predicted", "error", *MEASURES)
+
+
+@job
+def papers_without_outliers(spark: SparkSession, input_dir: str, *, predictions: str | None = None) -> DataFrame:
+    """Give the labelled input without the papers whose error is an outlier, as a cleaner training set."""
+    outliers = residual_outliers(spark, input_dir, predictions=predictions)
+    return exclude_rows(read_train(spark, input_dir), outliers, KEY)
+
+
 @job
 def error_cohort_profiles(spark: SparkSession, input_dir: str, *, predictions: str | None = None) -> DataFrame:
     """Describe every standard feature among the papers with high errors and among those with low ones."""

@@ -143,4 +143,5 @@ def _standard_line_fits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _best_fits(fits: DataFrame, k: int) -> DataFrame:
-    return top(fits.where(F.col("r2").isNotNull()), [F.col("r2").desc(), *FEATURE], k)
+    """The closest fits, compared after rounding so that floating-point noise cannot decide a tie."""
+    return top(fits.where(F.col("r2").isNotNull()), [F.rint(F.col("r2") * 1e12).desc(), *FEATURE], k)

@@ -1,5 +1,7 @@
 """Jobs that describe the papers exactly. Repeated records count, and texts compare as they are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from yearmark.operators.profile import (
 from yearmark.operators.relational import fill_missing, melt, stack
 from yearmark.plans.experiments import labelled
 from yearmark.plans.feature_sets import FREQUENT, MEASURES, UNKNOWN, train_papers, with_measures
-from yearmark.runtime import materialize
+from yearmark.runtime import local_frame, materialize
 from yearmark.sources.tables import read_both, read_test, read_train
 
 
@@ -48,6 +50,20 @@ def category_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_rank(counts, [F.col("n").desc(), "value"], by=["column_name"])
 
 
+@job
+def distinct_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the distinct entry types and publishers of the labelled input, null among them."""
+    columns = {name: F.col(name) for name in ("entrytype", "publisher")}
+    return melt(read_train(spark, input_dir), columns, "column_name").distinct()
+
+
+@job
+def year_quantiles(spark: SparkSession, input_dir: str, *, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """Give exact, linearly interpolated percentiles of the year."""
+    levels = {f"p{percent}": percent / 100 for percent in percents}
+    return Distribution.of(read_train(spark, input_dir), "year").quantiles(**levels)
+
+
 @job
 def year_histogram(spark: SparkSession, input_dir: str, *, bins: int = 30) -> DataFrame:
     """Give the distribution of years in equal-width bins, as counts and as density."""

@@ -85,7 +85,7 @@ def triage(exports: DataFrame) -> DataFrame:
     rows = parse_files(exports).select(
         "file_id", "file_name", "status", F.posexplode_outer("records").alias("record_no", "record")
     )
-    record = F.col("record")
+    rows, record = rows.where("record_no is not null or status != 'ok'"), F.col("record")
     reason = (
         F.when(F.col("status") == "empty", EMPTY_FILE)
         .when(F.col("status") == "invalid", INVALID_FILE)
