@@ -1,8 +1,8 @@
 """Robust Gaussian-kernel regression for any number of rows.
 
 An exact support vector machine compares all pairs of rows. Here the kernel is approximated
-through a fixed number of landmark rows (Williams and Seeger, 2001), and a linear model under
-Huber's loss is fitted to all rows in the space that they span.
+through a fixed number of landmark rows (Williams and Seeger, 2001), and a linear model is fitted
+to all rows in the space that they span.
 """
 
 from dataclasses import dataclass
@@ -10,19 +10,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.sparse import vector_entries, vector_parts, vector_width
 from yearmark.models.baselines import ConstantModel
-from yearmark.operators.linalg import as_lists, coordinates, dot_products
+from yearmark.operators.linalg import accumulate, coordinates, dot_products
 from yearmark.runtime import Limit, cached, tasks_for
 from yearmark.stages import Stage
 
 ROWS_PER_TASK = (2000, 100_000)
-HUBER_THRESHOLD = 1.35
 # Directions in which the landmarks spread less than this, relative to the widest, are noise.
 SMALLEST_SPREAD = 1e-9
 
@@ -69,15 +66,18 @@ class Landmarks:
 
 @dataclass(eq=False)
 class KernelRegression(Stage, Estimator):
-    """Large errors cost `cost` per unit, against half the squared norm of the fitted function.
+    """Errors cost `cost` per unit beyond `epsilon`, against half the squared norm of the fitted function.
 
-    The kernel is exp(-gamma * squared distance). Unless given, `gamma` is 1 over the number of
-    features times the variance of all feature values, zeros included.
+    The loss is smoothed within twice `epsilon`. The kernel is exp(-gamma * squared distance); unless
+    given, `gamma` is 1 over the number of features times the variance of all their values.
+    Fitting ends once a pass improves the objective by less than the share `tolerance`.
     """
 
     landmarks: int = 400
     cost: float = 1.0
+    epsilon: float = 0.2
     gamma: float | None = None
+    tolerance: float = 1e-4
     max_passes: int = 100
     seed: int = 0
 
@@ -89,24 +89,28 @@ class KernelRegression(Stage, Estimator):
         landmarks = Landmarks.draw(dataset, self.landmarks, gamma, self.seed)
         basis = landmarks.basis()
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf("binary")
         def embed(slots: pa.Array, values: pa.Array) -> pa.Array:
-            return as_lists(landmarks.similarities(slots, values) @ basis)
-
-        embedded = dataset.select(
-            (F.col("label") - mean).alias("label"), array_to_vector(embed(*vector_parts("features"))).alias("features")
-        )
-        # MLlib averages a loss whose slope for large errors is the threshold.
-        solver = LinearRegression(
-            loss="huber",
-            epsilon=HUBER_THRESHOLD,
-            regParam=HUBER_THRESHOLD / (self.cost * n),
-            standardization=False,
-            maxIter=self.max_passes,
-        )
-        with cached(embedded) as rows:
-            fitted = solver.fit(rows.coalesce(tasks_for(dataset.sparkSession, n, *ROWS_PER_TASK)))
-        return KernelModel(landmarks, basis @ fitted.coefficients.toArray(), mean + fitted.intercept)
+            places = np.column_stack([landmarks.similarities(slots, values) @ basis, np.ones(len(slots))])
+            return pa.array(map(np.ndarray.tobytes, places.astype(np.float32)), pa.binary())
+
+        tasks = tasks_for(dataset.sparkSession, n, *ROWS_PER_TASK)
+        with cached(dataset.select("label", embed(*vector_parts("features")).alias("place"))) as rows:
+            solution = self._solve(rows.coalesce(tasks), tasks, start=np.append(np.zeros(basis.shape[1]), mean))
+        return KernelModel(landmarks, basis @ solution[:-1], float(solution[-1]))
+
+    def _solve(self, rows: DataFrame, tasks: int, start: np.ndarray) -> np.ndarray:
+        """Iteratively reweighted least squares, in which each row counts inversely to its last error."""
+        size, solution, previous = len(start), start, np.inf
+        penalties = np.append(np.full(size - 1, 1 / self.cost), 0.0)
+        for _ in range(self.max_passes):
+            sums = accumulate(rows, tasks, (size + 2, size), _add_reweighted, (solution, 2 * self.epsilon))
+            objective = sums[-1, 0] + penalties @ solution**2 / 2
+            solution = np.linalg.solve(sums[:size] + np.diag(penalties), sums[size])
+            if previous - objective <= self.tolerance * objective:
+                break
+            previous = objective
+        return solution
 
 
 @dataclass(eq=False, repr=False)
@@ -131,3 +135,16 @@ def scaled_gamma(dataset: DataFrame, n: int) -> float | None:
     """1 / (features * variance of all their values) over `n` rows; None if nothing varies."""
     scatter = F.sum(F.pow("value", 2)) - F.try_divide(F.pow(F.sum("value"), 2), F.lit(n * vector_width(dataset)))
     return dataset.select(vector_entries("features")).agg(F.when(scatter > 0, n / scatter)).first()[0]
+
+
+def _add_reweighted(total: np.ndarray, batch: pa.RecordBatch, state: tuple[np.ndarray, float]) -> None:
+    """The rows X'WX, then the row X'Wy, then in the last row the summed loss of the current solution."""
+    solution, smooth = state
+    places = np.frombuffer(b"".join(batch["place"].to_pylist()), np.float32).reshape(-1, len(solution))
+    labels = batch["label"].to_numpy()
+    misses = np.abs(labels - places @ solution)
+    roots = np.maximum(misses, smooth) ** -0.5
+    weighted = places * roots[:, None]
+    total[:-2] += weighted.T @ weighted
+    total[-2] += weighted.T @ (labels * roots)
+    total[-1] += np.where(misses < smooth, misses**2 / (2 * smooth), misses - smooth / 2).sum()
