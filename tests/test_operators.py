@@ -13,7 +13,7 @@ from yearmark.operators import linalg, profile, relational, sketches
 from yearmark.operators.distributions import Distribution, histogram, kernel_density
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import top_by_magnitude, with_rank
-from yearmark.operators.splits import consecutive_folds, fold_number, holdout_size, with_holdout
+from yearmark.operators.splits import consecutive_folds, draw_holdout, fold_number, holdout_size
 from yearmark.runtime import local_frame
 
 
@@ -23,6 +23,10 @@ def skewed(spark, rows: int = 3000):
     return spark.range(rows).select((F.col("id") * 2**33).alias("key"), year.cast("int").alias("year"))
 
 
+def with_holdout(df, *arguments, **options):
+    return draw_holdout(df, *arguments, **options).mark(df)
+
+
 def test_missing_lists_are_filled_but_empty_ones_are_not(spark):
     df = local_frame(spark, [(1, None, None), (2, [], ""), (None, [None], "x")], "n int, l array<string>, t string")
     assert tuples(relational.fill_missing(df, {"l": ["?"]})) == [(None, [None], "x"), (1, ["?"], None), (2, [], "")]

@@ -23,6 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="the folder for the job's tables and its result")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as forest.trees=50")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     given = parser.parse_args(arguments)
 
     if given.job is None:
@@ -38,13 +39,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not (given.input and given.output):
         parser.error("a job needs both --input and --output")
     try:
-        options = parse_options(job, given.set)
+        options, settings = parse_options(job, given.set), dict(map(_split, given.conf))
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("yearmark").setLevel(logging.INFO)
-    run(build_session(given.master), job, given.input, given.output, options).read("result").show(truncate=40)
+    spark = build_session(given.master, settings)
+    run(spark, job, given.input, given.output, options).read("result").show(truncate=40)
 
 
 def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str, options: Mapping[str, Any]) -> Output:
@@ -64,14 +66,18 @@ def default_options(job: Job) -> dict[str, Any]:
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """A job's options with NAME=VALUE changes. Values are JSON or plain text; dots reach into settings."""
     options = default_options(job)
-    for assignment in assignments:
-        name, equals, text = assignment.partition("=")
-        if not equals:
-            raise ValueError(f"expected NAME=VALUE, not {assignment!r}")
+    for name, text in map(_split, assignments):
         options = _assign(options, name.split("."), text)
     return options
 
 
+def _split(assignment: str) -> tuple[str, str]:
+    name, equals, text = assignment.partition("=")
+    if not equals:
+        raise ValueError(f"expected NAME=VALUE, not {assignment!r}")
+    return name, text
+
+
 def _assign(current: Any, path: list[str], text: str) -> Any:
     if not path:
         return text if isinstance(current, str) else _parse_value(text)

@@ -53,12 +53,14 @@ class Lasso(Stage, Estimator):
     """Minimises half the mean squared error plus `penalty` times the summed absolute weights.
 
     The intercept is free and features are not rescaled. Fitting ends after `max_passes`, or
-    once the latest passes have improved the loss by less than `min_improvement`.
+    once the latest passes have improved the loss by less than `min_improvement`. Unless
+    `over_rows` is set, passes over a few thousand features read their Gram matrix and not the rows.
     """
 
     penalty: float = 0.1
     max_passes: int = 2000
-    min_improvement: float = 1e-7
+    min_improvement: float = 1e-9
+    over_rows: bool = False
 
     def loss(self, model: LinearModel, rows: DataFrame) -> float | None:
         """The value of the minimised function for a model on some rows."""
@@ -80,7 +82,7 @@ class Lasso(Stage, Estimator):
             regParam=self.penalty,
             elasticNetParam=1.0,
             standardization=False,
-            solver="l-bfgs",
+            solver="l-bfgs" if self.over_rows else "auto",
             maxIter=self.max_passes,
             tol=self.min_improvement / variance,
         )

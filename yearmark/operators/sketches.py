@@ -54,7 +54,10 @@ def approx_most_frequent(df: DataFrame, column: str, k: int, error: float = 1e-5
     partial = values.groupBy("_merge").agg(
         F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch")
     )
-    merged = partial.agg(F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"))
+    # Combining no sketches at all is an error, which the constant group avoids.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch")
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))
     estimates, found = materialize_with(merged.select(F.inline(leaders).alias(column, "estimate")), n=F.count("*"))
     if found["n"] < k:

@@ -8,6 +8,7 @@ which the 64-bit hash has no collisions.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,30 +35,43 @@ def holdout_size(rows: int, share: float) -> int:
     return math.ceil(Fraction(str(share)) * rows)
 
 
-def with_holdout(
-    df: DataFrame, key: str, share: float, seed: int, stratify: str | None = None, name: str = "held_out"
-) -> DataFrame:
-    """Mark a random `share` of the rows, rounded up.
+@dataclass(frozen=True)
+class HoldoutCut:
+    """Where a hold-out ends in a seeded order: at one `last` draw, or at one per value of `stratify`."""
+
+    draw: Column
+    last: int | Lookup | None
+    stratify: str | None = None
+
+    def mark(self, df: DataFrame, name: str = "held_out") -> DataFrame:
+        """Say of each row whether it is held out."""
+        if isinstance(self.last, Lookup):
+            cut = self.last.attach(df.withColumn("_stratum", F.struct(self.stratify)), "_last", how="left")
+        else:
+            cut = df.withColumn("_last", F.lit(self.last).cast("bigint"))
+        return cut.select(*df.columns, F.coalesce(self.draw <= F.col("_last"), F.lit(False)).alias(name))
+
+
+def draw_holdout(df: DataFrame, key: str, share: float, seed: int, stratify: str | None = None) -> HoldoutCut:
+    """Choose a random `share` of the rows, rounded up.
 
     With `stratify`, each value of that column gets its proportion of the places, rounded down,
     and the places left go to the values with the largest remainders.
     """
     draw = random_order(key, seed)
     stratum = F.struct(stratify) if stratify else F.lit(0)
-    draws = df.select(stratum.alias("_stratum"), draw.alias("_draw"))
-    draws = draws.withColumn("bucket", F.shiftright("_draw", 64 - BUCKET_BITS))
-    buckets, total = materialize_with(draws.groupBy("_stratum", "bucket").count(), rows=F.sum("count"))
+    bucket = F.struct(stratum.alias("_stratum"), F.shiftright(draw, 64 - BUCKET_BITS).alias("number"))
+    draws = df.select(bucket.alias("bucket"), draw.alias("draw"))
+    counts = draws.groupBy("bucket").count().select("bucket._stratum", "bucket", "count")
+    buckets, total = materialize_with(counts, rows=F.sum("count"))
     places = holdout_size(total["rows"] or 0, share)
     if places == 0:
-        return df.withColumn(name, F.lit(False))
+        return HoldoutCut(draw, None)
     if not stratify:
-        last = _last_draws(draws, buckets.withColumn("quota", F.lit(places))).first()["_last"]
-        return df.withColumn(name, draw <= last)
-
-    quotas = _quotas(buckets, total["rows"], places, seed)
-    cuts = Lookup.of(_last_draws(draws, buckets.join(quotas, "_stratum")), "_stratum", uses="quota")
-    marked = cuts.attach(df.withColumn("_stratum", stratum), "_last", how="left")
-    return marked.select(*df.columns, F.coalesce(draw <= F.col("_last"), F.lit(False)).alias(name))
+        (last,) = _last_draws(draws, buckets.withColumn("quota", F.lit(places))).collect()
+        return HoldoutCut(draw, last["_last"])
+    with_quotas = buckets.join(_quotas(buckets, total["rows"], places, seed), "_stratum")
+    return HoldoutCut(draw, Lookup.of(_last_draws(draws, with_quotas), "_stratum", uses="quota"), stratify)
 
 
 def consecutive_folds(df: DataFrame, order: Column, fold_counts: Sequence[int]) -> dict[int, Column]:
@@ -101,11 +115,9 @@ def _quotas(buckets: DataFrame, rows: int, places: int, seed: int) -> DataFrame:
 
 def _last_draws(draws: DataFrame, buckets: DataFrame) -> DataFrame:
     """Per stratum, the draw at which its `quota` is full. Only that draw's bucket is sorted."""
-    filled = F.sum("count").over(Window.partitionBy("_stratum").orderBy("bucket"))
-    edges = buckets.withColumn("needed", F.col("quota") - filled + F.col("count"))
-    edges = edges.where(F.col("needed").between(1, F.col("count")))
-    place = F.row_number().over(Window.partitionBy("_stratum", "bucket").orderBy("_draw"))
-    candidates = draws.join(edges, ["_stratum", "bucket"]).withColumn("place", place)
-    return candidates.where(F.col("place") == F.col("needed")).select(
-        "_stratum", "quota", F.col("_draw").alias("_last")
-    )
+    filled = F.sum("count").over(Window.partitionBy("_stratum").orderBy("bucket.number"))
+    needs = buckets.select("bucket", "quota", "count", (F.col("quota") - filled + F.col("count")).alias("needed"))
+    edges = Lookup.of(needs.where("needed between 1 and count"), "bucket", uses="count")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("draw"))
+    last = edges.attach(draws, "quota", "needed").withColumn("place", place).where("place = needed")
+    return last.select("bucket._stratum", "quota", F.col("draw").alias("_last"))

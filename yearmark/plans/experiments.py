@@ -12,7 +12,7 @@ from yearmark.features.blocks import Block
 from yearmark.features.featurizer import Encoder, Featurizer
 from yearmark.functions.numeric import double
 from yearmark.operators.relational import stack
-from yearmark.operators.splits import with_holdout
+from yearmark.operators.splits import HoldoutCut, draw_holdout
 from yearmark.plans.feature_sets import KEY, final_encoder, standard_encoder, train_papers
 from yearmark.runtime import materialize, together
 from yearmark.sources.outputs import Output
@@ -27,8 +27,11 @@ class Split:
     seed: int
     stratified: bool = False
 
+    def draw(self, papers: DataFrame) -> HoldoutCut:
+        return draw_holdout(papers, "paper_id", self.share, self.seed, "year" if self.stratified else None)
+
     def mark(self, papers: DataFrame) -> DataFrame:
-        return with_holdout(papers, "paper_id", self.share, self.seed, "year" if self.stratified else None)
+        return self.draw(papers).mark(papers)
 
 
 RANDOM_FIFTH = Split(0.2, seed=42)

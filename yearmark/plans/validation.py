@@ -14,10 +14,9 @@ from yearmark.jobs import job
 from yearmark.models.baselines import Mean
 from yearmark.models.ridge import Ridge
 from yearmark.models.trees import Forest
-from yearmark.operators.relational import join_blocks
-from yearmark.operators.splits import consecutive_folds, fold_number, with_holdout
+from yearmark.operators.splits import consecutive_folds, fold_number
 from yearmark.plans.baselines import SMALL_FOREST, blanked_inputs
-from yearmark.plans.experiments import encoded, labelled, predict, with_figures, with_test_rows, write_records
+from yearmark.plans.experiments import Split, encoded, labelled, predict, with_figures, with_test_rows, write_records
 from yearmark.plans.feature_sets import KEY, PUBLISHER_TITLE_COUNTS, standard_encoder, train_papers
 from yearmark.runtime import concurrently, local_frame, materialize, together
 from yearmark.sources.outputs import publish
@@ -127,15 +126,15 @@ def holdout_size_sweep(
 ) -> DataFrame:
     """See how the errors of the mean, ridge and a small forest change with the size of a stratified hold-out."""
     years = _years(spark, input_dir)
-
-    def marks(percent: int) -> DataFrame:
-        name = f"held_out_{percent}"
-        return with_holdout(years, "paper_id", percent / 100, seed, "year", name).select("paper_id", name)
-
-    (_, counts), marked = together(
-        spark, lambda: _word_counts(spark, input_dir), lambda: concurrently(spark, marks, percents)
+    splits = [Split(percent / 100, seed, stratified=True) for percent in percents]
+    (_, rows), cuts, total = together(
+        spark,
+        lambda: _word_counts(spark, input_dir),
+        lambda: concurrently(spark, lambda split: split.draw(years), splits),
+        years.count,
     )
-    rows, total = materialize(join_blocks([counts, *marked], KEY, "inner")), years.count()
+    for percent, cut in zip(percents, cuts):
+        rows = cut.mark(rows, f"held_out_{percent}")
     held_out = [F.col(f"held_out_{percent}") for percent in percents]
     estimators = {"mean": Mean(), "ridge": Ridge(), "forest": SMALL_FOREST}
 
