@@ -8,13 +8,15 @@ from tests.support import TIGHT_LIMITS, Outcome, Run
 from yearmark.session import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="run the jobs with all their trees, which is slow")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # The tests run thousands of tiny queries, which never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
@@ -49,13 +51,12 @@ def started(request, spark, tight_spark, folders, tmp_path_factory):
     """The job runs of a module's selected tests. They mostly wait on Spark, so they run side by side."""
     items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     wanted = [item.callspec.params["outcome"] for item in items if "outcome" in item.callspec.params]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        run: pool.submit(
-            run.execute, tight_spark if run.tight else spark, folders[run.tables], str(tmp_path_factory.mktemp("out"))
-        )
-        for run in dict.fromkeys(wanted)
-    }
+    pool, futures = ThreadPoolExecutor(4), {}
+    for run in dict.fromkeys(wanted):
+        sized = run if request.config.getoption("--full-size") else run.with_fewer_trees()
+        session, output_dir = tight_spark if run.tight else spark, str(tmp_path_factory.mktemp("out"))
+        futures[run] = pool.submit(sized.execute, session, folders[run.tables], output_dir)
+    yield futures
     pool.shutdown(cancel_futures=True)
 
 

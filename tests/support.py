@@ -2,7 +2,7 @@
 
 import inspect
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import duckdb
@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from yearmark.cli import default_options
 from yearmark.jobs import Job
 from yearmark.runtime import Limit
 from yearmark.sources.outputs import Output, published
@@ -53,6 +54,10 @@ class Run:
     def name(self) -> str:
         return f"{self.job.__name__}-{self.tables}" + "-tight" * self.tight
 
+    def with_fewer_trees(self) -> "Run":
+        """The same run with at most ten trees in each of its ensembles."""
+        return replace(self, options=_fewer_trees(default_options(self.job) | self.options))
+
     def execute(self, spark, input_dir: str, output_dir: str) -> Outcome:
         writes = {"output_dir": output_dir} if "output_dir" in inspect.signature(self.job).parameters else {}
         table = self.job(spark, input_dir, **writes, **self.options).toArrow()
@@ -91,6 +96,14 @@ def tuples(df) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def _fewer_trees(option):
+    if isinstance(option, dict) and "trees" in option:
+        return option | {"trees": [10]}
+    if isinstance(option, dict):
+        return {name: _fewer_trees(value) for name, value in option.items()}
+    return replace(option, trees=min(option.trees, 10)) if hasattr(option, "trees") else option
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

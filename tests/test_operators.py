@@ -11,6 +11,7 @@ from pytest import approx
 from tests.support import tuples
 from yearmark.operators import linalg, profile, relational, sketches
 from yearmark.operators.distributions import Distribution, histogram, kernel_density
+from yearmark.operators.feature_stats import describe_features, non_binary
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import top_by_magnitude, with_rank
 from yearmark.operators.splits import consecutive_folds, draw_holdout, fold_number, holdout_size
@@ -94,6 +95,19 @@ def test_correlation_with_a_constant_is_null(spark):
     assert df.agg(profile.correlation("a", "constant"), profile.correlation("a", "b")).first() == (None, approx(1))
 
 
+def test_sparse_feature_statistics_count_the_zeros(spark):
+    random = np.random.default_rng(0)
+    sparse = np.where(np.arange(12)[:, None] < np.arange(1, 13), random.integers(-3, 4, (12, 12)), 0)
+    dense = pd.DataFrame(np.column_stack([sparse, [1, 2] * 6, [1, 2, 3] * 4, [5] * 12, [0] * 12]).astype(float))
+    cells = [("all", slot, value) for slot in dense for value in dense[slot] if value]
+    entries = local_frame(spark, cells, "cohort string, slot int, value double")
+    assert {row.slot for row in non_binary(entries, 12).collect()} == set(dense.columns[dense.nunique() > 2])
+
+    described = describe_features(entries, local_frame(spark, zip(dense), "slot int"), "cohort", {"all": 12})
+    actual = described.orderBy("slot").select("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
+    assert np.array(actual.collect()) == approx(dense.describe().T.to_numpy())
+
+
 def test_frequent_items_survive_a_sketch_that_overflows(spark):
     value = F.when(F.col("id") % 2 == 0, F.floor(F.log2(F.col("id") + 1))).otherwise(F.col("id") + 100)
     df = spark.range(40_000).select(value.cast("string").alias("x"))

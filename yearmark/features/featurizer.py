@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearmark.features.blocks import Block, FixedBlock, LearnedBlock
 from yearmark.features.vocabulary import InlineVocabulary, Vocabulary, learn_vocabularies
-from yearmark.functions.sparse import no_cells, sparse_vector, vector_entries, width_metadata
+from yearmark.functions.sparse import no_cells, row_entries, sparse_vector, width_metadata
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.relational import join_blocks, union_all
 from yearmark.runtime import local_frame
@@ -82,11 +82,10 @@ class Encoder(Stage, Model):
         """Add `block` and `item` to a table that has a few rows per slot."""
         return self.catalog(per_slot.sparkSession).join(per_slot, "slot")
 
-    def decode(self, encoded: DataFrame, *keep: str) -> DataFrame:
-        """Stored vectors as one row (`keep`..., block, item, value) per non-zero feature."""
-        names = Lookup.of(self._features(encoded.sparkSession), "slot", "uses")
-        entries = encoded.select(*keep, vector_entries("features"))
-        return names.attach(entries, "block", "item").select(*keep, "block", "item", "value")
+    def decode(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Stored `sparse_rows` as one row (`keep`..., block, item, value) per non-zero feature."""
+        names = Lookup.of(self._features(rows.sparkSession), "slot", "uses")
+        return names.attach(row_entries(rows, *keep), "block", "item").select(*keep, "block", "item", "value")
 
     def with_cells(self, df: DataFrame, named: bool = True) -> DataFrame:
         """Add a column of cells per block, with slots counted from its start. Unless `named`, items may be blank."""
@@ -118,13 +117,18 @@ class Encoder(Stage, Model):
             .select(*keep, "block", "item", (F.col("offset") + F.col("slot")).alias("slot"), "value")
         )
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Add all blocks as one sparse vector, `features`."""
+    def sparse_rows(self, df: DataFrame, *keep: str) -> DataFrame:
+        """One row (`keep`..., slots, values) per row: the form to store, which any tool can read."""
         slots = F.concat(*[_shifted(F.col(part.cells)["slot"], part.offset) for part in self.parts])
         values = F.concat(*[F.col(part.cells)["value"] for part in self.parts])
-        features = sparse_vector(slots, values, self.width).alias("features", metadata=width_metadata(self.width))
-        others = [name for name in dataset.columns if name != "features"]
-        return self.with_cells(dataset, named=False).select(*others, features)
+        return self.with_cells(df, named=False).select(*keep, slots.alias("slots"), values.alias("values"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Add all blocks as one sparse vector, `features`."""
+        others = dataset.drop("features", "slots", "values").columns
+        vector = sparse_vector(F.col("slots"), F.col("values"), self.width)
+        features = vector.alias("features", metadata=width_metadata(self.width))
+        return self.sparse_rows(dataset, *others).select(*others, features)
 
     def _features(self, spark: SparkSession) -> DataFrame:
         """The catalog with each feature's number of `uses`, or 1 where none were counted."""

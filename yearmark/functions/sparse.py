@@ -1,4 +1,4 @@
-"""Sparse feature rows, either as lists of (slot, item, value) cells or as MLlib vectors."""
+"""Sparse feature rows, as lists of (slot, item, value) cells, as `slots` and `values`, or as MLlib vectors."""
 
 from collections.abc import Callable
 
@@ -55,10 +55,19 @@ def vector_parts(vector: Column | str) -> tuple[Column, Column]:
     return slots.alias("slots"), fields["values"].alias("values")
 
 
+def part_entries(slots: Column, values: Column) -> Column:
+    """A generator of one (slot, value) row per entry of a sparse row."""
+    return F.inline(F.arrays_zip(slots.alias("slot"), values.alias("value")))
+
+
 def vector_entries(vector: Column | str) -> Column:
     """A generator of one (slot, value) row per stored entry of a vector."""
-    slots, values = vector_parts(vector)
-    return F.inline(F.arrays_zip(slots.alias("slot"), values.alias("value")))
+    return part_entries(*vector_parts(vector))
+
+
+def row_entries(rows: DataFrame, *keep: str) -> DataFrame:
+    """Rows with `slots` and `values` as one row (`keep`..., slot, value) per entry."""
+    return rows.select(*keep, part_entries(F.col("slots"), F.col("values")))
 
 
 def width_metadata(width: int) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Java's \w and \b disagree with this definition on accents, marks and non-ASCII digits.
 WORD_CHARACTERS = r"\p{L}\p{N}_"
-TERM_PATTERN = f"[{WORD_CHARACTERS}]{{2,}}"
+TERM_PATTERN = f"[{WORD_CHARACTERS}][{WORD_CHARACTERS}]+"
 
 # The years 1950 to 2022.
 YEAR_PATTERN = "19[5-9][0-9]|20[01][0-9]|202[0-2]"

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.numeric import clip, double
-from yearmark.operators.distributions import Distribution
+from yearmark.operators.distributions import QUARTILES, Distribution
+from yearmark.runtime import materialize, materialize_with
 
 # A squared correlation this close to 1 is a perfect fit, up to rounding.
 PERFECT_FIT = 1 - 1e-12
@@ -46,7 +47,7 @@ def line_fits(entries: DataFrame, feature: list[str], target: Target) -> DataFra
     sums = entries.groupBy(*feature).agg(
         m.alias("n_nonzero"),
         (F.sum(x) / n).alias("mean"),
-        (F.var_pop(x) * m + F.pow(F.avg(x), 2) * (m * (n - m)) / n).alias("sxx"),
+        _scatter(x, n).alias("sxx"),
         ((F.sum(x * (y - shift)) * n - F.sum(x) * (y_total - shift * n)) / n).alias("sxy"),
         ((m < n) | (F.min(x) < F.max(x))).alias("varies"),
     )
@@ -63,35 +64,61 @@ def line_fits(entries: DataFrame, feature: list[str], target: Target) -> DataFra
     )
 
 
-def non_binary(entries: DataFrame, feature: list[str], records: int) -> DataFrame:
-    """The features with more than two distinct values among `records` rows, with n_nonzero and max_value.
+def non_binary(entries: DataFrame, records: int) -> DataFrame:
+    """The slots with more than two distinct values among `records` rows, with n_nonzero and max_value.
 
     Values are compared to nine decimals, and 0 is one of them if a record lacks the feature.
+    So the extremes decide, and no distinct values are shuffled. Only the features that every
+    record has, which are no more than one record's, need a search for a value in between.
     """
-    levels = entries.groupBy(*feature, _rounded(F.col("value")).alias("level")).agg(
-        F.count("*").alias("rows"), F.max("value").alias("max_value")
+    level = F.rint(F.col("value") * 1e9)
+    summaries = entries.groupBy("slot").agg(
+        F.count("*").alias("n_nonzero"),
+        F.max("value").alias("max_value"),
+        F.min(F.when(level != 0, level)).alias("low"),
+        F.max(F.when(level != 0, level)).alias("high"),
+        (F.count_if(level != 0) < records).alias("has_zero"),
     )
-    has_zero = (F.sum("rows") < records) | F.bool_or(F.col("level") == 0)
-    distinct = F.count_if(F.col("level") != 0) + has_zero.cast("int")
-    totals = levels.groupBy(*feature).agg(
-        F.sum("rows").alias("n_nonzero"), F.max("max_value").alias("max_value"), distinct.alias("distinct")
-    )
-    return totals.where(F.col("distinct") > 2).drop("distinct")
+    varied, found = materialize_with(summaries.where("low < high"), all_have_zero=F.min("has_zero"))
+    settled = varied.where("has_zero")
+    if found["all_have_zero"] is False:
+        probed = entries.join(F.broadcast(varied.where(~F.col("has_zero"))), "slot")
+        between = probed.where((level > F.col("low")) & (level < F.col("high")))
+        settled = settled.unionByName(between.select(*varied.columns).distinct())
+    return settled.select("slot", "n_nonzero", "max_value")
 
 
 def describe_features(entries: DataFrame, catalog: DataFrame, group: str, sizes: Mapping[str, int]) -> DataFrame:
     """Per group and feature of the `catalog`: n, mean, std, extremes and exact quartiles.
 
-    `sizes` gives the number of records in each group.
+    `sizes` gives the number of records in each group. A feature that under a quarter of them
+    have is 0 at every quartile. Only the others are sorted, and there are at most four of
+    those for each entry of an average record.
     """
-    groups = F.create_map(*[F.lit(part) for pair in sizes.items() for part in pair]).cast("map<string,bigint>")
-    all_zero = catalog.select("slot", F.lit(0.0).alias("value"), F.explode(groups).alias(group, "rows"))
-    # Every feature starts as 0 in all records, and each entry moves one record from 0 to its value.
-    move = F.stack(F.lit(2), F.col("value"), F.lit(1), F.lit(0.0), F.lit(-1)).alias("value", "rows")
-    changes = entries.select(group, "slot", move).unionByName(all_zero)
-    return Distribution.of(changes, "value", [group, "slot"], weight="rows").describe().join(catalog, "slot")
+    key, x, n, m = [group, "slot"], F.col("value"), F.col("n"), F.count("*")
+    size_of = F.create_map(*[F.lit(part) for pair in sizes.items() for part in pair]).cast("map<string,bigint>")
+    zero = F.when(m < n, 0.0)
+    moments = entries.withColumn("n", size_of[F.col(group)]).groupBy(*key, "n")
+    moments = materialize(
+        moments.agg(
+            (n - m).alias("zeros"),
+            (F.sum(x) / n).alias("mean"),
+            _scatter(x, n).alias("scatter"),
+            F.least(F.min(x), zero).alias("min_value"),
+            F.greatest(F.max(x), zero).alias("max_value"),
+        )
+    )
+    common = moments.where(F.col("zeros") * 4 <= n * 3)
+    present = entries.join(F.broadcast(common), key, "left_semi").select(*key, x, F.lit(1).alias("rows"))
+    absent = common.select(*key, F.lit(0.0).alias("value"), F.col("zeros").alias("rows"))
+    quartiles = Distribution.of(present.unionByName(absent), "value", key, "rows").quantiles(**QUARTILES)
+
+    features = catalog.select("*", F.explode(size_of).alias(group, "n"))
+    described = features.join(moments.drop("n", "zeros"), key, "left").join(quartiles, key, "left").fillna(0.0)
+    return described.withColumn("std", F.sqrt(F.try_divide(F.col("scatter"), n - 1))).drop("scatter")
 
 
-def _rounded(value: Column) -> Column:
-    """The value in billionths; unlike `round`, this needs no decimal arithmetic."""
-    return F.rint(value * 1e9)
+def _scatter(value: Column, records: Column) -> Column:
+    """An aggregate of the summed squared deviations, given that the other `records` hold 0."""
+    present = F.count("*").cast("double")
+    return F.var_pop(value) * present + F.pow(F.avg(value), 2) * (present * (records - present)) / records

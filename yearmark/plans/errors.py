@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearmark.features.featurizer import Encoder
 from yearmark.functions.numeric import round_half_up
-from yearmark.functions.sparse import vector_entries
+from yearmark.functions.sparse import row_entries, vector_entries
 from yearmark.jobs import job
 from yearmark.models.baselines import GroupMean
 from yearmark.models.trees import Forest
@@ -75,7 +75,8 @@ def error_cohort_profiles(spark: SparkSession, input_dir: str, *, predictions: s
     encoder, errors = together(
         spark, lambda: standard_encoder(spark, input_dir), lambda: _cohorts(spark, input_dir, predictions)
     )
-    return _cohort_profiles(encoder, errors, encoder.entries(errors, "cohort"))
+    rows = materialize(encoder.sparse_rows(errors, "cohort"))
+    return _cohort_profiles(encoder, rows, row_entries(rows, "cohort"))
 
 
 @job
@@ -106,9 +107,9 @@ def training_error_correlations(spark: SparkSession, input_dir: str, *, predicti
     encoder, errors = together(
         spark, lambda: standard_encoder(spark, input_dir), lambda: _errors(spark, input_dir, predictions, spread=True)
     )
-    rows = materialize(encoder.transform(errors).select("error", "features"))
-    entries, target = rows.select("error", vector_entries("features")), Target.of(rows, "error")
-    fits = line_fits(entries, ["slot"], target).join(non_binary(entries, ["slot"], target.n), "slot", "left_semi")
+    rows = materialize(encoder.sparse_rows(errors, "error"))
+    entries, target = row_entries(rows, "error"), Target.of(rows, "error")
+    fits = line_fits(entries, ["slot"], target).join(non_binary(entries, target.n), "slot", "left_semi")
     return _rank_correlations(encoder, fits)
 
 

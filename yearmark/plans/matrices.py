@@ -11,7 +11,7 @@ from yearmark.functions.lists import joined
 from yearmark.jobs import job
 from yearmark.operators.feature_stats import Target, line_fits, non_binary
 from yearmark.operators.ordering import top
-from yearmark.operators.relational import melt, union_all
+from yearmark.operators.relational import melt
 from yearmark.plans.experiments import RANDOM_FIFTH, Split, labelled
 from yearmark.plans.feature_sets import (
     KEY,
@@ -36,17 +36,17 @@ def prepare_standard_features(
 ) -> DataFrame:
     """Encode the labelled input as the standard features, and store it split for fitting and validation.
 
-    Writes `features`, one vector per paper, in the parts fit, validate and undated, and
+    Writes `features`, one sparse row per paper, in the parts fit, validate and undated, and
     `feature_names`. Returns one row per paper and non-zero feature.
     """
     papers = train_papers(spark, input_dir)
-    encoder, marked = together(spark, lambda: standard_encoder(spark, input_dir), lambda: split.mark(labelled(papers)))
-    part = F.when(F.col("held_out"), "validate").when(~F.col("held_out"), "fit").otherwise("undated")
-    rows = encoder.transform(union_all([marked, papers.where(F.col("year").isNull())]).withColumn("part", part))
+    encoder, cut = together(spark, lambda: standard_encoder(spark, input_dir), lambda: split.draw(labelled(papers)))
+    part = F.when(F.col("year").isNull(), "undated").when(F.col("held_out"), "validate").otherwise("fit")
+    rows = encoder.sparse_rows(cut.mark(papers).withColumn("part", part), *KEY, "year", "part")
     with publish(spark, output_dir) as output:
         together(
             spark,
-            lambda: output.write("features", rows.select(*KEY, "year", "features", "part"), partition_by=["part"]),
+            lambda: output.write("features", rows, partition_by=["part"]),
             lambda: output.write("feature_names", encoder.catalog(spark)),
         )
     return encoder.decode(output.read("features"), *KEY)
@@ -56,11 +56,11 @@ def prepare_standard_features(
 def final_feature_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode both inputs as the main job's nine blocks, with the same named features for both.
 
-    Writes `features`, one vector per paper, and `feature_names`. Returns one row per paper and
+    Writes `features`, one sparse row per paper, and `feature_names`. Returns one row per paper and
     non-zero feature.
     """
     encoder = final_encoder(spark, input_dir, KEY_WITH_ORIGIN)
-    rows = encoder.transform(all_papers(spark, input_dir)).select(*KEY_WITH_ORIGIN, "year", "features")
+    rows = encoder.sparse_rows(all_papers(spark, input_dir), *KEY_WITH_ORIGIN, "year")
     with publish(spark, output_dir) as output:
         together(
             spark,
@@ -103,7 +103,7 @@ def encode_test_by_column(spark: SparkSession, input_dir: str, *, encoders: Mapp
 def non_binary_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the standard features that take more than two values, and so are not mere indicators."""
     encoder, records = together(spark, lambda: standard_encoder(spark, input_dir), read_train(spark, input_dir).count)
-    found = non_binary(encoder.entries(train_papers(spark, input_dir)), ["slot"], records)
+    found = non_binary(encoder.entries(train_papers(spark, input_dir)), records)
     return encoder.named(found).select(*FEATURE, "n_nonzero", "max_value")
 
 
