@@ -40,7 +40,8 @@ def test_standard_features_are_stored_split(spark, folders, tmp_path):
     matrices.prepare_standard_features(spark, folders["awkward"], str(tmp_path))
     output = published(spark, str(tmp_path))
     assert tuples(output.read("features").groupBy("part").count()) == [("fit", 10), ("undated", 2), ("validate", 3)]
-    assert output.read("features").first().features.size == output.read("feature_names").count()
+    used = {slot for row in output.read("features").collect() for slot in row.slots}
+    assert used == {row.slot for row in output.read("feature_names").collect()} == set(range(len(used)))
 
 
 def test_json_files_on_disk_become_input_tables(spark, tmp_path):
