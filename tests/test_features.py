@@ -8,6 +8,7 @@ from yearmark.features.bins import UniformBins
 from yearmark.features.blocks import Category, HashedTerms, Names, Number, Numbers, Terms, block_for
 from yearmark.features.featurizer import Featurizer
 from yearmark.features.subsets import among, mask_features, within
+from yearmark.features.topics import Topics
 from yearmark.runtime import local_frame
 
 SCHEMA = "id int, kind string, names array<string>, text string, size int, shares array<double>"
@@ -92,6 +93,19 @@ def test_joined_and_reloaded_vocabularies_encode_like_inline_ones(spark, tight_s
         assert actual.shape == (13, 11 + 10 + 9 + 8 + 1 + 2) and actual == approx(expected)
 
 
+def test_topics_separate_two_subjects(either_spark):
+    subjects = [["cat", "dog", "fox", "hen", "owl"], ["tin", "ore", "gem", "oil", "gas"]]
+    texts = [" ".join(subjects[n % 2][n % 3 :] * 4) for n in range(12)] + [None]
+    df = local_frame(either_spark, enumerate(texts), "id int, text string")
+    model = Topics(Terms("text"), ["id"], k=2, passes=4).fit(df)
+    words = model.top_terms(either_spark, 5).toPandas().groupby("topic")
+    assert sorted(map(sorted, words.term.agg(list))) == sorted(map(sorted, subjects))
+    assert words.weight.sum().between(0.9, 1).all()
+    shares = np.array([row.topics for row in model.transform(df).orderBy("id").collect()])
+    assert shares.sum(axis=1) == approx(1) and list(shares[-1]) == [0.5, 0.5]
+    assert np.abs(np.diff(shares[:-1, 0])).min() > 0.8
+
+
 def test_masking_keeps_the_slots(spark):
     df = local_frame(spark, ROWS, SCHEMA)
     encoded = Featurizer([Terms("text")], ["id"]).fit(df).transform(df)

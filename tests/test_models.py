@@ -98,6 +98,14 @@ def test_ridge_solves_many_folds_in_groups_that_fit_the_limit(tight_spark):
         assert actual[own] == approx(brute_force.ridge(features[~own], labels[~own], features[own]), abs=1e-5)
 
 
+def test_lasso_finds_a_feature_that_matters_only_given_another(either_spark):
+    strong = np.array([2.0, -2.0] * 15 + [1.0] * 10)
+    correction = (np.arange(40) >= 30).astype(float)
+    features, labels = np.column_stack([strong, correction, np.zeros((40, 15))]), 2000 + 10 * (strong - correction)
+    df = table(either_spark, features, labels)
+    assert predictions(Lasso().fit(df), df) == approx(brute_force.lasso(features, labels, features, 0.1), abs=1e-3)
+
+
 def test_any_mllib_regressor_can_be_cross_validated(spark):
     validation = cross_validate(LinearRegression(), table(spark, *planted(60, 3)), {3: F.col("group")})
     assert max(validation.errors(3)) < 1

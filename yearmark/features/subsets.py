@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearmark.features.mllib import slicer
 from yearmark.functions.lists import let
 from yearmark.functions.sparse import sparse_vector, vector_entries, vector_parts, vector_width, width_metadata
 from yearmark.runtime import Limit
@@ -15,9 +15,9 @@ SlotFilter = Callable[[Column], Column]
 
 
 def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
-    """The ascending slots whose non-zero entries (`value`) satisfy an aggregate condition."""
+    """The ascending slots whose non-zero entries satisfy an aggregate condition on `value` and their rows."""
     limit = Limit.MODEL_VALUES.of(rows.sparkSession)
-    entries = rows.select(vector_entries("features")).where(F.col("value") != 0)
+    entries = rows.select("*", vector_entries("features")).where(F.col("value") != 0)
     passing = entries.groupBy("slot").agg(condition.alias("passes")).where("passes").select("slot")
     slots = passing.limit(limit + 1).toArrow()["slot"].to_numpy()
     if len(slots) > limit:
@@ -27,7 +27,7 @@ def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
 
 def narrow_features(df: DataFrame, slots: np.ndarray, output: str = "features") -> DataFrame:
     """Put the given slots, renumbered from 0, into a shorter vector `output`."""
-    sliced = VectorSlicer(inputCol="features", outputCol="_sliced", indices=slots.tolist()).transform(df)
+    sliced = slicer(slots.tolist(), "features", "_sliced").transform(df)
     return sliced.withColumn(output, F.col("_sliced")).drop("_sliced")
 
 

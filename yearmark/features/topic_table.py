@@ -1,0 +1,99 @@
+"""Topics over a vocabulary too large for MLlib to broadcast (after Blei, Ng and Jordan, 2003).
+
+The terms' weights stay a table. Each pass joins them to the rows, lets every row share out its
+terms among the topics, and sums those shares per term.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yearmark.functions.sparse import vector_entries
+from yearmark.operators.linalg import as_lists
+from yearmark.operators.lookup import Lookup
+from yearmark.operators.ordering import top
+from yearmark.operators.relational import join_blocks, union_all
+from yearmark.runtime import with_row_ids
+
+STEPS_PER_ROW = 50
+INFERRED_SCHEMA = "_row bigint, topics array<double>, terms array<struct<slot:int,shares:array<double>>>"
+
+
+@dataclass(frozen=True)
+class TableTopics:
+    """A lookup of each slot's pseudo-count `weights` per topic, and each topic's sum of them."""
+
+    lookup: Lookup
+    totals: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, counts: DataFrame, k: int, passes: int, seed: int) -> "TableTopics":
+        rows, uses = with_row_ids(counts), F.count("*").alias("uses")
+        nearly_equal = F.array(*[1 + F.hash(F.lit(seed), F.lit(topic), "slot") / 2.0**33 for topic in range(k)])
+        slots = rows.select(vector_entries("features")).groupBy("slot").agg(uses)
+        topics = cls._of(slots.withColumn("weights", nearly_equal), k)
+        summed = F.array(*[F.sum(F.col("shares")[topic]) + 1 / k for topic in range(k)]).alias("weights")
+        for _ in range(passes):
+            topics = cls._of(topics._infer(rows).select(F.inline("terms")).groupBy("slot").agg(uses, summed), k)
+        return topics
+
+    def top_slots(self, spark: SparkSession, n: int) -> DataFrame:
+        def heaviest(topic: int) -> DataFrame:
+            weight = (F.col("weights")[topic] / self.totals[topic]).alias("weight")
+            slots = self.lookup.table.select(F.lit(topic).alias("topic"), "slot", weight)
+            return top(slots, [F.desc("weight"), "slot"], n)
+
+        return union_all(map(heaviest, range(len(self.totals))))
+
+    def with_topics(self, counted: DataFrame) -> DataFrame:
+        rows = with_row_ids(counted)
+        return join_blocks([rows, self._infer(rows).drop("terms")], ["_row"], "left").drop("_row")
+
+    @classmethod
+    def _of(cls, table: DataFrame, k: int) -> "TableTopics":
+        lookup = Lookup.of(table, "slot", "uses")
+        return cls(lookup, tuple(lookup.table.agg(*[F.sum(F.col("weights")[topic]) for topic in range(k)]).first()))
+
+    def _infer(self, rows: DataFrame) -> DataFrame:
+        """Per row with terms: its `topics`, and how it shares out each of its `terms` among them."""
+        entries = self.lookup.attach(rows.select("_row", vector_entries("features")), "weights")
+        terms = F.sort_array(F.collect_list(F.struct("slot", "value", "weights"))).alias("terms")
+        totals = np.array(self.totals)
+
+        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_share_out(batch, totals) for batch in batches)
+
+        return entries.groupBy("_row").agg(terms).mapInArrow(infer, INFERRED_SCHEMA)
+
+
+def _share_out(batch: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
+    k, terms, lengths = len(totals), batch["terms"].flatten(), pc.list_value_length(batch["terms"]).to_numpy()
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    counts = terms.field("value").to_numpy()[:, None]
+    affinities = _exp_digamma(terms.field("weights").flatten().to_numpy().reshape(-1, k)) / _exp_digamma(totals)
+
+    mixtures = np.ones((batch.num_rows, k))
+    for _ in range(STEPS_PER_ROW):
+        shares = affinities * np.repeat(_exp_digamma(mixtures), lengths, axis=0)
+        shares *= counts / shares.sum(axis=1, keepdims=True)
+        mixtures = np.add.reduceat(shares, offsets[:-1]) + 1 / k
+
+    shared_out = pa.StructArray.from_arrays([terms.field("slot"), as_lists(shares)], ["slot", "shares"])
+    return pa.record_batch(
+        {
+            "_row": batch["_row"],
+            "topics": as_lists(mixtures / mixtures.sum(axis=1, keepdims=True)),
+            "terms": pa.ListArray.from_arrays(offsets, shared_out),
+        }
+    )
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)), by stepping up to where its asymptotic series is accurate."""
+    far = x + 5.5
+    return (far + 1 / (24 * far)) * np.exp(-sum(1 / (x + step) for step in range(6)))

@@ -4,15 +4,14 @@ A vocabulary numbers its items from 0 in code point order. A small one lives in
 and is matched without a shuffle. One that outgrows the limits stays a table and is joined.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearmark.features.mllib import item_counter
 from yearmark.functions.lists import constant_array, let, tally
 from yearmark.functions.sparse import cell, no_cells
 from yearmark.operators.lookup import Lookup
@@ -73,7 +72,7 @@ class InlineVocabulary:
             name = constant_array(names, "string")[slot] if named else F.lit("")
             return cell(slot, name, count if set(weights) == {1.0} else count * constant_array(weights, "double")[slot])
 
-        counted = _counter(df.sparkSession, names).transform(df.withColumn("_items", items))
+        counted = item_counter(df.sparkSession, names, "_items", "_counts").transform(df.withColumn("_items", items))
         cells = let(F.unwrap_udt("_counts"), lambda counts: F.zip_with(counts["indices"], counts["values"], to_cell))
         return counted.select(*df.columns, cells.alias(output))
 
@@ -201,11 +200,3 @@ def _of_rule(weighted: DataFrame, candidates: _Candidates) -> DataFrame:
 
 def _by_frequency() -> list:
     return [F.desc("occurrences"), "item"]
-
-
-def _counter(spark: SparkSession, items: Sequence[str]) -> CountVectorizerModel:
-    """`CountVectorizerModel.from_vocabulary`, but sending the items to the JVM at once and not one by one."""
-    separator = f"<{uuid.uuid4().hex}>"
-    vocabulary = spark._jvm.java.util.regex.Pattern.compile(separator).split(separator.join(items), -1)
-    model = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
-    return CountVectorizerModel(model).setInputCol("_items").setOutputCol("_counts")

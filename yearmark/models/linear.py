@@ -13,11 +13,13 @@ from yearmark.features.subsets import narrow_features, slots_having
 from yearmark.functions.lists import constant_array
 from yearmark.functions.numeric import double
 from yearmark.functions.sparse import vector_width
-from yearmark.models.weights import InlineWeights, Weights
-from yearmark.runtime import Limit, tasks_for
+from yearmark.models.weights import InlineWeights, Weights, hold_weights
+from yearmark.runtime import Limit, local_frame, tasks_for
 from yearmark.stages import Stage
 
-ROWS_PER_TASK = (10_000, 1_000_000)
+ROWS_PER_TASK = (10_000, 20_000_000)
+# MLlib's solver judges its progress over this many passes, relative to the loss it started with.
+COMPARED_PASSES = 20
 
 
 @dataclass(eq=False, repr=False)
@@ -53,13 +55,13 @@ class Lasso(Stage, Estimator):
     """Minimises half the mean squared error plus `penalty` times the summed absolute weights.
 
     The intercept is free and features are not rescaled. Fitting ends after `max_passes`, or
-    once the latest passes have improved the loss by less than `min_improvement`. Unless
+    once the latest passes have improved the loss by less than `min_improvement` each. Unless
     `over_rows` is set, passes over a few thousand features read their Gram matrix and not the rows.
     """
 
     penalty: float = 0.1
     max_passes: int = 2000
-    min_improvement: float = 1e-9
+    min_improvement: float = 1e-8
     over_rows: bool = False
 
     def loss(self, model: LinearModel, rows: DataFrame) -> float | None:
@@ -69,24 +71,39 @@ class Lasso(Stage, Estimator):
         return model.transform(rows).agg(F.avg(squared_error) / 2 + self.penalty * size).first()[0]
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
+        """Solve for the features that could matter, and add others until none would lower the loss.
+
+        A weight leaves 0 only if its feature's pull on the errors outweighs the penalty. So the result
+        is that of using all features, and their number is bounded by the penalty and not by the data.
+        """
         n, mean, variance = dataset.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-        weights = np.zeros((1, vector_width(dataset)))
-        # By the Cauchy-Schwarz inequality, a feature with a smaller sum of squares can never
-        # outweigh the penalty. Leaving those out is exact, and bounds the size of the problem.
-        strong = F.sum(F.pow("value", 2)) * (variance or 0.0) > n * self.penalty**2
-        slots = slots_having(dataset, strong)
+        rows = dataset.select("label", "features")
+        pull = F.col("value") * (F.col("label") - F.col("prediction"))
+        slots = slots_having(rows.withColumn("prediction", double(mean)), F.sum(F.abs(pull)) > n * self.penalty)
         if len(slots) == 0:
-            return LinearModel(InlineWeights(weights), mean, passes=1)
-
+            return _sparse_model(rows, {}, mean, passes=1)
+        while True:
+            model = self._solve(rows, slots, n, variance)
+            missing = np.setdiff1d(slots_having(model.transform(rows), F.abs(F.sum(pull)) > n * self.penalty), slots)
+            if len(missing) == 0:
+                return model
+            slots = np.union1d(slots, missing)
+
+    def _solve(self, rows: DataFrame, slots: np.ndarray, n: int, variance: float) -> LinearModel:
         solver = LinearRegression(
             regParam=self.penalty,
             elasticNetParam=1.0,
             standardization=False,
             solver="l-bfgs" if self.over_rows else "auto",
             maxIter=self.max_passes,
-            tol=self.min_improvement / variance,
+            tol=COMPARED_PASSES * self.min_improvement / (variance / 2),
         )
-        tasks = tasks_for(dataset.sparkSession, n, *ROWS_PER_TASK)
-        fitted = solver.fit(narrow_features(dataset.select("label", "features"), slots).coalesce(tasks))
-        weights[0, slots] = fitted.coefficients.toArray()
-        return LinearModel(InlineWeights(weights), fitted.intercept, max(1, fitted.summary.totalIterations))
+        fitted = solver.fit(narrow_features(rows, slots).coalesce(tasks_for(rows.sparkSession, n, *ROWS_PER_TASK)))
+        weights = dict(zip(slots, fitted.coefficients.toArray()))
+        return _sparse_model(rows, weights, fitted.intercept, max(1, fitted.summary.totalIterations))
+
+
+def _sparse_model(rows: DataFrame, weights: dict[int, float], intercept: float | None, passes: int) -> LinearModel:
+    entries = [(slot, 1, [weight]) for slot, weight in weights.items() if weight]
+    table = local_frame(rows.sparkSession, entries, "slot int, uses int, weights array<double>")
+    return LinearModel(hold_weights(table, 1, vector_width(rows)), intercept, passes)

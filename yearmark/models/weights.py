@@ -11,7 +11,7 @@ from yearmark.functions.sparse import vector_entries, vector_parts
 from yearmark.operators.linalg import as_lists, coordinates, dot_products
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.relational import join_blocks
-from yearmark.runtime import materialize
+from yearmark.runtime import Limit, with_row_ids
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,11 @@ class TableWeights:
 Weights = InlineWeights | TableWeights
 
 
-def with_row_ids(df: DataFrame) -> DataFrame:
-    """Add a unique `_row`. It is stored, as such ids would change if a lost task ran again."""
-    return materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+def hold_weights(table: DataFrame, functions: int, width: int) -> Weights:
+    """A table of (slot, uses, weights) in the form that its size allows."""
+    if functions * width > Limit.MODEL_VALUES.of(table.sparkSession):
+        return TableWeights(Lookup.of(table, "slot", "uses"), functions)
+    fetched, matrix = table.toArrow(), np.zeros((functions, width))
+    weights = fetched["weights"].combine_chunks().flatten().to_numpy()
+    matrix[:, fetched["slot"].to_numpy()] = weights.reshape(-1, functions).T
+    return InlineWeights(matrix)

@@ -7,9 +7,11 @@ Nulls are left out. `weight` names an optional column that says how many rows a
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from yearmark.functions.numeric import double, equal_width_bin, fences
 from yearmark.operators.ordering import GROUP, running_totals
@@ -87,8 +89,10 @@ def outlier_fences(df: DataFrame, column: str) -> tuple[float | None, float | No
 
 def trim_below(df: DataFrame, column: str, level: float) -> DataFrame:
     """The rows at or above a quantile of `column`, which is added as `cutoff`."""
-    cutoff = double(quantile(df, column, level))
-    return df.where(F.col(column) >= cutoff).withColumn("cutoff", cutoff)
+    cutoff = quantile(df, column, level)
+    # Only a bound of the column's own type reaches the scan.
+    is_whole = cutoff is not None and isinstance(df.schema[column].dataType, IntegralType)
+    return df.where(F.col(column) >= (math.ceil(cutoff) if is_whole else cutoff)).withColumn("cutoff", double(cutoff))
 
 
 def histogram(df: DataFrame, column: str, bins: int, weight: str | None = None) -> DataFrame:
@@ -151,13 +155,15 @@ def kernel_density(
 
 def _quantile(level: float) -> Column:
     """An aggregate that interpolates between the two values around position level * (n - 1)."""
-    position = (F.col("_total") - 1) * level
+    # Positions are counted in whole parts of a row, so one that falls on a value gives exactly that value.
+    numerator, parts = Fraction(level).limit_denominator().as_integer_ratio()
+    position = (F.col("_total") - 1) * numerator
 
     def value_at(place: Column) -> Column:
-        return F.max(F.when(F.col("_before") <= place, F.col("value").cast("double")))
+        return F.max(F.when(F.col("_before") * parts <= place, F.col("value").cast("double")))
 
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+    below, above = value_at(position), value_at(position + (parts - 1))
+    return below + (above - below) * F.max(position % parts) / parts
 
 
 def _value_counts(df: DataFrame, column: str, by: Sequence[str], weight: str | None) -> DataFrame:

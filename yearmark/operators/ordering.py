@@ -10,6 +10,8 @@ from yearmark.runtime import Limit, materialize, materialize_with
 Order = Sequence[Column | str]
 
 GROUP = "_group"
+# Ranges reach their tasks by hash, so it takes several per task to load the tasks evenly.
+RANGES_PER_TASK = 4
 
 
 def running_totals(df: DataFrame, order: Order, weight: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +30,8 @@ def running_totals(df: DataFrame, order: Order, weight: Column, by: Sequence[str
         )
 
     # Range bounds come from a sample, so the assignment is stored before it is used twice.
-    ranged = materialize(stored.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = RANGES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(stored.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
     subtotals = ranged.groupBy("_range", GROUP).agg(F.sum(weight).alias("_subtotal"))
     carried = subtotals.select(
         "_range",
