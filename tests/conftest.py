@@ -9,7 +9,13 @@ from yearmark.session import build_session
 
 
 def pytest_addoption(parser):
-    parser.addoption("--full-size", action="store_true", help="run the jobs with all their trees, which is slow")
+    parser.addoption("--full-size", action="store_true", help="use all trees and all tables, which is slow")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--full-size"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("full_size")])
+        items[:] = [item for item in items if not item.get_closest_marker("full_size")]
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""The modelling jobs with their default settings, against brute force and held-out accuracy."""
+"""The modelling jobs against brute force and held-out accuracy."""
 
 import math
 
@@ -275,8 +275,9 @@ def test_error_study_judges_held_out_papers_only(outcome):
     high = rows[rows.cohort == "high"]
     features = brute_force.standard_features(outcome.input_dir).loc[high.paper_id]
     correlations = outcome.stored("error_correlations").set_index(["block", "item"]).correlation
-    trends = outcome.stored("year_trends")
-    assert set(zip(trends.block, trends["item"])) == set(correlations.abs().nlargest(5).index)
+    trends = outcome.stored("year_trends").sort_values("rank")
+    strongest_first = sorted(correlations.index, key=lambda name: (-round(abs(correlations[name]), 9), name))
+    assert list(zip(trends.block, trends["item"])) == strongest_first[:5]
     for trend in trends.itertuples():
         values = features[trend.block, trend.item]
         assert correlations[trend.block, trend.item] == approx(np.corrcoef(values, high.error)[0, 1])

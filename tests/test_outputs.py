@@ -7,6 +7,7 @@ from tests import samples
 from tests.support import tuples
 from yearmark import cli
 from yearmark.jobs import all_jobs
+from yearmark.models.trees import Forest
 from yearmark.plans import baselines, errors, ingest, matrices, prediction, tuning
 from yearmark.runtime import local_frame
 from yearmark.sources.outputs import publish, published
@@ -62,6 +63,14 @@ def test_a_stored_model_scores_without_the_training_data(spark, folders, tmp_pat
     assert tuples(after) == tuples(before)[:2]
 
 
+def test_refitting_changes_the_predictions_but_not_the_validation(spark, folders):
+    tree = Forest(trees=1, bootstrap=False, split_features="all", max_depth=0)
+    rows = prediction.predict_year_forest(spark, folders["awkward"], forest=tree, refit=True).toPandas()
+    by_origin = rows.groupby("origin").predicted.mean()
+    assert by_origin["train"] == pytest.approx(rows.year[~rows.held_out].mean())
+    assert by_origin["test"] == pytest.approx(rows.year.mean())
+
+
 def test_error_studies_accept_any_predictions(spark, folders, tmp_path):
     given = local_frame(spark, [(1, 2000.0), (2, 2017.0), (9, 1.0)], "paper_id bigint, predicted double")
     given.write.parquet(f"{tmp_path}/given")

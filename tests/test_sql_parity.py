@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL says."""
 
+import inspect
+
 import pytest
 
 from tests.support import Run, assert_same_rows, query
@@ -104,13 +106,26 @@ SIZE_SENSITIVE = [
     errors.residual_summary,
 ]
 
-RUNS = [Run(job, tables) for tables in ("awkward", "sf0.01", "empty") for job in SQL_OF]
-RUNS += [Run(job, "single") for job in SQL_OF if job.__module__ in (profiling.__name__, errors.__name__)]
+# Every job runs on the awkward tables. Without --full-size, the other tables go to the modules
+# that they are hardest on: those with top-k cuts, and those whose statistics can be undefined.
+QUICK_MODULES = {
+    "sf0.001": (reports, texts, matrices),
+    "single": (profiling,),
+    "empty": (profiling, reports, labels, validation),
+    "sf0.01": (),
+}
+
+
+def case(run: Run):
+    modules = QUICK_MODULES.get(run.tables)
+    quick = modules is None or inspect.getmodule(run.job) in modules
+    return pytest.param(run, SQL_OF[run.job], id=run.name, marks=() if quick else pytest.mark.full_size)
+
+
+RUNS = [Run(job, tables) for tables in ("awkward", *QUICK_MODULES) for job in SQL_OF]
 RUNS += [Run(job, "awkward", tight=True) for job in SIZE_SENSITIVE]
 
 
-@pytest.mark.parametrize(
-    ("outcome", "sql"), [pytest.param(run, SQL_OF[run.job], id=run.name) for run in RUNS], indirect=["outcome"]
-)
+@pytest.mark.parametrize(("outcome", "sql"), [case(run) for run in RUNS], indirect=["outcome"])
 def test_job_matches_its_sql(outcome, sql):
     assert_same_rows(outcome.table.to_pylist(), query(outcome.input_dir, sql))

@@ -28,7 +28,9 @@ def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
 def narrow_features(df: DataFrame, slots: np.ndarray, output: str = "features") -> DataFrame:
     """Put the given slots, renumbered from 0, into a shorter vector `output`."""
     sliced = slicer(slots.tolist(), "features", "_sliced").transform(df)
-    return sliced.withColumn(output, F.col("_sliced")).drop("_sliced")
+    # The slicer describes every slot in the column's metadata, which each later step would parse again.
+    narrowed = F.col("_sliced").alias(output, metadata=width_metadata(len(slots)))
+    return sliced.select(*df.drop(output).columns, narrowed)
 
 
 def mask_features(df: DataFrame, keep: SlotFilter) -> DataFrame:

@@ -13,9 +13,12 @@ from yearmark.features.subsets import narrow_features
 from yearmark.functions.lists import constant_array
 from yearmark.functions.numeric import double
 from yearmark.models.trees import TreeInput, TreeSettings
-from yearmark.runtime import materialize_with
+from yearmark.runtime import materialize
 from yearmark.stages import Stage
 
+# Between checkpoints, row weights are recomputed from the latest trees.
+TREES_PER_CHECKPOINT = 5
+
 
 @dataclass(eq=False, kw_only=True)
 class AdaBoost(TreeSettings):
@@ -39,10 +42,9 @@ class AdaBoost(TreeSettings):
         rows, trees, votes = data.rows, [], []
         while len(trees) < self.trees:
             tree = learner.fit(rows)
-            scored, seen = materialize_with(
-                tree.transform(rows), worst=F.max(miss), usual=F.sum(miss * weight) / F.sum(weight), scale=F.avg(weight)
-            )
-            loss = seen["usual"] / seen["worst"] if seen["worst"] else 0.0
+            scored = tree.transform(rows)
+            worst, usual, scale = scored.agg(F.max(miss), F.sum(miss * weight) / F.sum(weight), F.avg(weight)).first()
+            loss = usual / worst if worst else 0.0
             if loss == 0 or (loss >= 0.5 and not trees):
                 return AdaBoostModel(data.slots, (*trees, tree), (*votes, 1.0), data.mean)
             if loss >= 0.5:
@@ -50,8 +52,9 @@ class AdaBoost(TreeSettings):
             shrink = loss / (1 - loss)
             trees.append(tree)
             votes.append(-math.log(shrink))
-            reweighted = weight / seen["scale"] * F.pow(shrink, 1 - miss / seen["worst"])
-            rows = scored.withColumn("weight", reweighted).drop("prediction")
+            rows = scored.withColumn("weight", weight / scale * F.pow(shrink, 1 - miss / worst)).drop("prediction")
+            if len(trees) % TREES_PER_CHECKPOINT == 0:
+                rows = materialize(rows)
         return AdaBoostModel(data.slots, tuple(trees), tuple(votes), data.mean)
 
 

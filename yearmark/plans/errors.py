@@ -140,7 +140,7 @@ def _write_error_study(output: Output, encoder: Encoder, residuals: DataFrame) -
 
     def write_correlations() -> None:
         fits = materialize(encoder.named(line_fits(high_entries, ["slot"], Target.of(high, "error"))))
-        strongest = top_by_magnitude(fits, "correlation", 5, ties=["slot"]).select("slot", "block", "item", "rank")
+        strongest = top_by_magnitude(fits, "correlation", 5, ["block", "item"]).select("slot", "block", "item", "rank")
         theirs = high_entries.join(F.broadcast(strongest), "slot")
         trends = line_fits(theirs, ["rank", "block", "item"], Target.of(high, "year"))
         output.write_all(

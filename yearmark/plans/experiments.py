@@ -18,6 +18,8 @@ from yearmark.runtime import materialize, together
 from yearmark.sources.outputs import Output
 from yearmark.sources.tables import RECORD_COLUMNS
 
+Writer = Callable[[Output, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Split:
@@ -98,13 +100,16 @@ class Experiment:
         return predict(PipelineModel([self.encoder, model]), papers)
 
     def deliver(
-        self, model: Model, papers: DataFrame, output: Output, write: Callable[[Output, DataFrame], None]
+        self, model: Model, papers: DataFrame, output: Output, write: Writer, refitted: Model | None = None
     ) -> DataFrame:
-        """Report the model's error and `write` its predictions for `papers`; return the rows of both inputs."""
+        """Report the model's error and `write` predictions for `papers`; return the rows of both inputs.
+
+        The predictions are those of the `refitted` model if there is one.
+        """
         (validated, mae), predicted, baseline_mae = together(
             self.spark,
             lambda: self.validate(model),
-            lambda: self.predict(model, papers),
+            lambda: self.predict(refitted or model, papers),
             lambda: self.holdout.baseline_mae,
         )
         output.report(mae=mae, baseline_mae=baseline_mae)
