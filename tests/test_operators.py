@@ -125,6 +125,16 @@ def test_partial_sums_are_merged_through_a_tree(spark, monkeypatch):
     assert linalg.gram_matrix(rows, 5, np.array([0, 3])) == approx(dense.T @ dense)
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 300])
+def test_sparse_dot_products_match_dense_ones_and_repeat_exactly(n_vectors):
+    random = np.random.default_rng(0)
+    distinct = random.random((50, 40)) * (random.random((50, 40)) < np.linspace(0, 1, 50)[:, None])
+    dense, vectors = np.tile(distinct, (20, 1)), random.random((n_vectors, 40))
+    products = linalg.dot_products((*dense.nonzero(), dense[dense != 0]), len(dense), vectors)
+    assert np.allclose(products, dense @ vectors.T)
+    assert np.array_equal(products, np.tile(products[:50], (20, 1)))
+
+
 def test_holdout_sizes_round_up_without_float_errors():
     assert [holdout_size(*case) for case in [(100, 0.07), (101, 0.2), (1, 0.2), (0, 0.2)]] == [7, 21, 1, 0]
     with pytest.raises(ValueError):

@@ -28,9 +28,19 @@ class Block(ABC):
     def name(self) -> str:
         return self.alias or self.column
 
+    @property
+    def has_unit_length(self) -> bool:
+        """Whether a row's values are scaled so that their squares sum to 1."""
+        return False
+
+    @property
+    def factor(self) -> str | None:
+        """The numeric column, if any, that a row's values are multiplied by."""
+        return None
+
     def finish(self, cells: Column) -> Column:
-        """The last step on a row's cells, such as scaling them."""
-        return cells
+        scaled = unit_length(cells) if self.has_unit_length else cells
+        return drop_zeros(map_values(scaled, lambda value: value * F.col(self.factor))) if self.factor else scaled
 
 
 @dataclass(frozen=True)
@@ -73,8 +83,9 @@ class Category(LearnedBlock):
         value = F.when(F.col(self.column).isNotNull(), joined(self.column)).otherwise(self.fill)
         return VocabularyRule(F.array(value), self.learn_where)
 
-    def finish(self, cells: Column) -> Column:
-        return drop_zeros(map_values(cells, lambda value: value * F.col(self.times))) if self.times else cells
+    @property
+    def factor(self) -> str | None:
+        return self.times
 
 
 @dataclass(frozen=True)
@@ -86,10 +97,7 @@ class Names(LearnedBlock):
 
     def rule(self) -> VocabularyRule:
         names = F.coalesce(self.column, F.array(F.lit(self.fill).cast("string")))
-        return VocabularyRule(names, self.learn_where, min_count=self.min_count)
-
-    def finish(self, cells: Column) -> Column:
-        return map_values(cells, lambda _: F.lit(1.0))
+        return VocabularyRule(names, self.learn_where, min_count=self.min_count, binary=True)
 
 
 @dataclass(frozen=True)
@@ -124,8 +132,9 @@ class Terms(LearnedBlock):
             idf=self.weighting == "tfidf",
         )
 
-    def finish(self, cells: Column) -> Column:
-        return cells if self.weighting == "count" else unit_length(cells)
+    @property
+    def has_unit_length(self) -> bool:
+        return self.weighting != "count"
 
 
 @dataclass(frozen=True)
@@ -140,8 +149,9 @@ class HashedTerms(FixedBlock):
     def cells(self) -> Column:
         return hashed_cells(terms(joined(self.column)), self.buckets)
 
-    def finish(self, cells: Column) -> Column:
-        return unit_length(cells)
+    @property
+    def has_unit_length(self) -> bool:
+        return True
 
 
 @dataclass(frozen=True)

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearmark.features.blocks import Block, FixedBlock, LearnedBlock
+from yearmark.features.blocks import Block, FixedBlock, LearnedBlock, Number
 from yearmark.features.vocabulary import InlineVocabulary, Vocabulary, learn_vocabularies
 from yearmark.functions.sparse import no_cells, row_entries, sparse_vector, width_metadata
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.relational import join_blocks, union_all
-from yearmark.runtime import local_frame
+from yearmark.runtime import Limit, local_frame
 from yearmark.stages import Stage
 
 
@@ -94,9 +95,9 @@ class Encoder(Stage, Model):
             if isinstance(part.block, FixedBlock):
                 encoded = encoded.withColumn(part.cells, part.block.cells())
             elif isinstance(part.vocabulary, InlineVocabulary):
-                encoded = part.vocabulary.with_cells(encoded, part.block.rule().items, part.cells, named)
+                encoded = part.vocabulary.with_cells(encoded, part.block.rule(), part.cells, named)
             else:
-                joined.append(part.vocabulary.cells_by_key(df, part.block.rule().items, self.keys, part.cells, named))
+                joined.append(part.vocabulary.cells_by_key(df, part.block.rule(), self.keys, part.cells, named))
         finished = {part.cells: part.block.finish(F.coalesce(part.cells, no_cells())) for part in self.parts}
         return join_blocks([encoded, *joined], self.keys, "left").withColumns(finished)
 
@@ -126,9 +127,33 @@ class Encoder(Stage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Add all blocks as one sparse vector, `features`."""
         others = dataset.drop("features", "slots", "values").columns
-        vector = sparse_vector(F.col("slots"), F.col("values"), self.width)
-        features = vector.alias("features", metadata=width_metadata(self.width))
-        return self.sparse_rows(dataset, *others).select(*others, features)
+        # MLlib's stages are the faster way, but they describe every slot in the query plan.
+        if 0 < self.width <= Limit.INLINE_ITEMS.of(dataset.sparkSession):
+            encoded, vector = self._assemble(dataset)
+        else:
+            encoded = self.sparse_rows(dataset, *others)
+            vector = sparse_vector(F.col("slots"), F.col("values"), self.width)
+        return encoded.select(*others, vector.alias("features", metadata=width_metadata(self.width)))
+
+    def _assemble(self, df: DataFrame) -> tuple[DataFrame, Column]:
+        parts = {f"_block_{number}": part for number, part in enumerate(self.parts) if part.vocabulary.size}
+        for name, part in parts.items():
+            df = self._with_block(df, part, name)
+        (name, first), *others = parts.items()
+        if not others and not isinstance(first.block, Number):
+            return df, F.col(name)
+        return VectorAssembler(inputCols=list(parts), outputCol="_assembled").transform(df), F.col("_assembled")
+
+    def _with_block(self, df: DataFrame, part: FittedBlock, name: str) -> DataFrame:
+        """Add one block in a form that MLlib can assemble: a number or a vector."""
+        block, vocabulary = part.block, part.vocabulary
+        if isinstance(block, Number):
+            return df.withColumn(name, F.coalesce(F.col(block.column).cast("double"), F.lit(0.0)))
+        if isinstance(block, LearnedBlock) and isinstance(vocabulary, InlineVocabulary) and not block.factor:
+            return vocabulary.with_vector(df, block.rule(), name, block.has_unit_length)
+        vector = sparse_vector(F.col(part.cells)["slot"], F.col(part.cells)["value"], vocabulary.size)
+        with_cells = Encoder((part,), self.keys).with_cells(df, named=False)
+        return with_cells.select(*df.columns, vector.alias(name, metadata=width_metadata(vocabulary.size)))
 
     def _features(self, spark: SparkSession) -> DataFrame:
         """The catalog with each feature's number of `uses`, or 1 where none were counted."""

@@ -7,19 +7,20 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
 from pyspark.sql import SparkSession
 
 
-def item_counter(spark: SparkSession, items: Sequence[str], column: str, output: str) -> CountVectorizerModel:
-    """Counts the given items of a list column into a vector."""
+def item_counter(spark: SparkSession, items: Sequence[str], column: str, output: str, binary: bool) -> Transformer:
+    """Counts the given items of a list column into a vector; if `binary`, each at most once."""
     separator = f"<{uuid.uuid4().hex}>"
     vocabulary = getattr(spark._jvm, "java.util.regex.Pattern").compile(separator).split(separator.join(items), -1)
     model = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(vocabulary)
-    return CountVectorizerModel(model.setInputCol(column).setOutputCol(output))
+    return CountVectorizerModel(model.setInputCol(column).setOutputCol(output)).setBinary(binary)
 
 
-def slicer(slots: Sequence[int], column: str, output: str) -> VectorSlicer:
+def slicer(slots: Sequence[int], column: str, output: str) -> Transformer:
     """Copies the given slots of a vector column into a shorter one."""
     stage = VectorSlicer(inputCol=column, outputCol=output)
     stage._java_obj.setIndices(stage._java_obj.indices().jsonDecode(json.dumps(slots)))

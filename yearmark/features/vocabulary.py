@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.features.mllib import item_counter
 from yearmark.functions.lists import constant_array, let, tally
-from yearmark.functions.sparse import cell, no_cells
+from yearmark.functions.sparse import cell, no_cells, width_metadata
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import with_rank
 from yearmark.operators.relational import union_all
@@ -28,6 +30,7 @@ class VocabularyRule:
 
     `min_count` and `max_size` go by occurrences, with ties to the smaller item. `min_df` and
     `max_df_share` go by the number of rows. With `idf`, items are weighted by their rarity.
+    With `binary`, an item that a row repeats is matched once.
     """
 
     items: Column
@@ -38,6 +41,7 @@ class VocabularyRule:
     min_df: int = 1
     max_df_share: float = 1.0
     idf: bool = False
+    binary: bool = False
 
     @property
     def counts_rows(self) -> bool:
@@ -62,7 +66,7 @@ class InlineVocabulary:
     def table(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, [(slot, *entry) for slot, entry in enumerate(self.entries)], TABLE_SCHEMA)
 
-    def with_cells(self, df: DataFrame, items: Column, output: str, named: bool) -> DataFrame:
+    def with_cells(self, df: DataFrame, rule: VocabularyRule, output: str, named: bool) -> DataFrame:
         """Add each row's known items as cells in slot order, valued at count times weight."""
         if not self.entries:
             return df.withColumn(output, no_cells())
@@ -70,11 +74,25 @@ class InlineVocabulary:
 
         def to_cell(slot: Column, count: Column) -> Column:
             name = constant_array(names, "string")[slot] if named else F.lit("")
-            return cell(slot, name, count if set(weights) == {1.0} else count * constant_array(weights, "double")[slot])
+            return cell(slot, name, count * constant_array(weights, "double")[slot] if rule.idf else count)
 
-        counted = item_counter(df.sparkSession, names, "_items", "_counts").transform(df.withColumn("_items", items))
         cells = let(F.unwrap_udt("_counts"), lambda counts: F.zip_with(counts["indices"], counts["values"], to_cell))
-        return counted.select(*df.columns, cells.alias(output))
+        return self._with_counts(df, rule).select(*df.columns, cells.alias(output))
+
+    def with_vector(self, df: DataFrame, rule: VocabularyRule, output: str, unit_length: bool) -> DataFrame:
+        """Add the same values as an MLlib vector, optionally scaled to length 1."""
+        counted, column = self._with_counts(df, rule), "_counts"
+        if rule.idf:
+            weights = Vectors.dense([weight for *_, weight in self.entries])
+            product = ElementwiseProduct(scalingVec=weights, inputCol=column, outputCol="_weighted")
+            counted, column = product.transform(counted), "_weighted"
+        if unit_length:
+            counted, column = Normalizer(inputCol=column, outputCol="_scaled").transform(counted), "_scaled"
+        return counted.select(*df.columns, F.col(column).alias(output, metadata=width_metadata(self.size)))
+
+    def _with_counts(self, df: DataFrame, rule: VocabularyRule) -> DataFrame:
+        counter = item_counter(df.sparkSession, [item for item, *_ in self.entries], "_items", "_counts", rule.binary)
+        return counter.transform(df.withColumn("_items", rule.items))
 
 
 @dataclass(frozen=True)
@@ -90,10 +108,13 @@ class TableVocabulary:
     def table(self, spark: SparkSession) -> DataFrame:
         return self.lookup.table.select("slot", "item", "occurrences", "df", "weight")
 
-    def cells_by_key(self, df: DataFrame, items: Column, keys: Sequence[str], output: str, named: bool) -> DataFrame:
+    def cells_by_key(
+        self, df: DataFrame, rule: VocabularyRule, keys: Sequence[str], output: str, named: bool
+    ) -> DataFrame:
         """The key and cells of each row with known items, in slot order and valued at count times weight."""
-        known = self.lookup.attach(df.select(*keys, F.inline(tally(items))), "slot", "weight")
-        cells = cell(F.col("slot"), F.col("item") if named else F.lit(""), F.col("n") * F.col("weight"))
+        known = self.lookup.attach(df.select(*keys, F.inline(tally(rule.items))), "slot", "weight")
+        value = F.col("weight") if rule.binary else F.col("n") * F.col("weight")
+        cells = cell(F.col("slot"), F.col("item") if named else F.lit(""), value)
         return known.groupBy(*keys).agg(F.sort_array(F.collect_list(cells)).alias(output))
 
 

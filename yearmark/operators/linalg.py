@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 FAN_IN = 16
-DENSE_BLOCK_ROWS = 2048
+FEW_VECTORS = 16
+CACHED_VALUES = 1 << 17
 
 Coordinates = tuple[np.ndarray, np.ndarray, np.ndarray]
 AddBatch = Callable[[np.ndarray, pa.RecordBatch, Any], None]
@@ -35,9 +36,16 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 def dot_products(entries: Coordinates, n_rows: int, vectors: np.ndarray) -> np.ndarray:
     """Each sparse row times each dense vector. Equal rows give bit-equal results wherever they stand."""
     row, slot, value = entries
-    products = np.empty((n_rows, len(vectors)))
-    for number, vector in enumerate(vectors):
-        products[:, number] = np.bincount(row, value * vector[slot], n_rows)
+    if len(vectors) <= FEW_VECTORS:
+        return np.array([np.bincount(row, value * v[slot], n_rows) for v in vectors], float).reshape(-1, n_rows).T
+    # With many vectors it pays to fetch a slot's weights together, for rows of one length at a time.
+    by_slot, products = np.ascontiguousarray(vectors.T), np.empty((n_rows, len(vectors)))
+    starts, lengths = np.searchsorted(row, np.arange(n_rows)), np.bincount(row, minlength=n_rows)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.array_split(alike, len(alike) * length * len(vectors) // CACHED_VALUES + 1):
+            at = starts[rows, None] + np.arange(length)
+            products[rows] = np.einsum("re,rev->rv", value[at], by_slot[slot[at]])
     return products
 
 
@@ -78,13 +86,15 @@ def gram_matrix(rows: DataFrame, tasks: int, chosen: np.ndarray) -> np.ndarray:
     """X'X over the ascending `chosen` slots of (slots, values) rows, with a last column of ones."""
 
     def add(total: np.ndarray, batch: pa.RecordBatch, chosen: np.ndarray) -> None:
-        for start in range(0, batch.num_rows, DENSE_BLOCK_ROWS):
-            block = batch.slice(start, DENSE_BLOCK_ROWS)
-            row, slot, value = coordinates(block["slots"], block["values"])
-            kept = np.isin(slot, chosen)
-            dense = np.zeros((block.num_rows, len(chosen) + 1))
-            dense[row[kept], np.searchsorted(chosen, slot[kept])] = value[kept]
-            dense[:, -1] = 1
-            total += dense.T @ dense
-
-    return accumulate(rows.select("slots", "values"), tasks, (len(chosen) + 1,) * 2, add, chosen)
+        row, slot, value = coordinates(batch["slots"], batch["values"])
+        kept = np.isin(slot, chosen)
+        row, column, value = row[kept], np.searchsorted(chosen, slot[kept]), value[kept]
+        total[:, -1] += np.append(np.bincount(column, value, len(chosen)), batch.num_rows)
+        first, distance, row_end = np.arange(len(row)), 0, np.searchsorted(row, row, side="right")
+        while first.size:
+            second = first + distance
+            np.add.at(total.ravel(), column[first] * len(total) + column[second], value[first] * value[second])
+            first, distance = first[second + 1 < row_end[first]], distance + 1
+
+    upper = accumulate(rows.select("slots", "values"), tasks, (len(chosen) + 1,) * 2, add, chosen)
+    return upper + np.triu(upper, 1).T

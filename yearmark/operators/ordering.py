@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearmark.operators.lookup import Lookup
 from yearmark.runtime import Limit, materialize, materialize_with
 
 Order = Sequence[Column | str]
 
 GROUP = "_group"
-# Ranges reach their tasks by hash, so it takes several per task to load the tasks evenly.
-RANGES_PER_TASK = 4
 
 
 def running_totals(df: DataFrame, order: Order, weight: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -29,18 +28,23 @@ def running_totals(df: DataFrame, order: Order, weight: Column, by: Sequence[str
             {"_before": _sum_before(weight, [GROUP], order), "_total": F.sum(weight).over(whole_group)}
         )
 
-    # Range bounds come from a sample, so the assignment is stored before it is used twice.
-    ranges = RANGES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(stored.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
-    subtotals = ranged.groupBy("_range", GROUP).agg(F.sum(weight).alias("_subtotal"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = stored.repartitionByRange(tasks, *by, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample, so the ranges are stored before they are used twice.
+    pieces = materialize(
+        ranges.repartitionById(tasks, "_range")
+        .withColumn("_before", _sum_before(weight, ["_range", GROUP], order))
+        .withColumn("_range", F.struct(F.col("_range").alias("number"), GROUP))
+    )
+    subtotals = pieces.groupBy("_range", GROUP).agg(F.sum(weight).alias("subtotal"), F.count("*").alias("rows"))
     carried = subtotals.select(
         "_range",
-        GROUP,
-        _sum_before(F.col("_subtotal"), [GROUP], ["_range"]).alias("_carried"),
-        F.sum("_subtotal").over(whole_group).alias("_total"),
+        "rows",
+        _sum_before(F.col("subtotal"), [GROUP], ["_range.number"]).alias("_carried"),
+        F.sum("subtotal").over(whole_group).alias("_total"),
     )
-    before = F.col("_carried") + _sum_before(weight, ["_range", GROUP], order)
-    return ranged.join(carried, ["_range", GROUP]).withColumn("_before", before).drop("_range", "_carried")
+    joined = Lookup.of(carried, "_range", uses="rows").attach(pieces, "_carried", "_total")
+    return joined.withColumn("_before", F.col("_carried") + F.col("_before")).drop("_range", "_carried")
 
 
 def with_rank(df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "rank", start: int = 1) -> DataFrame:
