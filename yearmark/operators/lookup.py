@@ -31,11 +31,12 @@ class Lookup:
         return cls(stored, key, uses, totals["keys"], totals["bytes"] or 0, totals["uses"] or 0)
 
     def attach(self, df: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        """Add `columns` to the rows of `df` by an 'inner' or 'left' join that no hot key can skew.
+        """Add `columns` to the rows of `df` by an 'inner' or 'left' join that keeps hot keys out of the shuffle.
 
         A table within the broadcast limit is broadcast. Of a larger one, only the keys whose
         share of all uses exceeds their share of the limit are, so together they stay within
-        it. The keys left for the shuffle then each have a tiny share of the rows.
+        it. The keys left for the shuffle then each have a tiny share of the counted rows; one that
+        is hot in other rows only is left to adaptive execution.
         """
         budget = Limit.BROADCAST_BYTES.of(df.sparkSession)
         if self.n_bytes <= budget:

@@ -1,8 +1,4 @@
-"""Jobs over arriving exports and over the feed of papers to score.
-
-A message may be delivered twice and may come any number of days late. To count every one exactly
-once, repeats are dropped without a watermark: the state holds one id per message.
-"""
+"""Jobs over arriving exports and over the feed of papers to score, whose messages may repeat or come late."""
 
 from collections.abc import Callable
 
@@ -21,6 +17,7 @@ from yearmark.runtime import local_frame, scratch_dir
 from yearmark.sources.exports import accepted_records, triage
 from yearmark.sources.outputs import publish, published
 from yearmark.sources.tables import RECORD_COLUMNS, read_stop_words, read_test, stream_table
+from yearmark.streaming.repeats import once_per_id
 from yearmark.streaming.runner import append_stream, run_stream
 from yearmark.streaming.upserts import UpsertTable, newest_per_key
 
@@ -53,7 +50,7 @@ def stream_encode_titles(
 
     (encoder,) = _fit_once(spark, output_dir, fit).stages
     messages = stream_table(spark, input_dir, "paper_arrivals").select("arrival_id", "paper_id", "title")
-    entries = encoder.entries(messages.dropDuplicates(["arrival_id"]), "arrival_id", "paper_id")
+    entries = encoder.entries(once_per_id(messages, "arrival_id"), "arrival_id", "paper_id")
     rows = entries.select("arrival_id", "paper_id", F.col("item").alias("term"), "value")
     return append_stream(rows, output_dir, "title_terms", every)
 
@@ -94,7 +91,7 @@ def stream_missing_profile(
     # Only whether a value is present has to pass through the shuffle, and not the value itself.
     marks = [F.when(F.col(name).isNotNull(), True).alias(name) for name in RECORD_COLUMNS]
     messages = stream_table(spark, input_dir, "paper_arrivals").select("arrival_id", day.alias("sent_day"), *marks)
-    profile = null_profile(messages.dropDuplicates(["arrival_id"]), RECORD_COLUMNS, by=["sent_day"]).select(
+    profile = null_profile(once_per_id(messages, "arrival_id"), RECORD_COLUMNS, by=["sent_day"]).select(
         "sent_day", "column_name", F.col("n_rows").alias("n_messages"), "n_null", "null_share"
     )
 
