@@ -84,9 +84,11 @@ def test_ridge_beyond_the_model_limit_is_exact_with_weights_in_a_table(tight_spa
     features, labels = planted(20, 6)
     features = np.hstack([features, np.zeros((20, 12))])
     df = table(tight_spark, features, labels)
-    model = Ridge(penalty=2.0).fit(df)
-    assert isinstance(model.weights, TableWeights)
-    assert predictions(model, df) == approx(brute_force.ridge(features, labels, features, 2.0), abs=1e-5)
+    models = Ridge(penalty=2.0).fit_subsets(df, [F.lit(True), F.col("id") < 12])
+    for model, rows in zip(models, (20, 12), strict=True):
+        assert isinstance(model.weights, TableWeights)
+        expected = brute_force.ridge(features[:rows], labels[:rows], features, 2.0)
+        assert predictions(model, df) == approx(expected, abs=1e-5)
 
 
 def test_ridge_solves_many_folds_in_groups_that_fit_the_limit(tight_spark):

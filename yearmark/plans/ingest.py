@@ -91,7 +91,7 @@ def import_json_files(
     are Spark's English ones. Returns the files and records that were set aside.
     """
     patterns = {"train": train, "test": test}
-    loaded = {name: triage(read_export_files(spark, f"{input_dir}/{path}")) for name, path in patterns.items()}
+    loaded = {name: triage(read_export_files(spark, input_dir, pattern)) for name, pattern in patterns.items()}
     triaged = materialize(stack(**loaded))
     per_file = triaged.groupBy("origin", "file_name").agg(F.count("record_no").alias("records"))
     starts = running_totals(per_file, ["file_name"], F.col("records"), by=["origin"])
@@ -105,6 +105,7 @@ def import_json_files(
             stop_words=local_frame(spark, zip(stop_words), "word string"),
             quarantine=quarantined(triaged),
         )
+        output.report(rows={name: output.read(name).count() for name in sorted(output.tables)})
     return output.read("quarantine")
 
 

@@ -25,10 +25,10 @@ STRICT_JSON = {
 EMPTY_FILE, INVALID_FILE, BAD_YEAR = "empty_file", "invalid_file", "bad_year"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files on disk, given by a path or pattern, as a table of (file_id, file_name, body)."""
+def read_export_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A folder's files whose names match a pattern, as a table of (file_id, file_name, body)."""
     name = F.col("_metadata.file_path")
-    return spark.read.text(path, wholetext=True).select(
+    return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).select(
         F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("body")
     )
 
