@@ -96,6 +96,11 @@ def tuples(df) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def estimate_digits(df) -> int:
+    """The length of Catalyst's size estimate. Checkpoints keep it, so in a loop it must not double with every pass."""
+    return len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fewer_trees(option):
     if isinstance(option, dict) and "trees" in option:
         return option | {"trees": [10]}

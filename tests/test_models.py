@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
+from tests.support import estimate_digits
 from yearmark.evaluation.folds import cross_validate
 from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.search import all_settings, random_settings
@@ -87,6 +88,7 @@ def test_ridge_beyond_the_model_limit_is_exact_with_weights_in_a_table(tight_spa
     models = Ridge(penalty=2.0).fit_subsets(df, [F.lit(True), F.col("id") < 12])
     for model, rows in zip(models, (20, 12), strict=True):
         assert isinstance(model.weights, TableWeights)
+        assert estimate_digits(model.weights.lookup.table) < 20 * model.passes
         expected = brute_force.ridge(features[:rows], labels[:rows], features, 2.0)
         assert predictions(model, df) == approx(expected, abs=1e-5)
 

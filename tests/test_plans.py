@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tests.support import estimate_digits
 from yearmark.features.blocks import Category, Names, Terms
 from yearmark.features.featurizer import Featurizer
 from yearmark.operators.distributions import Distribution
@@ -66,3 +67,12 @@ def test_a_hot_key_of_a_large_lookup_does_not_meet_in_one_task(tight_spark):
     df = tight_spark.range(0, 3000, numPartitions=6).select(F.greatest(F.col("id") % 200, F.lit(150)).alias("key"))
     attached = rows_per_task(Lookup.of(value_counts(df, "key"), "key", "n").attach(df, "n"))
     assert sum(attached) == 3000 and max(attached) < 1000
+
+
+def test_lookups_in_a_loop_do_not_square_the_size_estimate(tight_spark):
+    df = tight_spark.range(300).select((F.col("id") % 100).alias("key"))
+    counts, digits = value_counts(df, "key"), []
+    for _ in range(6):
+        counts = value_counts(Lookup.of(counts, "key", "n").attach(df), "key")
+        digits.append(estimate_digits(counts))
+    assert digits[-1] <= 6 * digits[0]

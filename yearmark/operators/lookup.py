@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from yearmark.operators.relational import union_all
 from yearmark.runtime import Limit, materialize_with
 
 FIELD_BYTES = 16
@@ -43,13 +44,11 @@ class Lookup:
             return df.join(F.broadcast(self.table.select(self.key, *columns)), self.key, how)
 
         is_hot = F.col(self.uses) / self.n_uses * budget > _row_bytes(self.table)
-        hot = self.table.where(is_hot).select(self.key, *columns, F.lit(True).alias("_hot"))
-        cold = self.table.where(~is_hot).select(self.key, *columns)
-        probed = df.join(F.broadcast(hot), self.key, "left")
-        pending = F.col("_hot").isNull() & F.col(self.key).isNotNull()
-        settled = probed.where(~pending if how == "left" else F.col("_hot")).drop("_hot")
-        shuffled = probed.where(pending).drop("_hot", *columns).join(cold.hint("merge"), self.key, how)
-        return settled.unionByName(shuffled)
+        hot = F.broadcast(self.table.where(is_hot).select(self.key, *columns))
+        cold = self.table.where(~is_hot).select(self.key, *columns).hint("merge")
+        has_key = F.col(self.key).isNotNull()
+        parts = [df.join(hot, self.key), df.where(has_key).join(hot, self.key, "left_anti").join(cold, self.key, how)]
+        return union_all([*parts, df.where(~has_key)] if how == "left" else parts)
 
 
 def _row_bytes(table: DataFrame) -> Column:
