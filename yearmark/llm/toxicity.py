@@ -27,18 +27,20 @@ WORD = r"[\p{L}\p{M}\p{N}]+(?:[*@$][\p{L}\p{M}\p{N}]+){0,3}"
 MISSPELLED_MARK = "~"
 STEM_LETTERS = 5
 
-# What it takes for a word to be considered at all: toxic examples, their share, and a log-likelihood ratio.
-MIN_TOXIC_EXAMPLES, MIN_PRECISION, MIN_EVIDENCE = 3, 0.5, 5.0
-MIN_EXPLAINED_EXAMPLES = 1.2
+# What it takes for a word to be considered at all: toxic uses, their share, and a log-likelihood ratio.
+MIN_TOXIC_USES, MIN_PRECISION, MIN_EVIDENCE = 3, 0.5, 5.0
+# What it takes to be chosen: toxic examples that need it, or else a share of toxic uses near certainty.
+MIN_EXPLAINED_EXAMPLES, SURE_PRECISION = 1.2, 0.9
+BYTES_PER_RARE_WORD = 100
 MIN_STRENGTH = 0.25
 # Imagined (toxic, harmless) uses: sceptical while terms are chosen, open-minded once they are.
-SELECTION_PRIOR, STRENGTH_PRIOR = (0.02, 1.0), (1.2, 0.8)
+SELECTION_PRIOR, STRENGTH_PRIOR = (0.02, 1.0), (2.4, 1.6)
 FITTING_ROUNDS = 200
 
-MATCHES = "array<struct<start:int,end:int,term:string,edits:int,use:string,weight:double>>"
+MATCHES = "array<struct<start:int,end:int,word:string,term:string,edits:int,use:string,weight:double>>"
 
 _WORD = regex.compile(WORD)
-_QUOTE_OPEN = regex.compile(r"""(?<![^\s(\[])(?:["“„‘'](?=\S)|«)(?:[^"“”«»'’]|\b['’]\b)*\Z""")
+_QUOTE_OPEN = regex.compile(r"""(?<![^\s(\[])(?:["“„‘'](?!\s)|«)(?:[^"“”«»'’]|\b['’]\b)*\Z""")
 _QUOTE_CLOSE = regex.compile(r"""[^"“”«»]*?(?:(?<!\s)["“”’'](?!\w)|»)""")
 _BLOCK_QUOTE = regex.compile(r"(?m)^>[^\n]*\Z")
 
@@ -74,10 +76,11 @@ class Context:
 
 
 class Match(NamedTuple):
-    """A lexicon term at a span of code points, with the weight that its use gives it."""
+    """A word at a span of code points that matches a lexicon term, with the weight that its use gives it."""
 
     start: int
     end: int
+    word: str
     term: str
     edits: int
     use: str
@@ -121,8 +124,8 @@ class _Judge:
     def __call__(self, data: bytes) -> tuple[float, list[Match]]:
         suspect = any(map(self.has_cue.__getitem__, split_words(data)))
         matches = list(self._matches(data.decode())) if suspect else []
-        # Saying a term again adds no evidence, so only its worst use counts.
-        worst = {match.term: match.weight for match in sorted(matches, key=lambda match: match.weight)}
+        # Saying a word again adds no evidence, so only its worst use counts.
+        worst = {(match.word, match.term): match.weight for match in sorted(matches, key=lambda match: match.weight)}
         return 1 - (1 - self.base_rate) * math.prod(1 - weight for weight in worst.values()), matches
 
     def _cues(self, word: str) -> list[tuple[str, int, float]]:
@@ -138,7 +141,7 @@ class _Judge:
             if self.has_cue[word[0].encode()]:
                 use = self.context.use_of(text, *word.span())
                 for term, edits, strength in self._cues(word[0]):
-                    yield Match(*word.span(), term, edits, use, self.context.weigh(strength, use))
+                    yield Match(*word.span(), word[0].lower(), term, edits, use, self.context.weigh(strength, use))
 
 
 def _cue(term: str, edits: int) -> str:
@@ -168,50 +171,64 @@ def fit_toxicity(
     usable = labels.select(F.col(key).alias("id"), (F.col(label).cast("int") > 0).alias("toxic")).dropna()
     drawn = usable.orderBy(F.xxhash64("id"), "id", "toxic").limit(max_examples)
     texts = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    examples, counts = materialize_with(
+    examples, size = materialize_with(
         texts.join(F.broadcast(drawn), "id").select("toxic", "text").distinct(),
-        all=F.count("*"),
-        toxic=F.count_if("toxic"),
+        all=F.sum(F.octet_length("text")),
+        toxic=F.sum(F.when(F.col("toxic"), F.octet_length("text"))),
     )
     terms = {term.lower() for term in known_terms}
-    if 0 < counts["toxic"] < counts["all"]:
-        terms |= _choose_terms(examples, counts["toxic"] / counts["all"], max_candidates)
+    if size["toxic"] and size["toxic"] < size["all"]:
+        is_sure = _candidates(examples, size["toxic"] / size["all"], size["all"], max_candidates)
+        # Words that merely keep company with abuse also lean toxic, but the real terms explain them away.
+        fit = _fit_noisy_or(_cues_used(examples, list(is_sure), 0, context), list(is_sure), SELECTION_PRIOR)
+        needed = (fit.explained >= MIN_EXPLAINED_EXAMPLES) & (fit.strengths >= MIN_STRENGTH)
+        terms |= {term for term, is_needed in zip(is_sure, needed) if is_needed or is_sure[term]}
 
     cues = sorted(terms | {_cue(term, 1) for term in terms if not term.endswith(STEM_MARK)})
-    matched = ToxicityModel([(cue, 1.0) for cue in cues], 0.0, max_edits, context).transform(examples)
-    meant = F.filter("matches", lambda match: match["use"].isin("plain", "addressed"))
-    used = F.transform(meant, lambda m: F.concat(m["term"], F.when(m["edits"] > 0, MISSPELLED_MARK).otherwise("")))
-    fit = _fit_noisy_or(matched.select("toxic", F.array_distinct(used).alias("cues")), cues, STRENGTH_PRIOR)
+    fit = _fit_noisy_or(_cues_used(examples, cues, max_edits, context), cues, STRENGTH_PRIOR)
     strengths = [(cue, float(strength)) for cue, strength in zip(cues, fit.strengths) if strength >= MIN_STRENGTH]
     return ToxicityModel(strengths, fit.base_rate, max_edits, context, text)
 
 
-def _choose_terms(examples: DataFrame, toxic_share: float, max_candidates: int) -> set[str]:
-    """The words and stems that are needed to explain the toxic examples.
+def _candidates(examples: DataFrame, toxic_share: float, n_bytes: int, limit: int) -> dict[str, bool]:
+    """The words and stems that lean toxic most clearly, and whether each is beyond doubt.
 
-    Words that merely keep company with abuse also lean toxic, but the real terms explain them away.
+    That takes more toxic witnesses than chance would give any of the sample's many rare words.
+    Texts of about one length count as one witness, as they may be near copies.
     """
-    words = examples.select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("all"))
-    long_words = F.filter("all", lambda word: F.length(word) >= STEM_LETTERS)
-    stems = F.array_distinct(F.transform(long_words, lambda w: F.concat(w.substr(1, STEM_LETTERS), F.lit(STEM_MARK))))
-    uses = words.select("toxic", F.explode(F.concat("all", stems)).alias("term"))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("n"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("words")
+    witness = F.expr("if(toxic, shiftleft(1L, int(4 * log2(octet_length(text)))), 0)").alias("witness")
+    long_words = F.filter("words", lambda word: F.length(word) >= STEM_LETTERS)
+    stems = F.transform(long_words, lambda word: F.concat(word.substr(1, STEM_LETTERS), F.lit(STEM_MARK)))
+    uses = examples.select("toxic", witness, words).withColumn("term", F.explode(F.concat("words", stems)))
+    counts = uses.groupBy("term").agg(
+        F.count_if("toxic").alias("toxic"), F.count("*").alias("n"), F.bit_count(F.bit_or("witness")).alias("witnesses")
+    )
 
     precision = F.col("toxic") / F.col("n")
     harmless_part = F.coalesce((1 - precision) * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0))
     evidence = F.col("n") * (precision * F.log(precision / toxic_share) + harmless_part)
-    leaning = counts.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (precision >= max(MIN_PRECISION, toxic_share)))
-    best = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_candidates)
-    found = {row.term: row.toxic for row in best.collect()}
+    by_chance = F.pow(F.lit(toxic_share), "witnesses") * (n_bytes / BYTES_PER_RARE_WORD)
+    leaning = counts.where((F.col("toxic") >= MIN_TOXIC_USES) & (precision >= max(MIN_PRECISION, toxic_share)))
+    best = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(limit)
+    found = {row.term: row for row in best.withColumn("sure", (precision >= SURE_PRECISION) & (by_chance < 1)).collect()}
 
-    # A stem that reaches no more toxic examples than one of its words would only add false matches.
+    # A stem that has no more toxic uses than one of its words would only add false matches.
     stem_of = {term: term[:STEM_LETTERS] + STEM_MARK for term in found if not term.endswith(STEM_MARK)}
-    candidates = sorted(found.keys() - {stem for word, stem in stem_of.items() if found.get(stem) == found[word]})
-    matched = ToxicityModel([(term, 1.0) for term in candidates], max_edits=0).transform(examples)
-    present = matched.select("toxic", F.array_distinct("matches.term").alias("cues"))
-    fit = _fit_noisy_or(present, candidates, SELECTION_PRIOR)
-    needed = (fit.explained >= MIN_EXPLAINED_EXAMPLES) & (fit.strengths >= MIN_STRENGTH)
-    return {term for term, keep in zip(candidates, needed) if keep}
+    needless = {stem for word, stem in stem_of.items() if stem in found and found[stem].toxic == found[word].toxic}
+    return {term: found[term].sure for term in sorted(found.keys() - needless)}
+
+
+def _cues_used(examples: DataFrame, cues: Sequence[str], max_edits: int, context: Context) -> DataFrame:
+    """Each example as (toxic, cues), with a cue once per distinct word that gives it outside quotes and reports."""
+
+    def cue_and_word(match: Column) -> Column:
+        cue = F.concat(match["term"], F.when(match["edits"] > 0, MISSPELLED_MARK).otherwise(""))
+        return F.struct(cue.alias("cue"), match["word"])
+
+    matched = ToxicityModel([(cue, 1.0) for cue in cues], 0.0, max_edits, context).transform(examples)
+    meant = F.filter("matches", lambda match: match["use"].isin("plain", "addressed"))
+    return matched.select("toxic", F.array_distinct(F.transform(meant, cue_and_word))["cue"].alias("cues"))
 
 
 class _NoisyOr(NamedTuple):
