@@ -18,6 +18,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +30,7 @@ UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 _NONE = -1
+_LATIN_LETTERS = [chr(point) for point in range(0x250) if chr(point).isalpha()]
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 
 
@@ -104,18 +106,24 @@ class _Coder:
         self.normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self.split = splitter.pre_tokenizer.pre_tokenize_str if splitter.pre_tokenizer else lambda text: [(text, ())]
         self.runs = self._choose_runs()
-        self.known = Memo(self._encode_run)
+        self.letters = self._plain_letters()
+        self.is_plain_word = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)").fullmatch
+        self.known_runs, self.known_words = Memo(self._encode_run), Memo(self._encode_word)
 
         self.glue, spell = (b"", _byte_speller()) if rules["decoder"] else (b" ", str.encode)
-        self.strings = {number: spell(piece) for piece, number in (self.ids | added).items()}
+        strings = {number: self.glue + spell(piece) for piece, number in (self.ids | added).items()}
+        self.strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 1)], pa.large_binary())
 
     def encode(self, data: bytes) -> bytes:
-        sections = self.split_at_added(data)
-        return b"".join([self.added.get(s) or b"".join(map(self.known.__getitem__, self.runs(s))) for s in sections])
+        sections, encode_run = self.split_at_added(data), self.known_runs.__getitem__
+        return b"".join([self.added.get(part) or b"".join(map(encode_run, self.runs(part))) for part in sections])
 
     def decode(self, packed: bytes) -> str:
-        strings = map(self.strings.get, np.frombuffer(packed, "<u4").tolist())
-        return self.glue.join(filter(None, strings)).decode(errors="replace")
+        ids = np.frombuffer(packed, "<u4")
+        # Arrow lays the strings that it takes end to end in one buffer.
+        taken = self.strings.take(ids[ids < len(self.strings)])
+        joined = memoryview(taken.buffers()[2] or b"")[len(self.glue) : taken.total_values_length]
+        return str(joined, "utf-8", "replace")
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to a word's symbols, lowest rank first and then from the left."""
@@ -150,15 +158,24 @@ class _Coder:
             return _BEFORE_SPACE.split
         return lambda data: [data]
 
+    def _plain_letters(self) -> dict[int, str]:
+        """What becomes of each Latin letter that stays inside a word. Runs of those need no call to the splitter."""
+        probes = {letter: self._words(f"a{letter}a") for letter in _LATIN_LETTERS}
+        whole = {letter: words[0] for letter, words in probes.items() if len(words) == 1}
+        return {ord(letter): word[1:-1] for letter, word in whole.items() if re.fullmatch("a.+a", word)}
+
     def _encode_run(self, run: bytes) -> bytes:
-        tokens = []
-        for word in self._words(run.decode()):
-            symbols = list(map(self.ids.get, [*word[:-1], word[-1] + self.word_end]))
-            if None in symbols:
-                known = [self.unknown if symbol is None else symbol for symbol in symbols]
-                symbols = [symbol for symbol in known if symbol is not None]
-            tokens += self.merge(symbols) if len(symbols) > 1 else symbols
-        return _pack(tokens)
+        text = run.decode()
+        if self.is_plain_word(text):
+            return self.known_words[text.translate(self.letters)]
+        return b"".join(map(self.known_words.__getitem__, self._words(text)))
+
+    def _encode_word(self, word: str) -> bytes:
+        symbols = list(map(self.ids.get, [*word[:-1], word[-1] + self.word_end]))
+        if None in symbols:
+            known = [self.unknown if symbol is None else symbol for symbol in symbols]
+            symbols = [symbol for symbol in known if symbol is not None]
+        return _pack(self.merge(symbols))
 
 
 def _pack(ids: list[int]) -> bytes:

@@ -67,7 +67,10 @@ def split_words(data: bytes) -> Iterator[bytes]:
 
 
 class Memo(dict):
-    """`memo[word]` is `compute(word)`. Only short words are remembered, and only so many."""
+    """`memo[word]` is `compute(word)`. Only short words are remembered, and only so many.
+
+    When it is full it forgets the later half, since frequent words are among the first to turn up.
+    """
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -77,7 +80,8 @@ class Memo(dict):
         value = self.compute(word)
         if len(word) <= MEMO_KEY_LENGTH:
             if len(self) >= MEMO_ENTRIES:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[word] = value
         return value
 
