@@ -76,8 +76,8 @@ class BytePairCodec:
         def both(coder: _Coder) -> Callable[[bytes], tuple[bytes, str]]:
             return lambda data: (ids := coder.encode(data), coder.decode(ids))
 
-        result = self._udf(docs, both, "ids binary, text string")(utf8(text))
-        return docs.withColumns({"token_ids": result["ids"], "n_tokens": _count(result["ids"]), "decoded": result["text"]})
+        trip = self._udf(docs, both, "ids binary, text string")(utf8(text))
+        return docs.withColumns({"token_ids": trip["ids"], "n_tokens": _count(trip["ids"]), "decoded": trip["text"]})
 
     def _udf(self, df: DataFrame, routine: Callable[["_Coder"], Callable], returns: str) -> Callable:
         return value_udf(df.sparkSession, lambda: routine(_Coder(json.loads(self.definition))), returns)
@@ -102,7 +102,8 @@ class _Coder:
         longest_first = b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
         self.split_at_added = re.compile(b"(" + (longest_first or b"(?!)") + b")").split
 
-        splitter = Tokenizer.from_str(json.dumps(rules | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_vocabulary = rules | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        splitter = Tokenizer.from_str(json.dumps(without_vocabulary))
         self.normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self.split = splitter.pre_tokenizer.pre_tokenize_str if splitter.pre_tokenizer else lambda text: [(text, ())]
         self.runs = self._choose_runs()

@@ -54,7 +54,7 @@ def least_reachable(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> Lookup:
-    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node")) for end in edges.columns])
+    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns])
     ends = edges.select(F.explode(F.array("left", "right")).alias("node"), first.alias("first"))
     merged = ends.groupBy("node").agg(F.min("first")["node"].alias("merged"), F.count("*").alias("degree"))
     return Lookup.of(merged, "node", uses="degree")

@@ -84,7 +84,7 @@ class ImpactIndex:
 
 def _deal(rows: DataFrame, key: str, vector: str, values: int, name: str) -> tuple[DataFrame, int]:
     """Deal usable rows evenly into numbered lists of `members` with about `values` components each."""
-    members = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector")).dropna()
+    members = rows.select(F.col(key).cast("long"), F.col(vector).cast("array<long>")).toDF("id", "vector").dropna()
     n, width = members.agg(F.count("*"), F.max(F.size("vector"))).first()
     count = max(1, math.ceil(n * (width or 1) / values))
     number = F.pmod(F.xxhash64("id", "vector"), F.lit(count)).alias(name)

@@ -1,43 +1,22 @@
-"""An exact Jaccard self-join on word shingles, through a token-group matrix.
+"""Exact near-duplicate detection and similarity joins by the Jaccard similarity of word shingles.
 
-1. Documents with equal shingle sets are represented by the smallest id among them. A set that
-   provably has too many shingles of its own to link with anything is set aside.
-2. The others are partitioned into bounded groups of similar sets. Each group stores its union of
-   shingles, and finds the links among its members with one matrix product.
-3. The token-group matrix says which groups hold each shingle. It leads every member to the few
-   groups that could hold a partner, bounds its overlap with their unions, and opens a group only
-   where the bound qualifies (after Li, Yu and Koudas, "LES3", 2021).
-
-How well sets are grouped decides only the cost, never the result. Shingles are compared by their
-64-bit hashes. The input is read up to three times, so it should be a stored table.
+Documents with equal shingle sets are represented by the smallest key among them, and
+`group_matrix` finds the links between those. Shingles are compared by their 64-bit hashes.
+The texts are read three times, so the input should be a stored table.
 """
 
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
-from yearmark.functions.lists import let
-from yearmark.llm.components import connected_components, least_reachable
-from yearmark.llm.token_groups import GROUP_FIELDS, Group, Links, shingle_set
-from yearmark.llm.workers import SLICE_ROWS, utf8, value_udf
+from yearmark.llm.components import connected_components
+from yearmark.llm.group_matrix import GroupJoin
+from yearmark.llm.shingles import ShingledTexts
 from yearmark.operators.lookup import Lookup
 from yearmark.runtime import materialize
 
-# The screen looks at this many times the share of shingles that a linked set may have to itself.
-SCREEN_MARGIN = Fraction(8, 5)
-ANCHOR_CHOICES = 7
-
-LINK_FIELDS = "left bigint, right bigint, similarity double"
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,9 +34,12 @@ class Similarity:
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
 
-    @property
-    def exactly(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
+    def shingle(self, docs: DataFrame, key: str, text: str) -> ShingledTexts:
+        return ShingledTexts(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), self.words)
+
+    def links(self, corpus: ShingledTexts, every_link: bool) -> DataFrame:
+        exactly = Fraction(self.threshold).limit_denominator(1_000_000)
+        return GroupJoin(exactly, self.group_members, self.group_shingles, every_link).links(corpus)
 
 
 def near_duplicate_classes(
@@ -72,11 +54,12 @@ def near_duplicate_classes(
     Groups that are already known to be in one class are not compared, so the work for a crowd of
     near copies grows with its size and not with its square.
     """
-    rows, sets, links = _Join(similarity, every_link=False).run(docs, key, text)
-    components = connected_components(links).withColumnRenamed("node", "id")
-    classes = sets.join(components, "id", "left").select("set", F.coalesce("component", "id").alias("component"))
-    return rows.join(materialize(classes), "set", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    corpus = similarity.shingle(docs, key, text)
+    components = connected_components(similarity.links(corpus, every_link=False)).withColumnRenamed("node", "id")
+    component = F.coalesce("component", "id")
+    classes = materialize(corpus.sets.join(components, "id", "left").select("set", component.alias("component")))
+    return corpus.rows.join(classes, "set", "left").select(
+        F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 
 
@@ -88,9 +71,10 @@ def similarity_join(
     A representative is the smallest key with a given shingle set; rows without shingles have none.
     Use `near_duplicate_classes` unless the links themselves are wanted, as a crowd of near copies has very many.
     """
-    rows, sets, links = _Join(similarity, every_link=True).run(docs, key, text)
-    members = rows.join(sets.select("set", F.col("id").alias("representative")), "set", "left")
-    return links.distinct(), members.select(F.col("id").alias(key), "representative")
+    corpus = similarity.shingle(docs, key, text)
+    links = similarity.links(corpus, every_link=True).distinct()
+    members = corpus.rows.join(corpus.sets.select("set", F.col("id").alias("representative")), "set", "left")
+    return links, members.select(F.col("id").alias(key), "representative")
 
 
 def drop_near_duplicates(
@@ -98,185 +82,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest key of each class, once and with all its columns. Rows with a null key stay."""
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
-    classes = near_duplicate_classes(rows.select("id", "text"), similarity, key="id").where("id is not null")
-    verdicts = classes.groupBy("id").agg(F.bool_or(F.col("id") == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+    classes = near_duplicate_classes(rows, similarity, key="id").where("id is not null")
+    verdicts = classes.groupBy("id").agg(F.expr("bool_or(id = component_id) as stays"), F.count("*").alias("n"))
     exceptions = Lookup.of(verdicts.where("not stays or n > 1"), "id", uses="n")
     untouched = exceptions.attach(rows.drop("text"), "stays", how="left").where("stays is null")
     repeated = exceptions.attach(rows, "stays").where("stays").dropDuplicates(["id", "text"])
     return untouched.select("row.*").union(repeated.select("row.*"))
-
-
-@dataclass(frozen=True)
-class _Join:
-    """Without `every_link`, only enough pairs to connect each class are returned."""
-
-    similarity: Similarity
-    every_link: bool
-
-    def run(self, docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The rows as (id, set, size), the distinct sets as (set, id), and the links between their ids."""
-        texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-        rows = self._profile(texts)
-        usable = rows.where("size > 0 and id is not null")
-        sets = materialize(usable.groupBy("set", "size", "lowest").agg(F.min("id").alias("id")))
-        cells = self._fill_cells(texts, self._assign_cells(self._screen(texts, sets)))
-        groups = cells.select(F.inline("groups"))
-        links = cells.select(F.inline("links")).union(self._link_groups(self._face_outward(groups)))
-        return rows.drop("lowest"), sets.select("set", "id"), links
-
-    def _per_set(self, texts: DataFrame, describe: Callable[[np.ndarray], object], returns: str):
-        words = self.similarity.words
-        return value_udf(texts.sparkSession, lambda: lambda data: describe(shingle_set(data, words)), returns)(utf8("text"))
-
-    def _profile(self, texts: DataFrame) -> DataFrame:
-        """Each row's set by its identity, its size and its lowest hashes, which are a sample of it."""
-
-        def describe(tokens: np.ndarray) -> tuple:
-            return (_digest(tokens), int(tokens.sum())), len(tokens), tokens[:ANCHOR_CHOICES]
-
-        profile = self._per_set(texts, describe, "set struct<digest:bigint,sum:bigint>, size bigint, lowest array<bigint>")
-        return materialize(texts.select("id", profile.alias("profile")).select("id", "profile.*"))
-
-    def _screen(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
-        """The sets that may have a link, with the share of `lonely` shingles found in each.
-
-        A linked set shares at least the threshold of its shingles. Counting one range of hashes
-        over the whole corpus finds more lonely ones than that allows in most sets.
-        """
-        spare = 1 - self.similarity.exactly
-        highest = int(min(1, SCREEN_MARGIN * spare) * (2**64 - 1)) - 2**63
-        sampled = self._per_set(texts, lambda t: (_digest(t), t[t <= highest]), "digest bigint, tokens array<bigint>")
-        uses = texts.select(sampled.alias("set")).select("set.digest", F.explode_outer("set.tokens").alias("token"))
-        holders = uses.groupBy("token").agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
-        lonely = holders.where("digest = other and token is not null").groupBy("digest").count()
-        counted = sets.join(lonely, F.col("set.digest") == F.col("digest"), "left").fillna(0, ["count"])
-        linkable = counted.where(F.col("count") * spare.denominator <= F.col("size") * spare.numerator)
-        return materialize(linkable.select("id", "size", "lowest", (F.col("count") / F.col("size")).alias("lonely")))
-
-    def _assign_cells(self, sets: DataFrame) -> Lookup:
-        """Partition the sets by an anchor shingle, which similar sets are likely to agree on.
-
-        The anchor is a set's lowest hash of typical popularity: neither a private edit nor
-        boilerplate. The sets of a crowded anchor are dealt into cells. Its most central set, the
-        leader, sits in all of them, so that each cell learns on its own who belongs to the crowd.
-        """
-        choices = sets.select("id", "size", "lonely", F.explode("lowest").alias("token"))
-        popular = Lookup.of(choices.groupBy("token").count().where("count > 1"), "token", uses="count")
-        rated = popular.attach(choices, "count", how="left").fillna(1, ["count"])
-        options = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("options")
-
-        def typical(median):
-            return F.filter("options", lambda c: (2 * c["count"] > median) & (c["count"] <= 2 * median))["token"]
-
-        anchor = F.array_min(let(F.col("options")[F.shiftright(F.size("options"), 1)]["count"], typical))
-        anchored = materialize(rated.groupBy("id", "size", "lonely").agg(options).withColumn("anchor", anchor).drop("options"))
-
-        load = F.greatest(F.col("size") / self.similarity.group_shingles, F.lit(1 / self.similarity.group_members))
-        crowds = anchored.groupBy("anchor").agg(
-            F.ceil(F.sum(load)).alias("n_cells"), F.min(F.struct("lonely", "id"))["id"].alias("leader"), F.count("*").alias("n")
-        )
-        placed = Lookup.of(crowds.where("n_cells > 1"), "anchor", uses="n").attach(anchored, "n_cells", "leader", how="left")
-        own_cell = F.array(F.pmod(F.xxhash64("id"), F.coalesce("n_cells", F.lit(1))))
-        numbers = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("n_cells") - 1)).otherwise(own_cell)
-        cells = F.transform(numbers, lambda number: F.xxhash64("anchor", number)).alias("cells")
-        leads = F.col("id").eqNullSafe(F.col("leader")).alias("leads")
-        return Lookup.of(placed.select("id", cells, leads, F.lit(1).alias("n")), "id", uses="n")
-
-    def _fill_cells(self, texts: DataFrame, places: Lookup) -> DataFrame:
-        """Per cell, the `links` among its members, and its `groups`: the leader's class, and the rest.
-
-        Groups with the same `family` need not be compared with each other.
-        """
-        tokens = self._per_set(texts, lambda tokens: tokens.tobytes(), "binary")
-        members = places.attach(texts, "cells", "leads").select("cells", F.struct("leads", "id", tokens).alias("member"))
-        dealt = members.select(F.explode("cells").alias("cell"), "member")
-        cells = dealt.groupBy("cell").agg(F.sort_array(F.collect_set("member"), False).alias("members"))
-
-        def fill(row: pa.StructScalar) -> Iterator[dict]:
-            present = [member for member in row["members"].values if member[2].as_buffer().size]
-            ids = np.array([member["id"].as_py() for member in present])
-            sets = [np.frombuffer(member[2].as_buffer(), np.int64) for member in present]
-            whole = Group.of(ids, sets)
-            links = whole.links_within(self.similarity.exactly)
-            cell = row["cell"].as_py()
-            groups = [{"group": cell, "family": cell, "members": whole.fields()}]
-            if present[0]["leads"].as_py() and not self.every_link:
-                led = least_reachable(len(ids), *links[:2]) == 0
-                halves = (cell, _digest(sets[0]), np.flatnonzero(led)), (~cell, ~cell, np.flatnonzero(~led))
-                groups = [
-                    {"group": name, "family": family, "members": Group.of(ids[half], [sets[i] for i in half]).fields()}
-                    for name, family, half in halves
-                    if len(half)
-                ]
-            yield {"groups": groups, "links": self._report(whole, whole, links)}
-
-        group = f"struct<group bigint, family bigint, members struct<{GROUP_FIELDS}>>"
-        return materialize(_map_rows(cells, fill, f"groups array<{group}>, links array<struct<{LINK_FIELDS}>>"))
-
-    def _face_outward(self, groups: DataFrame) -> DataFrame:
-        """Reduce the groups to what the token-group matrix shows them to share with other groups."""
-        matrix = groups.select("group", F.array_min("members.sizes").alias("least"), F.explode("members.tokens").alias("token"))
-        spread = Lookup.of(matrix.groupBy("token").count().where("count > 1"), "token", uses="count")
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-        shared = spread.attach(matrix, "count").groupBy("group", "least").agg(rarest_first.alias("shared"))
-        threshold = self.similarity.exactly
-        enough = shared.where(F.size("shared").cast("long") * threshold.denominator >= F.col("least") * threshold.numerator)
-
-        def reduce(row: pa.StructScalar) -> Iterator[dict]:
-            if outward := Group.read(row["members"]).facing_outward(row["shared"].values.to_numpy(), threshold):
-                members, probes, postings = outward
-                names = {name: row[name].as_py() for name in ("group", "family")}
-                yield names | {"members": members.fields(), "probes": probes, "postings": postings}
-
-        fields = f"group bigint, family bigint, members struct<{GROUP_FIELDS}>, probes array<bigint>, postings array<bigint>"
-        return materialize(_map_rows(groups.join(enough.hint("merge"), "group"), reduce, fields))
-
-    def _link_groups(self, groups: DataFrame) -> DataFrame:
-        """Open the groups that the probes of another family lead to.
-
-        Families meet first and their groups afterwards, so those of one family are never paired.
-        """
-        threshold = self.similarity.exactly
-        sizes = F.struct(F.array_min("members.sizes").alias("least"), F.array_max("members.sizes").alias("most"))
-        probes = groups.select("family", "group", sizes.alias("sizes"), F.explode("probes").alias("token"))
-        postings = groups.select(F.struct("family", "group", sizes.alias("sizes")).alias("other"), F.explode("postings").alias("token"))
-        met = probes.select("token", "family").distinct().join(postings, "token").where("family <> other.family")
-        comparable = (F.col("sizes.least") <= F.col("other.sizes.most")) & (
-            F.col("other.sizes.least") * threshold.numerator <= F.col("sizes.most") * threshold.denominator
-        )
-        pairs = met.join(probes, ["token", "family"]).where(comparable).select("group", F.col("other.group").alias("opened"))
-        targets = groups.select(F.col("group").alias("opened"), F.col("members").alias("others"))
-        loaded = pairs.distinct().join(groups.select("group", "members"), "group").join(targets, "opened")
-
-        def link(row: pa.StructScalar) -> list[dict]:
-            ours, theirs = Group.read(row["members"]), Group.read(row["others"])
-            return self._report(ours, theirs, ours.links_to(theirs, threshold))
-
-        return _map_rows(loaded, link, LINK_FIELDS)
-
-    def _report(self, ours: Group, theirs: Group, links: Links) -> list[dict]:
-        """Links as rows, or else one row per linked member that ties it to the smallest id it reaches."""
-        left, right, shared = links
-        ends = np.sort([ours.ids[left], theirs.ids[right]], axis=0)
-        if self.every_link:
-            similarity = shared / (ours.sizes[left] + theirs.sizes[right] - shared)
-            return [{"left": a, "right": b, "similarity": s} for a, b, s in zip(*ends.tolist(), similarity) if a != b]
-        nodes, ends = np.unique(ends, return_inverse=True)
-        roots = nodes[least_reachable(len(nodes), *ends)]
-        return [{"left": a, "right": b} for a, b in zip(roots.tolist(), nodes.tolist()) if a != b]
-
-
-def _digest(tokens: np.ndarray) -> int:
-    return xxh3_64_intdigest(tokens) - 2**63
-
-
-def _map_rows(df: DataFrame, expand: Callable[[pa.StructScalar], Iterable[dict]], returns: str) -> DataFrame:
-    """Turn each row, which holds a bounded group, into any number of rows."""
-    schema = to_arrow_schema(StructType.fromDDL(returns))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (result for batch in batches for row in batch.to_struct_array() for result in expand(row))
-        for results in batched(made, SLICE_ROWS):
-            yield pa.RecordBatch.from_pylist(results, schema)
-
-    return df.mapInArrow(apply, returns)

@@ -98,7 +98,8 @@ class Lexicon:
 
     def _accepted(self, positions: Iterable[Position], stems: Iterable[str]) -> tuple[tuple[str, int], ...]:
         ends = [(edits, *self._words[node]) for node, edits, owed in positions if not owed and node in self._words]
-        found = sorted([(edits, term) for edits, term, tolerated in ends if edits <= tolerated] + [(0, s) for s in stems])
+        near = [(edits, term) for edits, term, tolerated in ends if edits <= tolerated]
+        found = sorted(near + [(0, stem) for stem in stems])
         exact = [match for match in found if match[0] == 0]
         return tuple((term, edits) for edits, term in exact or found[:1])
 

@@ -99,15 +99,16 @@ def _plan(
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     origin = F.struct(F.col(source).alias("source")).alias("origin")
     sized = materialize(docs.select(_unit(key, text, source), origin, size.alias("size")))
-    sources = sized.groupBy("origin", "origin.source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    sources = sized.groupBy("origin", "origin.source").agg(*totals)
     targets, most_rows = _targets(weights(sources), share, most)
 
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = Lookup.of(targets, "origin", uses="rows").attach(sized, "source_size", "target", "rows")
     rows = rows.withColumns({"whole": F.floor(due), "fraction": due - F.floor(due)})
-    rounded_up = materialize(_round_up(rows.where("fraction > 0"), most_rows, fan_in, seed).withColumn("extra", F.lit(1)))
+    winners = _round_up(rows.where("fraction > 0"), most_rows, fan_in, seed).withColumn("extra", F.lit(1))
     copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int")
-    return rows.join(rounded_up, "unit", "left").withColumn("copies", copies)
+    return rows.join(materialize(winners), "unit", "left").withColumn("copies", copies)
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> tuple[DataFrame, int]:

@@ -1,4 +1,4 @@
-"""Shingle sets, and bounded groups of them that are stored as their union and a bit matrix."""
+"""A bounded group of token sets, stored as their union and a bit matrix, and the comparisons of its members."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -6,33 +6,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from yearmark.llm.workers import sorted_distinct, split_words
+from yearmark.llm.workers import sorted_distinct
 
 GROUP_FIELDS = "ids array<bigint>, sizes array<bigint>, tokens array<bigint>, bits binary"
 TOKENS_PER_PRODUCT = 4096
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
 # The places of linked members in two groups, and how many tokens each pair shares.
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def shingle_set(data: bytes, words: int) -> np.ndarray:
-    """The ascending 64-bit hashes of a text's distinct runs of `words` words, with A-Z in lower case.
-
-    A text with fewer words is one shingle, and one without words has none.
-    """
-    hashes = np.fromiter(map(xxh3_64_intdigest, split_words(data.lower())), np.uint64)
-    count = max(len(hashes) - words + 1, min(len(hashes), 1))
-    shingles = np.zeros(count, np.uint64)
-    for place in range(min(words, len(hashes))):
-        shingles *= _ODD
-        shingles += hashes[place : place + count]
-    return sorted_distinct(shingles.view(np.int64))
-
-
 def at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
     """A share of each size, rounded up exactly."""
     return -(-sizes * share.numerator // share.denominator)
@@ -111,11 +94,14 @@ class Group:
     def _holders(self, rows: np.ndarray) -> np.ndarray:
         return np.unpackbits(self.bits[rows], axis=1, count=len(self.ids)).astype(np.float32)
 
-    def _compare(self, askers: np.ndarray, ours: np.ndarray, other: "Group", theirs: np.ndarray, least: Fraction) -> Links:
+    def _compare(
+        self, askers: np.ndarray, ours: np.ndarray, other: "Group", theirs: np.ndarray, threshold: Fraction
+    ) -> Links:
+        """Compare some of our members with all of `other`. `ours` and `theirs` are the places of the common tokens."""
         shared = np.zeros((len(askers), len(other.ids)), np.int64)
         for start in range(0, len(ours), TOKENS_PER_PRODUCT):
             part = slice(start, start + TOKENS_PER_PRODUCT)
             shared += (self._holders(ours[part])[:, askers].T @ other._holders(theirs[part])).astype(np.int64)
         united = self.sizes[askers, None] + other.sizes - shared
-        left, right = np.nonzero(shared * least.denominator >= united * least.numerator)
+        left, right = np.nonzero(shared * threshold.denominator >= united * threshold.numerator)
         return askers[left], right, shared[left, right]

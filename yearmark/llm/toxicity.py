@@ -211,7 +211,8 @@ def _candidates(examples: DataFrame, toxic_share: float, n_bytes: int, limit: in
     by_chance = F.pow(F.lit(toxic_share), "witnesses") * (n_bytes / BYTES_PER_RARE_WORD)
     leaning = counts.where((F.col("toxic") >= MIN_TOXIC_USES) & (precision >= max(MIN_PRECISION, toxic_share)))
     best = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(limit)
-    found = {row.term: row for row in best.withColumn("sure", (precision >= SURE_PRECISION) & (by_chance < 1)).collect()}
+    sure = (precision >= SURE_PRECISION) & (by_chance < 1)
+    found = {row.term: row for row in best.select("term", "toxic", sure.alias("sure")).collect()}
 
     # A stem that has no more toxic uses than one of its words would only add false matches.
     stem_of = {term: term[:STEM_LETTERS] + STEM_MARK for term in found if not term.endswith(STEM_MARK)}

@@ -4,16 +4,16 @@ import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 SLICE_ROWS = 256
 SLAB_BYTES = 1 << 18
@@ -53,6 +53,18 @@ def value_udf(spark: SparkSession, build: Callable[[], Callable[[Any], Any]], re
     return batch_udf(spark, lambda: partial(map, build()), returns)
 
 
+def expand_rows(df: DataFrame, expand: Callable[[pa.StructScalar], Iterable[dict]], returns: str) -> DataFrame:
+    """Turn each row, which typically holds a bounded group as lists, into any number of rows."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (result for batch in batches for row in batch.to_struct_array() for result in expand(row))
+        for results in batched(made, SLICE_ROWS):
+            yield pa.RecordBatch.from_pylist(results, schema)
+
+    return df.mapInArrow(apply, returns)
+
+
 def split_words(data: bytes) -> Iterator[bytes]:
     """The runs between ASCII white space, without ever listing all those of a long text."""
 
