@@ -143,8 +143,18 @@ class _Candidates:
     def max_df(self) -> int:
         return int(Fraction(str(self.rule.max_df_share)) * self.n_rows)
 
-    def fits_inline(self, spark: SparkSession) -> bool:
-        return self.size <= Limit.INLINE_ITEMS.of(spark) and self.size * self.longest <= Limit.BROADCAST_BYTES.of(spark)
+    def chosen(self, weighted: DataFrame) -> DataFrame:
+        """The most frequent candidates, for a `size` within the inline limit."""
+        return _of_rule(weighted, self).orderBy(*_by_frequency()).limit(self.size)
+
+    def fits_inline(self, weighted: DataFrame) -> bool:
+        """The longest candidate may be rare or not even chosen, so in doubt the chosen items are measured."""
+        if self.size > Limit.INLINE_ITEMS.of(weighted.sparkSession):
+            return False
+        budget = Limit.BROADCAST_BYTES.of(weighted.sparkSession)
+        if self.size * self.longest <= budget:
+            return True
+        return (self.chosen(weighted).agg(F.sum(F.octet_length("item"))).first()[0] or 0) <= budget
 
 
 def learn_vocabularies(df: DataFrame, rules: Sequence[VocabularyRule]) -> list[Vocabulary]:
@@ -153,7 +163,7 @@ def learn_vocabularies(df: DataFrame, rules: Sequence[VocabularyRule]) -> list[V
         return []
     counts, candidates = _measure(_count_items(df, rules), rules)
     weighted = _weigh(counts, candidates)
-    inline = _fetch(weighted, [each for each in candidates if each.fits_inline(df.sparkSession)])
+    inline = _fetch(weighted, [each for each in candidates if each.fits_inline(weighted)])
     return [inline.get(each.number) or _store(weighted, each) for each in candidates]
 
 
@@ -201,7 +211,7 @@ def _weigh(counts: DataFrame, candidates: Sequence[_Candidates]) -> DataFrame:
 def _fetch(weighted: DataFrame, small: Sequence[_Candidates]) -> dict[int, InlineVocabulary]:
     """The vocabularies that were measured to fit inline, by rule number."""
     whole = weighted.where(F.col("rule").isin([each.number for each in small if not each.is_cut]))
-    best = [_of_rule(weighted, each).orderBy(*_by_frequency()).limit(each.size) for each in small if each.is_cut]
+    best = [each.chosen(weighted) for each in small if each.is_cut]
     entries = {each.number: [] for each in small}
     for number, *entry in union_all([whole, *best]).collect():
         entries[number].append(tuple(entry))

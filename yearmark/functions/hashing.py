@@ -7,7 +7,7 @@ those of other tools. This is why the hash is computed on Arrow batches instead.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.sparse import cell
@@ -33,7 +33,9 @@ def hashed_cells(terms: Column, buckets: int) -> Column:
         cells = pa.StructArray.from_arrays([(places % buckets).astype(np.int32), sums], ["slot", "value"])
         return pa.ListArray.from_arrays(offsets, cells)
 
-    return F.transform(bucket_sums(terms), lambda c: cell(c["slot"], c["slot"].cast("string"), c["value"]))
+    # The mark keeps Catalyst from folding this call into that of a model, which it would then fail to plan.
+    sums = bucket_sums.asNondeterministic()(terms)
+    return F.transform(sums, lambda c: cell(c["slot"], c["slot"].cast("string"), c["value"]))
 
 
 def murmur3(texts: pa.Array) -> np.ndarray:
@@ -61,3 +63,9 @@ def murmur3(texts: pa.Array) -> np.ndarray:
 
 def _rotate(words: np.ndarray, bits: int) -> np.ndarray:
     return words << bits | words >> (32 - bits)
+
+
+def row_hash(df: DataFrame, seed: int = 0) -> Column:
+    """A random 64-bit number per row that follows from its values, its key among them, and not from its place."""
+    hashable = [df[place] for place, (_, kind) in enumerate(df.dtypes) if "map<" not in kind]
+    return F.xxhash64(F.lit(seed), *hashable)

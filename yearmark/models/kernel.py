@@ -13,6 +13,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearmark.functions.hashing import row_hash
 from yearmark.functions.sparse import vector_entries, vector_parts, vector_width
 from yearmark.models.baselines import ConstantModel
 from yearmark.operators.linalg import accumulate, coordinates, dot_products
@@ -34,15 +35,14 @@ class Landmarks:
 
     @classmethod
     def draw(cls, dataset: DataFrame, count: int, gamma: float, seed: int) -> "Landmarks":
-        """Draw `count` rows at random, or as many as fit within the model limit."""
-        drawn = dataset.select(*vector_parts("features")).orderBy(F.rand(seed)).limit(count).toArrow()
+        """Draw `count` rows by their hash, so that partitioning does not matter."""
+        drawn = dataset.orderBy(row_hash(dataset, seed)).limit(count).select(*vector_parts("features")).toArrow()
         row, slot, value = coordinates(drawn["slots"].combine_chunks(), drawn["values"].combine_chunks())
-        count, limit = drawn.num_rows, Limit.MODEL_VALUES.of(dataset.sparkSession)
-        while count > 1 and count * len(np.unique(slot[row < count])) > limit:
-            count //= 2
-        slots, column = np.unique(slot[row < count], return_inverse=True)
-        points = np.zeros((count, len(slots)))
-        points[row[row < count], column] = value[row < count]
+        slots, column = np.unique(slot, return_inverse=True)
+        if drawn.num_rows * len(slots) > Limit.MODEL_VALUES.of(dataset.sparkSession):
+            raise ValueError(f"{drawn.num_rows} landmarks on {len(slots)} features exceed {Limit.MODEL_VALUES.setting}")
+        points = np.zeros((drawn.num_rows, len(slots)))
+        points[row, column] = value
         return cls(slots, points, gamma)
 
     def similarities(self, slots: pa.Array, values: pa.Array) -> np.ndarray:

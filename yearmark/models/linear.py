@@ -82,25 +82,26 @@ class Lasso(Stage, Estimator):
         slots = slots_having(rows.withColumn("prediction", double(mean)), F.sum(F.abs(pull)) > n * self.penalty)
         if len(slots) == 0:
             return _sparse_model(rows, {}, mean, passes=1)
+        passes = 0
         while True:
-            model = self._solve(rows, slots, n, variance)
+            model = self._solve(rows, slots, n, variance, passes)
             missing = np.setdiff1d(slots_having(model.transform(rows), F.abs(F.sum(pull)) > n * self.penalty), slots)
-            if len(missing) == 0:
+            if len(missing) == 0 or model.passes >= self.max_passes:
                 return model
-            slots = np.union1d(slots, missing)
+            slots, passes = np.union1d(slots, missing), model.passes
 
-    def _solve(self, rows: DataFrame, slots: np.ndarray, n: int, variance: float) -> LinearModel:
+    def _solve(self, rows: DataFrame, slots: np.ndarray, n: int, variance: float, spent: int) -> LinearModel:
         solver = LinearRegression(
             regParam=self.penalty,
             elasticNetParam=1.0,
             standardization=False,
             solver="l-bfgs" if self.over_rows else "auto",
-            maxIter=self.max_passes,
+            maxIter=self.max_passes - spent,
             tol=COMPARED_PASSES * self.min_improvement / (variance / 2),
         )
         fitted = solver.fit(narrow_features(rows, slots).coalesce(tasks_for(rows.sparkSession, n, *ROWS_PER_TASK)))
         weights = dict(zip(slots, fitted.coefficients.toArray()))
-        return _sparse_model(rows, weights, fitted.intercept, max(1, fitted.summary.totalIterations))
+        return _sparse_model(rows, weights, fitted.intercept, spent + max(1, fitted.summary.totalIterations))
 
 
 def _sparse_model(rows: DataFrame, weights: dict[int, float], intercept: float | None, passes: int) -> LinearModel:
