@@ -10,7 +10,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -77,28 +77,45 @@ class Output:
         return self.path(name)
 
 
-@contextmanager
-def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:
+class Series:
+    """The runs of one writer at one location, which is listed once and not for every new run."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
+        earlier = _run_names(spark, location)
+        self._number = int(RUN_NAME.fullmatch(earlier[-1])[1]) if earlier else 0
+        self.current = _latest_complete(spark, location, earlier)
+
+    @contextmanager
+    def publish(self) -> Iterator[Output]:
+        """Start a run that becomes the `current` one if the block completes."""
+        self._number += 1
+        output = Output(self.spark, f"{self.location}/run-{self._number:08d}-{uuid.uuid4().hex[:8]}")
+        yield output
+        manifest = {"figures": output.figures, "tables": output.tables}
+        files.create_text(self.spark, f"{output.folder}/{MANIFEST}", json.dumps(manifest, indent=1))
+        log.info("published %s", output.folder)
+        self.current = output
+
+
+def publish(spark: SparkSession, output_dir: str | None) -> AbstractContextManager[Output]:
     """Start a run that becomes the output of `output_dir` if the block completes.
 
     Without a location, the run goes to a fresh folder under `spark.checkpoint.dir`.
     """
-    root = output_dir or scratch_dir(spark)
-    earlier = _run_names(spark, root)
-    number = int(RUN_NAME.fullmatch(earlier[-1])[1]) + 1 if earlier else 1
-    output = Output(spark, f"{root}/run-{number:08d}-{uuid.uuid4().hex[:8]}")
-    yield output
-    manifest = {"figures": output.figures, "tables": output.tables}
-    files.create_text(spark, f"{output.folder}/{MANIFEST}", json.dumps(manifest, indent=1))
-    log.info("published %s", output.folder)
+    return Series(spark, output_dir or scratch_dir(spark)).publish()
 
 
 def published(spark: SparkSession, output_dir: str) -> Output | None:
     """The latest complete run at a location, if there is one."""
-    for name in reversed(_run_names(spark, output_dir)):
-        manifest = f"{output_dir}/{name}/{MANIFEST}"
+    return Series(spark, output_dir).current
+
+
+def _latest_complete(spark: SparkSession, root: str, names: Sequence[str]) -> Output | None:
+    for name in reversed(names):
+        manifest = f"{root}/{name}/{MANIFEST}"
         if files.exists(spark, manifest):
-            return Output(spark, f"{output_dir}/{name}", **json.loads(files.read_text(spark, manifest)))
+            return Output(spark, f"{root}/{name}", **json.loads(files.read_text(spark, manifest)))
     return None
 
 

@@ -15,7 +15,7 @@ from yearmark.plans.experiments import fit_pipeline
 from yearmark.plans.feature_sets import PUBLISHER_TITLE_COUNTS, train_papers
 from yearmark.runtime import local_frame, scratch_dir
 from yearmark.sources.exports import accepted_records, triage
-from yearmark.sources.outputs import publish, published
+from yearmark.sources.outputs import Series, publish, published
 from yearmark.sources.tables import RECORD_COLUMNS, read_stop_words, read_test, stream_table
 from yearmark.streaming.repeats import once_per_id
 from yearmark.streaming.runner import append_stream, run_stream
@@ -69,7 +69,7 @@ def stream_score_upsert(
     def score(papers: DataFrame) -> DataFrame:
         return pipeline.transform(papers).select("paper_id", *MESSAGE_ORDER, F.col("prediction").alias("predicted"))
 
-    if not table.exists():
+    if not table.layers:
         no_message = {"sent_at": F.lit(None).cast("timestamp"), "arrival_id": F.lit(None).cast("bigint")}
         table.upsert(score(read_test(spark, input_dir, spread=True).withColumns(no_message)))
 
@@ -94,14 +94,14 @@ def stream_missing_profile(
     profile = null_profile(once_per_id(messages, "arrival_id"), RECORD_COLUMNS, by=["sent_day"]).select(
         "sent_day", "column_name", F.col("n_rows").alias("n_messages"), "n_null", "null_share"
     )
+    profiles = Series(spark, f"{output_dir}/profile")
 
     def store(current: DataFrame, _: int) -> None:
-        with publish(spark, f"{output_dir}/profile") as output:
+        with profiles.publish() as output:
             output.write("profile", current)
 
     run_stream(profile.writeStream.outputMode("complete").foreachBatch(store), output_dir, every)
-    stored = published(spark, f"{output_dir}/profile")
-    return stored.read("profile") if stored else local_frame(spark, [], profile.schema.toDDL())
+    return profiles.current.read("profile") if profiles.current else local_frame(spark, [], profile.schema.toDDL())
 
 
 def _fit_once(spark: SparkSession, output_dir: str, fit: Callable[[], PipelineModel]) -> PipelineModel:

@@ -1,12 +1,12 @@
 """A stored table that keeps the newest row per key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearmark.sources.outputs import publish, published
+from yearmark.runtime import cached
+from yearmark.sources.outputs import Series
 
 
 def newest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -16,35 +16,34 @@ def newest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
     return df.groupBy(key).agg(newest).select(key, "newest.*").select(*df.columns)
 
 
-@dataclass(frozen=True)
 class UpsertTable:
-    """Upserts are stored as layers that reading merges, so a batch costs its own size and not the table's.
+    """Upserts are stored as layers that reading merges, so a batch costs about its own size and not the table's.
 
-    Once there are `max_layers`, they are merged into one. Since the newest version wins wherever
-    it lies, upserting the same rows again changes nothing.
+    A new layer takes in the latest ones only while they are under `ratio` times its size. So the
+    number of layers, and the times that a row is rewritten, grow with the logarithm of the table.
+    Since the newest version wins wherever it lies, upserting the same rows again changes nothing.
     """
 
-    spark: SparkSession
-    location: str
-    key: str
-    version: Sequence[str]
-    max_layers: int = 16
+    def __init__(self, spark: SparkSession, location: str, key: str, version: Sequence[str], ratio: float = 2.0):
+        self.spark, self.key, self.version, self.ratio = spark, key, version, ratio
+        self._runs = Series(spark, location)
 
-    def exists(self) -> bool:
-        return bool(self._layers())
+    @property
+    def layers(self) -> dict[str, int]:
+        """The current layers' paths and row counts, oldest first."""
+        return dict(self._runs.current.figures["layers"]) if self._runs.current else {}
 
     def read(self) -> DataFrame:
-        return newest_per_key(self.spark.read.parquet(*self._layers()), self.key, self.version)
+        return newest_per_key(self.spark.read.parquet(*self.layers), self.key, self.version)
 
     def upsert(self, rows: DataFrame) -> None:
-        layers = self._layers()
-        if len(layers) >= self.max_layers:
-            merged = self.spark.read.parquet(*layers).unionByName(rows)
-            rows, layers = newest_per_key(merged, self.key, self.version), []
-        with publish(self.spark, self.location) as output:
+        with cached(rows), self._runs.publish() as output:
+            kept, absorbed, size = self.layers, [], rows.count()
+            while kept and next(reversed(kept.values())) < self.ratio * max(size, 1):
+                path, count = kept.popitem()
+                absorbed.append(path)
+                size += count
+            if absorbed:
+                rows = newest_per_key(self.spark.read.parquet(*absorbed).unionByName(rows), self.key, self.version)
             output.write("layer", rows)
-            output.report(layers=[*layers, output.path("layer")])
-
-    def _layers(self) -> list[str]:
-        current = published(self.spark, self.location)
-        return current.figures["layers"] if current else []
+            output.report(layers=kept | {output.path("layer"): output.read("layer").count()})
