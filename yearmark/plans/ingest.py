@@ -1,7 +1,7 @@
 """Jobs that load JSON exports and move records between formats."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearmark.features.blocks import Terms
@@ -9,11 +9,12 @@ from yearmark.jobs import job
 from yearmark.models.baselines import Mean
 from yearmark.models.ridge import Ridge
 from yearmark.operators.ordering import running_totals
-from yearmark.operators.relational import blank_missing, fill_missing, stack, unstack
+from yearmark.operators.relational import blank_missing, fill_missing, stack, union_all, unstack
 from yearmark.plans.experiments import fit_pipeline, labelled, write_records, write_years
 from yearmark.plans.feature_sets import KEY_WITH_ORIGIN, NO_ABSTRACT, UNKNOWN
 from yearmark.runtime import local_frame, materialize, together
 from yearmark.sources.exports import (
+    UNKNOWN_ORIGIN,
     accepted_records,
     quarantined,
     read_export_files,
@@ -77,36 +78,33 @@ def predict_from_json_files(
 
 
 @job
-def import_json_files(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    train: str = "train*.json",
-    test: str = "test*.json",
-) -> DataFrame:
-    """Turn JSON array files on disk into the tables that the other jobs read.
+def import_json_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a folder of JSON array files into the tables that the other jobs read.
 
-    Records are numbered in the order of file names and of places within a file. The stop words
-    are Spark's English ones. Returns the files and records that were set aside.
+    A file's name begins with its origin, 'train' or 'test'. Each origin's accepted records are
+    numbered from 0 without gaps, by path and then by place in the file. Writes `papers_train`,
+    `papers_test`, Spark's English `stop_words`, and a `quarantine` of the files and records that
+    were set aside. Returns the papers of both origins as they were written.
     """
-    patterns = {"train": train, "test": test}
-    loaded = {name: triage(read_export_files(spark, input_dir, pattern)) for name, pattern in patterns.items()}
-    triaged = materialize(stack(**loaded))
-    per_file = triaged.groupBy("origin", "file_name").agg(F.count("record_no").alias("records"))
-    starts = running_totals(per_file, ["file_name"], F.col("records"), by=["origin"])
-    numbered = triaged.where("accepted").join(starts, ["origin", "file_name"])
-    papers = numbered.withColumn("paper_id", F.col("_before") + F.col("record_no"))
+    origin = F.regexp_extract("file_name", r"/(train|test)[^/]*\z", 1)
+    exports = materialize(read_export_files(spark, input_dir))
+    triaged = materialize(triage(exports.where(origin != "")).withColumn("origin", origin))
+    strays = exports.where(origin == "").select("file_id", "file_name", F.lit(UNKNOWN_ORIGIN).alias("reason"))
+
+    accepted, file = triaged.where("accepted"), ["origin", "file_name"]
+    starts = running_totals(accepted.groupBy(*file).count(), ["file_name"], F.col("count"), by=["origin"])
+    place = F.row_number().over(Window.partitionBy(*file).orderBy("record_no")) - 1
+    papers = accepted.join(starts, file).withColumn("paper_id", F.col("_before") + place)
     stop_words = sorted(set(StopWordsRemover.loadDefaultStopWords("english")))
     with publish(spark, output_dir) as output:
         output.write_all(
             papers_train=unstack(papers, "train").select(*TABLES["papers_train"]),
             papers_test=unstack(papers, "test").select(*TABLES["papers_test"]),
             stop_words=local_frame(spark, zip(stop_words), "word string"),
-            quarantine=quarantined(triaged),
+            quarantine=union_all([quarantined(triaged), strays]),
         )
         output.report(rows={name: output.read(name).count() for name in sorted(output.tables)})
-    return output.read("quarantine")
+    return stack(train=output.read("papers_train"), test=output.read("papers_test"))
 
 
 @job

@@ -9,28 +9,40 @@ from pyspark.sql import functions as F
 
 from yearmark.functions.lists import let
 from yearmark.functions.numeric import parse_year
+from yearmark.runtime import local_frame
 from yearmark.sources.tables import LABELLED_COLUMNS
 
-# Text and variant accept any JSON value, so a parse error always means a malformed file.
+# A text field accepts any JSON value, so a parse error always means a malformed file.
 EXPORT_RECORD = (
-    "struct<ENTRYTYPE:string,title:string,editor:variant,year:string,"
-    "publisher:string,author:variant,abstract:string>"
+    "struct<ENTRYTYPE:string,title:string,editor:string,year:string,publisher:string,author:string,abstract:string>"
 )
+# The parser would respell a number that is read as text, so such numbers are quoted beforehand.
+NUMBER_AS_TEXT = (
+    r'("(?:ENTRYTYPE|title|year|publisher|abstract)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+)
+# A string in place of a list gets a mark, so that its content cannot pass for a list.
+STRING_AS_LIST = r'("(?:editor|author)"\s*:\s*")'
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
 
-EMPTY_FILE, INVALID_FILE, BAD_YEAR = "empty_file", "invalid_file", "bad_year"
+EMPTY_FILE, INVALID_FILE, BAD_YEAR, UNKNOWN_ORIGIN = "empty_file", "invalid_file", "bad_year", "unknown_origin"
 
 
-def read_export_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A folder's files whose names match a pattern, as a table of (file_id, file_name, body)."""
-    name = F.col("_metadata.file_path")
-    return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).select(
-        F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("body")
-    )
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files in and below a folder, as a table of (file_id, file_name, body) with the path as name."""
+    scanned = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # A scan yields no row for an empty file, so the names come from Spark's own listing.
+    listed = local_frame(spark, zip(scanned.inputFiles()), "path string")
+
+    def without_scheme(path: str) -> Column:
+        return F.regexp_replace(path, "^[^/]*:/+", "/").alias("file_name")
+
+    bodies = scanned.select(without_scheme("_metadata.file_path"), F.col("value").alias("body"))
+    exports = listed.select(without_scheme("path")).join(bodies.hint("merge"), "file_name", "left")
+    return exports.select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
 
 
 def parse_array(body: Column) -> Column:
@@ -41,7 +53,8 @@ def parse_array(body: Column) -> Column:
     which carries the body's checksum, is found right behind it.
     """
     seal = F.xxhash64(body).cast("string")
-    document = F.concat(F.lit('{"arrays":['), body, F.lit(',[{"title":"'), seal, F.lit('"}]]}'))
+    prepared = F.regexp_replace(F.regexp_replace(body, NUMBER_AS_TEXT, '$1"$2"'), STRING_AS_LIST, "$1#")
+    document = F.concat(F.lit('{"arrays":['), prepared, F.lit(',[{"title":"'), seal, F.lit('"}]]}'))
 
     def records_if_whole(parsed: Column) -> Column:
         records, closing = F.get(parsed["arrays"], 0), F.get(parsed["arrays"], 1)
@@ -97,10 +110,10 @@ def triage(exports: DataFrame) -> DataFrame:
         "record_no",
         record["ENTRYTYPE"].alias("entrytype"),
         record["title"].alias("title"),
-        F.try_variant_get(record["editor"], "$", "array<string>").alias("editor"),
+        F.from_json(record["editor"], "array<string>").alias("editor"),
         parse_year(record["year"]).alias("year"),
         record["publisher"].alias("publisher"),
-        F.try_variant_get(record["author"], "$", "array<string>").alias("author"),
+        F.from_json(record["author"], "array<string>").alias("author"),
         record["abstract"].alias("abstract"),
         record["year"].alias("year_text"),
         reason.alias("reason"),
