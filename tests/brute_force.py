@@ -32,6 +32,21 @@ def murmur3(text: str) -> int:
     return state - 2**32 if state >= 2**31 else state
 
 
+def hashed(texts: list[str | None], buckets: int) -> np.ndarray:
+    """The dense signed buckets of texts, at unit length."""
+    sums, code_of = np.zeros((len(texts), buckets)), cache(murmur3)
+    for row, text in zip(sums, texts):
+        for code in map(code_of, terms(text)):
+            row[abs(code) % buckets] += -1 if code < 0 else 1
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+
+
+def component_scores(features: np.ndarray) -> np.ndarray:
+    """Scores on the fewest principal components that explain over 95% of the variance, by a dense decomposition."""
+    left, spreads, _ = np.linalg.svd(features - features.mean(axis=0), full_matrices=False)
+    return (left * spreads)[:, : np.argmax(np.cumsum(spreads**2) > 0.95 * (spreads**2).sum()) + 1]
+
+
 @cache
 def dated_papers(input_dir: str) -> list[dict]:
     return query(input_dir, "FROM papers_train WHERE year IS NOT NULL ORDER BY paper_id")

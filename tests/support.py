@@ -2,8 +2,10 @@
 
 import inspect
 import math
+import re
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -14,7 +16,6 @@ from yearmark.cli import default_options
 from yearmark.jobs import Job
 from yearmark.runtime import Limit
 from yearmark.sources.outputs import Output, published
-from yearmark.sources.tables import TABLES
 
 TIGHT_LIMITS = {
     Limit.BROADCAST_BYTES.setting: "600",
@@ -49,14 +50,15 @@ class Run:
     tables: str = "sf0.01"
     options: dict = field(default_factory=dict)
     tight: bool = False
+    all_trees: bool = False
 
     @property
     def name(self) -> str:
         return f"{self.job.__name__}-{self.tables}" + "-tight" * self.tight
 
     def with_fewer_trees(self) -> "Run":
-        """The same run with at most ten trees in each of its ensembles."""
-        return replace(self, options=_fewer_trees(default_options(self.job) | self.options))
+        """The same run with at most ten trees in each of its ensembles, unless it asks for `all_trees`."""
+        return self if self.all_trees else replace(self, options=_fewer_trees(default_options(self.job) | self.options))
 
     def execute(self, spark, input_dir: str, output_dir: str) -> Outcome:
         writes = {"output_dir": output_dir} if "output_dir" in inspect.signature(self.job).parameters else {}
@@ -72,8 +74,8 @@ def outcomes_of(*runs: Run):
 def query(input_dir: str, sql: str) -> list[dict]:
     """The rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{input_dir}/{name}.parquet'")
+        for path in Path(input_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         relation = connection.sql(sql)
         return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
 
@@ -96,6 +98,10 @@ def tuples(df) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def count_in_plan(pattern: str, df) -> int:
+    return len(re.findall(pattern, df._jdf.queryExecution().executedPlan().toString()))
+
+
 def estimate_digits(df) -> int:
     """The length of Catalyst's size estimate. Checkpoints keep it, so in a loop it must not double with every pass."""
     return len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,9 +7,9 @@ from tests.support import tuples
 from yearmark.features.bins import UniformBins
 from yearmark.features.blocks import Category, HashedTerms, Names, Number, Numbers, Terms, block_for
 from yearmark.features.featurizer import Featurizer
-from yearmark.features.subsets import among, mask_features, within
 from yearmark.features.topics import Topics
-from yearmark.runtime import local_frame
+from yearmark.models.trees import Tree
+from yearmark.runtime import concurrently, local_frame
 
 SCHEMA = "id int, kind string, names array<string>, text string, size int, shares array<double>"
 ROWS = [
@@ -93,24 +93,28 @@ def test_joined_and_reloaded_vocabularies_encode_like_inline_ones(spark, tight_s
         assert actual.shape == (13, 11 + 10 + 9 + 8 + 1 + 2) and actual == approx(expected)
 
 
-def test_topics_separate_two_subjects(either_spark):
+def test_topics_separate_two_subjects_alike_on_both_sides_of_the_limits(spark, tight_spark):
     subjects = [["cat", "dog", "fox", "hen", "owl"], ["tin", "ore", "gem", "oil", "gas"]]
     texts = [" ".join(subjects[n % 2][n % 3 :] * 4) for n in range(12)] + [None]
-    df = local_frame(either_spark, enumerate(texts), "id int, text string")
-    model = Topics(Terms("text"), ["id"], k=2, passes=4).fit(df)
-    words = model.top_terms(either_spark, 5).toPandas().groupby("topic")
-    assert sorted(map(sorted, words.term.agg(list))) == sorted(map(sorted, subjects))
-    assert words.weight.sum().between(0.9, 1).all()
-    shares = np.array([row.topics for row in model.transform(df).orderBy("id").collect()])
+
+    def fitted_shares(session) -> np.ndarray:
+        df = local_frame(session, enumerate(texts), "id int, text string")
+        model = Topics(Terms("text"), ["id"], k=2, passes=4).fit(df)
+        words = model.top_terms(5).toPandas().groupby("topic")
+        assert sorted(map(sorted, words.term.agg(list))) == sorted(map(sorted, subjects))
+        assert words.weight.sum().between(0.9, 1).all()
+        return np.array([row.topics for row in model.transform(df).orderBy("id").collect()])
+
+    shares, joined_shares = concurrently(spark, fitted_shares, [spark, tight_spark])
     assert shares.sum(axis=1) == approx(1) and list(shares[-1]) == [0.5, 0.5]
     assert np.abs(np.diff(shares[:-1, 0])).min() > 0.8
+    assert joined_shares == approx(shares, abs=1e-9)
 
 
-def test_masking_keeps_the_slots(spark):
-    df = local_frame(spark, ROWS, SCHEMA)
-    encoded = Featurizer([Terms("text")], ["id"]).fit(df).transform(df)
-    assert matrix(mask_features(encoded, among([0, 2]))).tolist() == [[1, 0, 0], [1, 0, 0], [1, 0, 4], [0, 0, 0]]
-    assert matrix(mask_features(encoded, within([range(1, 2), range(3, 3)]))).sum(axis=0).tolist() == [0, 1, 0]
+def test_models_can_follow_hashed_features_directly(either_spark):
+    df = local_frame(either_spark, ROWS, SCHEMA).selectExpr("*", "double(id) as label").repartition(2)
+    pipeline = Pipeline(stages=[Featurizer([HashedTerms("text", 64)], ["id"]), Tree(min_leaf=1)]).fit(df)
+    assert tuples(pipeline.transform(df).select("id", "prediction")) == [(n, n) for n in range(1, 5)]
 
 
 def test_bad_declarations_are_refused(spark):

@@ -9,6 +9,9 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import Run, outcomes_of, query
+from yearmark.cli import default_options
+from yearmark.evaluation.search import random_settings
+from yearmark.models.network import NeuralNetwork
 from yearmark.plans import (
     baselines,
     errors,
@@ -21,10 +24,10 @@ from yearmark.plans import (
     validation,
 )
 from yearmark.plans.ingest_sql import ACCEPTED_RECORDS_SQL
-from yearmark.plans.matrices_sql import FEATURE_CATALOG_SQL
+from yearmark.plans.matrices_sql import FEATURE_CATALOG_SQL, FINAL_FEATURES_SQL
 
 MAIN = Run(prediction.predict_year_forest)
-STANDARD = Run(prediction.standard_features_forest)
+STANDARD = Run(prediction.standard_features_forest, all_trees=True)
 WEIGHTED = Run(prediction.weighted_log_forest)
 TITLE_RIDGE = Run(baselines.baseline_title_ridge)
 CLASSIFIER = Run(baselines.year_classifier)
@@ -38,6 +41,10 @@ STACK = Run(regressors.stack_models)
 TOPIC_FOREST = Run(feature_studies.topic_features_forest)
 ERROR_STUDY = Run(errors.forest_error_analysis)
 WITHOUT_OUTLIERS = Run(refits.refit_without_outliers)
+TREE = Run(regressors.decision_tree_regression)
+REDUCED = Run(feature_studies.reduced_features_forest)
+IMPATIENT = NeuralNetwork(centre=2012, spread=71, patience=4)
+NETWORK = Run(regressors.neural_network_regression, options={"network": IMPATIENT})
 
 # Each run's held-out percentage, whether that is stratified, and the share of the mean's error to stay below.
 VALIDATED = {
@@ -54,7 +61,9 @@ VALIDATED = {
     RIDGE: (20, False, 0.8),
     LASSO: (20, False, 0.8),
     ITERATIVE: (20, False, 0.9),
-    Run(regressors.decision_tree_regression): (20, False, 0.8),
+    TREE: (20, False, 0.8),
+    REDUCED: (20, False, 0.6),
+    NETWORK: (20, False, 0.8),
     Run(regressors.gradient_boosting_regression): (20, False, 0.7),
     Run(regressors.kernel_regression): (20, False, 0.9),
     ADABOOST: (20, False, math.inf),
@@ -128,6 +137,40 @@ def test_forests_stay_within_the_fitted_years(outcome):
     assert outcome.rows.predicted.between(fitted.min(), fitted.max()).all()
 
 
+@outcomes_of(STANDARD)
+def test_the_shipped_forest_beats_one_tree_and_keeps_up_with_ridge(outcome, spark):
+    rows, fitted = outcome.rows[outcome.rows.origin == "train"], ~outcome.rows.held_out[outcome.rows.origin == "train"]
+    by_ridge = brute_force.ridge(features_of(outcome, rows[fitted]), rows.year[fitted], features_of(outcome, rows))
+    assert only(rows.mae) < 1.05 * held_out_mae(rows.assign(predicted=by_ridge))
+    assert only(rows.mae) < regressors.decision_tree_regression(spark, outcome.input_dir).first().mae
+
+
+@outcomes_of(STANDARD, TREE, RIDGE, BLEND, ADABOOST, NETWORK)
+def test_papers_entered_twice_get_equal_predictions(outcome):
+    twins = query(
+        outcome.input_dir,
+        """SELECT list(paper_id) AS ids FROM papers_train WHERE year IS NOT NULL
+           GROUP BY entrytype, title, editor, publisher, author, abstract HAVING count(*) > 1""",
+    )
+    predicted = outcome.rows[outcome.rows.year.notna()].set_index("paper_id").predicted
+    assert twins and all(predicted[pair["ids"]].nunique() == 1 for pair in twins)
+
+
+@outcomes_of(NETWORK)
+def test_the_network_of_the_best_epoch_predicts(outcome):
+    rows, losses = outcome.rows[outcome.rows.held_out], outcome.rows.losses[0]
+    assert only(rows.best_epoch) == losses.argmin() + 1 == len(losses) - IMPATIENT.patience
+    assert (((rows.year - rows.predicted) / 71) ** 2).mean() == approx(losses.min())
+
+
+@outcomes_of(REDUCED)
+def test_the_reduced_forest_counts_its_components(outcome):
+    titles = brute_force.standard_features(outcome.input_dir)["title"].to_numpy()
+    abstracts = brute_force.hashed([row["abstract"] for row in query(outcome.input_dir, "FROM papers_train")], 1000)
+    assert only(outcome.rows.title_components) == brute_force.component_scores(titles).shape[1]
+    assert only(outcome.rows.abstract_components) == brute_force.component_scores(abstracts).shape[1]
+
+
 @outcomes_of(STANDARD, TOPIC_FOREST)
 def test_top_features_are_reported_by_name(outcome):
     top = outcome.output.figures["top_features"]
@@ -273,15 +316,17 @@ def test_error_study_judges_held_out_papers_only(outcome):
     assert outcome.stored("error_histogram").n.sum() == outcome.stored("error_summary").n[0] == len(rows)
 
     high = rows[rows.cohort == "high"]
-    features = brute_force.standard_features(outcome.input_dir).loc[high.paper_id]
+    features, fitted = brute_force.standard_features(outcome.input_dir), outcome.rows[~outcome.rows.held_out]
     correlations = outcome.stored("error_correlations").set_index(["block", "item"]).correlation
     trends = outcome.stored("year_trends").sort_values("rank")
     strongest_first = sorted(correlations.index, key=lambda name: (-round(abs(correlations[name]), 9), name))
     assert list(zip(trends.block, trends["item"])) == strongest_first[:5]
     for trend in trends.itertuples():
         values = features[trend.block, trend.item]
-        assert correlations[trend.block, trend.item] == approx(np.corrcoef(values, high.error)[0, 1])
-        assert [trend.slope, trend.intercept] == approx(np.polyfit(values, high.year, 1))
+        assert correlations[trend.block, trend.item] == approx(np.corrcoef(values[high.paper_id], high.error)[0, 1])
+        assert [trend.slope, trend.intercept] == approx(np.polyfit(values[fitted.paper_id], fitted.year, 1))
+    densities = outcome.stored("cohort_densities")
+    assert set(densities["rank"]) == {1, 2, 3, 4, 5} and set(densities.cohort) == {"high", "low"}
 
 
 @outcomes_of(WITHOUT_OUTLIERS)
@@ -366,6 +411,11 @@ def test_importances_cover_all_features_and_sum_to_one(outcome):
     assert rows.importance.is_monotonic_decreasing and rows.importance.sum() == approx(1)
     assert list(rows.top_20) == [rank <= 20 for rank in range(1, len(rows) + 1)]
 
+    entries = pd.DataFrame(query(outcome.input_dir, f"FROM ({FINAL_FEATURES_SQL}) WHERE origin = 'train'"))
+    years = pd.DataFrame(brute_force.dated_papers(outcome.input_dir)).set_index("paper_id").year
+    leaders = entries.merge(rows.head(5)).pivot(index="paper_id", columns="rank", values="value")
+    assert leaders.reindex(years.index).fillna(0).corrwith(years).abs().max() > 0.2
+
 
 @outcomes_of(Run(feature_studies.select_by_importance))
 def test_features_above_the_threshold_are_kept(outcome):
@@ -384,7 +434,7 @@ def test_elimination_drops_fifty_at_a_time(outcome):
     assert only(rows.mae) < 0.8 * only(rows.baseline_mae)
 
 
-@outcomes_of(Run(feature_studies.top_k_feature_sweep))
+@outcomes_of(Run(feature_studies.top_k_feature_sweep, options={"largest": 20}))
 def test_sweep_marks_the_fewest_features_with_the_lowest_error(outcome):
     rows = outcome.rows.set_index("k").sort_index()
     assert list(rows.index) == list(range(1, 21)) and rows.importance.is_monotonic_decreasing
@@ -410,11 +460,27 @@ def test_block_gains_add_up(outcome):
     assert rows.mae[4] < min(rows.mae[1], 0.8 * only(rows.baseline_mae))
 
 
+SMALL_GRID = {"trees": [10], "max_depth": [5, -1], "split_features": ["all", "log2"], "min_gain": [0.1]}
+SMALL_SPACE = {**tuning.RANDOM_SPACE, "trees": [10], "max_depth": [10, 20, 30]}
+DRAWN = {draws: Run(tuning.random_search_forest, options={"draws": draws, "space": SMALL_SPACE}) for draws in (4, 6)}
+
+
+def test_searches_default_to_their_full_work():
+    assert default_options(tuning.tune_forest_grid)["grid"] == tuning.FULL_GRID
+    assert default_options(tuning.random_search_forest)["draws"] == 100
+    assert default_options(feature_studies.top_k_feature_sweep)["largest"] == 100
+
+
+@pytest.mark.parametrize(("draws", "outcome"), DRAWN.items(), indirect=["outcome"])
+def test_a_random_search_tries_exactly_its_draws(outcome, draws):
+    assert outcome.rows[list(SMALL_SPACE)].to_dict("records") == random_settings(SMALL_SPACE, draws, seed=42)
+
+
 @pytest.mark.parametrize(
     ("outcome", "per_fold", "mean", "best_of"),
     [
-        (Run(tuning.tune_forest_grid), "fold_maes", "cv_mae", min),
-        (Run(tuning.random_search_forest), "fold_r2", "cv_r2", max),
+        (Run(tuning.tune_forest_grid, options={"grid": SMALL_GRID}), "fold_maes", "cv_mae", min),
+        (DRAWN[4], "fold_r2", "cv_r2", max),
     ],
     indirect=["outcome"],
     ids=["tune_forest_grid", "random_search_forest"],

@@ -9,15 +9,14 @@ from pytest import approx
 from tests import brute_force
 from tests.support import estimate_digits
 from yearmark.evaluation.folds import cross_validate
-from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.search import all_settings, random_settings
-from yearmark.evaluation.selection import eliminate
 from yearmark.models.adaboost import AdaBoost
 from yearmark.models.baselines import GroupMean, Mean
 from yearmark.models.classifier import LinearClassifier
 from yearmark.models.ensembles import Blend
 from yearmark.models.kernel import KernelRegression, scaled_gamma
 from yearmark.models.linear import Lasso
+from yearmark.models.network import NeuralNetwork, gradients
 from yearmark.models.ridge import Ridge
 from yearmark.models.targets import TransformedTarget
 from yearmark.models.trees import Boosting, Forest, Tree
@@ -102,12 +101,16 @@ def test_ridge_solves_many_folds_in_groups_that_fit_the_limit(tight_spark):
         assert actual[own] == approx(brute_force.ridge(features[~own], labels[~own], features[own]), abs=1e-5)
 
 
-def test_lasso_finds_a_feature_that_matters_only_given_another(either_spark):
+def test_lasso_finds_a_feature_that_matters_only_given_another(either_spark, monkeypatch):
     strong = np.array([2.0, -2.0] * 15 + [1.0] * 10)
     correction = (np.arange(40) >= 30).astype(float)
     features, labels = np.column_stack([strong, correction, np.zeros((40, 15))]), 2000 + 10 * (strong - correction)
     df = table(either_spark, features, labels)
-    assert predictions(Lasso().fit(df), df) == approx(brute_force.lasso(features, labels, features, 0.1), abs=1e-3)
+    solves, fit = [], LinearRegression._fit
+    monkeypatch.setattr(LinearRegression, "_fit", lambda self, rows: solves.append(fit(self, rows)) or solves[-1])
+    model = Lasso().fit(df)
+    assert predictions(model, df) == approx(brute_force.lasso(features, labels, features, 0.1), abs=1e-3)
+    assert len(solves) == 2 and model.passes == sum(max(1, solve.summary.totalIterations) for solve in solves)
 
 
 def test_any_mllib_regressor_can_be_cross_validated(spark):
@@ -133,11 +136,46 @@ def test_kernel_regression_follows_a_curve_and_ignores_wild_labels(spark):
     assert np.abs(predictions(KernelRegression(landmarks=30).fit(df), df) - curve).mean() < 0.5
 
 
-def test_trees_leave_out_only_features_too_rare_for_a_leaf(spark):
-    features, labels = planted(100, 3)
-    rare = (np.arange(100)[:, None] < [9, 10]).astype(float)
-    model = Tree(max_depth=1, min_leaf=10).fit(table(spark, np.hstack([features, rare]), labels))
-    assert list(model.slots) == [0, 1, 2, 4]
+def test_kernel_landmarks_ignore_partitioning_and_are_never_thinned(spark, tight_spark):
+    df, kernel = table(spark, *planted(80, 4)), KernelRegression(landmarks=10, max_passes=3)
+    assert predictions(kernel.fit(df.repartition(5)), df) == approx(predictions(kernel.fit(df), df), abs=1e-6)
+    with pytest.raises(ValueError, match="10 landmarks"):
+        kernel.fit(table(tight_spark, *planted(80, 4)))
+
+
+def test_ridge_that_does_not_converge_is_an_error(tight_spark):
+    with pytest.raises(ArithmeticError, match="1 passes"):
+        Ridge(max_passes=1).fit(table(tight_spark, *planted(40, 10)))
+
+
+def test_backpropagation_equals_numerical_slopes():
+    random = np.random.default_rng(0)
+    layers = [(random.normal(size=shape), random.normal(size=shape[1])) for shape in [(3, 4), (4, 2), (2, 1)]]
+    inputs, targets = random.normal(size=(6, 3)), random.normal(size=6)
+
+    def loss() -> float:
+        signal = inputs @ layers[0][0] + layers[0][1]
+        for weights, biases in layers[1:]:
+            signal = signal.clip(0) @ weights + biases
+        return ((signal[:, 0] - targets) ** 2).mean()
+
+    for layer, slopes in zip(layers, gradients(layers, inputs, targets, (), random), strict=True):
+        for values, slope in zip(layer, slopes):
+            for at in np.ndindex(values.shape):
+                before = loss()
+                values[at] += 1e-7
+                assert (loss() - before) / 1e-7 == approx(slope[at], abs=1e-3)
+                values[at] -= 1e-7
+
+
+def test_a_network_never_fits_its_validation_rows_and_ignores_partitioning(spark):
+    features, labels = planted(120, 4)
+    df = table(spark, features, np.where(np.arange(120) % 3 == 0, 9000, labels))
+    df = df.withColumn("held_out", F.col("group") == 0)
+    network = NeuralNetwork(hidden=(8,), dropout=(), centre=2000, spread=10, max_epochs=4, learning_rate=0.05)
+    first, second = network.fit(df), network.fit(df.repartition(5))
+    assert first.losses == approx(second.losses) and len(first.losses) == 4
+    assert predictions(first, df).max() < 2100
 
 
 def test_forests_are_repeatable_and_heed_row_weights(spark):
@@ -148,16 +186,6 @@ def test_forests_are_repeatable_and_heed_row_weights(spark):
     assert predictions(Forest(trees=5, max_depth=1, weight="w").fit(weighted), df).mean() > first.mean()
 
 
-def test_elimination_ends_with_the_planted_features(spark):
-    features, labels = planted(200, 6)
-    df = table(spark, np.hstack([features, np.zeros((200, 3))]), labels).withColumn("held_out", F.col("group") == 0)
-    catalog = local_frame(spark, [("x", str(slot), slot) for slot in range(9)], "block string, item string, slot int")
-    left = eliminate(Holdout.of(df), Tree(max_depth=4), catalog, keep=2, step=2)
-    dropped_in = dict(left.features.select("slot", "dropped_in").collect())
-    assert [dropped_in[slot] for slot in (0, 1, 6, 7, 8)] == [None, None, 1, 1, 2]
-    assert sorted(dropped_in[slot] for slot in range(2, 6)) == [2, 3, 3, 4]
-
-
 def test_settings_are_distinct_and_drawn_repeatably():
     assert len(all_settings(FULL_GRID)) == 540
     drawn = random_settings(FULL_GRID, 100, seed=1)

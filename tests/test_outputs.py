@@ -46,14 +46,19 @@ def test_standard_features_are_stored_split(spark, folders, tmp_path):
 
 
 def test_json_files_on_disk_become_input_tables(spark, tmp_path):
-    for name, body in {"train-2.json": 0, "train-1.json": 1, "train-3.json": 9, "test.json": 2}.items():
-        (tmp_path / name).write_text(samples.BODIES[body])
-    set_aside = ingest.import_json_files(spark, str(tmp_path), f"{tmp_path}/out")
-    assert tuples(set_aside.groupBy("reason").count()) == [("bad_year", 8), ("invalid_file", 1)]
-    tables = published(spark, f"{tmp_path}/out").folder
-    years = tuples(read_train(spark, tables).select("paper_id", "year"))
-    assert years == [(0, None), (9, None), (10, 2014), (11, 1970)]
-    assert read_test(spark, tables).first().title == "12" and "the" in read_stop_words(spark, tables)
+    bodies = {"a/train-2": 0, "a/train-1": 1, "train 3.json": 9, "test.json": 2, "test-0": 7, "train/Train.json": 0}
+    for name, body in bodies.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(samples.BODIES[body])
+    papers = ingest.import_json_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    years = [("test", 0, None), ("train", 0, None), ("train", 1, None), ("train", 2, 2014), ("train", 3, 1970)]
+    assert tuples(papers.select("origin", "paper_id", "year")) == years
+
+    output = published(spark, f"{tmp_path}/out")
+    reasons = dict(output.read("quarantine").groupBy("reason").count().collect())
+    assert reasons == {"bad_year": 8, "empty_file": 1, "invalid_file": 1, "unknown_origin": 1}
+    assert read_train(spark, output.folder).count() == 4
+    assert read_test(spark, output.folder).first().title == "12" and "the" in read_stop_words(spark, output.folder)
 
 
 def test_a_stored_model_scores_without_the_training_data(spark, folders, tmp_path):
@@ -95,6 +100,6 @@ def test_the_command_line_lists_and_describes_jobs(capsys):
 def test_options_reach_into_settings():
     options = cli.parse_options(prediction.predict_year_forest, ["forest.split_features=0.1", "split.share=0.5"])
     assert (options["forest"].trees, options["forest"].split_features, options["split"].share) == (200, "0.1", 0.5)
-    assert cli.parse_options(tuning.grid_search, ["grid.trees=[5]"])["grid"] == {**tuning.FULL_GRID, "trees": [5]}
+    assert cli.parse_options(tuning.tune_forest_grid, ["grid.trees=[5]"])["grid"] == {**tuning.FULL_GRID, "trees": [5]}
     with pytest.raises(ValueError, match="no option 'leaves'"):
         cli.parse_options(prediction.predict_year_forest, ["forest.leaves=3"])

@@ -1,10 +1,8 @@
 """The shapes of the physical plans that the jobs rely on at scale."""
 
-import re
-
 from pyspark.sql import functions as F
 
-from tests.support import estimate_digits
+from tests.support import count_in_plan, estimate_digits
 from yearmark.features.blocks import Category, Names, Terms
 from yearmark.features.featurizer import Featurizer
 from yearmark.operators.distributions import Distribution
@@ -12,7 +10,7 @@ from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import running_totals
 from yearmark.operators.profile import value_counts
 from yearmark.operators.splits import draw_holdout
-from yearmark.plans import errors, labels
+from yearmark.plans import encoding, errors, labels, records
 from yearmark.sources.exports import accepted_records, triage
 from yearmark.sources.tables import read_table, read_train
 
@@ -20,10 +18,6 @@ SHUFFLE = r"(?<!Broadcast)Exchange"
 ALL_PAIRS = "CartesianProduct|NestedLoopJoin"
 
 
-def count(pattern: str, df) -> int:
-    return len(re.findall(pattern, df._jdf.queryExecution().executedPlan().toString()))
-
-
 def rows_per_task(df) -> list[int]:
     return df.rdd.glom().map(len).collect()
 
@@ -33,29 +27,41 @@ def test_inline_encoding_tokenises_once_without_a_shuffle_or_python(spark, folde
     blocks = [Category("publisher"), Names("author"), Terms("title", "tfidf")]
     encoder = Featurizer(blocks, ["paper_id"]).fit(papers)
     for encoded in encoder.transform(papers).select("features"), encoder.entries(papers, "paper_id"):
-        assert count(f"{SHUFFLE}|Python|abstract", encoded) == 0
-        assert count("regexp_extract_all", encoded) == 1
+        assert count_in_plan(f"{SHUFFLE}|Python|abstract", encoded) == 0
+        assert count_in_plan("regexp_extract_all", encoded) == 1
 
 
 def test_an_export_is_parsed_once_without_a_shuffle(spark, folders):
-    records = accepted_records(triage(read_table(spark, folders["awkward"], "record_files")))
-    assert count("from_json", records) == 1 and count(SHUFFLE, records) == 0
+    loaded = accepted_records(triage(read_table(spark, folders["awkward"], "record_files")))
+    assert count_in_plan(r"from_json\(StructField\(arrays", loaded) == 1 and count_in_plan(SHUFFLE, loaded) == 0
 
 
 def test_marking_a_stratified_holdout_does_not_shuffle_the_records(spark, folders):
     papers = read_train(spark, folders["awkward"])
-    assert count(f"{SHUFFLE}|{ALL_PAIRS}", draw_holdout(papers, "paper_id", 0.5, 0, "year").mark(papers)) == 0
+    assert count_in_plan(f"{SHUFFLE}|{ALL_PAIRS}", draw_holdout(papers, "paper_id", 0.5, 0, "year").mark(papers)) == 0
 
 
 def test_a_cutoff_reaches_the_scan_of_two_columns(spark, folders):
     trimmed = labels.trim_early_years(spark, folders["sf0.001"])
-    assert count(r"GreaterThanOrEqual\(year", trimmed) == 1
-    assert count("ReadSchema: struct<paper_id:bigint,year:int>", trimmed) == 1
+    assert count_in_plan(r"GreaterThanOrEqual\(year", trimmed) == 1
+    assert count_in_plan("ReadSchema: struct<paper_id:bigint,year:int>", trimmed) == 1
 
 
 def test_statistics_of_a_whole_table_need_no_cross_join(spark, folders):
-    assert count(ALL_PAIRS, Distribution.of(read_train(spark, folders["awkward"]), "year").box_stats()) == 0
-    assert count(ALL_PAIRS, errors.residual_summary(spark, folders["awkward"])) == 0
+    assert count_in_plan(ALL_PAIRS, Distribution.of(read_train(spark, folders["awkward"]), "year").box_stats()) == 0
+    assert count_in_plan(ALL_PAIRS, errors.residual_summary(spark, folders["awkward"])) == 0
+
+
+def test_aligning_and_dropping_outliers_do_not_shuffle_the_records(spark, folders):
+    for job in records.aligned_test_features, errors.papers_without_outliers:
+        result = job(spark, folders["awkward"])
+        assert count_in_plan(SHUFFLE, result) == 0 and count_in_plan("FileScan", result) == 1
+
+
+def test_whole_values_find_their_wide_slots_by_digest(spark, folders):
+    encoded = encoding.one_hot_columns(spark, folders["awkward"])
+    assert count_in_plan("Join", encoded) == count_in_plan(r"Join \[digest", encoded) == 1
+    assert dict(encoded.dtypes)["slot"] == "bigint"
 
 
 def test_one_large_group_is_totalled_by_many_tasks(tight_spark):

@@ -56,8 +56,7 @@ SQL_OF = {
     records.complete_papers: records_sql.COMPLETE_PAPERS_SQL,
     records.author_papers: records_sql.AUTHOR_PAPERS_SQL,
     records.top_publisher_papers: records_sql.TOP_PUBLISHER_PAPERS_SQL,
-    records.joined_feature_blocks: records_sql.JOINED_FEATURE_BLOCKS_SQL,
-    records.aligned_test_features: records_sql.ALIGNED_TEST_FEATURES_SQL,
+    records.unrevised_test_papers: records_sql.UNREVISED_TEST_PAPERS_SQL,
     encoding.record_scalar_features: encoding_sql.SCALAR_FEATURES_SQL,
     encoding.one_hot_categories: encoding_sql.ONE_HOT_CATEGORIES_SQL,
     encoding.one_hot_columns: encoding_sql.ONE_HOT_COLUMNS_SQL,
@@ -99,6 +98,7 @@ SIZE_SENSITIVE = [
     profiling.describe_numeric,
     profiling.author_count_boxes,
     encoding.one_hot_categories,
+    encoding.one_hot_columns,
     texts.title_tfidf,
     texts.pruned_vocabulary,
     matrices.final_feature_matrix,

@@ -9,7 +9,8 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import Run, assert_same_rows, outcomes_of, query
-from yearmark.plans import estimates, labels, texts
+from yearmark.plans import errors, estimates, labels, matrices, records, texts
+from yearmark.plans.errors_sql import COHORT_PROFILES_SQL, HIGH_ERROR_CORRELATIONS_SQL
 from yearmark.plans.texts_sql import PRUNED_VOCABULARY_SQL
 
 
@@ -120,7 +121,58 @@ def test_components_match_a_dense_decomposition(outcome):
     assert np.allclose(scores, (titles - titles.mean()).to_numpy() @ loadings)
 
 
-@outcomes_of(Run(texts.title_principal_components, "single"), Run(texts.title_principal_components, "empty"))
+@outcomes_of(Run(texts.abstract_component_scores, "sf0.001"), Run(texts.abstract_component_scores, "awkward"))
+def test_abstract_scores_match_a_dense_decomposition(outcome):
+    buckets = brute_force.hashed([paper["abstract"] for paper in papers(outcome)], 1000)
+    expected, scores = brute_force.component_scores(buckets), np.vstack(outcome.rows.sort_values("paper_id").scores)
+    assert set(outcome.rows.n_components) == {expected.shape[1]}
+    assert outcome.rows.explained.to_numpy() == approx(expected.var(axis=0).sum() / buckets.var(axis=0).sum())
+    assert np.allclose(scores.T @ scores, expected.T @ expected)
+    assert np.allclose(scores @ scores.T, expected @ expected.T)
+
+
+@outcomes_of(Run(records.joined_feature_blocks, "awkward"))
+def test_joined_blocks_are_null_where_a_paper_lacks_their_text(outcome):
+    filled = outcome.rows.set_index("paper_id")[["abstract_topics", "title_scores"]].notna().sort_index()
+    expected = [(row["paper_id"], row["abstract"] is not None, row["title"] is not None) for row in papers(outcome)]
+    assert list(filled.itertuples(name=None)) == expected
+
+
+@outcomes_of(Run(matrices.binned_feature_matrix, "sf0.001"), Run(matrices.binned_feature_matrix, "single"))
+def test_every_feature_is_binned_with_its_zeros(outcome):
+    rows = outcome.rows
+    dense = rows.pivot(index="paper_id", columns=["block", "item"], values="value").fillna(0)
+    buckets = brute_force.hashed([paper["abstract"] for paper in papers(outcome)], 750)
+    assert np.allclose(dense["abstract"].rename(columns=int).reindex(columns=range(750), fill_value=0), buckets)
+    assert list(dense["title"].sum(axis=1)) == [len(brute_force.terms(paper["title"])) for paper in papers(outcome)]
+
+    names = pd.MultiIndex.from_frame(rows[["block", "item"]])
+    low, high, lacking = (figure.reindex(names).to_numpy() for figure in (dense.min(), dense.max(), (dense == 0).any()))
+
+    def bins(values) -> np.ndarray:
+        return np.minimum(np.floor(np.round(20 * (values - low) / np.where(high > low, high - low, 1), 9)), 19)
+
+    assert np.array_equal(rows.bin, bins(rows.value))
+    assert np.array_equal(rows.zero_bin.astype(float), np.where(lacking, bins(0), np.nan), equal_nan=True)
+
+
+@outcomes_of(Run(errors.error_feature_densities, "sf0.001"))
+def test_feature_densities_count_the_papers_without_the_feature(outcome):
+    profiles = pd.DataFrame(query(outcome.input_dir, COHORT_PROFILES_SQL)).set_index(["cohort", "block", "item"])
+    ranking = f"SELECT rank, block, item FROM ({HIGH_ERROR_CORRELATIONS_SQL})"
+    strongest = query(outcome.input_dir, f"{ranking} WHERE rank <= 5")
+    assert_same_rows(outcome.rows[["rank", "block", "item"]].drop_duplicates().to_dict("records"), strongest)
+    for name, curve in outcome.rows.sort_values("point").groupby(["cohort", "block", "item"]):
+        profile = profiles.loc[name]
+        assert curve.x.min() == approx(profile.min_value - 3 * profile["std"] * profile.n**-0.2)
+        assert np.trapezoid(curve.density, curve.x) == approx(1, abs=0.005)
+        assert np.trapezoid(curve.density * curve.x, curve.x) == approx(profile["mean"], abs=0.02 * profile["std"])
+
+
+REDUCTIONS = texts.title_principal_components, texts.abstract_component_scores
+
+
+@outcomes_of(*[Run(job, tables) for job in REDUCTIONS for tables in ("single", "empty")])
 def test_there_are_no_components_without_variance(outcome):
     assert outcome.rows.empty
 

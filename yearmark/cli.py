@@ -15,8 +15,9 @@ from yearmark.session import build_session
 from yearmark.sources.outputs import Output, publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, by default one of those registered."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="yearmark", description="Run a job by name. Without one, list them all.")
     parser.add_argument("job", nargs="?", help="on its own, describes the job and its options")
     parser.add_argument("--input", help="the folder that holds the input tables")

@@ -1,13 +1,14 @@
-"""Equal-width binning of numeric columns."""
+"""Equal-width binning of numeric columns, and of all features of a sparse matrix."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.numeric import equal_width_bin
+from yearmark.operators.lookup import Lookup
 from yearmark.stages import Stage
 
 
@@ -34,3 +35,27 @@ class UniformBinsModel(Stage, Model):
         return dataset.withColumns(
             {f"{name}_bin": equal_width_bin(F.col(name), low, high, self.bins) for name, low, high in self.ranges}
         )
+
+
+def bin_entries(entries: DataFrame, records: int, bins: int = 20) -> DataFrame:
+    """Bin every feature of a sparse matrix, given as one (slot, value) row per non-zero entry of `records` rows.
+
+    A feature's range includes the zeros of the records that lack it. Those stay implicit: each
+    entry gets its own `bin` and its feature's `zero_bin`, which is null if every record has the feature.
+    """
+    zero = F.when(F.count("*") < records, 0.0)
+    ranges = entries.groupBy("slot").agg(
+        F.count("*").alias("uses"),
+        zero.alias("_zero"),
+        F.least(F.min("value"), zero).alias("_low"),
+        F.greatest(F.max("value"), zero).alias("_high"),
+    )
+
+    def bin_of(column: str) -> Column:
+        position = F.try_divide(bins * (F.col(column) - F.col("_low")), F.col("_high") - F.col("_low"))
+        # Rounding keeps a value on an edge from slipping into the bin below through floating-point error.
+        number = F.floor(F.rint(F.coalesce(position, F.lit(0.0)) * 1e9) / 1e9)
+        return F.when(F.col(column).isNotNull(), F.least(number, F.lit(bins - 1))).cast("int")
+
+    ranged = Lookup.of(ranges, "slot", "uses").attach(entries, "_zero", "_low", "_high")
+    return ranged.select(*entries.columns, bin_of("value").alias("bin"), bin_of("_zero").alias("zero_bin"))

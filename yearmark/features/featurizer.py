@@ -83,10 +83,13 @@ class Encoder(Stage, Model):
         """Add `block` and `item` to a table that has a few rows per slot."""
         return self.catalog(per_slot.sparkSession).join(per_slot, "slot")
 
+    def with_names(self, entries: DataFrame) -> DataFrame:
+        """Add `block` and `item` to a table that has a row per use of a slot."""
+        return Lookup.of(self._features(entries.sparkSession), "slot", "uses").attach(entries, "block", "item")
+
     def decode(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Stored `sparse_rows` as one row (`keep`..., block, item, value) per non-zero feature."""
-        names = Lookup.of(self._features(rows.sparkSession), "slot", "uses")
-        return names.attach(row_entries(rows, *keep), "block", "item").select(*keep, "block", "item", "value")
+        return self.with_names(row_entries(rows, *keep)).select(*keep, "block", "item", "value")
 
     def with_cells(self, df: DataFrame, named: bool = True) -> DataFrame:
         """Add a column of cells per block, with slots counted from its start. Unless `named`, items may be blank."""

@@ -1,27 +1,21 @@
-"""MLlib transformers that are configured by a long list.
+"""MLlib's term counter, for a vocabulary that was learned elsewhere."""
 
-Their Python wrappers hand such a list to the JVM one element per call, which takes seconds.
-"""
-
-import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import SparkSession
 
+FEW_ITEMS = 256
+
 
 def item_counter(spark: SparkSession, items: Sequence[str], column: str, output: str, binary: bool) -> Transformer:
     """Counts the given items of a list column into a vector; if `binary`, each at most once."""
+    if len(items) <= FEW_ITEMS:
+        return CountVectorizerModel.from_vocabulary(items, column, output, binary=binary)
+    # The Python constructor hands items over one per call, so a long list goes to the public JVM one as one text.
     separator = f"<{uuid.uuid4().hex}>"
     vocabulary = getattr(spark._jvm, "java.util.regex.Pattern").compile(separator).split(separator.join(items), -1)
     model = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(vocabulary)
     return CountVectorizerModel(model.setInputCol(column).setOutputCol(output)).setBinary(binary)
-
-
-def slicer(slots: Sequence[int], column: str, output: str) -> Transformer:
-    """Copies the given slots of a vector column into a shorter one."""
-    stage = VectorSlicer(inputCol=column, outputCol=output)
-    stage._java_obj.setIndices(stage._java_obj.indices().jsonDecode(json.dumps(slots)))
-    return stage

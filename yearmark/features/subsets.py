@@ -1,18 +1,13 @@
 """Using only some slots of the `features` vector."""
 
-from collections.abc import Callable, Iterable
-
 import numpy as np
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.features.mllib import slicer
-from yearmark.functions.lists import let
-from yearmark.functions.sparse import sparse_vector, vector_entries, vector_parts, vector_width, width_metadata
+from yearmark.functions.sparse import vector_entries, width_metadata
 from yearmark.runtime import Limit
 
-SlotFilter = Callable[[Column], Column]
-
 
 def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
     """The ascending slots whose non-zero entries satisfy an aggregate condition on `value` and their rows."""
@@ -27,25 +22,7 @@ def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
 
 def narrow_features(df: DataFrame, slots: np.ndarray, output: str = "features") -> DataFrame:
     """Put the given slots, renumbered from 0, into a shorter vector `output`."""
-    sliced = slicer(slots.tolist(), "features", "_sliced").transform(df)
+    sliced = VectorSlicer(indices=slots.tolist(), inputCol="features", outputCol="_sliced").transform(df)
     # The slicer describes every slot in the column's metadata, which each later step would parse again.
     narrowed = F.col("_sliced").alias(output, metadata=width_metadata(len(slots)))
     return sliced.select(*df.drop(output).columns, narrowed)
-
-
-def mask_features(df: DataFrame, keep: SlotFilter) -> DataFrame:
-    """Zero the features that `keep` rejects. Slots keep their meaning, and no model can use the others."""
-    width = vector_width(df)
-    entries = F.filter(F.arrays_zip(*vector_parts("features")), lambda entry: keep(entry["slots"]))
-    masked = let(entries, lambda kept: sparse_vector(kept["slots"], kept["values"], width))
-    return df.withColumn("features", masked).withMetadata("features", width_metadata(width))
-
-
-def among(slots: Iterable[int]) -> SlotFilter:
-    chosen = [int(slot) for slot in slots]
-    return lambda slot: slot.isin(chosen)
-
-
-def within(ranges: Iterable[range]) -> SlotFilter:
-    spans = list(ranges)
-    return lambda slot: F.array_contains(F.array(*[slot.between(r.start, r.stop - 1) for r in spans]), True)

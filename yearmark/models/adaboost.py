@@ -1,23 +1,49 @@
 """AdaBoost.R2 with linear loss (Drucker, 1997)."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import DecisionTreeRegressor
+import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.features.subsets import narrow_features
 from yearmark.functions.lists import constant_array
 from yearmark.functions.numeric import double
-from yearmark.models.trees import TreeInput, TreeSettings
-from yearmark.runtime import materialize
+from yearmark.functions.sparse import vector_parts
+from yearmark.models.tree_growth import TrainingRows, grow
+from yearmark.models.tree_nodes import CodedRows, Coding, SplitRules, Trees
+from yearmark.models.trees import TreeSettings
+from yearmark.operators.linalg import as_lists
 from yearmark.stages import Stage
 
-# Between checkpoints, row weights are recomputed from the latest trees.
-TREES_PER_CHECKPOINT = 5
+
+@dataclass(frozen=True)
+class _Reweighting:
+    """Row weights as they follow from each earlier round's tree, largest miss and shrink factor."""
+
+    rounds: tuple[tuple[Trees, float, float], ...] = ()
+
+    def __call__(self, rows: CodedRows, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        for tree, worst, shrink in self.rounds:
+            weights = weights * shrink ** (1 - np.abs(labels - next(tree.outputs(rows))) / worst)
+        return labels, weights
+
+    def judge(self, tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
+        """A tree's largest miss, its weighted mean miss, and the largest weight."""
+        coding = data.coding
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = coding.code(batch["slots"], batch["values"])
+                labels, weights = self(rows, batch["label"].to_numpy(), batch["weight"].to_numpy())
+                yield pa.record_batch({"miss": np.abs(labels - next(tree.outputs(rows))), "weight": weights})
+
+        usual = F.sum(F.col("miss") * F.col("weight")) / F.sum("weight")
+        misses = data.rows.mapInArrow(measure, "miss double, weight double")
+        return misses.agg(F.max("miss"), usual, F.max("weight")).first()
 
 
 @dataclass(eq=False, kw_only=True)
@@ -30,49 +56,41 @@ class AdaBoost(TreeSettings):
     trees: int = 50
     max_depth: int = 3
 
-    def learner(self, **shared) -> Estimator:
-        return DecisionTreeRegressor(**shared)
-
-    def _fit(self, dataset: DataFrame) -> "AdaBoostModel":
-        data = TreeInput.of(dataset, self.min_leaf, self.min_leaf_share, self.weight)
-        if len(data.slots) == 0:
-            return AdaBoostModel(data.slots, (), (1.0,), data.mean)
-        learner = self.learner(**self.shared_parameters(data.leaf_rows))
-        miss, weight = F.abs(F.col("label") - F.col("prediction")), F.col("weight")
-        rows, trees, votes = data.rows, [], []
-        while len(trees) < self.trees:
-            tree = learner.fit(rows)
-            scored = tree.transform(rows)
-            worst, usual, scale = scored.agg(F.max(miss), F.sum(miss * weight) / F.sum(weight), F.avg(weight)).first()
+    def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "AdaBoostModel":
+        trees, votes, reweighting, heaviest = [], [], _Reweighting(), data.heaviest
+        while data.n and len(trees) < self.trees:
+            goal = replace(data.goal, heaviest=heaviest, adjust=reweighting)
+            tree = Trees.of(grow(data, goal, rules, range(len(trees), len(trees) + 1)))
+            worst, usual, heaviest = reweighting.judge(tree, data)
             loss = usual / worst if worst else 0.0
             if loss == 0 or (loss >= 0.5 and not trees):
-                return AdaBoostModel(data.slots, (*trees, tree), (*votes, 1.0), data.mean)
+                return AdaBoostModel(data.coding, (*trees, tree), (*votes, 1.0))
             if loss >= 0.5:
                 break
             shrink = loss / (1 - loss)
             trees.append(tree)
             votes.append(-math.log(shrink))
-            rows = scored.withColumn("weight", weight / scale * F.pow(shrink, 1 - miss / worst)).drop("prediction")
-            if len(trees) % TREES_PER_CHECKPOINT == 0:
-                rows = materialize(rows)
-        return AdaBoostModel(data.slots, tuple(trees), tuple(votes), data.mean)
+            reweighting = _Reweighting((*reweighting.rounds, (tree, worst, shrink)))
+        return AdaBoostModel(data.coding, tuple(trees), tuple(votes))
 
 
 @dataclass(eq=False, repr=False)
 class AdaBoostModel(Stage, Model):
     """Adds `tree_predictions` and, as the prediction, their median weighted by the trees' `votes`."""
 
-    slots: np.ndarray
-    trees: tuple[Model, ...]
+    coding: Coding
+    trees: tuple[Trees, ...]
     votes: tuple[float, ...]
-    mean: float | None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        names = [f"_tree_{number}" for number in range(len(self.trees))]
-        scored = narrow_features(dataset, self.slots, "_usable") if self.trees else dataset
-        for name, tree in zip(names, self.trees):
-            scored = tree.transform(scored, {tree.featuresCol: "_usable", tree.predictionCol: name})
-        each = scored.select(*dataset.columns, F.array(*names or [double(self.mean)]).alias("tree_predictions"))
+        coding, trees = self.coding, self.trees
+
+        @F.arrow_udf("array<double>")
+        def by_tree(slots: pa.Array, values: pa.Array) -> pa.Array:
+            rows = coding.code(slots, values)
+            return as_lists(np.array([next(tree.outputs(rows)) for tree in trees]).reshape(len(trees), rows.n).T)
+
+        each = dataset.withColumn("tree_predictions", by_tree(*vector_parts("features")))
         return each.withColumn("prediction", weighted_median(F.col("tree_predictions"), self.votes))
 
 

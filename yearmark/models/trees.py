@@ -1,104 +1,86 @@
-"""MLlib's regression trees, forests and boosting, made to work on wide sparse features.
+"""Regression trees, random forests and gradient boosting that see every feature, however rare.
 
-MLlib stores every feature of every row, zeros too. But a feature that is non-zero in fewer rows
-than a leaf must hold cannot split one off. Leaving those out bounds the width by the entries
-per row over the leaf's share, however large the vocabulary grows.
+MLlib's trees store all features of every row, zeros too, which an uncapped vocabulary makes
+impossible. These work on the non-zero entries alone. Their draws are hashes of rows and nodes, so
+a fit does not depend on how the rows are partitioned or on tasks that run again.
 """
 
 import math
 from abc import abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.features.subsets import narrow_features, slots_having
 from yearmark.functions.numeric import clip, double
-from yearmark.runtime import materialize, tasks_for
+from yearmark.functions.sparse import vector_parts, vector_width
+from yearmark.models.tree_growth import Goal, TrainingRows, grow
+from yearmark.models.tree_nodes import LEAF, CodedRows, Coding, SplitRules, Trees
 from yearmark.stages import Stage
 
 DEEPEST = 30
-FEWEST_ROWS_PER_TASK = 1000
-MOST_CELLS_PER_TASK = 64_000_000
-
-
-@dataclass(frozen=True)
-class TreeInput:
-    """Training rows that hold only the usable `slots`, with their count and label statistics."""
-
-    rows: DataFrame
-    slots: np.ndarray
-    leaf_rows: int
-    n: int
-    low: float | None
-    high: float | None
-    mean: float | None
-
-    @classmethod
-    def of(cls, dataset: DataFrame, min_leaf: int, min_leaf_share: float, weight: str | None = None) -> "TreeInput":
-        label = F.col("label").cast("double")
-        n, *labels = dataset.agg(F.count("*"), F.min(label), F.max(label), F.avg(label)).first()
-        leaf_rows = max(min_leaf, math.ceil(min_leaf_share * n))
-        slots = slots_having(dataset, F.count("*") >= leaf_rows)
-        rows = dataset.select(label, (F.col(weight) if weight else F.lit(1.0)).alias("weight"), "features")
-        if len(slots) > 0:
-            tasks = tasks_for(dataset.sparkSession, n, FEWEST_ROWS_PER_TASK, MOST_CELLS_PER_TASK // len(slots))
-            rows = narrow_features(rows, slots)
-            if tasks > dataset.sparkSession.sparkContext.defaultParallelism:
-                rows = rows.repartition(tasks)
-            # Bootstrap draws follow the order of rows, which storing them keeps through lost executors.
-            rows = materialize(rows).coalesce(tasks)
-        return cls(rows, slots, leaf_rows, n, *labels)
 
 
 @dataclass(eq=False, kw_only=True)
 class TreeSettings(Stage, Estimator):
     """What all tree learners share.
 
-    A leaf holds at least `min_leaf` rows and `min_leaf_share` of all rows. A `max_depth` of -1
-    means as deep as possible. `weight` names an optional column of row weights.
+    A `max_depth` of -1 means as deep as possible. A leaf holds at least `min_leaf` rows, and a split
+    must lower its node's variance by `min_gain`. Values are told apart by `value_bits` binary digits
+    after their first: 4 gives sixteen steps per doubling, and 23 all of a float. `weight` names an
+    optional column of row weights. `only` confines the trees to some (start, stop) ranges of slots.
     """
 
-    max_depth: int = 12
+    max_depth: int = 16
     min_leaf: int = 1
-    min_leaf_share: float = 0.005
     min_gain: float = 0.0
-    bins: int = 16
+    value_bits: int = 4
     weight: str | None = None
+    only: Sequence[tuple[int, int]] | None = None
     seed: int = 0
 
-    # Whether predictions are averages of labels, and so must lie within their range.
-    averages = True
+    def within(self, ranges: Iterable[range]) -> Self:
+        """The same learner, confined to ranges of slots that do not overlap. No row is rewritten for it."""
+        return replace(self, only=sorted((span.start, span.stop) for span in ranges if span))
 
-    @abstractmethod
-    def learner(self, **shared) -> Estimator:
-        """The MLlib estimator, given the parameters that all of them take."""
+    def among(self, slots: Iterable[int]) -> Self:
+        """The same learner, confined to the given slots."""
+        return self.within(range(slot, slot + 1) for slot in slots)
 
-    def shared_parameters(self, leaf_rows: int) -> dict:
-        return {
-            "maxDepth": effective_depth(self.max_depth),
-            "minInstancesPerNode": leaf_rows,
-            "minInfoGain": self.min_gain,
-            "maxBins": self.bins,
-            "weightCol": "weight",
-            "seed": self.seed,
-        }
+    def without(self, slots: Iterable[int], width: int) -> Self:
+        """The same learner, on all of `width` slots but the given ones."""
+        gaps = sorted(slots)
+        return self.within(range(before + 1, after) for before, after in zip([-1, *gaps], [*gaps, width]))
 
-    def _fit(self, dataset: DataFrame) -> "TreeModel":
-        data = TreeInput.of(dataset, self.min_leaf, self.min_leaf_share, self.weight)
-        trees = self.learner(**self.shared_parameters(data.leaf_rows)).fit(data.rows) if len(data.slots) else None
-        return TreeModel(data.slots, trees, data.mean, (data.low, data.high) if self.averages else (None, None))
+    def features_per_split(self, width: int) -> int:
+        return width
+
+    @abstractmethod
+    def fit_rows(self, data: TrainingRows, rules: SplitRules) -> Model:
+        """Grow this kind of model."""
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        ranges = [(0, vector_width(dataset))] if self.only is None else self.only
+        coding = Coding(np.array(ranges, np.int64).reshape(-1, 2), self.value_bits)
+        offered, depth = self.features_per_split(coding.width), effective_depth(self.max_depth)
+        rules = SplitRules(coding.width, offered, depth, self.min_leaf, self.min_gain, self.seed)
+        with TrainingRows.of(dataset, coding, self.weight) as data:
+            return self.fit_rows(data, rules)
 
 
 @dataclass(eq=False, kw_only=True)
 class Tree(TreeSettings):
     """A single regression tree."""
 
-    def learner(self, **shared) -> Estimator:
-        return DecisionTreeRegressor(**shared)
+    min_leaf: int = 5
+
+    def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "TreeModel":
+        return TreeModel.averaging(data, rules, 1, bootstrap=False)
 
 
 @dataclass(eq=False, kw_only=True)
@@ -106,57 +88,96 @@ class Forest(TreeSettings):
     """A random forest. `split_features` is 'all', 'sqrt', 'log2', 'onethird' or a share such as '0.1'."""
 
     trees: int = 100
-    split_features: str = "sqrt"
+    split_features: str = "onethird"
     bootstrap: bool = True
 
-    def learner(self, **shared) -> Estimator:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            featureSubsetStrategy=self.split_features,
-            bootstrap=self.bootstrap,
-            cacheNodeIds=True,
-            **shared,
-        )
+    def features_per_split(self, width: int) -> int:
+        named = {"all": width, "sqrt": math.sqrt(width), "log2": math.log2(width or 1), "onethird": width / 3}
+        count = named[self.split_features] if self.split_features in named else float(self.split_features) * width
+        return max(1, math.ceil(count))
+
+    def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "TreeModel":
+        return TreeModel.averaging(data, rules, self.trees, self.bootstrap)
 
 
 @dataclass(eq=False, kw_only=True)
 class Boosting(TreeSettings):
-    """Gradient-boosted trees under squared loss. The first tree gives the starting value."""
+    """Gradient-boosted trees under squared loss, starting from the mean."""
 
     trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
 
-    averages = False
+    def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "TreeModel":
+        if not data.n:
+            return TreeModel.unfitted(data.coding)
+        start, rate, rounds = data.mean, self.learning_rate, []
+        goal = Goal(start, data.high - data.low, data.heaviest)
+        for number in range(self.trees):
+            rounds.append(grow(data, goal, rules, range(number, number + 1)))
+            trees = Trees.of(pa.concat_tables(rounds))
+
+            # Each tree predicts the start plus what the earlier ones left over, which needs no stored column.
+            def leftover(rows: CodedRows, labels: np.ndarray, weights: np.ndarray, trees: Trees = trees) -> tuple:
+                return labels - rate * sum(output - start for output in trees.outputs(rows)), weights
 
-    def learner(self, **shared) -> Estimator:
-        # MLlib fits later trees to twice the residual.
-        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate / 2, **shared)
+            furthest = np.abs(rounds[-1]["value"].to_numpy() - start).max()
+            goal = replace(goal, reach=goal.reach + rate * furthest, adjust=leftover)
+        return TreeModel.of(pa.concat_tables(rounds), data.coding, start * (1 - rate * self.trees), rate, (None, None))
 
 
 @dataclass(eq=False, repr=False)
 class TreeModel(Stage, Model):
-    """Trees over the usable `slots`. Without any, the model predicts the fitted `mean`."""
+    """Predicts `offset` plus `factor` times the sum of the trees, within `bounds`; null if it had no rows.
 
-    slots: np.ndarray
-    trees: Model | None
-    mean: float | None
+    `slots` are those that some split uses, and `shares` their importances.
+    """
+
+    coding: Coding
+    trees: Trees | None
+    offset: float
+    factor: float
     bounds: tuple
+    slots: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, coding: Coding, offset: float, factor: float, bounds: tuple) -> "TreeModel":
+        splits = nodes.filter(nodes["test"].to_numpy() != LEAF)
+        tree, tests, gains = (splits[name].to_numpy() for name in ("tree", "test", "gain"))
+        slots, slot_of = np.unique(coding.slots(tests), return_inverse=True)
+        shares = np.bincount(slot_of, gains / np.bincount(tree, gains)[tree])
+        return cls(coding, Trees.of(nodes), offset, factor, bounds, slots, shares / max(1.0, shares.sum()))
+
+    @classmethod
+    def averaging(cls, data: TrainingRows, rules: SplitRules, trees: int, bootstrap: bool) -> "TreeModel":
+        if not data.n:
+            return cls.unfitted(data.coding)
+        nodes = grow(data, data.goal, rules, range(trees), bootstrap)
+        return cls.of(nodes, data.coding, 0.0, 1 / trees, (data.low, data.high))
+
+    @classmethod
+    def unfitted(cls, coding: Coding) -> "TreeModel":
+        return cls(coding, None, 0.0, 0.0, (None, None), np.zeros(0, np.int64), np.zeros(0))
 
     @property
     def importances(self) -> dict[int, float]:
-        """Per usable slot, its share of the squared error that the splits remove. Others have none."""
-        shares = self.trees.featureImportances.toArray().tolist() if self.trees else []
-        return dict(zip(self.slots.tolist(), shares))
+        """Per used slot, its share of the squared error that splits remove, averaged over the trees."""
+        return dict(zip(self.slots.tolist(), self.shares.tolist()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self.trees is None:
-            return dataset.withColumn("prediction", double(self.mean))
-        narrowed = narrow_features(dataset.withColumn("_all", F.col("features")), self.slots)
-        scored = self.trees.transform(narrowed).withColumn("features", F.col("_all")).drop("_all")
-        return scored.withColumn("prediction", clip(F.col("prediction"), *self.bounds))
+        coding, trees = self.coding, self.trees
+        if trees is None:
+            return dataset.withColumn("prediction", double(None))
+
+        @F.arrow_udf("double")
+        def summed(slots: pa.Array, values: pa.Array) -> pa.Array:
+            return pa.array(sum(trees.outputs(coding.code(slots, values))))
+
+        prediction = summed(*vector_parts("features")) * self.factor + self.offset
+        return dataset.withColumn("prediction", clip(prediction, *self.bounds))
 
 
 def effective_depth(max_depth: int) -> int:
-    """A depth limit as MLlib can honour it."""
+    """A depth limit as the trees can honour it."""
     return DEEPEST if max_depth < 0 else min(max_depth, DEEPEST)

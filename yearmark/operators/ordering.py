@@ -48,7 +48,10 @@ def running_totals(df: DataFrame, order: Order, weight: Column, by: Sequence[str
 
 
 def with_rank(df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "rank", start: int = 1) -> DataFrame:
-    """Number the rows of each group from `start`. `order` should leave no ties."""
+    """Number the rows of each group from `start`, in 32 bits. `order` should leave no ties.
+
+    For more rows than that, use `_before` of `running_totals`.
+    """
     numbered = running_totals(df, order, F.lit(1), by)
     return numbered.select(*df.columns, (F.col("_before") + start).cast("int").alias(name))
 

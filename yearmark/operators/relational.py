@@ -78,8 +78,8 @@ def join_blocks(blocks: Sequence[DataFrame], keys: Sequence[str], how: str = "fu
 
 
 def exclude_rows(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `unwanted`."""
-    return df.join(unwanted.select(*keys), list(keys), "left_anti")
+    """The rows whose key does not occur in `unwanted`, where a key may be listed any number of times."""
+    return df.join(unwanted.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def _exactly(name: str) -> Column:

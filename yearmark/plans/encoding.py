@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.features.bins import UniformBins
-from yearmark.features.blocks import Category, Names
+from yearmark.features.blocks import Names
 from yearmark.features.featurizer import Featurizer
 from yearmark.functions.lists import joined
 from yearmark.jobs import job
+from yearmark.operators.lookup import Lookup
+from yearmark.operators.ordering import running_totals
 from yearmark.operators.relational import melt, unstack
 from yearmark.plans.feature_sets import (
     ENTRYTYPE,
@@ -60,10 +62,16 @@ def one_hot_categories(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def one_hot_columns(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One-hot encode the whole values of all six columns of the labelled input, in one range of slots."""
-    papers = train_papers(spark, input_dir)
-    encoder = Featurizer([Category(column, fill="") for column in RECORD_COLUMNS], KEY).fit(papers)
-    return encoder.entries(papers, *KEY).select(*KEY, "block", "slot")
+    """One-hot encode the whole values of all six columns of the labelled input, in one range of 64-bit slots.
+
+    Only distinct values are sorted. Papers find their slots by digest, so their texts are never joined.
+    """
+    digest = F.unhex(F.sha2(F.concat_ws(":", "block", "value"), 256)).alias("digest")
+    values = whole_values(train_papers(spark, input_dir), *KEY)
+    order = [F.array_position(F.lit(list(RECORD_COLUMNS)), F.col("block")), "value"]
+    numbered = running_totals(values.groupBy("block", "value").count(), order, F.lit(1))
+    slots = Lookup.of(numbered.select(digest, "count", F.col("_before").alias("slot")), "digest", uses="count")
+    return slots.attach(values.select(*KEY, "block", digest), "slot").drop("digest")
 
 
 @job
@@ -95,6 +103,11 @@ def uniform_bins(spark: SparkSession, input_dir: str, *, bins: int = 20) -> Data
     return melt(binned, pairs, "feature", KEY_WITH_ORIGIN).select(*KEY_WITH_ORIGIN, "feature", "value.*")
 
 
+def whole_values(papers: DataFrame, *keep: str) -> DataFrame:
+    """One row (`keep`..., block, value) per paper and record column, with a list as one text and null as ''."""
+    return melt(papers, {column: joined(column) for column in RECORD_COLUMNS}, "block", keep)
+
+
 def _name_indicators(papers: DataFrame, block: Names) -> DataFrame:
     encoder = Featurizer([block], KEY_WITH_ORIGIN).fit(papers)
     cells = F.col(encoder.part(block.name).cells)

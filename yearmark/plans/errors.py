@@ -16,16 +16,18 @@ from yearmark.models.trees import Forest
 from yearmark.operators.distributions import histogram, kernel_density
 from yearmark.operators.feature_stats import Target, describe_features, line_fits, non_binary
 from yearmark.operators.ordering import magnitude, top_by_magnitude, with_rank
-from yearmark.operators.relational import exclude_rows
+from yearmark.operators.relational import union_all
 from yearmark.operators.residuals import error_cohort, outlier_side, summarize_errors, with_error
 from yearmark.plans.experiments import Experiment, labelled, with_figures
-from yearmark.plans.feature_sets import KEY, MEASURES, UNKNOWN, standard_encoder, with_measures
+from yearmark.plans.feature_sets import MEASURES, UNKNOWN, standard_encoder, with_measures
 from yearmark.runtime import materialize, materialize_with, together
 from yearmark.sources.outputs import Output, publish
 from yearmark.sources.tables import read_train
 
 PROFILE_COLUMNS = ("cohort", "block", "item", "n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
 HISTOGRAM_BINS = 50
+STRONGEST = 5
+RANKED_FEATURE = ["rank", "block", "item"]
 
 
 @job
@@ -65,8 +67,9 @@ def large_errors(
 @job
 def papers_without_outliers(spark: SparkSession, input_dir: str, *, predictions: str | None = None) -> DataFrame:
     """Give the labelled input without the papers whose error is an outlier, as a cleaner training set."""
-    outliers = residual_outliers(spark, input_dir, predictions=predictions)
-    return exclude_rows(read_train(spark, input_dir), outliers, KEY)
+    papers = read_train(spark, input_dir)
+    scored = _with_errors(papers, predictions)
+    return scored.where(outlier_side(scored).isNull()).select(*papers.columns)
 
 
 @job
@@ -85,6 +88,17 @@ def error_cohort_densities(spark: SparkSession, input_dir: str, *, predictions:
     return kernel_density(_cohorts(spark, input_dir, predictions), "year", by=["cohort"])
 
 
+@job
+def error_feature_densities(spark: SparkSession, input_dir: str, *, predictions: str | None = None) -> DataFrame:
+    """Compare both cohorts' smooth densities of the five features most correlated with high errors."""
+    encoder, errors = together(
+        spark, lambda: standard_encoder(spark, input_dir), lambda: _cohorts(spark, input_dir, predictions)
+    )
+    rows = materialize(encoder.sparse_rows(errors, "cohort", "error"))
+    entries = row_entries(rows, "cohort", "error")
+    return _cohort_densities(rows, entries, _strongest(_high_error_fits(encoder, rows, entries)))
+
+
 @job
 def high_error_correlations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, predictions: str | None = None
@@ -97,7 +111,7 @@ def high_error_correlations(
     fits = line_fits(encoder.entries(high, "error"), ["slot"], Target.of(high, "error"))
     ranking = _rank_correlations(encoder, fits)
     with publish(spark, output_dir) as output:
-        output.report_rows("strongest", ranking.orderBy("rank"), first=5)
+        output.report_rows("strongest", ranking.orderBy("rank"), first=STRONGEST)
     return ranking
 
 
@@ -120,7 +134,8 @@ def forest_error_analysis(
     """Fit the standard forest, and find its worst held-out papers and the features that go with them.
 
     Writes the residuals with their features, the errors' summary and histogram, both cohorts'
-    feature profiles, the features' correlations with high errors, and the strongest five's trends.
+    feature profiles, and the features' correlations with high errors. For the five strongest of
+    those it writes the trend of the year over the fitted papers, and the density in each cohort.
     """
     experiment = Experiment.standard(spark, input_dir)
     scored = experiment.fit(forest).transform(experiment.holdout.rows).withColumnRenamed("prediction", "predicted")
@@ -130,22 +145,22 @@ def forest_error_analysis(
     judged = rows.drop("label").withColumns({"cohort": _if_held_out(cohort), "outlier": _if_held_out(side.isNotNull())})
     with publish(spark, output_dir) as output:
         output.report(**figures)
-        _write_error_study(output, experiment.encoder, judged.where("held_out"))
+        _write_error_study(output, experiment.encoder, judged.where("held_out"), experiment.holdout.fitted)
     return with_figures(judged.drop("features"), **figures)
 
 
-def _write_error_study(output: Output, encoder: Encoder, residuals: DataFrame) -> None:
+def _write_error_study(output: Output, encoder: Encoder, residuals: DataFrame, fitted: DataFrame) -> None:
     entries = residuals.select("cohort", "year", "error", vector_entries("features"))
-    high, high_entries = (df.where(F.col("cohort") == "high") for df in (residuals, entries))
 
     def write_correlations() -> None:
-        fits = materialize(encoder.named(line_fits(high_entries, ["slot"], Target.of(high, "error"))))
-        strongest = top_by_magnitude(fits, "correlation", 5, ["block", "item"]).select("slot", "block", "item", "rank")
-        theirs = high_entries.join(F.broadcast(strongest), "slot")
-        trends = line_fits(theirs, ["rank", "block", "item"], Target.of(high, "year"))
+        fits = materialize(_high_error_fits(encoder, residuals, entries))
+        strongest = _strongest(fits)
+        theirs = fitted.select("year", vector_entries("features")).join(F.broadcast(strongest), "slot")
+        trends = line_fits(theirs, RANKED_FEATURE, Target.of(fitted, "year"))
         output.write_all(
             error_correlations=fits.select("block", "item", "correlation"),
-            year_trends=trends.select("rank", "block", "item", "slope", "intercept", "r2"),
+            year_trends=trends.select(*RANKED_FEATURE, "slope", "intercept", "r2"),
+            cohort_densities=_cohort_densities(residuals, entries, strongest),
         )
 
     together(
@@ -158,15 +173,41 @@ def _write_error_study(output: Output, encoder: Encoder, residuals: DataFrame) -
     )
 
 
+def _high_error_fits(encoder: Encoder, records: DataFrame, entries: DataFrame) -> DataFrame:
+    is_high = F.col("cohort") == "high"
+    return encoder.named(line_fits(entries.where(is_high), ["slot"], Target.of(records.where(is_high), "error")))
+
+
+def _strongest(fits: DataFrame) -> DataFrame:
+    leaders = top_by_magnitude(fits, "correlation", STRONGEST, ["block", "item"])
+    return materialize(leaders.select("slot", *RANKED_FEATURE))
+
+
+def _cohort_densities(records: DataFrame, entries: DataFrame, strongest: DataFrame) -> DataFrame:
+    """Per cohort, the densities of a few features. Every record counts as a zero until an entry takes its place."""
+    sizes = dict(records.groupBy("cohort").count().collect())
+    size_of = F.create_map(*[F.lit(part) for pair in sizes.items() for part in pair]).cast("map<string,bigint>")
+    zeros = strongest.select("*", F.explode(size_of).alias("cohort", "n"), F.lit(0.0).alias("value"))
+    present = entries.select("cohort", "slot", "value", F.lit(1).alias("n")).join(F.broadcast(strongest), "slot")
+    replaced = present.withColumns({"value": F.lit(0.0), "n": F.lit(-1)})
+    return kernel_density(union_all([zeros, present, replaced]), "value", ["cohort", *RANKED_FEATURE], weight="n")
+
+
 def _errors(spark: SparkSession, input_dir: str, predictions: str | None, spread: bool = False) -> DataFrame:
-    papers = labelled(with_measures(read_train(spark, input_dir, spread)))
+    papers = with_measures(read_train(spark, input_dir, spread))
+    return _with_errors(papers, predictions).where(F.col("error").isNotNull())
+
+
+def _with_errors(papers: DataFrame, predictions: str | None) -> DataFrame:
+    """All papers with their `predicted` year and its `error`, which is null if either year is missing."""
     if predictions:
-        scored = papers.join(spark.read.parquet(predictions).select("paper_id", "predicted"), "paper_id")
+        given = papers.sparkSession.read.parquet(predictions).select("paper_id", "predicted")
+        scored = papers.join(given, "paper_id", "left")
     else:
         grouped = papers.withColumn("group", F.coalesce("publisher", F.lit(UNKNOWN)))
-        means = GroupMean("group").fit(grouped).transform(grouped)
+        means = GroupMean("group").fit(labelled(grouped)).transform(grouped)
         scored = means.withColumn("predicted", round_half_up(F.col("prediction")))
-    return with_error(scored, "year", "predicted")
+    return scored.withColumn("error", F.col("year").cast("double") - F.col("predicted"))
 
 
 def _cohorts(spark: SparkSession, input_dir: str, predictions: str | None) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearmark.features.blocks import Block, Category, Names, Number, Terms
+from yearmark.features.blocks import Block, Category, HashedTerms, Names, Number, Terms
 from yearmark.features.featurizer import Encoder, Featurizer
 from yearmark.functions.lists import list_size
 from yearmark.functions.text import mentions_year, text_length
@@ -33,6 +33,9 @@ FREQUENT_EDITORS = Names("editor", min_count=FREQUENT["editor"], fill=UNKNOWN)
 PUBLISHER_TITLE_COUNTS = (Terms("publisher"), Terms("title"))
 PUBLISHER_TITLE_TFIDF = (Terms("publisher", "tfidf"), Terms("title", "tfidf"))
 FULL_TEXT = (Terms("title"), Terms("abstract", "tfidf"))
+HASHED_ABSTRACT = HashedTerms("abstract", 1000)
+# Every title word, more authors than the standard set, and abstracts without a vocabulary.
+BROAD_BLOCKS = (ENTRYTYPE, PUBLISHER, Names("author", 20), AUTHOR_COUNT, Terms("title"), HashedTerms("abstract", 750))
 
 
 def with_measures(papers: DataFrame) -> DataFrame:
@@ -63,6 +66,10 @@ def all_papers(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_measures(read_both(spark, input_dir, spread=True))
 
 
+def title_terms(stop_words: Sequence[str]) -> Terms:
+    return Terms("title", "tfidf", 500, stop_words)
+
+
 def standard_blocks(stop_words: Sequence[str]) -> list[Block]:
     """The feature set that most experiments share."""
     return [
@@ -70,7 +77,7 @@ def standard_blocks(stop_words: Sequence[str]) -> list[Block]:
         PUBLISHER,
         PROLIFIC_AUTHORS,
         AUTHOR_COUNT,
-        Terms("title", "tfidf", 500, stop_words),
+        title_terms(stop_words),
         Terms("abstract", "tfidf", 500, stop_words),
     ]
 

@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearmark.features.bins import bin_entries
 from yearmark.features.blocks import block_for
 from yearmark.features.featurizer import Featurizer
-from yearmark.functions.lists import joined
+from yearmark.functions.sparse import row_entries
 from yearmark.jobs import job
 from yearmark.operators.feature_stats import Target, line_fits, non_binary
 from yearmark.operators.ordering import top
-from yearmark.operators.relational import melt
+from yearmark.plans.encoding import whole_values
 from yearmark.plans.experiments import RANDOM_FIFTH, Split, labelled
 from yearmark.plans.feature_sets import (
+    BROAD_BLOCKS,
     KEY,
     KEY_WITH_ORIGIN,
     all_papers,
@@ -22,9 +24,9 @@ from yearmark.plans.feature_sets import (
     train_papers,
     unlabelled_papers,
 )
-from yearmark.runtime import together
+from yearmark.runtime import materialize_with, together
 from yearmark.sources.outputs import publish
-from yearmark.sources.tables import RECORD_COLUMNS, read_train
+from yearmark.sources.tables import read_train
 
 FEATURE = ["block", "item"]
 ENCODERS = {"title": "count", "author": "count", "abstract": "tfidf", "author_count": "number"}
@@ -99,6 +101,16 @@ def encode_test_by_column(spark: SparkSession, input_dir: str, *, encoders: Mapp
     return encoder.entries(unlabelled_papers(spark, input_dir), *KEY).drop("slot")
 
 
+@job
+def binned_feature_matrix(spark: SparkSession, input_dir: str, *, bins: int = 20) -> DataFrame:
+    """Cut every feature of a whole matrix, indicators and text features too, into equal-width bins."""
+    papers = train_papers(spark, input_dir)
+    encoder = Featurizer(BROAD_BLOCKS, KEY).fit(papers)
+    rows, size = materialize_with(encoder.sparse_rows(papers, *KEY), records=F.count("*"))
+    binned = bin_entries(row_entries(rows, *KEY), size["records"], bins)
+    return encoder.with_names(binned).select(*KEY, *FEATURE, "value", "bin", "zero_bin")
+
+
 @job
 def non_binary_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the standard features that take more than two values, and so are not mere indicators."""
@@ -122,7 +134,7 @@ def select_k_best_features(spark: SparkSession, input_dir: str, *, k: int = 20)
 @job
 def select_k_best_categories(spark: SparkSession, input_dir: str, *, k: int = 3) -> DataFrame:
     """Treat every whole value of every column as a category, and pick those that best explain the year."""
-    values = melt(labelled(train_papers(spark, input_dir)), {c: joined(c) for c in RECORD_COLUMNS}, "block", ["year"])
+    values = whole_values(labelled(train_papers(spark, input_dir)), "year")
     indicators = values.withColumnRenamed("value", "item").withColumn("value", F.lit(1.0))
     fits = line_fits(indicators, FEATURE, Target.of(read_train(spark, input_dir), "year"))
     return _best_fits(fits, k).select(

@@ -1,4 +1,4 @@
-"""The selections of papers, and their plain feature columns, in DuckDB's SQL."""
+"""The selections of papers in DuckDB's SQL."""
 
 FIRST_PAPERS_SQL = "SELECT * FROM papers_train ORDER BY paper_id LIMIT 5"
 
@@ -19,14 +19,4 @@ WHERE publisher IN (SELECT publisher FROM papers_train WHERE publisher IS NOT NU
                     GROUP BY publisher ORDER BY count(*) DESC, publisher LIMIT 20)
 """
 
-JOINED_FEATURE_BLOCKS_SQL = """
-SELECT paper_id, len(author)::INT AS author_size, len(editor)::INT AS editor_size,
-       length(lower(abstract))::INT AS abstract_size
-FROM papers_train WHERE author IS NOT NULL OR editor IS NOT NULL OR abstract IS NOT NULL
-"""
-
-ALIGNED_TEST_FEATURES_SQL = """
-SELECT paper_id, coalesce(len(author), 0)::INT AS author_size, coalesce(len(editor), 0)::INT AS editor_size,
-       coalesce(length(lower(abstract)), 0)::INT AS abstract_size
-FROM papers_test
-"""
+UNREVISED_TEST_PAPERS_SQL = "SELECT * FROM papers_test WHERE paper_id NOT IN (SELECT paper_id FROM paper_arrivals)"

@@ -41,7 +41,7 @@ def cross_validate_forest(
     spark: SparkSession,
     input_dir: str,
     *,
-    forest: Forest = Forest(max_depth=3, split_features="0.15"),
+    forest: Forest = Forest(max_depth=3),
     folds: int = 5,
 ) -> DataFrame:
     """Check a shallow forest on the standard features for overfitting, keeping all out-of-fold predictions."""
