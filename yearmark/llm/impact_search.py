@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVELS = 63
-PROOF_ATTEMPTS = 8
+# The shares of all postings after which a query tries to prove that it may stop.
+PROOF_AFTER = np.array([0.0, 0.15, 0.3, 0.45, 0.55, 0.65, 0.8, 1.0])
 RESCORED_SHARE = 0.05
 # Scores of vectors within this squared length fit a 64-bit integer.
 MAX_SQUARED_LENGTH = 9.2e18
@@ -146,9 +147,9 @@ class _Shard:
     def possible_members(self, query: np.ndarray, k: int, members: np.ndarray) -> np.ndarray:
         """Read segments by descending impact until all but a few of `members` are proven to be out.
 
-        An unread posting moves a score by at most the next segment's impact, either way, and
-        quantising moves it by at most half a step per dimension. A vector is out when even its
-        highest possible score is below the lowest possible scores of `k` others.
+        An unread posting raises a score by at most the next segment's impact, and quantising
+        lowers it by at most half a step per dimension. A vector is out when even its highest
+        possible score is below the exact scores of the `k` that lead so far.
         """
         few = max(k, int(RESCORED_SHARE * len(members)))
         impacts = query[self.dimensions] * self.levels * self.step
@@ -157,7 +158,7 @@ class _Shard:
         # The factor is a little over a half, which also covers floating-point error.
         quantising = 0.501 * self.step * np.abs(query).sum()
         work = np.cumsum(self.lengths[order])
-        stops = np.searchsorted(work, np.linspace(0, work.max(initial=0), PROOF_ATTEMPTS + 1), side="right")
+        stops = np.searchsorted(work, PROOF_AFTER * work.max(initial=0), side="right")
 
         scores, unread = np.zeros(len(self.ids)), self.postings_held.copy()
         for start, stop in zip(stops, stops[1:]):
@@ -167,9 +168,9 @@ class _Shard:
             lengths = self.lengths[segments]
             shifts = np.repeat(self.starts[segments] - np.cumsum(lengths) + lengths, lengths)
             holders = self.postings[shifts + np.arange(len(shifts))]
-            scores += np.bincount(holders, np.repeat(impacts[segments], lengths), len(scores))
-            unread -= np.bincount(holders, minlength=len(scores))
-            doubt = unread[members] * next_impact[stop] + quantising
-            entry_score = np.partition(scores[members] - doubt, -k)[-k]
-            members = members[scores[members] + doubt >= entry_score]
+            np.add.at(scores, holders, np.repeat(impacts[segments], lengths))
+            np.subtract.at(unread, holders, 1)
+            so_far = scores[members]
+            entry_score = (self.vectors[members[np.argpartition(so_far, -k)[-k:]]] @ query).min()
+            members = members[so_far + unread[members] * next_impact[stop] >= entry_score - quantising]
         return members
