@@ -62,8 +62,8 @@ def format_windows(
     own. Other columns are ignored, and no turns give no windows.
 
     Returns `key`, `offset` (the conversation's tokens before the window's first new turn), `text`,
-    `n_tokens`, `n_repeated` (leading turns that earlier windows introduced) and `loss_spans`
-    (code points from 0, end exclusive).
+    `n_tokens`, `n_repeated` (leading turns that earlier windows introduced), `loss_spans`
+    (code points from 0, end exclusive) and `conversation_tokens`.
     """
     body = F.coalesce(text, F.lit(""))
     counted = F.col(tokens) if tokens else F.regexp_count(body, F.lit(_ROUGH_TOKEN))
@@ -84,6 +84,7 @@ def format_windows(
         F.aggregate(held["tokens"], F.lit(0).cast("long"), lambda total, n: total + n).alias("n_tokens"),
         F.size(F.filter(held, lambda t: t["start"] < F.col("offset"))).alias("n_repeated"),
         _loss_spans(held, F.col("offset")).alias("loss_spans"),
+        held[0]["total"].alias("conversation_tokens"),
     )
 
 
@@ -132,7 +133,11 @@ def _with_prefix_sums(rows: DataFrame) -> DataFrame:
 
 
 def _gather_blocks(rows: DataFrame, budget: Budget, targets: Sequence[str]) -> DataFrame:
-    """Per block, the written turns that start in it, after the system turn and the history it may need."""
+    """Per block, the written turns that start in it, after the system turn and the history it may need.
+
+    A block is gathered in the task of the segment with its number. So an ordinary conversation,
+    which is all of segment 0 and block 0, is not shuffled a second time.
+    """
     size = budget.tokens * budget.windows_per_block
     start, own, last = F.col("start"), F.expr(f"start div {size}"), F.expr(f"(total - 1) div {size}")
     pinned = (start == 0) & (F.col("role") == "system")
@@ -141,14 +146,24 @@ def _gather_blocks(rows: DataFrame, budget: Budget, targets: Sequence[str]) -> D
     entry = F.struct(
         "start",
         "tokens",
+        "total",
         pinned.alias("pinned"),
         F.col("role").isin(list(targets)).alias("target"),
         F.length(header).alias("header_length"),
         F.concat(header, _escape("text"), F.lit(CLOSE)).alias("written"),
     )
-    dealt = rows.select("conversation", entry.alias("entry"), F.explode(F.sequence(own, reach)).alias("block"))
-    by_block = dealt.groupBy("conversation", (F.col("block") * size).alias("block_start"))
-    return by_block.agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    dealt = rows.withColumn("block", F.explode(F.sequence(own, reach)))
+
+    def gather(part: DataFrame, number: str, name: str) -> DataFrame:
+        return part.groupBy("conversation", F.col(number).alias("block")).agg(F.collect_list(entry).alias(name))
+
+    staying = gather(dealt.where("block = segment"), "segment", "staying")
+    moving = gather(dealt.where("block <> segment"), "block", "moving")
+    return staying.join(moving, ["conversation", "block"], "full").select(
+        "conversation",
+        (F.col("block") * size).alias("block_start"),
+        F.sort_array(F.flatten(F.array_compact(F.array("staying", "moving")))).alias("turns"),
+    )
 
 
 def _pack(turns: Column, block_start: Column, budget: Budget) -> Column:
