@@ -17,18 +17,18 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1 : i + 5], ' '))) AS shingles
-    FROM texts),
-held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                      lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 0 OR place + 5 <= n),
+held AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT other, origin FROM reached JOIN links ON one = doc_id)
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id) GROUP BY doc_id
 """
