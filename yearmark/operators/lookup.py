@@ -25,11 +25,14 @@ class Lookup:
     n_keys: int
     n_bytes: int
     n_uses: int
+    most_uses: int
 
     @classmethod
     def of(cls, table: DataFrame, key: str, uses: str) -> "Lookup":
-        stored, totals = materialize_with(table, keys=F.count("*"), bytes=F.sum(_row_bytes(table)), uses=F.sum(uses))
-        return cls(stored, key, uses, totals["keys"], totals["bytes"] or 0, totals["uses"] or 0)
+        stored, sizes = materialize_with(
+            table, n_keys=F.count("*"), n_bytes=F.sum(_row_bytes(table)), n_uses=F.sum(uses), most_uses=F.max(uses)
+        )
+        return cls(stored, key, uses, **{name: size or 0 for name, size in sizes.items()})
 
     def attach(self, df: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add `columns` to the rows of `df` by an 'inner' or 'left' join that keeps hot keys out of the shuffle.
@@ -45,9 +48,12 @@ class Lookup:
 
         is_hot = F.col(self.uses) / self.n_uses * budget > _row_bytes(self.table)
         hot = F.broadcast(self.table.where(is_hot).select(self.key, *columns))
-        cold = self.table.where(~is_hot).select(self.key, *columns).hint("merge")
         has_key = F.col(self.key).isNotNull()
-        parts = [df.join(hot, self.key), df.where(has_key).join(hot, self.key, "left_anti").join(cold, self.key, how)]
+        parts, others = [], df.where(has_key)
+        # Without hot keys, as in a table of row ids, the rows need not be read a second time.
+        if self.most_uses * budget > self.n_uses * FIELD_BYTES * len(self.table.columns):
+            parts, others = [df.join(hot, self.key)], others.join(hot, self.key, "left_anti")
+        parts.append(others.join(self.table.select(self.key, *columns).hint("merge"), self.key, how))
         return union_all([*parts, df.where(~has_key)] if how == "left" else parts)
 
 
