@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
+from tests.dense import planted, predictions, table
 from tests.support import estimate_digits
 from yearmark.evaluation.folds import cross_validate
 from yearmark.evaluation.search import all_settings, random_settings
@@ -22,7 +22,7 @@ from yearmark.models.targets import TransformedTarget
 from yearmark.models.trees import Boosting, Forest, Tree
 from yearmark.models.weights import TableWeights
 from yearmark.plans.tuning import FULL_GRID
-from yearmark.runtime import concurrently, local_frame
+from yearmark.runtime import concurrently
 
 ESTIMATORS = [
     Mean(),
@@ -40,23 +40,6 @@ ESTIMATORS = [
 ]
 
 
-def table(spark, features: np.ndarray, labels):
-    rows = [(i, i % 3, float(label), vector) for i, (label, vector) in enumerate(zip(labels, features))]
-    df = local_frame(spark, rows, "id int, group int, label double, features array<double>")
-    return df.withColumn("features", array_to_vector("features")).coalesce(2)
-
-
-def predictions(model, df) -> np.ndarray:
-    return np.array([row.prediction for row in model.transform(df).select("id", "prediction").orderBy("id").collect()])
-
-
-def planted(rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sparse counts, of which only the first two explain the label."""
-    random = np.random.default_rng(0)
-    features = random.poisson(0.6, (rows, width)).astype(float)
-    return features, 2000 + 6 * features[:, 0] - 4 * features[:, 1] + random.integers(0, 2, rows)
-
-
 def test_saved_models_predict_what_they_did_before(spark, tmp_path):
     df = table(spark, *planted(60, 4))
 

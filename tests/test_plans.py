@@ -75,6 +75,12 @@ def test_a_hot_key_of_a_large_lookup_does_not_meet_in_one_task(tight_spark):
     assert sum(attached) == 3000 and max(attached) < 1000
 
 
+def test_a_large_lookup_without_hot_keys_reads_the_rows_once(tight_spark):
+    df = tight_spark.range(3000)
+    attached = Lookup.of(value_counts(df, "id"), "id", "n").attach(df, "n")
+    assert count_in_plan("Range", attached) == 1 and attached.count() == 3000
+
+
 def test_lookups_in_a_loop_do_not_square_the_size_estimate(tight_spark):
     df = tight_spark.range(300).select((F.col("id") % 100).alias("key"))
     counts, digits = value_counts(df, "key"), []

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import samples
-from tests.test_models import planted, predictions, table
+from tests.dense import planted, predictions, table
 from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.metrics import mean_absolute_error
 from yearmark.evaluation.search import search

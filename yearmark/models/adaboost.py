@@ -31,7 +31,7 @@ class _Reweighting:
             weights = weights * shrink ** (1 - np.abs(labels - next(tree.outputs(rows))) / worst)
         return labels, weights
 
-    def judge(self, tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
+    def assess(self, tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
         """A tree's largest miss, its weighted mean miss, and the largest weight."""
         coding = data.coding
 
@@ -61,7 +61,7 @@ class AdaBoost(TreeSettings):
         while data.n and len(trees) < self.trees:
             goal = replace(data.goal, heaviest=heaviest, adjust=reweighting)
             tree = Trees.of(grow(data, goal, rules, range(len(trees), len(trees) + 1)))
-            worst, usual, heaviest = reweighting.judge(tree, data)
+            worst, usual, heaviest = reweighting.assess(tree, data)
             loss = usual / worst if worst else 0.0
             if loss == 0 or (loss >= 0.5 and not trees):
                 return AdaBoostModel(data.coding, (*trees, tree), (*votes, 1.0))
