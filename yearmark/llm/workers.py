@@ -1,5 +1,6 @@
 """Running per-text routines in Python workers, on Arrow batches and in bounded memory."""
 
+import gc
 import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -40,6 +41,8 @@ def batch_udf(spark: SparkSession, build: Callable[[], Callable[[list], Iterable
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kept = shared.value
         if "routine" not in kept:
+            # The routine of an earlier job refers to itself through its memo, so only a collection frees it.
+            gc.collect()
             kept["routine"] = pickle.loads(kept["build"])()
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
