@@ -102,20 +102,20 @@ class ToxicityModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Add `score` and the `matches` behind it, replacing columns of those names. Rows are scored one by one."""
-        verdict = self._verdict(dataset)
-        return dataset.withColumns({"score": verdict["score"], "matches": verdict["matches"]})
+        scored = self._scored(dataset)
+        return dataset.withColumns({"score": scored["score"], "matches": scored["matches"]})
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score under `threshold`, with their columns unchanged."""
-        return docs.where(self._verdict(docs)["score"] < threshold)
+        return docs.where(self._scored(docs)["score"] < threshold)
 
-    def _verdict(self, docs: DataFrame) -> Column:
+    def _scored(self, docs: DataFrame) -> Column:
         settings = dict(self.strengths), self.base_rate, self.max_edits, self.context
-        judge = value_udf(docs.sparkSession, lambda: _Judge(*settings), f"struct<score:double,matches:{MATCHES}>")
-        return judge(utf8(self.text))
+        scorer = value_udf(docs.sparkSession, lambda: _Scorer(*settings), f"struct<score:double,matches:{MATCHES}>")
+        return scorer(utf8(self.text))
 
 
-class _Judge:
+class _Scorer:
     def __init__(self, strengths: Mapping[str, float], base_rate: float, max_edits: int, context: Context):
         self.strengths, self.base_rate, self.context = strengths, base_rate, context
         self.lexicon = Lexicon(sorted({cue.removesuffix(MISSPELLED_MARK) for cue in strengths}), max_edits)
