@@ -9,6 +9,7 @@ from pytest import approx
 
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose
 from tests.support import tuples
+from yearmark.llm import group_matrix
 from yearmark.llm.components import connected_components
 from yearmark.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes, similarity_join
 from yearmark.runtime import Limit, local_frame
@@ -53,9 +54,13 @@ def brute_force_components(nodes, links) -> dict:
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(group_members=8), Similarity(3, 0.5, group_shingles=700)], ids=["small_groups", "loose"]
+    ("similarity", "crowded_pairs"),
+    [(Similarity(group_members=8), 1), (Similarity(3, 0.5, group_shingles=700), 10**6)],
+    ids=["in_waves", "at_once"],
 )
-def test_classes_equal_brute_force(spark, similarity):
+def test_classes_equal_brute_force(spark, similarity, crowded_pairs, monkeypatch):
+    monkeypatch.setattr(group_matrix, "CROWDED_PAIRS", crowded_pairs)
+    monkeypatch.setattr(group_matrix, "PARTNERS_PER_WAVE", 1)
     sets = {key: shingles(text, similarity.words) for key, text in documents().items()}
     component = brute_force_components(sets, brute_force_links(sets, similarity.threshold))
     found = near_duplicate_classes(corpus(spark, documents().items()), similarity)

@@ -7,26 +7,35 @@
 3. A member's overlap with such a group's union bounds its overlap with everyone in it. The group
    is opened only where that bound qualifies.
 
+Where very many groups would meet, each first opens just a few. That usually shows them to be one
+class, so that step 3 has nothing left to prove between them.
+
 How well sets are grouped decides only the cost, never the result.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearmark.functions.lists import let
-from yearmark.llm.components import least_reachable
+from yearmark.llm.components import connected_components, least_reachable
 from yearmark.llm.shingles import ShingledTexts, digest
 from yearmark.llm.token_groups import GROUP_FIELDS, Group, Links
 from yearmark.llm.workers import expand_rows
 from yearmark.operators.lookup import Lookup
 from yearmark.runtime import materialize
 
+# A shingle is crowded if it would make more pairs of groups meet than this.
+CROWDED_PAIRS = 4096
+PARTNERS_PER_WAVE = 4
+
 LINK = "left bigint, right bigint, similarity double"
 GROUP = f"group bigint, family bigint, members struct<{GROUP_FIELDS}>"
 
@@ -47,14 +56,15 @@ class GroupJoin:
     def links(self, corpus: ShingledTexts) -> DataFrame:
         """(left, right, similarity) by the ids of the corpus's distinct sets. A link may come twice."""
         cells = self._fill_cells(corpus, self._assign_cells(_with_anchors(corpus.linkable(self.threshold))))
-        between = self._link_groups(self._face_outward(cells.select(F.inline("groups"))))
-        return cells.select(F.inline("links")).union(between)
+        links, groups = cells.select(F.inline("links")), self._face_outward(cells.select(F.inline("groups")))
+        if not self.every_link:
+            links, groups = self._unite_crowds(links, groups)
+        return links.union(self._open(groups, self._all_pairs(groups)))
 
     def _assign_cells(self, sets: DataFrame) -> Lookup:
-        """Each set's `cells`: that of its anchor, or one of many if the anchor is crowded.
+        """Each set's `cell`: that of its anchor, or one of many if the anchor is crowded.
 
-        A crowd's most central set `leads` it and sits in all its cells, so that each cell learns
-        on its own which members belong to the leader's class.
+        A crowd's most central set is its leader, and has the number of its cells in `leads`.
         """
         load = F.greatest(F.col("size") / self.group_shingles, F.lit(1 / self.group_members))
         anchors = sets.groupBy("anchor").agg(
@@ -63,35 +73,46 @@ class GroupJoin:
             F.min(F.struct("lonely", "id"))["id"].alias("leader"),
         )
         crowds = Lookup.of(anchors.where("n_cells > 1"), "anchor", uses="n")
-        leads = F.col("id").eqNullSafe(F.col("leader"))
-        own_cell = F.array(F.pmod(F.xxhash64("id"), F.coalesce("n_cells", F.lit(1))))
-        numbers = F.when(leads, F.sequence(F.lit(0), F.col("n_cells") - 1)).otherwise(own_cell)
+        number = F.pmod(F.xxhash64("id"), F.coalesce("n_cells", F.lit(1)))
         places = crowds.attach(sets, "n_cells", "leader", how="left").select(
             "id",
-            F.transform(numbers, lambda number: F.xxhash64("anchor", number)).alias("cells"),
-            leads.alias("leads"),
+            "anchor",
+            F.xxhash64("anchor", number).alias("cell"),
+            F.when(F.col("id") == F.col("leader"), F.col("n_cells")).alias("leads"),
             F.lit(1).alias("n"),
         )
         return Lookup.of(places, "id", uses="n")
 
     def _fill_cells(self, corpus: ShingledTexts, places: Lookup) -> DataFrame:
-        """Per cell, its `groups` and the `links` among its members."""
-        member = F.struct("leads", "id", corpus.per_set(np.ndarray.tobytes, "binary").alias("tokens"))
-        members = places.attach(corpus.texts, "cells", "leads").select("cells", member.alias("member"))
-        by_cell = members.select(F.explode("cells").alias("cell"), "member").groupBy("cell")
-        cells = by_cell.agg(F.sort_array(F.collect_set("member"), asc=False).alias("members"))
+        """Per cell, its `groups` and the `links` among its members.
+
+        A leader visits all cells of its crowd, so that each learns on its own who is in the leader's class.
+        """
+        member = F.struct("id", corpus.per_set(np.ndarray.tobytes, "binary").alias("tokens"))
+        members = places.attach(corpus.texts, "anchor", "cell", "leads").withColumn("member", member)
+        cells = materialize(
+            members.groupBy("anchor", "cell").agg(
+                F.collect_set("member").alias("members"),
+                F.max(F.when(F.col("leads").isNotNull(), F.col("member"))).alias("leader"),
+                F.max("leads").alias("visits"),
+            )
+        )
+        leaders = Lookup.of(cells.select("anchor", "leader", "visits").dropna(), "anchor", uses="visits")
+        visited = leaders.attach(cells.drop("leader", "visits"), "leader", how="left")
         returns = f"groups array<struct<{GROUP}>>, links array<struct<{LINK}>>"
-        return materialize(expand_rows(cells, self._compare_within, returns))
+        return materialize(expand_rows(visited, self._compare_within, returns))
 
     def _compare_within(self, row: pa.StructScalar) -> Iterator[dict]:
         """A cell is one group, or two if it has a leader: the leader's class, and the rest."""
-        members = [member for member in row["members"].as_py() if member["tokens"]]
+        leader = row["leader"].as_py()
+        others = [member for member in row["members"].as_py() if member["tokens"] and member != leader]
+        members = [leader, *others] if leader else others
         ids = np.array([member["id"] for member in members])
         sets = [np.frombuffer(member["tokens"], np.int64) for member in members]
         cell, whole = row["cell"].as_py(), Group.of(ids, sets)
         links = whole.links_within(self.threshold)
         groups = [(cell, cell, whole.fields())]
-        if members[0]["leads"] and not self.every_link:
+        if leader and not self.every_link:
             led = least_reachable(len(ids), *links[:2]) == 0
             halves = (cell, digest(sets[0]), np.flatnonzero(led)), (~cell, ~cell, np.flatnonzero(~led))
             groups = [
@@ -119,19 +140,46 @@ class GroupJoin:
         returns = f"{GROUP}, probes array<bigint>, postings array<bigint>"
         return materialize(expand_rows(groups.join(enough.hint("merge"), "group"), reduce, returns))
 
-    def _link_groups(self, groups: DataFrame) -> DataFrame:
-        """Open the groups that the probes of another family lead to.
+    def _unite_crowds(self, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Open a few partners per group and merge the families that this connects, for as long as it pays."""
+        before = math.inf
+        for wave in itertools.count():
+            most, total = _count_meetings(groups)
+            if most <= CROWDED_PAIRS or 2 * total > before:
+                return links, groups
+            links = materialize(links.union(self._open(groups, self._few_pairs(groups, wave))))
+            groups, before = _merge_families(groups, links), total
+
+    def _few_pairs(self, groups: DataFrame, seed: int) -> DataFrame:
+        """Some of `_all_pairs` for each group and either role, drawn without forming the others."""
+
+        def few(df: DataFrame, per: str) -> DataFrame:
+            place = F.row_number().over(Window.partitionBy(per).orderBy(F.xxhash64(F.lit(seed), *df.columns)))
+            return df.withColumn("place", place).where(F.col("place") <= PARTNERS_PER_WAVE).drop("place")
+
+        probes, postings = _probes_and_postings(groups)
+        met = probes.join(few(postings, "token"), "token").union(few(probes, "token").join(postings, "token"))
+        pairs = self._comparable(met)
+        return few(pairs, "group").union(few(pairs, "opened")).distinct()
+
+    def _all_pairs(self, groups: DataFrame) -> DataFrame:
+        """Each `group` with those of other families that its probes lead to, as `opened`.
 
         Families meet first and their groups afterwards, so those of one family are never paired.
         """
-        sizes = F.array_min("members.sizes").alias("least"), F.array_max("members.sizes").alias("most")
-        probes = groups.select("family", "group", *sizes, F.explode("probes").alias("token"))
-        postings = groups.select(F.struct("family", "group", *sizes), F.explode("postings")).toDF("other", "token")
+        probes, postings = _probes_and_postings(groups)
         met = probes.select("token", "family").distinct().join(postings, "token").where("family <> other.family")
-        comparable = (F.col("least") <= F.col("other.most")) & self._is_enough(F.col("most"), F.col("other.least"))
-        pairs = met.join(probes, ["token", "family"]).where(comparable).selectExpr("group", "other.group as opened")
+        return self._comparable(met.join(probes, ["token", "family"]))
+
+    def _comparable(self, met: DataFrame) -> DataFrame:
+        sizes_fit = (F.col("least") <= F.col("other.most")) & self._is_enough(F.col("most"), F.col("other.least"))
+        pairs = met.where("family <> other.family").where(sizes_fit)
+        return pairs.select("group", F.col("other.group").alias("opened")).distinct()
+
+    def _open(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The links from each pair's `group` into the one `opened`."""
         targets = groups.select(F.col("group").alias("opened"), F.col("members").alias("others"))
-        loaded = pairs.distinct().join(groups.select("group", "members"), "group").join(targets, "opened")
+        loaded = pairs.join(groups.select("group", "members"), "group").join(targets, "opened")
 
         def link(row: pa.StructScalar) -> list[dict]:
             ours, theirs = Group.read(row["members"]), Group.read(row["others"])
@@ -154,6 +202,31 @@ class GroupJoin:
         return [{"left": a, "right": b} for a, b in zip(roots.tolist(), nodes.tolist()) if a != b]
 
 
+def _probes_and_postings(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the token-group matrix, with the range of each group's set sizes."""
+    group = ["family", "group", F.array_min("members.sizes").alias("least"), F.array_max("members.sizes").alias("most")]
+    probes = groups.select(*group, F.explode("probes").alias("token"))
+    return probes, groups.select(F.struct(*group).alias("other"), F.explode("postings").alias("token"))
+
+
+def _count_meetings(groups: DataFrame) -> tuple[float, float]:
+    """How many pairs of groups from different families the busiest shingle makes, and all together."""
+    sides = groups.select("family", F.posexplode(F.array("probes", "postings")).alias("side", "tokens"))
+    uses = sides.select("family", F.col("side").cast("double"), F.explode("tokens").alias("token"))
+    families = uses.groupBy("token", "family").agg(F.expr("sum(1 - side) as probing"), F.expr("sum(side) as posting"))
+    tokens = families.groupBy("token").agg(F.expr("sum(probing) * sum(posting) - sum(probing * posting) as pairs"))
+    return tokens.agg(F.max("pairs"), F.sum("pairs")).fillna(0).first()
+
+
+def _merge_families(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Make one family of the groups that lie wholly in one class, as far as `links` show."""
+    members = groups.select("group", F.explode("members.ids").alias("node"))
+    classes = members.join(connected_components(links), "node", "left").groupBy("group")
+    known = F.coalesce("component", "node")
+    whole = classes.agg(F.when(F.min(known) == F.max(known), F.xxhash64(F.min(known))).alias("class"))
+    return materialize(groups.join(whole, "group").withColumn("family", F.coalesce("class", "family")).drop("class"))
+
+
 def _with_anchors(sets: DataFrame) -> DataFrame:
     """Give each set an `anchor` shingle that similar sets are likely to agree on.
 

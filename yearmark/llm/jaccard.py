@@ -83,8 +83,8 @@ def drop_near_duplicates(
     """The row with the smallest key of each class, once and with all its columns. Rows with a null key stay."""
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
     classes = near_duplicate_classes(rows, similarity, key="id").where("id is not null")
-    verdicts = classes.groupBy("id").agg(F.expr("bool_or(id = component_id) as stays"), F.count("*").alias("n"))
-    exceptions = Lookup.of(verdicts.where("not stays or n > 1"), "id", uses="n")
-    untouched = exceptions.attach(rows.drop("text"), "stays", how="left").where("stays is null")
-    repeated = exceptions.attach(rows, "stays").where("stays").dropDuplicates(["id", "text"])
-    return untouched.select("row.*").union(repeated.select("row.*"))
+    fates = classes.groupBy("id").agg(F.expr("bool_or(id = component_id) as stays"), F.count("*").alias("n"))
+    exceptions = Lookup.of(fates.where("not stays or n > 1"), "id", uses="n")
+    kept = exceptions.attach(rows.drop("text"), "stays", how="left").where("stays is null").select("row.*")
+    repeated = Lookup.of(exceptions.table.where("stays"), "id", uses="n")
+    return kept.union(repeated.attach(rows).dropDuplicates(["id", "text"]).select("row.*")) if repeated.n_keys else kept
