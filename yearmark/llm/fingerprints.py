@@ -11,6 +11,7 @@ lengths still have a block size in common.
 
 import string
 import zlib
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -56,13 +57,14 @@ def _rolling_hashes(data: bytes, start: int, stop: int) -> np.ndarray:
     return np.ndarray(stop - start, ">u8", padded, offset=1, strides=(1,)) * _ODD
 
 
-def add_fingerprints(docs: DataFrame, *, text: str = "text", output: str = "fingerprint") -> DataFrame:
-    """Add each whole text's fingerprint as `output`, replacing a column of that name.
+def add_fingerprints(docs: DataFrame, texts: Mapping[str, Column | str] | None = None) -> DataFrame:
+    """Add the fingerprints of whole `texts` under their names, by default that of `text` as `fingerprint`.
 
-    Equal texts have equal fingerprints, and a null text has that of the empty one. Rows are
-    handled one by one, without a shuffle.
+    Columns of those names are replaced. Equal texts have equal fingerprints, and a null text has
+    that of the empty one. Rows are handled one by one, without a shuffle.
     """
-    return docs.withColumn(output, value_udf(docs.sparkSession, lambda: fingerprint, "string")(utf8(text)))
+    of = value_udf(docs.sparkSession, lambda: fingerprint, "string")
+    return docs.withColumns({name: of(utf8(text)) for name, text in (texts or {"fingerprint": "text"}).items()})
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
