@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from yearmark.runtime import cached
 from yearmark.sources.outputs import Series
 
+BUCKET = "key_bucket"
+
 
 def newest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `version`, null being the lowest. Hot keys shrink before the shuffle."""
@@ -19,31 +21,53 @@ def newest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
 class UpsertTable:
     """Upserts are stored as layers that reading merges, so a batch costs about its own size and not the table's.
 
-    A new layer takes in the latest ones only while they are under `ratio` times its size. So the
-    number of layers, and the times that a row is rewritten, grow with the logarithm of the table.
+    Keys are hashed into `buckets`, each with its own layers. Every batch compacts one bucket, in
+    turn, so none ever rewrites more than that share of the table. There, only layers under `ratio`
+    times the size of all later ones are merged, so the number of layers and the times that a row
+    is rewritten grow with the logarithm of the table.
+
     Since the newest version wins wherever it lies, upserting the same rows again changes nothing.
+    An existing table keeps the number of buckets that it was made with.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: str, version: Sequence[str], ratio: float = 2.0):
-        self.spark, self.key, self.version, self.ratio = spark, key, version, ratio
+    def __init__(
+        self, spark: SparkSession, location: str, key: str, version: Sequence[str], ratio: float = 2.0, buckets: int = 8
+    ):
+        self.spark, self.key, self.version, self.ratio, self.buckets = spark, key, version, ratio, buckets
         self._runs = Series(spark, location)
 
     @property
     def layers(self) -> dict[str, int]:
-        """The current layers' paths and row counts, oldest first."""
-        return dict(self._runs.current.figures["layers"]) if self._runs.current else {}
+        """The current layers' paths and row counts, by bucket and then oldest first."""
+        return {path: count for bucket in self._by_bucket() for path, count in bucket.items()}
 
     def read(self) -> DataFrame:
-        return newest_per_key(self.spark.read.parquet(*self.layers), self.key, self.version)
+        schema = self._runs.current.read("layer").drop(BUCKET).schema
+        return newest_per_key(self.spark.read.schema(schema).parquet(*self.layers), self.key, self.version)
 
     def upsert(self, rows: DataFrame) -> None:
+        buckets = self._by_bucket()
+        turn = (self._runs.current.figures["turn"] + 1) % len(buckets) if self._runs.current else 0
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(len(buckets))).cast("int")
         with cached(rows), self._runs.publish() as output:
-            kept, absorbed, size = self.layers, [], rows.count()
-            while kept and next(reversed(kept.values())) < self.ratio * max(size, 1):
-                path, count = kept.popitem()
-                absorbed.append(path)
-                size += count
+            absorbed = self._outgrown(buckets[turn], rows.where(bucket == turn).count())
             if absorbed:
                 rows = newest_per_key(self.spark.read.parquet(*absorbed).unionByName(rows), self.key, self.version)
-            output.write("layer", rows)
-            output.report(layers=kept | {output.path("layer"): output.read("layer").count()})
+            output.write("layer", rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), partition_by=[BUCKET])
+            buckets[turn] = {path: count for path, count in buckets[turn].items() if path not in absorbed}
+            for number, count in output.read("layer").groupBy(BUCKET).count().collect():
+                buckets[number][f"{output.path('layer')}/{BUCKET}={number}"] = count
+            output.report(layers=buckets, turn=turn)
+
+    def _by_bucket(self) -> list[dict[str, int]]:
+        stored = self._runs.current.figures["layers"] if self._runs.current else [{}] * self.buckets
+        return [dict(layers) for layers in stored]
+
+    def _outgrown(self, layers: dict[str, int], arriving: int) -> list[str]:
+        """A bucket's layers, from the oldest that is under `ratio` times all that comes after it."""
+        later = sum(layers.values()) + arriving
+        for place, count in enumerate(layers.values()):
+            later -= count
+            if count < self.ratio * later:
+                return list(layers)[place:]
+        return []
