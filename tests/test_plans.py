@@ -10,7 +10,7 @@ from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import running_totals
 from yearmark.operators.profile import value_counts
 from yearmark.operators.splits import draw_holdout
-from yearmark.plans import encoding, errors, labels, records
+from yearmark.plans import encoding, errors, labels, matrices, records
 from yearmark.sources.exports import accepted_records, triage
 from yearmark.sources.tables import read_table, read_train
 
@@ -64,6 +64,12 @@ def test_whole_values_find_their_wide_slots_by_digest(spark, folders):
     assert dict(encoded.dtypes)["slot"] == "bigint"
 
 
+def test_only_the_best_categories_fetch_their_texts(spark, folders):
+    best = matrices.select_k_best_categories(spark, folders["awkward"])
+    assert count_in_plan("Join", best) == count_in_plan(r"BroadcastHashJoin \[digest", best) == 1
+    assert count_in_plan(r"sum\(", best) == 0
+
+
 def test_one_large_group_is_totalled_by_many_tasks(tight_spark):
     df = tight_spark.range(3000).withColumn("group", F.lit("hot"))
     assert max(rows_per_task(running_totals(df, ["id"], F.lit(1), by=["group"]))) < 1500

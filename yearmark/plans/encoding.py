@@ -1,6 +1,6 @@
 """Jobs that encode a paper's categories, name lists and numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.features.bins import UniformBins
@@ -66,8 +66,7 @@ def one_hot_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Only distinct values are sorted. Papers find their slots by digest, so their texts are never joined.
     """
-    digest = F.unhex(F.sha2(F.concat_ws(":", "block", "value"), 256)).alias("digest")
-    values = whole_values(train_papers(spark, input_dir), *KEY)
+    values, digest = whole_values(train_papers(spark, input_dir), *KEY), value_digest()
     order = [F.array_position(F.lit(list(RECORD_COLUMNS)), F.col("block")), "value"]
     numbered = running_totals(values.groupBy("block", "value").count(), order, F.lit(1))
     slots = Lookup.of(numbered.select(digest, "count", F.col("_before").alias("slot")), "digest", uses="count")
@@ -108,6 +107,11 @@ def whole_values(papers: DataFrame, *keep: str) -> DataFrame:
     return melt(papers, {column: joined(column) for column in RECORD_COLUMNS}, "block", keep)
 
 
+def value_digest() -> Column:
+    """A `digest` that stands in for a row of `whole_values` in shuffles, however long its text is."""
+    return F.unhex(F.sha2(F.concat_ws(":", "block", "value"), 256)).alias("digest")
+
+
 def _name_indicators(papers: DataFrame, block: Names) -> DataFrame:
     encoder = Featurizer([block], KEY_WITH_ORIGIN).fit(papers)
     cells = F.col(encoder.part(block.name).cells)

@@ -2,17 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.features.bins import bin_entries
 from yearmark.features.blocks import block_for
 from yearmark.features.featurizer import Featurizer
+from yearmark.functions.numeric import double
 from yearmark.functions.sparse import row_entries
 from yearmark.jobs import job
 from yearmark.operators.feature_stats import Target, line_fits, non_binary
+from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import top
-from yearmark.plans.encoding import whole_values
+from yearmark.plans.encoding import value_digest, whole_values
 from yearmark.plans.experiments import RANDOM_FIFTH, Split, labelled
 from yearmark.plans.feature_sets import (
     BROAD_BLOCKS,
@@ -24,7 +26,7 @@ from yearmark.plans.feature_sets import (
     train_papers,
     unlabelled_papers,
 )
-from yearmark.runtime import materialize_with, together
+from yearmark.runtime import materialize, materialize_with, together
 from yearmark.sources.outputs import publish
 from yearmark.sources.tables import read_train
 
@@ -133,11 +135,18 @@ def select_k_best_features(spark: SparkSession, input_dir: str, *, k: int = 20)
 
 @job
 def select_k_best_categories(spark: SparkSession, input_dir: str, *, k: int = 3) -> DataFrame:
-    """Treat every whole value of every column as a category, and pick those that best explain the year."""
-    values = whole_values(labelled(train_papers(spark, input_dir)), "year")
-    indicators = values.withColumnRenamed("value", "item").withColumn("value", F.lit(1.0))
-    fits = line_fits(indicators, FEATURE, Target.of(read_train(spark, input_dir), "year"))
-    return _best_fits(fits, k).select(
+    """Treat every whole value of every column as a category, and pick those that best explain the year.
+
+    Values are scored by digest. Texts are fetched only for the leaders and for those that tie with them.
+    """
+    values = whole_values(labelled(train_papers(spark, input_dir)), "year").select("*", value_digest())
+    indicators = values.select("digest", "year", F.lit(1.0).alias("value"))
+    fits = line_fits(indicators, ["digest"], Target.of(read_train(spark, input_dir), "year"))
+    scores = materialize(fits.select("digest", "n_nonzero", "r2", "f_score"))
+    (lowest,) = scores.orderBy(_closeness().desc()).limit(k).agg(F.min(_closeness())).first()
+    leaders = Lookup.of(scores.where(_closeness() >= double(lowest)), "digest", uses="n_nonzero")
+    texts = values.select("digest", "block", F.col("value").alias("item"))
+    return _best_fits(leaders.attach(texts, "n_nonzero", "r2", "f_score").distinct(), k).select(
         "rank",
         F.col("block").alias("column_name"),
         F.col("item").alias("value"),
@@ -155,5 +164,10 @@ def _standard_line_fits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _best_fits(fits: DataFrame, k: int) -> DataFrame:
-    """The closest fits, compared after rounding so that floating-point noise cannot decide a tie."""
-    return top(fits.where(F.col("r2").isNotNull()), [F.rint(F.col("r2") * 1e12).desc(), *FEATURE], k)
+    """The closest fits, with ties by name."""
+    return top(fits.where(F.col("r2").isNotNull()), [_closeness().desc(), *FEATURE], k)
+
+
+def _closeness() -> Column:
+    """A fit's r2, rounded so that floating-point noise cannot decide a tie."""
+    return F.rint(F.col("r2") * 1e12)
