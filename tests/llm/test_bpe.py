@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import string
 
 import numpy as np
 import pytest
@@ -16,6 +17,9 @@ PARTS = [" ", "  ", "\n", "\t", "\x1f", "\x85", "\u180e", "\u3000", "\u0301", "'
 PARTS += ["ΑΣ", "İ", "ß", "Ǆ", "É", "µ", "½"]
 PARTS += ["12", "!?", "語", "🙂", "\u1100\u1161", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
 TRICKY = [(n, "".join(random.Random(n).choices(PARTS, k=12))) for n in range(400)]
+TRICKY += [(400, " ".join(f"{word}{mark}" for word in ("", "It", "s", "Éß", "a1") for mark in string.punctuation))]
+# Equal neighbours make merges overlap, which leaves many stale entries in the queue.
+TRICKY += [(401, " ".join(part * n for part in ("a", "ha", "the", "!", "?!") for n in range(1, 40)))]
 
 
 def unpack(ids: bytes) -> list[int]:

@@ -10,11 +10,11 @@ Token ids are packed as little-endian unsigned 32-bit integers, the form that tr
 
 import json
 import re
+import string
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -94,8 +94,11 @@ class _Coder:
         self.word_end = model["end_of_word_suffix"] or ""
         self.unknown = self.ids.get(model["unk_token"])
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self.merges = [(self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs]
-        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self.merges)}
+        self.merged = [self.ids[left + right] for left, right in pairs]
+        # `ranks[left][right]`. The extra last entry is that of `_NONE`, which merges with nothing.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(self.ids.values()) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            self.ranks[self.ids[left]][self.ids[right]] = rank
 
         added = {token["content"]: token["id"] for token in rules["added_tokens"]}
         self.added = {content.encode(): _pack([number]) for content, number in added.items()}
@@ -109,6 +112,7 @@ class _Coder:
         self.runs = self._choose_runs()
         self.letters = self._plain_letters()
         self.is_plain_word = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)").fullmatch
+        self.marks = self._closing_marks()
         self.known_runs, self.known_words = Memo(self._encode_run), Memo(self._encode_word)
 
         self.glue, spell = (b"", _byte_speller()) if rules["decoder"] else (b" ", str.encode)
@@ -128,24 +132,30 @@ class _Coder:
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to a word's symbols, lowest rank first and then from the left."""
-        rank_of, merges = self.ranks.get, self.merges
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        ranks, merged_by, n = self.ranks, self.merged, len(symbols)
+        # The rank of the merge that is now due at each place. An entry of the queue with another rank is stale.
+        due = [*map(dict.get, map(ranks.__getitem__, symbols), symbols[1:]), None, None]
+        # One integer orders like (rank, place), and is much cheaper to compare.
+        queue = [rank * n + at for at, rank in enumerate(due) if rank is not None]
         heapify(queue)
         # The extra symbol is both the one after the last and, at index -1, the one before the first.
         symbols = [*symbols, _NONE]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+        before, after = [*range(-1, n)], [*range(1, n + 1)]
         while queue:
-            rank, at = heappop(queue)
-            left, right, merged = merges[rank]
-            gone = after[at]
-            if symbols[at] != left or symbols[gone] != right:
+            entry = heappop(queue)
+            rank, at = entry // n, entry % n
+            if due[at] != rank:
                 continue
-            previous, following = before[at], after[gone]
-            symbols[at], symbols[gone], after[at], before[following] = merged, _NONE, following, at
-            if (rank := rank_of((symbols[previous], merged))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, at))
+            previous, gone = before[at], after[at]
+            after[at] = following = after[gone]
+            symbols[at] = merged = merged_by[rank]
+            before[following], symbols[gone], due[gone] = at, _NONE, None
+            due[previous] = rank = ranks[symbols[previous]].get(merged)
+            if rank is not None:
+                heappush(queue, rank * n + previous)
+            due[at] = rank = ranks[merged].get(symbols[following])
+            if rank is not None:
+                heappush(queue, rank * n + at)
         return [symbol for symbol in symbols if symbol != _NONE]
 
     def _words(self, text: str) -> list[str]:
@@ -165,10 +175,17 @@ class _Coder:
         whole = {letter: words[0] for letter, words in probes.items() if len(words) == 1}
         return {ord(letter): word[1:-1] for letter, word in whole.items() if re.fullmatch("a.+a", word)}
 
+    def _closing_marks(self) -> dict[str, bytes]:
+        """The ids of each punctuation mark that, at the end of a word, stands apart from it."""
+        apart = [mark for mark in string.punctuation if self._words(f"a{mark}") == self._words("a") + self._words(mark)]
+        return {mark: b"".join(map(self._encode_word, self._words(mark))) for mark in apart}
+
     def _encode_run(self, run: bytes) -> bytes:
         text = run.decode()
         if self.is_plain_word(text):
             return self.known_words[text.translate(self.letters)]
+        if text[-1:] in self.marks and self.is_plain_word(word := text[:-1]):
+            return self.known_words[word.translate(self.letters)] + self.marks[text[-1]]
         return b"".join(map(self.known_words.__getitem__, self._words(text)))
 
     def _encode_word(self, word: str) -> bytes:
