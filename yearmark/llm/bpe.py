@@ -115,7 +115,7 @@ class _Coder:
         self.marks = self._closing_marks()
         self.known_runs, self.known_words = Memo(self._encode_run), Memo(self._encode_word)
 
-        self.glue, spell = (b"", _byte_speller()) if rules["decoder"] else (b" ", str.encode)
+        self.glue, spell = (b"", byte_speller()) if rules["decoder"] else (b" ", str.encode)
         strings = {number: self.glue + spell(piece) for piece, number in (self.ids | added).items()}
         self.strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 1)], pa.large_binary())
 
@@ -200,7 +200,7 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _byte_speller() -> Callable[[str], bytes]:
+def byte_speller() -> Callable[[str], bytes]:
     """Undo the byte-level alphabet, in which visible bytes stand for themselves and the rest follow U+00FF."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in visible]

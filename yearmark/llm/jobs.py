@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.llm.bpe import BytePairCodec
+from yearmark.llm.byte_tokens import add_token_ids
 from yearmark.llm.chat import Budget, format_windows
 from yearmark.llm.credentials import RULES, find_credentials
+from yearmark.llm.digests import EMPTY_SHA256, joined_digests
 from yearmark.llm.fingerprints import add_fingerprints
 from yearmark.llm.impact_search import ImpactIndex, to_integers
 from yearmark.llm.jaccard import Similarity, near_duplicate_classes
 from yearmark.llm.language import fit_languages
 from yearmark.llm.mixing import in_turn, plan_mix
+from yearmark.llm.packing import Packing, assemble_sequences
+from yearmark.llm.prefix_trie import PrefixTrie, build_prefix_trie
+from yearmark.llm.repair import Repair, repair_conversations
 from yearmark.llm.tables import read_corpus_table, read_documents
 from yearmark.llm.toxicity import ToxicityModel, fit_toxicity
 from yearmark.llm.word_pieces import count_tokens, read_word_pieces
@@ -21,6 +26,7 @@ TOXIC_FROM = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 BPE_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_path(name: str) -> str:
@@ -130,6 +136,58 @@ def encoding_digests(spark: SparkSession, input_dir: str, *, tokenizer: str = BP
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def shared_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every distinct beginning of the conversations, with its members and the text that sharing it saves."""
+    return describe_trie(build_prefix_trie(read_corpus_table(spark, input_dir, "conversations")))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The nodes, each with a digest of the ascending ids of the conversations that end there."""
+    node = ["conv_id", "depth"]
+    ends = joined_digests(trie.ends, node, "member", F.col("member").cast("string"), ",", "ends_sha256")
+    return trie.nodes.join(ends.hint("merge"), node, "left").fillna({"ends_sha256": EMPTY_SHA256})
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give all conversations without blank and repeated turns and with alternating roles, ready for formatting."""
+    return repair_conversations(read_corpus_table(spark, input_dir, "conversations")).turns
+
+
+def conversation_faults(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count every conversation's structural faults, and list the cheapest edits that mend it."""
+    return describe_repair(repair_conversations(read_corpus_table(spark, input_dir, "conversations")))
+
+
+def describe_repair(repair: Repair) -> DataFrame:
+    """The report, with a digest of each repaired conversation as lines of `role:text`."""
+    line = F.concat_ws(":", "role", "text")
+    digests = joined_digests(repair.turns, ["conv_id"], "turn", line, "\n", "repaired_sha256").hint("merge")
+    digests = digests.withColumnRenamed("conv_id", "repaired_id")
+    joined = repair.report.join(digests, F.col("conv_id").eqNullSafe(F.col("repaired_id")), "left")
+    return joined.drop("repaired_id").fillna({"repaired_sha256": EMPTY_SHA256})
+
+
+def packed_sequences(
+    spark: SparkSession, input_dir: str, *, tokenizer: str = BYTE_TOKENIZER, capacity: int = 2048, end_id: int = 1
+) -> DataFrame:
+    """Tokenize all documents and pack them into padded training sequences, with the boundaries of their pieces."""
+    packing = _plan_packing(spark, input_dir, tokenizer, capacity, end_id)
+    return assemble_sequences(packing.place(packing.pieces), capacity)
+
+
+def packed_pieces(
+    spark: SparkSession, input_dir: str, *, tokenizer: str = BYTE_TOKENIZER, capacity: int = 2048, end_id: int = 1
+) -> DataFrame:
+    """Say where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    packing = _plan_packing(spark, input_dir, tokenizer, capacity, end_id)
+    placed = packing.place(packing.pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def _plan_packing(spark: SparkSession, input_dir: str, tokenizer: str, capacity: int, end_id: int) -> Packing:
+    return Packing.plan(add_token_ids(read_documents(spark, input_dir), tokenizer_path(tokenizer), end_id), capacity)
+
+
 JOBS = (
     toxicity_scores,
     nearest_vectors,
@@ -141,4 +199,9 @@ JOBS = (
     document_fingerprints,
     near_duplicates,
     encoding_digests,
+    shared_prefixes,
+    repaired_conversations,
+    conversation_faults,
+    packed_sequences,
+    packed_pieces,
 )
