@@ -1,5 +1,7 @@
 """Jobs that load JSON exports and move records between formats."""
 
+import posixpath
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from yearmark.plans.experiments import fit_pipeline, labelled, write_records, wr
 from yearmark.plans.feature_sets import KEY_WITH_ORIGIN, NO_ABSTRACT, UNKNOWN
 from yearmark.runtime import local_frame, materialize, together
 from yearmark.sources.exports import (
+    HIDDEN_FILE,
     UNKNOWN_ORIGIN,
     accepted_records,
     quarantined,
@@ -22,7 +25,8 @@ from yearmark.sources.exports import (
     unvalidated_records,
     validate_files,
 )
-from yearmark.sources.outputs import publish
+from yearmark.sources.lines import read_json_lines
+from yearmark.sources.outputs import Output, publish
 from yearmark.sources.tables import LABELLED_COLUMNS, TABLES, read_both, read_table, read_test, read_train
 
 RECORD_KEY = ("file_id", "record_no")
@@ -88,25 +92,41 @@ def import_json_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     origin = F.regexp_extract("file_name", r"/(train|test)[^/]*\z", 1)
     exports = materialize(read_export_files(spark, input_dir))
-    triaged = materialize(triage(exports.where(origin != "")).withColumn("origin", origin))
-    strays = exports.where(origin == "").select("file_id", "file_name", F.lit(UNKNOWN_ORIGIN).alias("reason"))
+    excuse = F.when(F.col("hidden"), HIDDEN_FILE).when(origin == "", UNKNOWN_ORIGIN)
+    triaged = materialize(triage(exports.where(excuse.isNull())).withColumn("origin", origin))
+    strays = exports.where(excuse.isNotNull()).select("file_id", "file_name", excuse.alias("reason"))
 
     accepted, file = triaged.where("accepted"), ["origin", "file_name"]
     starts = running_totals(accepted.groupBy(*file).count(), ["file_name"], F.col("count"), by=["origin"])
     place = F.row_number().over(Window.partitionBy(*file).orderBy("record_no")) - 1
     papers = accepted.join(starts, file).withColumn("paper_id", F.col("_before") + place)
-    stop_words = sorted(set(StopWordsRemover.loadDefaultStopWords("english")))
-    with publish(spark, output_dir) as output:
-        output.write_all(
-            papers_train=unstack(papers, "train").select(*TABLES["papers_train"]),
-            papers_test=unstack(papers, "test").select(*TABLES["papers_test"]),
-            stop_words=local_frame(spark, zip(stop_words), "word string"),
-            quarantine=union_all([quarantined(triaged), strays]),
-        )
-        output.report(rows={name: output.read(name).count() for name in sorted(output.tables)})
+    output = _publish_inputs(papers, union_all([quarantined(triaged), strays]), output_dir)
     return stack(train=output.read("papers_train"), test=output.read("papers_test"))
 
 
+@job
+def import_json_lines(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    train: str = "train.jsonl",
+    test: str = "test.jsonl",
+) -> DataFrame:
+    """Turn two JSON Lines files of any size, each read by many tasks, into the tables that the other jobs read.
+
+    `train` and `test` lie in the input folder, unless they are absolute paths or URIs. Writes `papers_train`,
+    `papers_test`, Spark's English `stop_words`, and a `quarantine` with the text, number and reason of each other
+    line. Returns every line with its number and status; accepted ones also have their `paper_id` and record.
+    """
+    given = {"train": train, "test": test}
+    paths = {origin: name if ":/" in name else posixpath.join(input_dir, name) for origin, name in given.items()}
+    accepted, rejected = read_json_lines(spark, paths)
+    papers = accepted.withColumn("year", F.when(F.col("origin") == "train", F.col("year")))
+    _publish_inputs(papers, rejected.withColumnRenamed("status", "reason"), output_dir)
+    return union_all([papers, rejected.drop("text")])
+
+
 @job
 def union_train_test(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack both inputs with the main job's fillers, stored by origin so that each can be read alone."""
@@ -127,5 +147,18 @@ def write_scored_records(spark: SparkSession, input_dir: str, output_dir: str |
     return output.read("scored_records")
 
 
+def _publish_inputs(papers: DataFrame, quarantine: DataFrame, output_dir: str | None) -> Output:
+    spark, stop_words = papers.sparkSession, sorted(set(StopWordsRemover.loadDefaultStopWords("english")))
+    with publish(spark, output_dir) as output:
+        output.write_all(
+            papers_train=unstack(papers, "train").select(*TABLES["papers_train"]),
+            papers_test=unstack(papers, "test").select(*TABLES["papers_test"]),
+            stop_words=local_frame(spark, zip(stop_words), "word string"),
+            quarantine=quarantine,
+        )
+        output.report(rows={name: output.read(name).count() for name in sorted(output.tables)})
+    return output
+
+
 def _exports(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "record_files", spread=True)

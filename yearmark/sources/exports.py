@@ -4,12 +4,15 @@ Everything here takes a table or stream of (file_id, file_name, body) and parses
 once, in the JVM, without a shuffle.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearmark.functions.lists import let
 from yearmark.functions.numeric import parse_year
 from yearmark.runtime import local_frame
+from yearmark.sources import files
 from yearmark.sources.tables import LABELLED_COLUMNS
 
 # A text field accepts any JSON value, so a parse error always means a malformed file.
@@ -22,6 +25,7 @@ NUMBER_AS_TEXT = (
 )
 # A string in place of a list gets a mark, so that its content cannot pass for a list.
 STRING_AS_LIST = r'("(?:editor|author)"\s*:\s*")'
+SCHEME = "^[^/]*:/+"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,20 +33,22 @@ STRICT_JSON = {
 }
 
 EMPTY_FILE, INVALID_FILE, BAD_YEAR, UNKNOWN_ORIGIN = "empty_file", "invalid_file", "bad_year", "unknown_origin"
+HIDDEN_FILE = "hidden_file"
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in and below a folder, as a table of (file_id, file_name, body) with the path as name."""
-    scanned = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    # A scan yields no row for an empty file, so the names come from Spark's own listing.
-    listed = local_frame(spark, zip(scanned.inputFiles()), "path string")
+    """All files in and below a folder, as a table of (file_id, file_name, hidden, body) with the path as name.
 
-    def without_scheme(path: str) -> Column:
-        return F.regexp_replace(path, "^[^/]*:/+", "/").alias("file_name")
-
-    bodies = scanned.select(without_scheme("_metadata.file_path"), F.col("value").alias("body"))
-    exports = listed.select(without_scheme("path")).join(bodies.hint("merge"), "file_name", "left")
-    return exports.select(F.xxhash64("file_name").alias("file_id"), "file_name", "body")
+    Spark reads nothing whose name, or whose folder's, begins with `_` or `.`. Such files are `hidden`, without a body.
+    """
+    scanned = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # A scan also yields no row for an empty file, so the names come from listings.
+    visible = {re.sub(SCHEME, "/", uri) for uri in scanned.inputFiles()}
+    names = [re.sub(SCHEME, "/", uri) for uri in files.list_files(spark, folder)]
+    listed = local_frame(spark, [(name, name not in visible) for name in names], "file_name string, hidden boolean")
+    name = F.regexp_replace("_metadata.file_path", SCHEME, "/")
+    exports = listed.join(scanned.select(name, "value").toDF("file_name", "body").hint("merge"), "file_name", "left")
+    return exports.select(F.xxhash64("file_name").alias("file_id"), "file_name", "hidden", "body")
 
 
 def parse_array(body: Column) -> Column:
@@ -85,7 +91,7 @@ def validate_files(exports: DataFrame) -> DataFrame:
         F.array_size("records").cast("bigint").alias("n_records"),
         records_where(lambda r: parse_year(r["year"]).isNotNull()).alias("n_labelled"),
         records_where(lambda r: r["year"].isNull()).alias("n_unlabelled"),
-        records_where(lambda r: _is_bad_year(r["year"])).alias("n_bad_year"),
+        records_where(lambda r: is_bad_year(r["year"])).alias("n_bad_year"),
         records_where(lambda r: r["title"].isNull()).alias("n_no_title"),
     )
 
@@ -102,12 +108,21 @@ def triage(exports: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status") == "empty", EMPTY_FILE)
         .when(F.col("status") == "invalid", INVALID_FILE)
-        .when(_is_bad_year(record["year"]), BAD_YEAR)
+        .when(is_bad_year(record["year"]), BAD_YEAR)
     )
     return rows.select(
         "file_id",
         "file_name",
         "record_no",
+        *typed_columns(record),
+        record["year"].alias("year_text"),
+        reason.alias("reason"),
+    ).withColumn("accepted", F.col("reason").isNull())
+
+
+def typed_columns(record: Column) -> list[Column]:
+    """A parsed record as the columns of a labelled paper."""
+    return [
         record["ENTRYTYPE"].alias("entrytype"),
         record["title"].alias("title"),
         F.from_json(record["editor"], "array<string>").alias("editor"),
@@ -115,9 +130,7 @@ def triage(exports: DataFrame) -> DataFrame:
         record["publisher"].alias("publisher"),
         F.from_json(record["author"], "array<string>").alias("author"),
         record["abstract"].alias("abstract"),
-        record["year"].alias("year_text"),
-        reason.alias("reason"),
-    ).withColumn("accepted", F.col("reason").isNull())
+    ]
 
 
 def accepted_records(triaged: DataFrame) -> DataFrame:
@@ -136,5 +149,5 @@ def unvalidated_records(triaged: DataFrame) -> DataFrame:
     return records.select("file_id", "record_no", *LABELLED_COLUMNS)
 
 
-def _is_bad_year(text: Column) -> Column:
+def is_bad_year(text: Column) -> Column:
     return text.isNotNull() & parse_year(text).isNull()

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The URIs of all files in and below a folder, also those that Spark's readers pass over."""
+    system, location = _resolve(spark, folder)
+    waiting = [location]
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                yield status.getPath().toUri().toString()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = _resolve(spark, path)
