@@ -64,11 +64,13 @@ def standard_features(input_dir: str) -> pd.DataFrame:
     return entries.pivot(index="paper_id", columns=["block", "item"], values="value").fillna(0.0)
 
 
-def term_matrix(fitted: list[dict], papers: list[dict], columns: list[str], tfidf: bool = False) -> np.ndarray:
+def term_matrix(
+    fitted: list[dict], papers: list[dict], columns: list[str], tfidf: bool = False, stop_words: set[str] = frozenset()
+) -> np.ndarray:
     """The dense counts or TF-IDF of `papers` over all terms of the `fitted` ones."""
     blocks = []
     for column in columns:
-        df = Counter(term for paper in fitted for term in set(terms(paper[column])))
+        df = Counter(term for paper in fitted for term in set(terms(paper[column])) - stop_words)
         slots = {term: slot for slot, term in enumerate(sorted(df))}
         block = np.zeros((len(papers), len(slots)))
         for row, paper in enumerate(papers):
@@ -104,6 +106,23 @@ def lasso(features: np.ndarray, labels, others: np.ndarray, penalty: float) -> n
     return (others - centre) @ weights + labels.mean()
 
 
+def softmax(features: np.ndarray, labels, others: np.ndarray) -> np.ndarray:
+    """The class probabilities for `others` under a unit penalty, by accelerated steps on a bound of the curvature."""
+
+    def probabilities(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        odds = np.exp(rows @ weights[:-1] + weights[-1])
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    targets, inputs = np.asarray(labels)[:, None] == np.unique(labels), np.column_stack([features, np.ones(len(labels))])
+    penalties = np.append(np.ones(features.shape[1]), 0)
+    inverse = np.linalg.inv(inputs.T @ inputs / 2 + np.diag(penalties))
+    weights = ahead = np.zeros((len(penalties), targets.shape[1]))
+    while np.abs(slopes := inputs.T @ (probabilities(features, ahead) - targets) + penalties[:, None] * ahead).max() > 1e-7:
+        weights, before = ahead - inverse @ slopes, weights
+        ahead = weights + 0.85 * (weights - before)
+    return probabilities(others, ahead)
+
+
 def word_ridge(fitted: list[dict], papers: list[dict], columns: list[str], tfidf: bool = False) -> np.ndarray:
     features, others = (term_matrix(fitted, rows, columns, tfidf) for rows in (fitted, papers))
     return ridge(features, [paper["year"] for paper in fitted], others)

@@ -21,3 +21,10 @@ def planted(rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(0)
     features = random.poisson(0.6, (rows, width)).astype(float)
     return features, 2000 + 6 * features[:, 0] - 4 * features[:, 1] + random.integers(0, 2, rows)
+
+
+def signed(rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sparse values of both signs, with a label that bends in the first."""
+    random = np.random.default_rng(1)
+    features = random.normal(size=(rows, 5)).round(2) * (random.random((rows, 5)) < 0.6)
+    return features, 2000 + 5 * np.abs(features[:, 0]) - 3 * features[:, 1] + random.normal(size=rows)

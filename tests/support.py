@@ -66,6 +66,14 @@ class Run:
         return Outcome(table, input_dir, published(spark, output_dir))
 
 
+def limited(spark, **limits: int):
+    """A session with some of its limits, by their names in `Limit`, set to other values."""
+    session = spark.newSession()
+    for name, value in limits.items():
+        session.conf.set(Limit[name].setting, str(value))
+    return session
+
+
 def outcomes_of(*runs: Run):
     """Repeat a test for the `outcome` of each run."""
     return pytest.mark.parametrize("outcome", runs, indirect=True, ids=[run.name for run in runs])

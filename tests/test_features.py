@@ -8,6 +8,7 @@ from yearmark.features.bins import UniformBins
 from yearmark.features.blocks import Category, HashedTerms, Names, Number, Numbers, Terms, block_for
 from yearmark.features.featurizer import Featurizer
 from yearmark.features.topics import Topics
+from yearmark.functions.sparse import with_mllib_vector
 from yearmark.models.trees import Tree
 from yearmark.runtime import concurrently, local_frame
 
@@ -22,7 +23,7 @@ UNSEEN = [(9, "z", ["Z", "A", None], "zz AA", 1, None)]
 
 
 def matrix(encoded) -> np.ndarray:
-    return np.array([row.features.toArray() for row in encoded.orderBy("id").collect()])
+    return np.array([row.features.toArray() for row in with_mllib_vector(encoded).orderBy("id").collect()])
 
 
 def encode(spark, block, rows=ROWS) -> np.ndarray:
@@ -100,7 +101,7 @@ def test_topics_separate_two_subjects_alike_on_both_sides_of_the_limits(spark, t
     def fitted_shares(session) -> np.ndarray:
         df = local_frame(session, enumerate(texts), "id int, text string")
         model = Topics(Terms("text"), ["id"], k=2, passes=4).fit(df)
-        words = model.top_terms(5).toPandas().groupby("topic")
+        words = model.top_terms(session, 5).toPandas().groupby("topic")
         assert sorted(map(sorted, words.term.agg(list))) == sorted(map(sorted, subjects))
         assert words.weight.sum().between(0.9, 1).all()
         return np.array([row.topics for row in model.transform(df).orderBy("id").collect()])

@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import Run, assert_same_rows, query
 from yearmark.plans import (
+    crosses,
+    crosses_sql,
     encoding,
     encoding_sql,
     errors,
@@ -77,6 +79,7 @@ SQL_OF = {
     matrices.year_trend_lines: matrices_sql.YEAR_TREND_LINES_SQL,
     matrices.select_k_best_features: matrices_sql.BEST_FEATURES_SQL,
     matrices.select_k_best_categories: matrices_sql.BEST_CATEGORIES_SQL,
+    crosses.block_interactions: crosses_sql.CROSSED_BLOCKS_SQL,
     labels.target_transforms: labels_sql.YEAR_FORMS_SQL,
     labels.trim_early_years: labels_sql.TRIMMED_PAPERS_SQL,
     validation.cross_validate_mean: validation_sql.CROSS_VALIDATED_MEAN_SQL,

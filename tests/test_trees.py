@@ -1,14 +1,20 @@
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import samples
-from tests.dense import planted, predictions, table
+from tests.dense import planted, predictions, signed, table
+from tests.support import limited
 from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.metrics import mean_absolute_error
 from yearmark.evaluation.search import search
 from yearmark.evaluation.selection import eliminate
+from yearmark.models import tree_growth, tree_rows
+from yearmark.models.adaboost import AdaBoost
+from yearmark.models.tree_nodes import Trees
+from yearmark.models.tree_table import TreeTable
 from yearmark.models.trees import Boosting, Forest, Tree
 from yearmark.plans import baselines, prediction
 from yearmark.runtime import Limit, concurrently, local_frame, shared_dir
@@ -27,16 +33,10 @@ def exhaustive_tree(features: np.ndarray, labels: np.ndarray, depth: int, leaf:
     return fitted
 
 
-def signed(rows: int) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(1)
-    features = random.normal(size=(rows, 5)).round(2) * (random.random((rows, 5)) < 0.6)
-    return features, 2000 + 5 * np.abs(features[:, 0]) - 3 * features[:, 1] + random.normal(size=rows)
-
-
 def test_a_tree_equals_an_exhaustive_search(spark):
     features, labels = signed(150)
     df = table(spark, features, labels)
-    tree = Tree(max_depth=5, min_leaf=3, value_bits=23).fit(df)
+    tree = Tree(max_depth=5, min_leaf=3, value_bits=20).fit(df)
     assert predictions(tree, df) == approx(exhaustive_tree(features, labels, 5, 3), abs=1e-8)
 
 
@@ -46,7 +46,7 @@ def test_boosting_fits_each_tree_to_what_is_left(spark):
     for _ in range(4):
         expected += 0.3 * exhaustive_tree(features, labels - expected, 2)
     df = table(spark, features, labels)
-    boosted = Boosting(trees=4, max_depth=2, learning_rate=0.3, value_bits=23).fit(df)
+    boosted = Boosting(trees=4, max_depth=2, learning_rate=0.3, value_bits=20).fit(df)
     assert predictions(boosted, df) == approx(expected, abs=1e-8)
 
 
@@ -58,8 +58,8 @@ def test_forests_do_not_depend_on_partitioning_or_on_the_single_task_limit(spark
         session.conf.set(Limit.SINGLE_TASK_ROWS.setting, str(limit))
         models.append(forest.fit(table(session, features, labels.round()).repartition(partitions)))
     for model in models[1:]:
-        assert np.array_equal(model.trees.tests, models[0].trees.tests)
-        assert np.array_equal(model.trees.values, models[0].trees.values)
+        for name in "slot", "threshold", "children", "value":
+            assert np.array_equal(getattr(model.trees, name), getattr(models[0].trees, name))
         assert model.importances == approx(models[0].importances)
 
 
@@ -82,14 +82,79 @@ def test_default_forests_use_a_term_and_an_editor_of_one_paper_in_a_thousand(spa
     assert text_only[0] > 2005 and text_only[1] < 1985
 
 
-def test_splits_must_gain_enough_and_oversized_forests_are_refused(spark):
+def test_splits_must_gain_enough(spark):
     df = table(spark, np.array([[0.0], [1.0]] * 10), [2000, 2002] * 10)
     assert set(predictions(Tree(min_gain=0.9).fit(df), df)) == {2000, 2002}
     assert set(predictions(Tree(min_gain=1.1).fit(df), df)) == {2001}
-    limited = spark.newSession()
-    limited.conf.set(Limit.TREE_NODES.setting, "100")
-    with pytest.raises(ValueError, match="maxTreeNodes"):
-        Forest().fit(table(limited, *planted(20, 2)))
+    assert set(predictions(Tree(min_split=21).fit(df), df)) == {2001}
+
+
+def test_trees_without_a_depth_limit_separate_everything(spark):
+    chain, parity = table(spark, np.eye(150), np.arange(150) ** 2), np.array([[0, 0], [0, 1], [1, 0], [1, 1.0]])
+    tree = Tree(max_depth=-1, min_leaf=1)
+    model = tree.fit(chain)
+    assert model.trees.depth.max() == 149 and list(predictions(model, chain)) == list(np.arange(150) ** 2)
+    # No single split gains anything here, but two in a row do.
+    df = table(spark, parity, [1, 2, 2, 1])
+    assert list(predictions(tree.fit(df), df)) == [1, 2, 2, 1]
+
+
+def test_a_limit_on_leaves_makes_the_best_splits_first(spark):
+    features, labels = signed(150)
+    leaves, expected = [np.arange(150)], np.empty(150)
+    while len(leaves) < 7:
+        stumps = [exhaustive_tree(features[rows], labels[rows], 1) for rows in leaves]
+        best = int(np.argmax([stump.var() * len(stump) for stump in stumps]))
+        rows = leaves.pop(best)
+        leaves += [rows[stumps[best] == value] for value in set(stumps[best])]
+    for rows in leaves:
+        expected[rows] = labels[rows].mean()
+    df = table(spark, features, labels)
+    assert predictions(Tree(min_leaf=1, max_leaves=7, value_bits=20).fit(df), df) == approx(expected, abs=1e-8)
+
+
+def test_a_bootstrap_draws_exactly_as_many_rows_as_there_are_in_any_blocks():
+    n = 100_000
+    whole = tree_rows.bootstrap_counts(n, range(n), (0, 5))
+    in_blocks = [tree_rows.bootstrap_counts(n, range(n)[start : start + 7001], (0, 5)) for start in range(0, n, 7001)]
+    assert whole.sum() == n and np.array_equal(whole, np.concatenate(in_blocks))
+    assert (whole == 0).mean() == approx(np.exp(-1), abs=0.01) and whole.var() == approx(1, abs=0.03)
+
+
+@pytest.mark.parametrize("task_rows", [1000, 70], ids=["whole trees", "parts of trees"])
+def test_a_forest_beyond_the_node_limit_is_the_same_forest_as_a_table(spark, tmp_path, monkeypatch, task_rows):
+    features, labels = signed(200)
+    forest, df = Forest(trees=6, max_depth=-1, split_features="0.6"), table(spark, features, labels)
+    in_memory = forest.fit(df)
+
+    monkeypatch.setattr(tree_growth, "DRAWS_PER_PART", 400 // spark.sparkContext.defaultParallelism)
+    small_df = table(limited(spark, TREE_NODES=100, SINGLE_TASK_ROWS=task_rows, MODEL_VALUES=16), features, labels)
+    stored = forest.fit(small_df)
+    assert isinstance(stored.trees, TreeTable) and stored.trees.per_wave == 4
+    fetched = Trees.of(stored.trees.nodes.toArrow())
+    for name in "tree", "slot", "threshold", "children", "n", "value":
+        assert np.array_equal(getattr(fetched, name), getattr(in_memory.trees, name))
+    PipelineModel([stored]).save(str(tmp_path / "forest"))
+    reloaded = PipelineModel.load(str(tmp_path / "forest"))
+    assert np.array_equal(predictions(reloaded, small_df), predictions(in_memory, df))
+    assert stored.importances == approx(in_memory.importances)
+
+
+@pytest.mark.parametrize("learner", [Tree(max_depth=6), Boosting(trees=3), AdaBoost(trees=3)])
+def test_single_trees_give_no_task_the_whole_table(spark, monkeypatch, learner):
+    df = table(spark, *planted(400, 6))
+    expected, gathered, with_parts = predictions(learner.fit(df), df), [0], tree_growth._with_parts
+
+    def watched(*given):
+        dealt = with_parts(*given)
+        gathered.append(np.bincount(dealt.part, dealt.sums[0]).max())
+        return dealt
+
+    for module in tree_rows, tree_growth:
+        monkeypatch.setattr(module, "ENTRIES_PER_TASK", (100, 10**6))
+    monkeypatch.setattr(tree_rows, "PENDING_CHANGES", 2)
+    monkeypatch.setattr(tree_growth, "_with_parts", watched)
+    assert predictions(learner.fit(df), df) == approx(expected, abs=1e-8) and max(gathered) <= 200
 
 
 def test_confined_trees_equal_trees_on_those_columns_alone(spark):

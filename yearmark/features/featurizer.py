@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yearmark.features.blocks import Block, FixedBlock, LearnedBlock, Number
 from yearmark.features.vocabulary import InlineVocabulary, Vocabulary, learn_vocabularies
-from yearmark.functions.sparse import no_cells, row_entries, sparse_vector, width_metadata
+from yearmark.functions.sparse import no_cells, plain_vector, row_entries, sparse_vector, width_metadata
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.relational import join_blocks, union_all
 from yearmark.runtime import Limit, local_frame
@@ -83,9 +83,10 @@ class Encoder(Stage, Model):
         """Add `block` and `item` to a table that has a few rows per slot."""
         return self.catalog(per_slot.sparkSession).join(per_slot, "slot")
 
-    def with_names(self, entries: DataFrame) -> DataFrame:
+    def with_names(self, entries: DataFrame, how: str = "inner") -> DataFrame:
         """Add `block` and `item` to a table that has a row per use of a slot."""
-        return Lookup.of(self._features(entries.sparkSession), "slot", "uses").attach(entries, "block", "item")
+        names = Lookup.of(self._features(entries.sparkSession), "slot", "uses")
+        return names.attach(entries, "block", "item", how=how)
 
     def decode(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Stored `sparse_rows` as one row (`keep`..., block, item, value) per non-zero feature."""
@@ -123,19 +124,21 @@ class Encoder(Stage, Model):
 
     def sparse_rows(self, df: DataFrame, *keep: str) -> DataFrame:
         """One row (`keep`..., slots, values) per row: the form to store, which any tool can read."""
+        return self.with_cells(df, named=False).select(*keep, *self.joined_cells())
+
+    def joined_cells(self) -> tuple[Column, Column]:
+        """The `slots` and `values` of all blocks, from the columns that `with_cells` adds."""
         slots = F.concat(*[_shifted(F.col(part.cells)["slot"], part.offset) for part in self.parts])
-        values = F.concat(*[F.col(part.cells)["value"] for part in self.parts])
-        return self.with_cells(df, named=False).select(*keep, slots.alias("slots"), values.alias("values"))
+        return slots.alias("slots"), F.concat(*[F.col(part.cells)["value"] for part in self.parts]).alias("values")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Add all blocks as one sparse vector, `features`."""
-        others = dataset.drop("features", "slots", "values").columns
+        """Add all blocks as one sparse vector, `features`: MLlib's within the inline limit, and a plain one beyond."""
         # MLlib's stages are the faster way, but they describe every slot in the query plan.
         if 0 < self.width <= Limit.INLINE_ITEMS.of(dataset.sparkSession):
             encoded, vector = self._assemble(dataset)
         else:
-            encoded = self.sparse_rows(dataset, *others)
-            vector = sparse_vector(F.col("slots"), F.col("values"), self.width)
+            encoded, vector = self.with_cells(dataset, named=False), plain_vector(*self.joined_cells(), self.width)
+        others = dataset.drop("features", "slots", "values").columns
         return encoded.select(*others, vector.alias("features", metadata=width_metadata(self.width)))
 
     def _assemble(self, df: DataFrame) -> tuple[DataFrame, Column]:

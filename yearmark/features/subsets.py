@@ -5,14 +5,14 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearmark.functions.sparse import vector_entries, width_metadata
+from yearmark.functions.sparse import feature_entries, width_metadata, with_mllib_vector
 from yearmark.runtime import Limit
 
 
 def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
     """The ascending slots whose non-zero entries satisfy an aggregate condition on `value` and their rows."""
     limit = Limit.MODEL_VALUES.of(rows.sparkSession)
-    entries = rows.select("*", vector_entries("features")).where(F.col("value") != 0)
+    entries = rows.select("*", feature_entries(rows)).where(F.col("value") != 0)
     passing = entries.groupBy("slot").agg(condition.alias("passes")).where("passes").select("slot")
     slots = passing.limit(limit + 1).toArrow()["slot"].to_numpy()
     if len(slots) > limit:
@@ -22,7 +22,8 @@ def slots_having(rows: DataFrame, condition: Column) -> np.ndarray:
 
 def narrow_features(df: DataFrame, slots: np.ndarray, output: str = "features") -> DataFrame:
     """Put the given slots, renumbered from 0, into a shorter vector `output`."""
-    sliced = VectorSlicer(indices=slots.tolist(), inputCol="features", outputCol="_sliced").transform(df)
+    slicer = VectorSlicer(indices=slots.tolist(), inputCol="features", outputCol="_sliced")
+    sliced = slicer.transform(with_mllib_vector(df))
     # The slicer describes every slot in the column's metadata, which each later step would parse again.
     narrowed = F.col("_sliced").alias(output, metadata=width_metadata(len(slots)))
     return sliced.select(*df.drop(output).columns, narrowed)

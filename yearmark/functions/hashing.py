@@ -4,6 +4,8 @@ Spark's own hash functions fix the seed at 42, so buckets made with them would n
 those of other tools. This is why the hash is computed on Arrow batches instead.
 """
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,12 @@ from yearmark.functions.sparse import cell
 WORD_MULTIPLIERS = (0xCC9E2D51, 0x1B873593)
 STATE_INCREMENT = 0xE6546B64
 FINAL_MULTIPLIERS = (0x85EBCA6B, 0xC2B2AE35)
+# The published constants of SplitMix64.
+SPLITMIX_STEP = 0x9E3779B97F4A7C15
+SPLITMIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+QUANTILE_BITS = 10
+
+_NORMAL_QUANTILES = np.array([NormalDist().inv_cdf((n + 0.5) / 2**QUANTILE_BITS) for n in range(2**QUANTILE_BITS)])
 
 
 def hashed_cells(terms: Column, buckets: int) -> Column:
@@ -65,6 +73,16 @@ def _rotate(words: np.ndarray, bits: int) -> np.ndarray:
     return words << bits | words >> (32 - bits)
 
 
+def normal_draws(slots: np.ndarray, columns: range, seed: int) -> np.ndarray:
+    """Rows and columns of an endless matrix of standard normal numbers, each from the hash of its place."""
+    first = np.uint64((seed + 1) * SPLITMIX_ROUNDS[0][1] % 2**64)
+    mixed = (slots.astype(np.uint64)[:, None] << 32 | np.array(columns, np.uint64)) * np.uint64(SPLITMIX_STEP) + first
+    for shift, factor in SPLITMIX_ROUNDS:
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    return (_NORMAL_QUANTILES / _NORMAL_QUANTILES.std())[(mixed >> 64 - QUANTILE_BITS).view(np.int64)]
+
+
 def row_hash(df: DataFrame, seed: int = 0) -> Column:
     """A random 64-bit number per row that follows from its values, its key among them, and not from its place."""
     hashable = [df[place] for place, (_, kind) in enumerate(df.dtypes) if "map<" not in kind]

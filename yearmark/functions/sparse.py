@@ -1,4 +1,8 @@
-"""Sparse feature rows, as lists of (slot, item, value) cells, as `slots` and `values`, or as MLlib vectors."""
+"""Sparse feature rows, as lists of (slot, item, value) cells, as `slots` and `values`, or as vectors.
+
+A vector is MLlib's, or else a plain struct of the same fields, which SQL builds natively at any width.
+All models of this package take both.
+"""
 
 from collections.abc import Callable
 
@@ -10,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from yearmark.functions.lists import let
 
 CELLS = "array<struct<slot:int,item:string,value:double>>"
+PLAIN_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def cell(slot: Column, item: Column, value: Column) -> Column:
@@ -35,34 +40,52 @@ def unit_length(cells: Column) -> Column:
     return let(length, lambda divisor: map_values(cells, lambda value: value / divisor))
 
 
+def plain_vector(slots: Column, values: Column, width: int) -> Column:
+    """A plain vector from ascending slots and their values."""
+    return F.struct(F.lit(0), F.lit(width), slots, values).cast(PLAIN_VECTOR)
+
+
 def sparse_vector(slots: Column, values: Column, width: int) -> Column:
     """An MLlib vector from ascending slots and their values.
 
     SQL has no cast to the vector type, but its JSON reader can produce one,
     which keeps the rows in the JVM.
     """
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), values.alias("values")
-    )
     schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+    return F.from_json(F.to_json(F.struct(plain_vector(slots, values, width).alias("vector"))), schema)["vector"]
+
+
+def with_mllib_vector(df: DataFrame) -> DataFrame:
+    """The same rows, with `features` that MLlib's own stages can read."""
+    if isinstance(df.schema["features"].dataType, VectorUDT):
+        return df
+    width = vector_width(df)
+    converted = df.withColumn("features", sparse_vector(*feature_parts(df), width))
+    return converted.withMetadata("features", width_metadata(width))
 
 
 def vector_parts(vector: Column | str) -> tuple[Column, Column]:
-    """The stored slots and values of a sparse or dense vector."""
+    """The stored slots and values of a sparse or dense MLlib vector."""
     fields = F.unwrap_udt(vector)
     slots = F.coalesce(fields["indices"], F.transform(fields["values"], lambda _, i: i))
     return slots.alias("slots"), fields["values"].alias("values")
 
 
+def feature_parts(df: DataFrame) -> tuple[Column, Column]:
+    """The stored `slots` and `values` of a table's `features`, whichever kind of vector they are."""
+    if isinstance(df.schema["features"].dataType, VectorUDT):
+        return vector_parts("features")
+    return F.col("features.indices").alias("slots"), F.col("features.values").alias("values")
+
+
 def part_entries(slots: Column, values: Column) -> Column:
     """A generator of one (slot, value) row per entry of a sparse row."""
     return F.inline(F.arrays_zip(slots.alias("slot"), values.alias("value")))
 
 
-def vector_entries(vector: Column | str) -> Column:
-    """A generator of one (slot, value) row per stored entry of a vector."""
-    return part_entries(*vector_parts(vector))
+def feature_entries(df: DataFrame) -> Column:
+    """A generator of one (slot, value) row per stored entry of a table's `features`."""
+    return part_entries(*feature_parts(df))
 
 
 def row_entries(rows: DataFrame, *keep: str) -> DataFrame:

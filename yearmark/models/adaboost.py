@@ -1,8 +1,8 @@
 """AdaBoost.R2 with linear loss (Drucker, 1997)."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,40 +12,17 @@ from pyspark.sql import functions as F
 
 from yearmark.functions.lists import constant_array
 from yearmark.functions.numeric import double
-from yearmark.functions.sparse import vector_parts
-from yearmark.models.tree_growth import TrainingRows, grow
-from yearmark.models.tree_nodes import CodedRows, Coding, SplitRules, Trees
+from yearmark.functions.sparse import feature_parts
+from yearmark.models.tree_growth import Goal, grow
+from yearmark.models.tree_nodes import SparseRows, Trees
+from yearmark.models.tree_rows import Block, TrainingRows
+from yearmark.models.tree_splits import SplitRules
 from yearmark.models.trees import TreeSettings
 from yearmark.operators.linalg import as_lists
+from yearmark.operators.parcels import fetch
 from yearmark.stages import Stage
 
 
-@dataclass(frozen=True)
-class _Reweighting:
-    """Row weights as they follow from each earlier round's tree, largest miss and shrink factor."""
-
-    rounds: tuple[tuple[Trees, float, float], ...] = ()
-
-    def __call__(self, rows: CodedRows, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for tree, worst, shrink in self.rounds:
-            weights = weights * shrink ** (1 - np.abs(labels - next(tree.outputs(rows))) / worst)
-        return labels, weights
-
-    def assess(self, tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
-        """A tree's largest miss, its weighted mean miss, and the largest weight."""
-        coding = data.coding
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = coding.code(batch["slots"], batch["values"])
-                labels, weights = self(rows, batch["label"].to_numpy(), batch["weight"].to_numpy())
-                yield pa.record_batch({"miss": np.abs(labels - next(tree.outputs(rows))), "weight": weights})
-
-        usual = F.sum(F.col("miss") * F.col("weight")) / F.sum("weight")
-        misses = data.rows.mapInArrow(measure, "miss double, weight double")
-        return misses.agg(F.max("miss"), usual, F.max("weight")).first()
-
-
 @dataclass(eq=False, kw_only=True)
 class AdaBoost(TreeSettings):
     """Fits up to `trees` trees, each with more weight on the rows that the last one missed.
@@ -57,40 +34,56 @@ class AdaBoost(TreeSettings):
     max_depth: int = 3
 
     def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "AdaBoostModel":
-        trees, votes, reweighting, heaviest = [], [], _Reweighting(), data.heaviest
+        trees, votes, heaviest = [], [], data.heaviest
         while data.n and len(trees) < self.trees:
-            goal = replace(data.goal, heaviest=heaviest, adjust=reweighting)
+            goal = replace(Goal.of(data), heaviest=heaviest)
             tree = Trees.of(grow(data, goal, rules, range(len(trees), len(trees) + 1)))
-            worst, usual, heaviest = reweighting.assess(tree, data)
+            worst, usual, heaviest = _assess(tree, data)
             loss = usual / worst if worst else 0.0
             if loss == 0 or (loss >= 0.5 and not trees):
-                return AdaBoostModel(data.coding, (*trees, tree), (*votes, 1.0))
+                return AdaBoostModel((*trees, tree), (*votes, 1.0))
             if loss >= 0.5:
                 break
             shrink = loss / (1 - loss)
             trees.append(tree)
             votes.append(-math.log(shrink))
-            reweighting = _Reweighting((*reweighting.rounds, (tree, worst, shrink)))
-        return AdaBoostModel(data.coding, tuple(trees), tuple(votes))
+            data = data.changed(partial(_reweighted, tree, worst, shrink))
+        return AdaBoostModel(tuple(trees), tuple(votes))
+
+
+def _assess(tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
+    """A tree's largest miss, its weighted mean miss, and the largest weight."""
+
+    def measure(block: Block, rows: SparseRows) -> list[tuple[int, tuple]]:
+        misses = np.abs(block.labels - next(tree.outputs(rows)))
+        return [(0, (misses.max(), misses @ block.weights, block.weights.sum(), block.weights.max()))]
+
+    worst, weighted, weight, heaviest = zip(*fetch(data.send(measure)))
+    return float(max(worst)), math.fsum(weighted) / math.fsum(weight), float(max(heaviest))
+
+
+def _reweighted(
+    tree: Trees, worst: float, shrink: float, rows: SparseRows, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return labels, weights * shrink ** (1 - np.abs(labels - next(tree.outputs(rows))) / worst)
 
 
 @dataclass(eq=False, repr=False)
 class AdaBoostModel(Stage, Model):
     """Adds `tree_predictions` and, as the prediction, their median weighted by the trees' `votes`."""
 
-    coding: Coding
     trees: tuple[Trees, ...]
     votes: tuple[float, ...]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coding, trees = self.coding, self.trees
+        trees = self.trees
 
         @F.arrow_udf("array<double>")
         def by_tree(slots: pa.Array, values: pa.Array) -> pa.Array:
-            rows = coding.code(slots, values)
+            rows = SparseRows.of(slots, values)
             return as_lists(np.array([next(tree.outputs(rows)) for tree in trees]).reshape(len(trees), rows.n).T)
 
-        each = dataset.withColumn("tree_predictions", by_tree(*vector_parts("features")))
+        each = dataset.withColumn("tree_predictions", by_tree(*feature_parts(dataset)))
         return each.withColumn("prediction", weighted_median(F.col("tree_predictions"), self.votes))
 
 

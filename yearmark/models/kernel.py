@@ -5,6 +5,8 @@ through a fixed number of landmark rows (Williams and Seeger, 2001), and a linea
 to all rows in the space that they span.
 """
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.functions.hashing import row_hash
-from yearmark.functions.sparse import vector_entries, vector_parts, vector_width
+from yearmark.functions.sparse import feature_entries, feature_parts, vector_width
 from yearmark.models.baselines import ConstantModel
 from yearmark.operators.linalg import accumulate, coordinates, dot_products
 from yearmark.runtime import Limit, cached, tasks_for
 from yearmark.stages import Stage
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_TASK = (2000, 100_000)
 # Directions in which the landmarks spread less than this, relative to the widest, are noise.
 SMALLEST_SPREAD = 1e-9
@@ -36,7 +40,7 @@ class Landmarks:
     @classmethod
     def draw(cls, dataset: DataFrame, count: int, gamma: float, seed: int) -> "Landmarks":
         """Draw `count` rows by their hash, so that partitioning does not matter."""
-        drawn = dataset.orderBy(row_hash(dataset, seed)).limit(count).select(*vector_parts("features")).toArrow()
+        drawn = dataset.orderBy(row_hash(dataset, seed)).limit(count).select(*feature_parts(dataset)).toArrow()
         row, slot, value = coordinates(drawn["slots"].combine_chunks(), drawn["values"].combine_chunks())
         slots, column = np.unique(slot, return_inverse=True)
         if drawn.num_rows * len(slots) > Limit.MODEL_VALUES.of(dataset.sparkSession):
@@ -64,16 +68,16 @@ class Landmarks:
         return np.exp(-self.gamma * np.maximum(distances, 0))
 
 
-@dataclass(eq=False)
-class KernelRegression(Stage, Estimator):
+@dataclass(eq=False, kw_only=True)
+class RobustKernelFit(Stage, Estimator):
     """Errors cost `cost` per unit beyond `epsilon`, against half the squared norm of the fitted function.
 
     The loss is smoothed within twice `epsilon`. The kernel is exp(-gamma * squared distance); unless
     given, `gamma` is 1 over the number of features times the variance of all their values.
-    Fitting ends once a pass improves the objective by less than the share `tolerance`.
+    Fitting ends once a pass improves the objective by less than the share `tolerance`. If `max_passes`
+    end it first, a warning is logged and the model is not `converged`.
     """
 
-    landmarks: int = 400
     cost: float = 1.0
     epsilon: float = 0.2
     gamma: float | None = None
@@ -81,6 +85,40 @@ class KernelRegression(Stage, Estimator):
     max_passes: int = 100
     seed: int = 0
 
+    def solve(
+        self, dataset: DataFrame, embed: Callable[[pa.Array, pa.Array], np.ndarray], size: int, n: int, mean: float
+    ) -> tuple[np.ndarray, float, bool]:
+        """The weights and intercept on the `size` coordinates that `embed` gives, and whether they converged.
+
+        This is iteratively reweighted least squares, in which each row counts inversely to its last error.
+        """
+
+        @F.arrow_udf("binary")
+        def place(slots: pa.Array, values: pa.Array) -> pa.Array:
+            places = np.column_stack([embed(slots, values), np.ones(len(slots))])
+            return pa.array(map(np.ndarray.tobytes, places.astype(np.float32)), pa.binary())
+
+        tasks, previous = tasks_for(dataset.sparkSession, n, *ROWS_PER_TASK), np.inf
+        solution, penalties = np.append(np.zeros(size), mean), np.append(np.full(size, 1 / self.cost), 0.0)
+        with cached(dataset.select("label", place(*feature_parts(dataset)).alias("place"))) as rows:
+            for _ in range(self.max_passes):
+                state = solution, 2 * self.epsilon
+                sums = accumulate(rows.coalesce(tasks), tasks, (size + 3, size + 1), _add_reweighted, state)
+                objective = sums[-1, 0] + penalties @ solution**2 / 2
+                solution = np.linalg.solve(sums[:-2] + np.diag(penalties), sums[-2])
+                if previous - objective <= self.tolerance * objective:
+                    return solution[:-1], float(solution[-1]), True
+                previous = objective
+        log.warning("the kernel regression was still improving after %d passes", self.max_passes)
+        return solution[:-1], float(solution[-1]), False
+
+
+@dataclass(eq=False, kw_only=True)
+class KernelRegression(RobustKernelFit):
+    """The robust fit in the space of this many `landmarks`. For uncapped vocabularies, use `FourierRegression`."""
+
+    landmarks: int = 400
+
     def _fit(self, dataset: DataFrame) -> Model:
         n, mean, spread = dataset.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
         gamma = spread and (self.gamma or scaled_gamma(dataset, n))
@@ -88,29 +126,8 @@ class KernelRegression(Stage, Estimator):
             return ConstantModel(mean)
         landmarks = Landmarks.draw(dataset, self.landmarks, gamma, self.seed)
         basis = landmarks.basis()
-
-        @F.arrow_udf("binary")
-        def embed(slots: pa.Array, values: pa.Array) -> pa.Array:
-            places = np.column_stack([landmarks.similarities(slots, values) @ basis, np.ones(len(slots))])
-            return pa.array(map(np.ndarray.tobytes, places.astype(np.float32)), pa.binary())
-
-        tasks = tasks_for(dataset.sparkSession, n, *ROWS_PER_TASK)
-        with cached(dataset.select("label", embed(*vector_parts("features")).alias("place"))) as rows:
-            solution = self._solve(rows.coalesce(tasks), tasks, start=np.append(np.zeros(basis.shape[1]), mean))
-        return KernelModel(landmarks, basis @ solution[:-1], float(solution[-1]))
-
-    def _solve(self, rows: DataFrame, tasks: int, start: np.ndarray) -> np.ndarray:
-        """Iteratively reweighted least squares, in which each row counts inversely to its last error."""
-        size, solution, previous = len(start), start, np.inf
-        penalties = np.append(np.full(size - 1, 1 / self.cost), 0.0)
-        for _ in range(self.max_passes):
-            sums = accumulate(rows, tasks, (size + 2, size), _add_reweighted, (solution, 2 * self.epsilon))
-            objective = sums[-1, 0] + penalties @ solution**2 / 2
-            solution = np.linalg.solve(sums[:size] + np.diag(penalties), sums[size])
-            if previous - objective <= self.tolerance * objective:
-                break
-            previous = objective
-        return solution
+        weights, *rest = self.solve(dataset, lambda *row: landmarks.similarities(*row) @ basis, basis.shape[1], n, mean)
+        return KernelModel(landmarks, basis @ weights, *rest)
 
 
 @dataclass(eq=False, repr=False)
@@ -120,6 +137,7 @@ class KernelModel(Stage, Model):
     landmarks: Landmarks
     weights: np.ndarray
     intercept: float
+    converged: bool
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         landmarks, weights = self.landmarks, self.weights
@@ -128,13 +146,13 @@ class KernelModel(Stage, Model):
         def weighted_similarity(slots: pa.Array, values: pa.Array) -> pa.Array:
             return pa.array((landmarks.similarities(slots, values) * weights).sum(axis=1))
 
-        return dataset.withColumn("prediction", weighted_similarity(*vector_parts("features")) + self.intercept)
+        return dataset.withColumn("prediction", weighted_similarity(*feature_parts(dataset)) + self.intercept)
 
 
 def scaled_gamma(dataset: DataFrame, n: int) -> float | None:
     """1 / (features * variance of all their values) over `n` rows; None if nothing varies."""
     scatter = F.sum(F.pow("value", 2)) - F.try_divide(F.pow(F.sum("value"), 2), F.lit(n * vector_width(dataset)))
-    return dataset.select(vector_entries("features")).agg(F.when(scatter > 0, n / scatter)).first()[0]
+    return dataset.select(feature_entries(dataset)).agg(F.when(scatter > 0, n / scatter)).first()[0]
 
 
 def _add_reweighted(total: np.ndarray, batch: pa.RecordBatch, state: tuple[np.ndarray, float]) -> None:

@@ -1,7 +1,8 @@
 """Fitted linear models, and the L1-penalised estimators that produce them."""
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -17,6 +18,8 @@ from yearmark.models.weights import InlineWeights, Weights, hold_weights
 from yearmark.runtime import Limit, local_frame, tasks_for
 from yearmark.stages import Stage
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_TASK = (10_000, 20_000_000)
 # MLlib's solver judges its progress over this many passes, relative to the loss it started with.
 COMPARED_PASSES = 20
@@ -29,6 +32,7 @@ class LinearModel(Stage, Model):
     weights: Weights
     intercept: float | None
     passes: int
+    converged: bool = True
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The (slot, weight) pairs whose weight is not 0."""
@@ -54,9 +58,9 @@ def predict_together(models: Sequence[Model], df: DataFrame) -> DataFrame | None
 class Lasso(Stage, Estimator):
     """Minimises half the mean squared error plus `penalty` times the summed absolute weights.
 
-    The intercept is free and features are not rescaled. Fitting ends after `max_passes`, or
-    once the latest passes have improved the loss by less than `min_improvement` each. Unless
-    `over_rows` is set, passes over a few thousand features read their Gram matrix and not the rows.
+    The intercept is free and features are not rescaled. Fitting ends once the latest passes have improved
+    the loss by less than `min_improvement` each. If `max_passes` end it first, a warning is logged and the model
+    is not `converged`. Unless `over_rows` is set, passes over a few thousand features read their Gram matrix.
     """
 
     penalty: float = 0.1
@@ -86,7 +90,10 @@ class Lasso(Stage, Estimator):
         while True:
             model = self._solve(rows, slots, n, variance, passes)
             missing = np.setdiff1d(slots_having(model.transform(rows), F.abs(F.sum(pull)) > n * self.penalty), slots)
-            if len(missing) == 0 or model.passes >= self.max_passes:
+            if model.passes >= self.max_passes:
+                log.warning("the lasso was still improving after %d passes", model.passes)
+                return replace(model, converged=False)
+            if len(missing) == 0:
                 return model
             slots, passes = np.union1d(slots, missing), model.passes
 

@@ -1,284 +1,228 @@
 """Growing trees on a table of sparse rows, of any length and width (after Panda et al., "PLANET", 2009).
 
-Large nodes are split level by level, for all trees at once: Spark sums up their rows per node and
-non-zero code, and the zeros follow from the node's totals. The rows of nodes that are small
-enough for one task are then shuffled there, and their subtrees are finished in memory. Both
-steps apply the same rules to the same sums, so the size limit never changes a tree.
+Large nodes, the trees' crowns, are split level by level: the rows stay in place and only their sums
+per node and offered code are shuffled. The rows of nodes that are small enough for one task then go
+there, and their subtrees are finished in memory. Both steps apply the same rules to the same sums,
+so the size limit never changes a tree.
+
+Trees grow in waves, each stored before the next begins, so the shuffle that is needed at any one
+time does not grow with their number.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from math import ceil, frexp, inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from yearmark.functions.hashing import row_hash
-from yearmark.functions.sparse import vector_parts
-from yearmark.models.tree_nodes import (
-    COUNT,
-    LEAF,
-    NODE_FIELDS,
-    SIZE_BITS,
-    CodedRows,
-    Coding,
-    Frontier,
-    SplitRules,
-    Splits,
-    Trees,
-    scramble,
-)
-from yearmark.operators.linalg import accumulate
-from yearmark.runtime import Limit, cached, tasks_for
-
-ENTRIES_PER_TASK = (200_000, 16_000_000)
-FEATURES_PER_GROUP_BITS = 10
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from yearmark.models.subtrees import Binner, Draws, SubtreeGrower
+from yearmark.models.tree_nodes import NODES, NONE, SparseRows, Trees
+from yearmark.models.tree_rows import ENTRIES_PER_TASK, Block, TrainingRows, bootstrap_counts, renumbered, sum_by_key
+from yearmark.models.tree_splits import COUNT, FEATURE_SHIFT, Frontier, SplitRules, Splits
+from yearmark.models.tree_table import TreeTable
+from yearmark.operators.parcels import PARCELS, by_address, fetch, unwrap, wrap
+from yearmark.runtime import Limit, scratch_dir
+
 # All rows together sum to about this many binary digits, which doubles still hold exactly.
 SUM_BITS = 48
-SUMS = ("count", "weight", "label")
-BIN_FIELDS = ["node", "code", *SUMS]
+DRAWS_PER_PART = 1_000_000
+ENTRIES_AT_ONCE = 300_000
+FEWEST_TREES_PER_WAVE = 4
+# For trees no deeper than this, a few more sums are cheaper than moving any row.
+SHALLOW = 4
 
-_POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]) * 2.0**63
+Levels = list[tuple[Frontier, Splits | None]]
 
 
 @dataclass(frozen=True)
 class Goal:
-    """What trees are fitted to: labels within `reach` of `centre`, with weights up to `heaviest`.
-
-    `adjust` turns a batch's rows, labels and weights into the labels and weights to use instead.
-    """
+    """What trees are fitted to: labels within `reach` of `centre`, with weights up to `heaviest`."""
 
     centre: float
     reach: float
     heaviest: float
-    adjust: Callable[[CodedRows, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None
-
-
-@dataclass(frozen=True)
-class TrainingRows:
-    """Cached (draw, label, weight, slots, values) rows and their statistics."""
-
-    rows: DataFrame
-    coding: Coding
-    tasks: int
-    n: int
-    entries: int
-    low: float | None
-    high: float | None
-    mean: float | None
-    heaviest: float | None
 
     @classmethod
-    @contextmanager
-    def of(cls, dataset: DataFrame, coding: Coding, weight: str | None) -> Iterator["TrainingRows"]:
-        numbers = F.col("label"), F.col(weight) if weight else F.lit(1)
-        columns = [number.cast("double").alias(name) for number, name in zip(numbers, ("label", "weight"))]
-        with cached(dataset.select(row_hash(dataset).alias("draw"), *columns, *vector_parts("features"))) as rows:
-            mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
-            sizes = F.count("*"), F.coalesce(F.sum(F.size("slots") + 1), F.lit(0))
-            n, entries, *figures = rows.agg(*sizes, F.min("label"), F.max("label"), mean, F.max("weight")).first()
-            tasks = tasks_for(dataset.sparkSession, entries, *ENTRIES_PER_TASK)
-            yield cls(rows.coalesce(tasks), coding, tasks, n, entries, *figures)
-
-    @property
-    def goal(self) -> Goal:
-        """The labels and weights as they are."""
-        return Goal(self.low, self.high - self.low, self.heaviest)
-
-
-def grow(data: TrainingRows, goal: Goal, rules: SplitRules, numbers: range, bootstrap: bool = False) -> pa.Table:
-    """The nodes of the trees with the given `numbers`, as rows of `NODE_FIELDS`."""
-    spark, unit = data.rows.sparkSession, _power_of_two(goal.reach)
-    rules = replace(rules, min_gain=rules.min_gain / unit**2)
-    scale = 2.0 ** (SUM_BITS - data.n.bit_length()) / _power_of_two(goal.heaviest)
-    grower = _Grower(data.coding, goal, rules, numbers, bootstrap, unit, scale)
-    most_rows = min(Limit.SINGLE_TASK_ROWS.of(spark), ENTRIES_PER_TASK[1] * data.n // data.entries)
-
-    # A table that fits a task needs no pass for its roots, whose rows are then counted there.
-    sums = np.full((len(SUMS), len(numbers)), data.n) if data.n <= most_rows else grower.root_sums(data)
-    frontier = Frontier(np.array(numbers), np.ones(len(numbers), np.int64), sums)
-    small, done = frontier[:0], []
-    while len(frontier):
-        fits = frontier.sums[COUNT] <= most_rows
-        large = ~fits & rules.may_split(frontier)
-        small, finished, frontier = small + frontier[fits], frontier[~fits & ~large], frontier[large]
-        done.append(finished.nodes())
-        _check_size(done, small + frontier, rules, Limit.TREE_NODES.of(spark))
-        if len(frontier):
-            splits = grower.split_level(data, _Router.of([*done, small.nodes()], frontier))
-            done.append(frontier.nodes(splits))
-            frontier = frontier.children(splits)
-    if len(small):
-        done.append(grower.finish(data, _Router.of(done, small), _pack(small, data, most_rows)))
-
-    nodes = pa.concat_tables(done)
-    values = goal.centre + unit * nodes["value"].to_numpy()
-    return nodes.set_column(nodes.column_names.index("value"), "value", [values])
-
-
-def _power_of_two(at_least: float) -> float:
+    def of(cls, data: TrainingRows) -> "Goal":
+        """The labels and weights as they were given."""
+        return cls(data.low, data.high - data.low, data.heaviest)
+
+
+def grow(
+    data: TrainingRows, goal: Goal, rules: SplitRules, trees: range, bootstrap: bool = False, in_memory: float = inf
+) -> pa.Table | TreeTable:
+    """The trees with the given numbers: as rows of `NODES` if they are at most `in_memory`, else as a stored table."""
+    spark, scale = data.blocks.sparkSession, 2.0 ** (SUM_BITS - data.n.bit_length()) / power_of_two(goal.heaviest)
+    total_weight = scale * goal.heaviest * data.n or 1.0
+    rules = replace(rules, centre=goal.centre, unit=power_of_two(goal.reach), total_weight=total_weight)
+    grower, cores = _Grower(rules, data.n, bootstrap, scale), spark.sparkContext.defaultParallelism
+
+    fitting_rows = max(1, ENTRIES_PER_TASK[1] * data.n // data.entries)
+    part_draws = DRAWS_PER_PART if data.n <= fitting_rows else min(DRAWS_PER_PART, fitting_rows)
+    per_wave = max(FEWEST_TREES_PER_WAVE, 2 * cores * part_draws // data.n)
+
+    def waves() -> Iterator[tuple[pa.Table, DataFrame | None]]:
+        for wave in (trees[start : start + per_wave] for start in range(0, len(trees), per_wave)):
+            fair_share = data.n * len(wave) // min(data.tasks, FEWEST_TREES_PER_WAVE)
+            crown, small = grower.crown(data, wave, min(Limit.SINGLE_TASK_ROWS.of(spark), fitting_rows, fair_share))
+            below = grower.finish(data, crown, _with_parts(small, data, part_draws)) if len(small) else None
+            yield rules.describe(crown, len(crown)), below
+
+    if len(trees) * 2 * min(data.n / rules.min_leaf, 2 ** min(rules.max_depth, 62)) <= in_memory:
+        return pa.concat_tables(t for crown, below in waves() for t in ([crown, below.toArrow()] if below else [crown]))
+    folder, schema = scratch_dir(spark), from_arrow_schema(NODES)
+    for crown, below in waves():
+        if len(crown):
+            spark.createDataFrame(crown, schema).coalesce(1).write.parquet(folder, mode="append")
+        if below:
+            below.write.parquet(folder, mode="append")
+    nodes = spark.read.schema(schema).parquet(folder)
+    return nodes.toArrow() if nodes.count() <= in_memory else TreeTable(nodes, len(trees), per_wave)
+
+
+def power_of_two(at_least: float) -> float:
     """Scaling by a power of two loses no digits, so whole-number labels stay exact."""
-    return 2.0 ** math.frexp(at_least)[1]
+    return 2.0 ** frexp(at_least)[1]
 
 
-def _check_size(done: list[pa.Table], frontier: Frontier, rules: SplitRules, limit: int) -> None:
-    leaves = np.minimum(frontier.sums[COUNT] / rules.min_leaf, 2.0 ** (rules.max_depth - frontier.depth))
-    if sum(map(len, done)) + 2 * leaves.sum() > limit:
-        raise ValueError(f"the trees could outgrow {Limit.TREE_NODES.setting}; lower max_depth or raise min_leaf")
-
-
-def _pack(small: Frontier, data: TrainingRows, most_rows: int) -> np.ndarray:
-    """The task that finishes each node. Tasks get about equal work, and never over twice `most_rows` rows."""
-    work = np.maximum(small.sums[COUNT], 1)
-    entries = int(work.sum()) * data.entries // data.n
-    tasks = min(data.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(entries / ENTRIES_PER_TASK[0]))
-    if data.n > most_rows:
-        tasks = max(tasks, math.ceil(work.sum() / most_rows))
-    return np.unique((np.cumsum(work) - work) // math.ceil(work.sum() / tasks), return_inverse=True)[1]
-
-
-@dataclass(frozen=True)
-class _Router:
-    """The trees so far. `places` says where each of their nodes stands in the `frontier`, or holds -1."""
-
-    trees: Trees
-    places: np.ndarray
-    frontier: Frontier
-
-    @classmethod
-    def of(cls, others: list[pa.Table], frontier: Frontier) -> "_Router":
-        nodes = pa.concat_tables([frontier.nodes(), *others])
-        order = np.lexsort((nodes["path"], nodes["tree"]))
-        return cls(Trees.of(nodes), np.where(order < len(frontier), order, -1), frontier)
+def _with_parts(small: Frontier, data: TrainingRows, part_draws: int) -> Frontier:
+    """Give nodes the tasks that finish them. Tasks get about equal work, and trees stay together."""
+    small = small[np.argsort(small.tree, kind="stable")]
+    work, cores = small.sums[COUNT], data.blocks.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, ceil(int(work.sum()) * data.entries / data.n / ENTRIES_PER_TASK[0]))
+    share = ceil(work.sum() / (busy * ceil(work.sum() / part_draws / busy)))
+    return replace(small, part=np.unique((np.cumsum(work) - work) // share, return_inverse=True)[1])
 
 
 @dataclass(frozen=True)
 class _Grower:
-    coding: Coding
-    goal: Goal
     rules: SplitRules
-    numbers: range
+    n: int
     bootstrap: bool
-    unit: float
     scale: float
 
-    def root_sums(self, data: TrainingRows) -> np.ndarray:
-        def add(total: np.ndarray, batch: pa.RecordBatch, _: None) -> None:
-            _, sums = self._read(batch)
-            total += np.column_stack([(sums * self._times(batch, tree)).sum(axis=1) for tree in self.numbers])
-
-        return accumulate(data.rows, data.tasks, (len(SUMS), len(self.numbers)), add).astype(np.int64)
-
-    def split_level(self, data: TrainingRows, router: _Router) -> Splits:
-        """The best split of each frontier node, from one aggregation of the non-zero entries."""
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, sums = self._read(batch)
-                for node, times in self._placed(batch, rows, router, router.frontier):
-                    inside = np.flatnonzero(node[rows.row] >= 0)
-                    owner = rows.row[inside]
-                    entries = pa.table([node[owner], rows.code[inside], *(sums * times)[:, owner]], BIN_FIELDS)
-                    by_bin = entries.group_by(["node", "code"], use_threads=False)
-                    yield from by_bin.aggregate([(s, "sum") for s in SUMS]).rename_columns(BIN_FIELDS).to_batches()
-
-        def choose(bins: pa.Table) -> pa.Table:
-            ordered = bins.sort_by("code")
-            node, code, *sums = (ordered[name].to_numpy() for name in BIN_FIELDS)
-            alone = router.frontier[node[:1]]
-            best = self.rules.best_splits(alone, np.zeros_like(node), code, np.arange(len(code)), np.array(sums))
-            return pa.table([node[best.nodes], best.gains, best.luck, best.tests, *best.sums], fields)
-
-        fields = ["node", "gain", "luck", "test", *SUMS]
-        schema = ", ".join(f"{name} {'double' if name == 'gain' else 'bigint'}" for name in fields)
-        tallies = data.rows.mapInArrow(tally, ", ".join(f"{name} bigint" for name in BIN_FIELDS))
-        bins = tallies.groupBy("node", "code").agg(*[F.sum(name).alias(name) for name in SUMS])
-        bins = bins.withColumn("features", F.shiftright("code", SIZE_BITS + FEATURES_PER_GROUP_BITS))
-        offers = bins.groupBy("node", "features").applyInArrow(choose, schema)
-        best = offers.groupBy("node").agg(F.max(F.struct(*fields[1:])).alias("best")).select("node", "best.*").toArrow()
-        node, gains, luck, tests, *sums = (best[name].to_numpy() for name in fields)
-        return Splits(node, gains, luck, tests, np.array(sums))
-
-    def finish(self, data: TrainingRows, router: _Router, task_of: np.ndarray) -> pa.Table:
-        """The whole subtrees below the frontier. A row goes once to each task that has any of its nodes."""
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                nodes = self._placed(batch, self.coding.code(batch["slots"], batch["values"]), router, router.frontier)
-                visits = [task_of[node[node >= 0]] * len(node) + np.flatnonzero(node >= 0) for node, _ in nodes]
-                tasks, rows = np.divmod(np.unique(np.concatenate(visits)), batch.num_rows)
-                for start in range(0, len(rows), batch.num_rows):
-                    part = slice(start, start + batch.num_rows)
-                    yield batch.take(rows[part]).append_column("task", pa.array(tasks[part], pa.int32()))
-
-        def finish_task(table: pa.Table) -> pa.Table:
-            (batch,) = table.combine_chunks().to_batches()
-            own = task_of == batch["task"][0].as_py()
-            rows, sums = self._read(batch)
-            order = np.argsort(rows.code)
-            row, code, grown = rows.row[order], rows.code[order], []
-            for node, times in self._placed(batch, rows, router, router.frontier[own]):
-                grown += self._subtrees(router.frontier, np.where(own[node], node, -1), sums * times, row, code)
-            return pa.concat_tables(grown).combine_chunks()
-
-        dealt = data.rows.mapInArrow(deal, f"{data.rows.schema.toDDL()}, task int")
-        by_task = dealt.repartitionById(int(task_of.max()) + 1, "task").groupBy("task")
-        nodes = by_task.applyInArrow(finish_task, NODE_FIELDS).toArrow()
-        # A bootstrap of very few rows may draw none. Such a tree is one leaf at the mean.
-        barren = router.frontier[~np.isin(router.frontier.tree, nodes["tree"])]
-        at_mean = np.outer([1, 1, (data.mean - self.goal.centre) / self.unit], np.ones(len(barren)))
-        return pa.concat_tables([nodes, replace(barren, sums=at_mean).nodes()])
-
-    def _subtrees(
-        self, frontier: Frontier, node_of: np.ndarray, sums: np.ndarray, row: np.ndarray, code: np.ndarray
-    ) -> Iterator[pa.Table]:
-        """Grow level by level. Entries come in code order, and stable moves keep that order within each node."""
-        inside = np.flatnonzero(node_of >= 0)
-        present, node_of[inside] = np.unique(node_of[inside], return_inverse=True)
-        totals = np.array([np.bincount(node_of[inside], part[inside]) for part in sums], np.int64)
-        frontier = replace(frontier[present], sums=totals)
-        order = np.flatnonzero(node_of[row] >= 0)
-        order = order[np.argsort(node_of[row[order]], kind="stable")]
-        order = order[self.rules.may_split(frontier)[node_of[row[order]]]]
+    def crown(self, data: TrainingRows, trees: range, most_rows: int) -> tuple[Levels, Frontier]:
+        """Split all nodes of over `most_rows` draws. Returns the nodes that are done, and those left for tasks."""
+        frontier = Frontier.roots(trees, self.n)
+        small, done = frontier[:0], []
+        most_rows = 0 if self.n > most_rows and self.rules.max_depth <= SHALLOW else most_rows
         while len(frontier):
-            row, code = row[order], code[order]
-            node = node_of[row]
-            splits = self.rules.best_splits(frontier, node, code, row, sums)
-            yield (level := frontier.nodes(splits))
-
-            tests = level["test"].to_numpy()[node]
-            same_feature = np.flatnonzero((code ^ tests) >> SIZE_BITS == 0)
-            first_child = np.full(len(frontier) + 1, LEAF)
-            first_child[splits.nodes] = np.arange(len(splits.nodes))
-            node_of, frontier = first_child[node_of], frontier.children(splits)
-            node_of[row[same_feature[code[same_feature] >= tests[same_feature]]]] += len(splits.nodes)
-            sides = np.where(self.rules.may_split(frontier), frontier.path % 2, LEAF)
-            side = np.append(sides, LEAF).astype(np.int8)[node_of][row]
-            order = np.concatenate([np.flatnonzero(side == 0), np.flatnonzero(side == 1)])
-
-    def _read(self, batch: pa.RecordBatch) -> tuple[CodedRows, np.ndarray]:
-        """A batch's rows, and the sums of each on its own."""
-        rows = self.coding.code(batch["slots"], batch["values"])
-        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        if self.goal.adjust:
-            labels, weights = self.goal.adjust(rows, labels, weights)
-        weights = np.rint(weights * self.scale)
-        weighted_labels = np.rint(weights * (labels - self.goal.centre) / self.unit)
-        return rows, np.array([np.ones(rows.n), weights, weighted_labels], np.int64)
-
-    def _times(self, batch: pa.RecordBatch, tree: int) -> np.ndarray:
-        """How often a tree draws each row. It follows from the row's hash, so a task that runs again agrees."""
-        if not self.bootstrap:
-            return np.ones(batch.num_rows, np.int64)
-        return np.searchsorted(_POISSON, scramble(batch["draw"].to_numpy() + (tree + (self.rules.seed << 20))))
-
-    def _placed(
-        self, batch: pa.RecordBatch, rows: CodedRows, router: _Router, wanted: Frontier
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per tree with `wanted` nodes: each row's place in the frontier or -1, and how often it is drawn."""
-        for tree in np.unique(wanted.tree).tolist():
-            times = self._times(batch, tree)
-            yield np.where(times > 0, router.places[router.trees.leaves(rows, self.numbers.index(tree))], -1), times
+            # A root has not been summed up yet, so it cannot simply become a leaf.
+            is_open, fits = self.rules.may_split(frontier) | (frontier.depth == 0), frontier.sums[COUNT] <= most_rows
+            done.append((frontier[~is_open], None))
+            small, frontier = small + frontier[is_open & fits], frontier[is_open & ~fits]
+            if len(frontier):
+                frontier, splits = self._split_level(data, frontier, self._router([*done, (small, None)], frontier))
+                done.append((frontier, splits))
+                frontier = frontier.children(splits)
+        return done, small
+
+    def finish(self, data: TrainingRows, crown: Levels, small: Frontier) -> DataFrame:
+        """The whole subtrees below the `small` nodes. A row goes once to each part that has any of its nodes."""
+        router = self._router(crown, small)
+
+        def deal(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
+            row, node, times = map(np.concatenate, zip(*self._drawn(block, rows, router)))
+            for part, own in by_address(small.part[node]):
+                sent, places = renumbered(row[own], rows.n)
+                yield part, (tuple(block.take(sent)), places, node[own].astype(np.int32), times[own].astype(np.int16))
+
+        def finish_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (parcels := list(unwrap(batches))):
+                return
+            pieces, rows, nodes, times = zip(*parcels)
+            pieces = list(map(Block._make, pieces))
+            shifts = np.cumsum([0, *(len(piece.labels) for piece in pieces)])
+            row, node, times = map(np.concatenate, ([own + by for own, by in zip(rows, shifts)], nodes, times))
+            block = Block.joined(pieces)
+            grower, sums = SubtreeGrower(block, self.rules), self._sums(block)
+            sizes = np.bincount(node, block.lengths[row] + 1).astype(np.int64)
+            for _, own in by_address(((np.cumsum(sizes) - sizes) // ENTRIES_AT_ONCE)[node]):
+                places, local = renumbered(node[own], len(small))
+                draws = Draws(row[own], local.astype(np.int64), sums[:, row[own]] * times[own])
+                yield from self.rules.describe(grower.levels(small[places], draws), crown_levels=1).to_batches()
+
+        dealt = data.send(deal).repartitionById(int(small.part.max()) + 1, "address")
+        return dealt.mapInArrow(finish_parts, from_arrow_schema(NODES))
+
+    def _split_level(self, data: TrainingRows, frontier: Frontier, router: Trees) -> tuple[Frontier, Splits]:
+        """The frontier's sums and best splits, from one pass. Bins meet in lanes, by node and then by feature.
+
+        Bins that are sure to be within the model limit need only one lane, and so no shuffle.
+        """
+        offered = min(1.0, self.rules.offered / max(self.rules.width, 1))
+        bins = int(frontier.sums[COUNT].sum()) * data.entries / data.n * offered
+        few = bins <= Limit.MODEL_VALUES.of(data.blocks.sparkSession)
+        lanes = 1 if few else max(2, data.tasks, ceil(bins / ENTRIES_PER_TASK[1]))
+        spread = max(1, lanes // len(frontier))
+
+        def tally(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
+            binner, sums = Binner(block), self._sums(block)
+            for row, node, times in self._drawn(block, rows, router):
+                places, local = renumbered(node, len(frontier))
+                draws = Draws(row, local.astype(np.int64), sums[:, row] * times)
+                totals, ranges = draws.totals(len(places)), binner.label_ranges(draws, len(places))
+                keys, binned = binner.bins(draws)
+                local, code, binned = self.rules.on_offer(frontier[places], *binner.spelled_out(keys), binned)
+                bins_of = dict(by_address((places[local] * spread + (code >> FEATURE_SHIFT) % spread) % lanes))
+                for lane, copies in by_address((places[:, None] * spread + np.arange(spread)).ravel() % lanes):
+                    own, at = copies // spread, bins_of.get(lane, copies[:0])
+                    of_nodes = places[own], totals[:, own], ranges[:, own]
+                    yield lane, (*of_nodes, places[local[at]], code[at], binned[:, at])
+
+        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals, ranges = np.zeros_like(frontier.sums), np.full((2, len(frontier)), -np.inf)
+            waiting, fresh = [(frontier.node[:0], frontier.node[:0], totals[:, :0])], 0
+            for places, sums, extremes, *more in unwrap(batches):
+                totals[:, places] += sums
+                ranges[:, places] = np.maximum(ranges[:, places], extremes)
+                waiting.append(more)
+                if (fresh := fresh + len(more[0])) > max(ENTRIES_AT_ONCE, len(waiting[0][0])):
+                    waiting, fresh = [_merged(waiting)], 0
+            node, code, sums = _merged(waiting)
+            summed = replace(frontier, sums=totals)
+            kept = (self.rules.may_split(summed) & (ranges.sum(axis=0) > 0))[node]
+            splits, own = self.rules.best_splits(summed, node[kept], code[kept], sums[:, kept]), totals[COUNT] > 0
+            yield wrap(0, (np.flatnonzero(own), totals[:, own], tuple(splits)))
+
+        tallies, totals = data.send(tally), np.zeros_like(frontier.sums)
+        if few:
+            answers = list(unwrap(choose(tallies.toArrow().to_batches())))
+        else:
+            answers = fetch(tallies.repartitionById(lanes, "address").mapInArrow(choose, PARCELS))
+        for places, sums, _ in answers:
+            totals[:, places] = sums
+        return replace(frontier, sums=totals), Splits.best_of(splits for _, _, splits in answers)
+
+    def _router(self, others: Levels, frontier: Frontier) -> Trees:
+        """The trees so far, in which the `part` of a node is its place in the frontier, if it has one."""
+        elsewhere = [(replace(nodes, part=np.full(len(nodes), NONE)), splits) for nodes, splits in others]
+        return Trees.of(self.rules.describe([*elsewhere, (replace(frontier, part=np.arange(len(frontier))), None)], 0))
+
+    def _drawn(self, block: Block, rows: SparseRows, router: Trees) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per tree with nodes in the frontier: the rows that it drew into them, their places there, and how often."""
+        ranks = range(block.first, block.first + rows.n)
+        for tree in (tree for tree in router if (tree.part != NONE).any()):
+            seed = self.rules.seed % 2**64, int(tree.tree[0])
+            times = bootstrap_counts(self.n, ranks, seed) if self.bootstrap else np.ones(rows.n, np.int64)
+            places = tree.part[tree.leaves(rows)]
+            row = np.flatnonzero((times > 0) & (places != NONE))
+            yield row, places[row], times[row]
+
+    def _sums(self, block: Block) -> np.ndarray:
+        """The sums of each row on its own."""
+        weights = np.rint(block.weights * self.scale)
+        weighted_labels = np.rint(weights * (block.labels - self.rules.centre) / self.rules.unit)
+        return np.array([np.ones(len(weights)), weights, weighted_labels], np.int64)
+
+
+def _merged(bins: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Several lists of (node, code, sums) as one, in order and with equal bins added up."""
+    node, code, sums = map(np.hstack, zip(*bins))
+    codes, place = np.unique(code, return_inverse=True)
+    bits = len(codes).bit_length()
+    keys, sums = sum_by_key(node << bits | place, np.arange(len(node)), sums)
+    return keys >> bits, codes[keys & (1 << bits) - 1], sums

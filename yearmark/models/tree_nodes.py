@@ -1,242 +1,203 @@
-"""Regression trees over sparse rows: coding values, choosing splits, and finding a row's leaf.
+"""Regression trees as rows of nodes: linking them up, finding a row's leaf, and cutting them back.
 
-Only non-zero values are ever looked at. Each becomes one integer code that orders by feature,
-sign and size. A split sends to its second child the rows that have a code from its test upwards,
-within the same feature and sign; all other rows, zeros included, go to the first.
-
-A set of rows is summed up as three integers: its count, weight and weighted label. Integer sums
-do not depend on the order of adding, so the same rows always give the same trees.
+A node sends the rows whose value in its `slot`, 0 if absent, is at most its `threshold` to the left.
+`n` counts the draws that reach it, `value` is their mean label, and `gain` is the squared error that
+its split removes, per fitted row. `part` names the task that grew it, and `crown` marks the nodes
+that lead to the parts.
 """
 
+import heapq
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, fields, replace
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yearmark.operators.linalg import coordinates
-
-COUNT, WEIGHT, LABEL = range(3)
-SIZE_BITS, MANTISSA_BITS = 31, 23
-LEAF = -1
-# Children whose mean labels differ by less than this share of the labels' reach differ by rounding alone.
-SMALLEST_STEP = 1e-9
+from yearmark.functions.sparse import feature_parts
+from yearmark.operators.linalg import Coordinates, as_lists, coordinates
 
-NODE_FIELDS = "tree bigint, path bigint, test bigint, value double, gain double"
+NONE = -1
+NODE_BITS = 40
+VALUES_AT_ONCE = 1 << 24
 
+SPLIT_COLUMNS = ("slot", "threshold", "left_node", "right_node", "gain")
+NODES = pa.schema(
+    {"tree": pa.int32(), "node": pa.int64(), "depth": pa.int32(), "n": pa.int64(), "value": pa.float64()}
+    | dict(zip(SPLIT_COLUMNS, (pa.int32(), pa.float64(), pa.int64(), pa.int64(), pa.float64())))
+    | {"part": pa.int32(), "crown": pa.bool_()}
+)
 
-@dataclass(frozen=True)
-class CodedRows:
-    """A batch of `n` rows as the `row` and `code` of every entry, in row order."""
 
-    n: int
-    row: np.ndarray
-    code: np.ndarray
+class Cut(NamedTuple):
+    """A smaller forest inside a larger one: its first `trees`, each without the splits beyond these limits."""
 
-    def passes(self, rows: np.ndarray, tests: np.ndarray) -> np.ndarray:
-        """Whether each of `rows` passes the test beside it."""
-        keys, codes = self._by_feature
-        wanted = rows << 32 | tests >> SIZE_BITS
-        at = np.searchsorted(keys, wanted)
-        return (keys[at] == wanted) & (codes[at] >= tests)
+    trees: float = math.inf
+    max_depth: float = math.inf
+    min_split: int = 2
+    min_gain: float = 0.0
+    max_leaves: float = math.inf
 
-    @cached_property
-    def _by_feature(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.append(self.row << 32 | self.code >> SIZE_BITS, self.n << 32), np.append(self.code, 0)
 
+class SparseRows:
+    """`n` rows in which single values are looked up. A small table of hashed slots rules out most zeros at once."""
 
-@dataclass(frozen=True)
-class Coding:
-    """Numbers the slots of the ascending `ranges` from 0, and rounds values down to `value_bits` binary digits."""
+    def __init__(self, n: int, entries: Coordinates):
+        row, slot, value = entries
+        self.n, self._bits = n, (8 * len(row) // max(n, 1)).bit_length()
+        self._keys, self._values = np.append(row << 32 | slot, n << 32), np.append(np.nan_to_num(value), 0.0)
+        self._taken = np.zeros(n << self._bits, bool)
+        self._taken[self._hashed(row, slot)] = True
 
-    ranges: np.ndarray
-    value_bits: int
-
-    @property
-    def width(self) -> int:
-        return int(np.diff(self.ranges).sum())
-
-    def code(self, slots: pa.Array, values: pa.Array) -> CodedRows:
-        row, slot, value = coordinates(slots, values)
-        place = np.searchsorted(self.ranges.ravel(), slot, side="right")
-        size = np.abs(value).astype(np.float32).view(np.int32) & -(1 << MANTISSA_BITS - self.value_bits)
-        used = (place % 2 == 1) & (size > 0)
-        feature = slot[used] - self._skipped[place[used] // 2]
-        return CodedRows(len(slots), row[used], (2 * feature + (value[used] < 0)) << SIZE_BITS | size[used])
+    @classmethod
+    def of(cls, slots: pa.Array, values: pa.Array) -> "SparseRows":
+        return cls(len(slots), coordinates(slots, values))
 
-    def slots(self, tests: np.ndarray) -> np.ndarray:
-        """The slot that each test looks at."""
-        feature = tests >> SIZE_BITS + 1
-        return feature + self._skipped[np.searchsorted(self.ranges[:, 1] - self._skipped, feature, side="right")]
+    def exceed(self, rows: np.ndarray, slots: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """Whether each of `rows` has a value above the threshold in the slot beside it."""
+        values, maybe = np.zeros(len(rows)), np.flatnonzero(self._taken[self._hashed(rows, slots)])
+        wanted = rows[maybe] << 32 | slots[maybe]
+        at = np.searchsorted(self._keys, wanted)
+        values[maybe] = self._values[at] * (self._keys[at] == wanted)
+        return values > thresholds
 
-    @property
-    def _skipped(self) -> np.ndarray:
-        return self.ranges[:, 1] - np.cumsum(np.diff(self.ranges))
+    def _hashed(self, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return rows << self._bits | slots & (1 << self._bits) - 1
 
 
 @dataclass(frozen=True)
 class Trees:
-    """The nodes of several trees. A node's two children stand next to each other, from `children` on."""
+    """Nodes in memory, tree after tree and each from its root. A node whose children are absent ends a walk."""
 
-    roots: np.ndarray
-    tests: np.ndarray
+    tree: np.ndarray
+    depth: np.ndarray
+    n: np.ndarray
+    value: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    part: np.ndarray
     children: np.ndarray
-    values: np.ndarray
 
     @classmethod
     def of(cls, nodes: pa.Table) -> "Trees":
-        """Link up rows of `NODE_FIELDS`, where the root has path 1 and the children of p have 2p and 2p + 1."""
-        ordered = nodes.sort_by([("tree", "ascending"), ("path", "ascending")])
-        path, tests, values = (ordered[name].to_numpy() for name in ("path", "test", "value"))
-        # In this order, the nodes before a first child are the roots so far and the children of earlier splits.
-        children = np.cumsum(path == 1) + 2 * (np.cumsum(tests != LEAF) - 1)
-        return cls(np.flatnonzero(path == 1), tests, children.astype(np.int32), values)
-
-    def leaves(self, rows: CodedRows, tree: int) -> np.ndarray:
-        node, moving = np.full(rows.n, self.roots[tree]), np.arange(rows.n)
-        while len(moving := moving[self.tests[node[moving]] != LEAF]):
-            at = node[moving]
-            node[moving] = self.children[at] + rows.passes(moving, self.tests[at])
-        return node
-
-    def outputs(self, rows: CodedRows) -> Iterator[np.ndarray]:
+        """Link up rows of `NODES`. A node that is given twice counts once."""
+        nodes = in_order(nodes)
+        keys, wanted = _keys(nodes, "node"), np.column_stack([_keys(nodes, "left_node"), _keys(nodes, "right_node")])
+        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        children = np.where((keys[at] == wanted).all(axis=1, keepdims=True), at, NONE).astype(np.int32)
+        return cls(*(nodes[field.name].fill_null(NONE).to_numpy() for field in fields(cls)[:-1]), children)
+
+    def __iter__(self) -> Iterator["Trees"]:
+        """Each tree on its own."""
+        for start, stop in pairwise([*np.flatnonzero(self.depth == 0).tolist(), len(self.tree)]):
+            one = Trees(*(column[start:stop] for column in vars(self).values()))
+            yield replace(one, children=np.maximum(one.children - start, NONE))
+
+    def outputs(self, rows: SparseRows) -> Iterator[np.ndarray]:
         """Each tree's values for the rows."""
-        return (self.values[self.leaves(rows, tree)] for tree in range(len(self.roots)))
-
-
-@dataclass(frozen=True)
-class Splits:
-    """The best test of some `nodes`, with the `sums` of the rows that pass. `luck` decides between equal gains."""
-
-    nodes: np.ndarray
-    gains: np.ndarray
-    luck: np.ndarray
-    tests: np.ndarray
-    sums: np.ndarray
-
-
-@dataclass(frozen=True)
-class Frontier:
-    """Nodes that have not been split yet, with the `sums` of their rows."""
-
-    tree: np.ndarray
-    path: np.ndarray
-    sums: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.tree)
-
-    def __getitem__(self, chosen: np.ndarray) -> "Frontier":
-        return Frontier(self.tree[chosen], self.path[chosen], self.sums[:, chosen])
-
-    def __add__(self, other: "Frontier") -> "Frontier":
-        return Frontier(*(np.hstack([getattr(self, name), getattr(other, name)]) for name in ("tree", "path", "sums")))
-
-    @property
-    def depth(self) -> np.ndarray:
-        return np.frexp(self.path)[1] - 1
-
-    def children(self, splits: Splits) -> "Frontier":
-        """All first children, and then all second ones."""
-        split = self[splits.nodes]
-        first = Frontier(split.tree, 2 * split.path, split.sums - splits.sums)
-        return first + Frontier(split.tree, 2 * split.path + 1, splits.sums)
-
-    def nodes(self, splits: Splits | None = None) -> pa.Table:
-        """These nodes as rows of `NODE_FIELDS`; leaves, but for those in `splits`."""
-        tests, gains = np.full(len(self), LEAF), np.zeros(len(self))
-        if splits:
-            tests[splits.nodes], gains[splits.nodes] = splits.tests, splits.gains
-        values = self.sums[LABEL] / np.maximum(self.sums[WEIGHT], 1)
-        return pa.table({"tree": self.tree, "path": self.path, "test": tests, "value": values, "gain": gains})
-
-
-@dataclass(frozen=True)
-class SplitRules:
-    """Each node is offered `offered` of the `width` features, and must lower its variance by `min_gain`."""
-
-    width: int
-    offered: int
-    max_depth: int
-    min_leaf: int
-    min_gain: float
-    seed: int
-
-    def may_split(self, frontier: Frontier) -> np.ndarray:
-        return (frontier.depth < self.max_depth) & (frontier.sums[COUNT] >= 2 * self.min_leaf)
-
-    def best_splits(
-        self, frontier: Frontier, node: np.ndarray, code: np.ndarray, owner: np.ndarray, sums: np.ndarray
-    ) -> Splits:
-        """Choose from entries in (node, code) order, each of which stands for the column `owner` of `sums`."""
-        starts = np.flatnonzero(_changes(node) | _changes(code >> SIZE_BITS))
-        lengths = np.diff(starts, append=len(code))
-        keys = scramble(frontier.path + scramble(frontier.tree + (self.seed << 20)))
-        if self.offered < self.width:
-            chosen = np.flatnonzero(self._is_offered(keys[node[starts]], code[starts] >> SIZE_BITS + 1))
-            starts, lengths = starts[chosen], lengths[chosen]
-            kept = spans(starts, lengths)
-            node, code, owner, starts = node[kept], code[kept], owner[kept], np.cumsum(lengths) - lengths
-
-        # A test can begin at each distinct code. The rows that pass it are those up to the end of its feature.
-        distinct = _changes(code)
-        distinct[starts] = True
-        begin = np.flatnonzero(distinct)
-        end, of_node = np.repeat(starts + lengths, lengths)[begin], node[begin]
-        running = np.zeros((len(sums), len(owner) + 1), np.int64)
-        np.cumsum(sums.take(owner, axis=1), axis=1, out=running[:, 1:])
-        passing = running.take(end, axis=1) - running.take(begin, axis=1)
-        gains = self._gains(passing, frontier.sums.take(of_node, axis=1))
-
-        highest = np.zeros(len(frontier))
-        np.maximum.at(highest, of_node, gains)
-        tied = np.flatnonzero((gains == highest[of_node]) & (gains > 0))
-        luck = scramble(keys[of_node[tied]] + code[begin[tied]])
-        order = np.lexsort((-luck, of_node[tied]))
-        order = order[_changes(of_node[tied][order])]
-        best = tied[order]
-        return Splits(of_node[best], gains[best], luck[order], _halfway_down(code, node, begin[best]), passing[:, best])
-
-    def _is_offered(self, keys: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Features are dealt into `offered` piles, and a node draws one from each."""
-        place, pile = np.divmod(features, self.offered)
-        pile_size = self.width // self.offered + (pile < self.width % self.offered)
-        return (scramble(keys + pile) >> 32) * pile_size >> 31 == place
-
-    def _gains(self, passing: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """The weighted squared error that each test removes; 0 if it breaks a rule."""
-        rest = whole - passing
-        step = passing[LABEL] / np.maximum(passing[WEIGHT], 1) - rest[LABEL] / np.maximum(rest[WEIGHT], 1)
-        step *= step
-        gains = step * passing[WEIGHT] * rest[WEIGHT] / np.maximum(whole[WEIGHT], 1)
-        roomy = np.minimum(passing[COUNT], rest[COUNT]) >= self.min_leaf
-        return gains * (roomy & (step > SMALLEST_STEP**2) & (gains >= self.min_gain * whole[WEIGHT]))
-
-
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """Well-mixed non-negative hashes of 64-bit integers."""
-    mixed = numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> 32
-    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> 1).view(np.int64)
-
-
-def spans(starts: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
-    """The positions in consecutive stretches with the given starts and lengths."""
-    shifts = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-    return shifts + np.arange(len(shifts))
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    first = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=first[1:])
-    return first
-
-
-def _halfway_down(code: np.ndarray, node: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The codes midway between those `at` some places and the next smaller value of their node and feature."""
-    feature, size = np.divmod(code[at], 1 << SIZE_BITS)
-    follows = (at > 0) & (node[at - 1] == node[at]) & (code[at - 1] >> SIZE_BITS == feature)
-    pair = np.array([size, code[at - 1] % (1 << SIZE_BITS) * follows], np.int32)
-    middle = (pair.view(np.float32) / 2).sum(axis=0).view(np.int32)
-    return feature << SIZE_BITS | np.clip(middle, pair[1] + 1, size)
+        return (tree.value[tree.leaves(rows)] for tree in self)
+
+    def leaves(self, rows: SparseRows) -> np.ndarray:
+        """Where each row ends in a single tree."""
+        ends, moving, at = np.zeros(rows.n, np.intp), np.arange(rows.n), np.zeros(rows.n, np.intp)
+        children = self.children.ravel()
+        while len(going := np.flatnonzero(children[2 * at] != NONE)):
+            moving, at = moving[going], at[going]
+            ends[moving] = at = children[2 * at + rows.exceed(moving, self.slot[at], self.threshold[at])]
+        return ends
+
+    def totals(self, rows: SparseRows, cuts: Sequence[Cut], step: float, part: int | None = None) -> np.ndarray:
+        """Per row and cut, the sum of the trees' values in whole `step`s; with `part`, only of the leaves in it."""
+        counts, count_of = np.unique([cut.trees for cut in cuts], return_inverse=True)
+        limits, limit_of = np.unique([cut[1:] for cut in cuts], axis=0, return_inverse=True)
+        sums = np.zeros((len(counts) + 1, rows.n, len(limits)), np.int64)
+        for tree in (tree for tree in self if part is None or (tree.part == part).any()):
+            leaves, steps = tree.leaves(rows), np.rint(tree.value / step).astype(np.int64)
+            own = slice(None) if part is None else np.flatnonzero(tree.part[leaves] == part)
+            sums[np.searchsorted(counts, tree.tree[0], side="right"), own] += steps[tree.stops(leaves[own], limits)]
+        return np.cumsum(sums, axis=0)[count_of, :, limit_of].T
+
+    def with_totals(self, df: DataFrame, cuts: Sequence[Cut], step: float) -> DataFrame:
+        """Add the `totals` of each row as the list `_totals`, without a shuffle."""
+
+        @F.arrow_udf("array<bigint>")
+        def summed(slots: pa.Array, values: pa.Array) -> pa.Array:
+            return as_lists(self.totals(SparseRows.of(slots, values), cuts, step))
+
+        return df.withColumn("_totals", summed(*feature_parts(df)))
+
+    def gain_shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that gain anything, and their shares of each tree's gain, summed over the trees."""
+        tree, slot, gain = (column[self.gain > 0] for column in (self.tree, self.slot, self.gain))
+        slots, slot_of = np.unique(slot, return_inverse=True)
+        return slots, np.bincount(slot_of, gain / np.bincount(tree, gain)[tree])
+
+    def stops(self, nodes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Where the walks to some `nodes` of a single tree end under each of the `limits`, which are cuts less `trees`.
+
+        Leaving out a subtree does not change the order in which the other splits are best.
+        So one best-first order serves all limits.
+        """
+        if (limits == Cut()[1:]).all():
+            return nodes[:, None]
+        levels, weakest, order = list(self._levels()), self.gain.copy(), self._best_first()
+        for parents, children in levels:
+            weakest[children] = np.minimum(weakest[children], weakest[parents])
+        found = []
+        for some in np.array_split(limits, min(len(limits), len(self.n) * len(limits) // VALUES_AT_ONCE + 1)):
+            max_depth, min_split, min_gain, max_leaves = some.T
+            splits = (self.depth[:, None] < max_depth) & (self.n[:, None] >= min_split) & (weakest[:, None] >= min_gain)
+            splits[order] &= np.cumsum(splits[order], axis=0, dtype=np.int32) < max_leaves
+            ends = np.zeros(splits.shape, np.int32)
+            for parents, children in levels:
+                ends[children] = np.where(splits[parents], children[:, None], ends[parents])
+            found.append(ends[nodes])
+        return np.hstack(found)
+
+    def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the root down, the nodes of each depth beside their parents."""
+        children = np.zeros(1, np.int32)
+        while len(parents := children[self.children[children, 0] != NONE]):
+            children = self.children[parents].ravel()
+            yield np.repeat(parents, 2), children
+
+    def _best_first(self) -> list[int]:
+        gains, children, order = self.gain.tolist(), self.children.tolist(), []
+        waiting = [(0.0, 0)]
+        while waiting:
+            order.append(heapq.heappop(waiting)[1])
+            for child in children[order[-1]]:
+                if child != NONE and gains[child] >= 0:
+                    heapq.heappush(waiting, (-gains[child], child))
+        return order
+
+
+def in_order(nodes: pa.Table) -> pa.Table:
+    """Distinct nodes by tree and number, in which parents come before their children."""
+    return nodes.take(np.unique(_keys(nodes, "node"), return_index=True)[1])
+
+
+def reached(nodes: pa.Table, cuts: Sequence[Cut]) -> pa.Table:
+    """The nodes that at least one of the cuts keeps."""
+    limits, kept = np.unique([cut[1:] for cut in cuts], axis=0), []
+    for tree in Trees.of(nodes):
+        every = np.arange(len(tree.n))
+        kept.append((tree.stops(every, limits) == every[:, None]).any(axis=1))
+    return in_order(nodes).filter(np.concatenate(kept))
+
+
+def pruned(nodes: pa.Table, cut: Cut) -> pa.Table:
+    """The trees as one cut leaves them."""
+    kept = reached(nodes, [cut])
+    is_leaf = Trees.of(kept).children[:, 0] == NONE
+    return pa.table({c: pc.if_else(is_leaf, None, kept[c]) if c in SPLIT_COLUMNS else kept[c] for c in NODES.names})
+
+
+def _keys(nodes: pa.Table, column: str) -> np.ndarray:
+    return nodes["tree"].to_numpy().astype(np.int64) << NODE_BITS | nodes[column].fill_null(NONE).to_numpy()

@@ -9,6 +9,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -17,26 +18,33 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearmark.functions.lists import constant_array
 from yearmark.functions.numeric import clip, double
-from yearmark.functions.sparse import vector_parts, vector_width
-from yearmark.models.tree_growth import Goal, TrainingRows, grow
-from yearmark.models.tree_nodes import LEAF, CodedRows, Coding, SplitRules, Trees
+from yearmark.functions.sparse import vector_width
+from yearmark.models.tree_growth import Goal, grow, power_of_two
+from yearmark.models.tree_nodes import Cut, SparseRows, Trees, pruned
+from yearmark.models.tree_rows import TrainingRows
+from yearmark.models.tree_splits import Coding, SplitRules
+from yearmark.models.tree_table import TreeTable
+from yearmark.runtime import Limit
 from yearmark.stages import Stage
 
-DEEPEST = 30
+# The trees' values are added up as integers of this many binary digits, so that the order does not matter.
+VALUE_DIGITS = 44
 
 
 @dataclass(eq=False, kw_only=True)
 class TreeSettings(Stage, Estimator):
     """What all tree learners share.
 
-    A `max_depth` of -1 means as deep as possible. A leaf holds at least `min_leaf` rows, and a split
-    must lower its node's variance by `min_gain`. Values are told apart by `value_bits` binary digits
-    after their first: 4 gives sixteen steps per doubling, and 23 all of a float. `weight` names an
-    optional column of row weights. `only` confines the trees to some (start, stop) ranges of slots.
+    A `max_depth` of -1 means no limit. A node needs `min_split` rows to be split, a leaf holds at least
+    `min_leaf`, and a split must remove a squared error of `min_gain` per fitted row. Values are told apart
+    by `value_bits` binary digits after their first: 4 gives sixteen steps per doubling, and 20 the most.
+    `weight` names an optional column of row weights. `only` confines the trees to (start, stop) ranges of slots.
     """
 
     max_depth: int = 16
+    min_split: int = 2
     min_leaf: int = 1
     min_gain: float = 0.0
     value_bits: int = 4
@@ -57,6 +65,10 @@ class TreeSettings(Stage, Estimator):
         gaps = sorted(slots)
         return self.within(range(before + 1, after) for before, after in zip([-1, *gaps], [*gaps, width]))
 
+    @property
+    def depth_limit(self) -> float:
+        return _limit(self.max_depth)
+
     def features_per_split(self, width: int) -> int:
         return width
 
@@ -67,29 +79,47 @@ class TreeSettings(Stage, Estimator):
     def _fit(self, dataset: DataFrame) -> Model:
         ranges = [(0, vector_width(dataset))] if self.only is None else self.only
         coding = Coding(np.array(ranges, np.int64).reshape(-1, 2), self.value_bits)
-        offered, depth = self.features_per_split(coding.width), effective_depth(self.max_depth)
-        rules = SplitRules(coding.width, offered, depth, self.min_leaf, self.min_gain, self.seed)
+        limits = self.depth_limit, self.min_split, self.min_leaf, self.min_gain
+        rules = SplitRules(coding, self.features_per_split(coding.width), *limits, self.seed)
         with TrainingRows.of(dataset, coding, self.weight) as data:
             return self.fit_rows(data, rules)
 
 
-@dataclass(eq=False, kw_only=True)
-class Tree(TreeSettings):
-    """A single regression tree."""
-
-    min_leaf: int = 5
-
-    def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "TreeModel":
-        return TreeModel.averaging(data, rules, 1, bootstrap=False)
-
-
 @dataclass(eq=False, kw_only=True)
 class Forest(TreeSettings):
-    """A random forest. `split_features` is 'all', 'sqrt', 'log2', 'onethird' or a share such as '0.1'."""
+    """A random forest. With `bootstrap`, each tree draws as many rows as there are, with replacement.
+
+    `split_features` is 'all', 'sqrt', 'log2', 'onethird' or a share such as '0.1'. Unless `max_leaves`
+    is -1, a tree makes its best splits first, until it has that many. The nodes stay a table if there
+    are more than the node limit, and with `as_table` in any case.
+    """
 
     trees: int = 100
     split_features: str = "onethird"
+    max_leaves: int = -1
     bootstrap: bool = True
+    as_table: bool = False
+
+    @classmethod
+    def around(cls, forests: Sequence["Forest"]) -> "Forest":
+        """The forest from which each of some others, all of one `family`, is left by its `cut`."""
+        depth = max(forest.depth_limit for forest in forests)
+        limits = {name: min(getattr(forest, name) for forest in forests) for name in ("min_split", "min_gain")}
+        most = max(forest.trees for forest in forests)
+        return replace(forests[0], trees=most, max_depth=depth if depth < math.inf else -1, max_leaves=-1, **limits)
+
+    @property
+    def family(self) -> str:
+        """The settings that decide which split is best. The others only decide which trees and splits are made."""
+        return repr(replace(self, **dict.fromkeys(Cut._fields)))
+
+    @property
+    def cut(self) -> Cut:
+        return Cut(self.trees, _limit(self.max_depth), self.min_split, self.min_gain, _limit(self.max_leaves))
+
+    @property
+    def depth_limit(self) -> float:
+        return min(_limit(self.max_depth), _limit(self.max_leaves) - 1)
 
     def features_per_split(self, width: int) -> int:
         named = {"all": width, "sqrt": math.sqrt(width), "log2": math.log2(width or 1), "onethird": width / 3}
@@ -97,7 +127,26 @@ class Forest(TreeSettings):
         return max(1, math.ceil(count))
 
     def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "TreeModel":
-        return TreeModel.averaging(data, rules, self.trees, self.bootstrap)
+        if not data.n:
+            return TreeModel(None)
+        spark = data.blocks.sparkSession
+        in_memory = 0 if self.as_table else Limit.TREE_NODES.of(spark)
+        nodes = grow(data, Goal.of(data), rules, range(self.trees), self.bootstrap, in_memory)
+        if self.max_leaves >= 0:
+            nodes = pruned(nodes.leading(self.cut) if isinstance(nodes, TreeTable) else nodes, self.cut)
+        if isinstance(nodes, pa.Table):
+            nodes = TreeTable(spark.createDataFrame(nodes), self.trees, self.trees) if self.as_table else Trees.of(nodes)
+        return TreeModel(nodes, _value_step(data), 1 / self.trees, 0.0, (data.low, data.high))
+
+
+@dataclass(eq=False, kw_only=True)
+class Tree(Forest):
+    """A single regression tree."""
+
+    trees: int = 1
+    split_features: str = "all"
+    bootstrap: bool = False
+    min_leaf: int = 5
 
 
 @dataclass(eq=False, kw_only=True)
@@ -110,74 +159,56 @@ class Boosting(TreeSettings):
 
     def fit_rows(self, data: TrainingRows, rules: SplitRules) -> "TreeModel":
         if not data.n:
-            return TreeModel.unfitted(data.coding)
+            return TreeModel(None)
         start, rate, rounds = data.mean, self.learning_rate, []
         goal = Goal(start, data.high - data.low, data.heaviest)
         for number in range(self.trees):
             rounds.append(grow(data, goal, rules, range(number, number + 1)))
-            trees = Trees.of(pa.concat_tables(rounds))
+            tree = Trees.of(rounds[-1])
 
-            # Each tree predicts the start plus what the earlier ones left over, which needs no stored column.
-            def leftover(rows: CodedRows, labels: np.ndarray, weights: np.ndarray, trees: Trees = trees) -> tuple:
-                return labels - rate * sum(output - start for output in trees.outputs(rows)), weights
+            # Each tree predicts the start plus what the earlier ones left over.
+            def leftover(rows: SparseRows, labels: np.ndarray, weights: np.ndarray, tree: Trees = tree) -> tuple:
+                return labels - rate * (next(tree.outputs(rows)) - start), weights
 
-            furthest = np.abs(rounds[-1]["value"].to_numpy() - start).max()
-            goal = replace(goal, reach=goal.reach + rate * furthest, adjust=leftover)
-        return TreeModel.of(pa.concat_tables(rounds), data.coding, start * (1 - rate * self.trees), rate, (None, None))
+            goal = replace(goal, reach=goal.reach + rate * np.abs(tree.value - start).max())
+            data = data.changed(leftover) if number + 1 < self.trees else data
+        return TreeModel(Trees.of(pa.concat_tables(rounds)), _value_step(data), rate, start * (1 - rate * self.trees))
 
 
 @dataclass(eq=False, repr=False)
 class TreeModel(Stage, Model):
-    """Predicts `offset` plus `factor` times the sum of the trees, within `bounds`; null if it had no rows.
-
-    `slots` are those that some split uses, and `shares` their importances.
-    """
+    """Predicts `offset` plus `factor` times the sum of the trees, within `bounds`; null if it had no rows."""
 
-    coding: Coding
-    trees: Trees | None
-    offset: float
-    factor: float
-    bounds: tuple
-    slots: np.ndarray
-    shares: np.ndarray
+    trees: Trees | TreeTable | None
+    step: float = 1.0
+    factor: float = 1.0
+    offset: float = 0.0
+    bounds: tuple = (None, None)
 
-    @classmethod
-    def of(cls, nodes: pa.Table, coding: Coding, offset: float, factor: float, bounds: tuple) -> "TreeModel":
-        splits = nodes.filter(nodes["test"].to_numpy() != LEAF)
-        tree, tests, gains = (splits[name].to_numpy() for name in ("tree", "test", "gain"))
-        slots, slot_of = np.unique(coding.slots(tests), return_inverse=True)
-        shares = np.bincount(slot_of, gains / np.bincount(tree, gains)[tree])
-        return cls(coding, Trees.of(nodes), offset, factor, bounds, slots, shares / max(1.0, shares.sum()))
-
-    @classmethod
-    def averaging(cls, data: TrainingRows, rules: SplitRules, trees: int, bootstrap: bool) -> "TreeModel":
-        if not data.n:
-            return cls.unfitted(data.coding)
-        nodes = grow(data, data.goal, rules, range(trees), bootstrap)
-        return cls.of(nodes, data.coding, 0.0, 1 / trees, (data.low, data.high))
-
-    @classmethod
-    def unfitted(cls, coding: Coding) -> "TreeModel":
-        return cls(coding, None, 0.0, 0.0, (None, None), np.zeros(0, np.int64), np.zeros(0))
-
-    @property
+    @cached_property
     def importances(self) -> dict[int, float]:
         """Per used slot, its share of the squared error that splits remove, averaged over the trees."""
-        return dict(zip(self.slots.tolist(), self.shares.tolist()))
+        if self.trees is None:
+            return {}
+        slots, shares = self.trees.gain_shares()
+        return dict(zip(slots.tolist(), (shares / max(1.0, shares.sum())).tolist()))
+
+    def predict_cuts(self, dataset: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+        """Add `predictions`: what each of the smaller forests inside this one predicts, from one walk per tree."""
+        steps = constant_array([self.step * (1 / cut.trees) for cut in cuts], "double")
+        means = F.zip_with("_totals", steps, lambda total, step: clip(total * step, *self.bounds))
+        return self.trees.with_totals(dataset, cuts, self.step).withColumn("predictions", means).drop("_totals")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coding, trees = self.coding, self.trees
-        if trees is None:
+        if self.trees is None:
             return dataset.withColumn("prediction", double(None))
+        prediction = clip(F.col("_totals")[0] * (self.step * self.factor) + self.offset, *self.bounds)
+        return self.trees.with_totals(dataset, [Cut()], self.step).withColumn("prediction", prediction).drop("_totals")
 
-        @F.arrow_udf("double")
-        def summed(slots: pa.Array, values: pa.Array) -> pa.Array:
-            return pa.array(sum(trees.outputs(coding.code(slots, values))))
 
-        prediction = summed(*vector_parts("features")) * self.factor + self.offset
-        return dataset.withColumn("prediction", clip(prediction, *self.bounds))
+def _limit(setting: int) -> float:
+    return math.inf if setting < 0 else setting
 
 
-def effective_depth(max_depth: int) -> int:
-    """A depth limit as the trees can honour it."""
-    return DEEPEST if max_depth < 0 else min(max_depth, DEEPEST)
+def _value_step(data: TrainingRows) -> float:
+    return power_of_two(max(abs(data.low), abs(data.high))) / 2**VALUE_DIGITS

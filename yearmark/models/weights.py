@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearmark.functions.sparse import vector_entries, vector_parts
+from yearmark.functions.sparse import feature_entries, feature_parts
 from yearmark.operators.linalg import as_lists, coordinates, dot_products
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.relational import join_blocks
@@ -33,7 +33,7 @@ class InlineWeights:
         def weighted_sums(slots: pa.Array, values: pa.Array) -> pa.Array:
             return as_lists(dot_products(coordinates(slots, values), len(slots), matrix))
 
-        return df.withColumn("_scores", weighted_sums(*vector_parts("features")))
+        return df.withColumn("_scores", weighted_sums(*feature_parts(df)))
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class TableWeights:
     def with_scores(self, df: DataFrame) -> DataFrame:
         """Add `_scores`, each function's weighted sum of the row's features."""
         numbered = with_row_ids(df)
-        weighted = self.lookup.attach(numbered.select("_row", vector_entries("features")), "weights")
+        weighted = self.lookup.attach(numbered.select("_row", feature_entries(df)), "weights")
         sums = [F.sum(F.col("value") * F.col("weights")[i]) for i in range(self.functions)]
         scores = weighted.groupBy("_row").agg(F.array(*sums).alias("_scores"))
         zeros = F.array_repeat(F.lit(0.0), self.functions)

@@ -19,6 +19,7 @@ CACHED_VALUES = 1 << 17
 
 Coordinates = tuple[np.ndarray, np.ndarray, np.ndarray]
 AddBatch = Callable[[np.ndarray, pa.RecordBatch, Any], None]
+TotalOf = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
 
 
 def coordinates(slots: pa.Array, values: pa.Array) -> Coordinates:
@@ -27,6 +28,12 @@ def coordinates(slots: pa.Array, values: pa.Array) -> Coordinates:
     return rows, slots.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in consecutive stretches with the given starts and lengths."""
+    shifts = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return shifts + np.arange(len(shifts))
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as an Arrow column with one list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -55,16 +62,25 @@ def accumulate(df: DataFrame, tasks: int, shape: tuple[int, ...], add: AddBatch,
     `add(total, batch, shared)` adds a batch's part in place; `shared` is broadcast for it.
     Callers keep the sizes of `shape` and `shared` within the model limit.
     """
+
+    def total_of(batches: Iterator[pa.RecordBatch], shared: Any) -> np.ndarray:
+        total = np.zeros(shape)
+        for batch in batches:
+            add(total, batch, shared)
+        return total
+
+    return sum_partitions(df, tasks, shape, total_of, shared)
+
+
+def sum_partitions(df: DataFrame, tasks: int, shape: tuple[int, ...], total_of: TotalOf, shared: Any) -> np.ndarray:
+    """`accumulate` for a `total_of(batches, shared)` that needs to see a partition's batches in their order."""
     sent = df.sparkSession.sparkContext.broadcast(shared)
 
     def packed(total: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            add(total, batch, sent.value)
-        yield packed(total)
+        yield packed(total_of(batches, sent.value))
 
     def sum_parts(parts) -> np.ndarray:
         return sum((np.frombuffer(part.as_buffer()) for part in parts), np.zeros(math.prod(shape)))

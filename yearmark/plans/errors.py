@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearmark.features.featurizer import Encoder
 from yearmark.functions.numeric import round_half_up
-from yearmark.functions.sparse import row_entries, vector_entries
+from yearmark.functions.sparse import feature_entries, row_entries
 from yearmark.jobs import job
 from yearmark.models.baselines import GroupMean
 from yearmark.models.trees import Forest
@@ -150,12 +150,12 @@ def forest_error_analysis(
 
 
 def _write_error_study(output: Output, encoder: Encoder, residuals: DataFrame, fitted: DataFrame) -> None:
-    entries = residuals.select("cohort", "year", "error", vector_entries("features"))
+    entries = residuals.select("cohort", "year", "error", feature_entries(residuals))
 
     def write_correlations() -> None:
         fits = materialize(_high_error_fits(encoder, residuals, entries))
         strongest = _strongest(fits)
-        theirs = fitted.select("year", vector_entries("features")).join(F.broadcast(strongest), "slot")
+        theirs = fitted.select("year", feature_entries(fitted)).join(F.broadcast(strongest), "slot")
         trends = line_fits(theirs, RANKED_FEATURE, Target.of(fitted, "year"))
         output.write_all(
             error_correlations=fits.select("block", "item", "correlation"),

@@ -46,7 +46,7 @@ def labelled(papers: DataFrame) -> DataFrame:
     return papers.where(F.col("year").isNotNull()).withColumn("label", F.col("year").cast("double"))
 
 
-def encoded(encoder: Encoder, papers: DataFrame, *keep: str) -> DataFrame:
+def encoded(encoder: Model, papers: DataFrame, *keep: str) -> DataFrame:
     """Labelled papers as features, in an order that makes seeded fits repeatable."""
     rows = encoder.transform(papers).select("paper_id", "year", "label", *keep, "features")
     return rows.sortWithinPartitions("paper_id")

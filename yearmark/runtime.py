@@ -27,7 +27,7 @@ class Limit(Enum):
     SINGLE_TASK_ROWS = ("spark.yearmark.maxSingleTaskRows", 200_000)
     INLINE_ITEMS = ("spark.yearmark.maxInlineItems", 65_536)
     MODEL_VALUES = ("spark.yearmark.maxModelValues", 4_000_000)
-    TREE_NODES = ("spark.yearmark.maxTreeNodes", 30_000_000)
+    TREE_NODES = ("spark.yearmark.maxTreeNodes", 2_000_000)
     CONCURRENT_JOBS = ("spark.yearmark.maxConcurrentJobs", 6)
 
     def __init__(self, setting: str, default: int):
