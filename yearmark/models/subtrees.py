@@ -45,12 +45,13 @@ class Binner:
     def spelled_out(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return keys >> self.bits, self.block.codes[keys & (1 << self.bits) - 1]
 
-    def label_ranges(self, draws: Draws, nodes: int) -> np.ndarray:
-        """Per node, the highest label and the highest negated label; they cancel if all labels are equal."""
-        labels, ranges = self.block.labels[draws.row], np.full((2, nodes), -np.inf)
-        np.maximum.at(ranges[0], draws.node, labels)
-        np.maximum.at(ranges[1], draws.node, -labels)
-        return ranges
+    def two_labels(self, draws: Draws, nodes: int) -> np.ndarray:
+        """Per node, two of its labels, which differ if any do."""
+        labels, pairs = self.block.labels[draws.row], np.empty((2, nodes))
+        pairs[0, draws.node] = labels
+        pairs[1], other = pairs[0], labels != pairs[0][draws.node]
+        pairs[1, draws.node[other]] = labels[other]
+        return pairs
 
 
 class SubtreeGrower(Binner):
@@ -95,4 +96,4 @@ class SubtreeGrower(Binner):
         return frontier.children(splits)[order], draws._replace(node=split + count * to_smaller)
 
     def _is_open(self, frontier: Frontier, draws: Draws) -> np.ndarray:
-        return self.rules.may_split(frontier) & (self.label_ranges(draws, len(frontier)).sum(axis=0) > 0)
+        return self.rules.may_split(frontier) & np.not_equal(*self.two_labels(draws, len(frontier)))

@@ -29,7 +29,7 @@ from yearmark.runtime import Limit, scratch_dir
 # All rows together sum to about this many binary digits, which doubles still hold exactly.
 SUM_BITS = 48
 DRAWS_PER_PART = 1_000_000
-ENTRIES_AT_ONCE = 300_000
+ENTRIES_AT_ONCE = 700_000
 FEWEST_TREES_PER_WAVE = 4
 # For trees no deeper than this, a few more sums are cheaper than moving any row.
 SHALLOW = 4
@@ -164,27 +164,27 @@ class _Grower:
             for row, node, times in self._drawn(block, rows, router):
                 places, local = renumbered(node, len(frontier))
                 draws = Draws(row, local.astype(np.int64), sums[:, row] * times)
-                totals, ranges = draws.totals(len(places)), binner.label_ranges(draws, len(places))
+                totals, labels = draws.totals(len(places)), binner.two_labels(draws, len(places))
                 keys, binned = binner.bins(draws)
                 local, code, binned = self.rules.on_offer(frontier[places], *binner.spelled_out(keys), binned)
                 bins_of = dict(by_address((places[local] * spread + (code >> FEATURE_SHIFT) % spread) % lanes))
                 for lane, copies in by_address((places[:, None] * spread + np.arange(spread)).ravel() % lanes):
                     own, at = copies // spread, bins_of.get(lane, copies[:0])
-                    of_nodes = places[own], totals[:, own], ranges[:, own]
+                    of_nodes = places[own], totals[:, own], labels[:, own]
                     yield lane, (*of_nodes, places[local[at]], code[at], binned[:, at])
 
         def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals, ranges = np.zeros_like(frontier.sums), np.full((2, len(frontier)), -np.inf)
+            totals, low, high = np.zeros_like(frontier.sums), np.full(len(frontier), inf), np.full(len(frontier), -inf)
             waiting, fresh = [(frontier.node[:0], frontier.node[:0], totals[:, :0])], 0
-            for places, sums, extremes, *more in unwrap(batches):
+            for places, sums, labels, *more in unwrap(batches):
                 totals[:, places] += sums
-                ranges[:, places] = np.maximum(ranges[:, places], extremes)
+                low[places], high[places] = np.min([low[places], *labels], 0), np.max([high[places], *labels], 0)
                 waiting.append(more)
                 if (fresh := fresh + len(more[0])) > max(ENTRIES_AT_ONCE, len(waiting[0][0])):
                     waiting, fresh = [_merged(waiting)], 0
             node, code, sums = _merged(waiting)
             summed = replace(frontier, sums=totals)
-            kept = (self.rules.may_split(summed) & (ranges.sum(axis=0) > 0))[node]
+            kept = (self.rules.may_split(summed) & (low < high))[node]
             splits, own = self.rules.best_splits(summed, node[kept], code[kept], sums[:, kept]), totals[COUNT] > 0
             yield wrap(0, (np.flatnonzero(own), totals[:, own], tuple(splits)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yearmark.functions.hashing import row_hash
 from yearmark.functions.sparse import feature_parts
 from yearmark.models.tree_nodes import SparseRows
-from yearmark.models.tree_splits import Coding, changes
+from yearmark.models.tree_splits import COUNT, Coding, changes
 from yearmark.operators.linalg import coordinates, spans
 from yearmark.operators.parcels import PARCELS, unwrap, wrap
 from yearmark.runtime import cached, materialize, tasks_for
@@ -138,8 +138,12 @@ def bootstrap_counts(n: int, ranks: range, seed: Sequence[int]) -> np.ndarray:
 
 def sum_by_key(keys: np.ndarray, owners: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, each with the total of the columns of `sums` that own its occurrences."""
-    bits = sums.shape[1].bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits < 64:
+    bits, highest = sums.shape[1].bit_length(), int(keys.max(initial=0))
+    if highest < 2 * len(keys):
+        totals = [np.bincount(keys, part[owners]) for part in sums.astype(float)]
+        distinct = np.flatnonzero(totals[COUNT] > 0)
+        return distinct, np.array([total[distinct] for total in totals], np.int64)
+    if highest.bit_length() + bits < 64:
         # Sorting numbers is several times faster than finding their order, so each key carries its owner along.
         packed = np.sort(keys << bits | owners)
         keys, owners = packed >> bits, packed & (1 << bits) - 1
