@@ -20,8 +20,9 @@ LEVELS = 63
 # The shares of all postings after which a query tries to prove that it may stop.
 PROOF_AFTER = np.array([0.0, 0.15, 0.3, 0.45, 0.55, 0.65, 0.8, 1.0])
 RESCORED_SHARE = 0.05
-# Scores of vectors within this squared length fit a 64-bit integer.
-MAX_SQUARED_LENGTH = 9.2e18
+LONG = np.iinfo(np.int64)
+# Enough for any sum of products of 64-bit integers.
+WIDE_BYTES = 24
 
 SHARD = (
     "shard bigint, ids array<bigint>, vectors array<array<bigint>>, step double, "
@@ -30,14 +31,12 @@ SHARD = (
 
 
 def to_integers(vector: Column | str, scale: int) -> Column:
-    """floor(scale * x) per component.
+    """floor(scale * x) per component, or the nearest 64-bit integer if it is beyond those.
 
-    The result is null if the vector is null, holds a null or non-finite component,
-    or is so long that its scores could overflow.
+    The result is null only if the vector is null or holds a null or non-finite component.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length <= MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ class ImpactIndex:
         """Index every row's integer vector, with about `shard_values` components to a shard.
 
         Rows with a null key or vector take no part, and a row that is repeated counts once.
-        A shorter vector is read as ending in zeros.
+        A shorter vector is read as ending in zeros. Other columns are ignored, and no rows give no shards.
         """
         groups, n_shards = _deal(rows, key, vector, shard_values, "shard")
         return cls(groups.mapInArrow(_build_shards, SHARD), n_shards)
@@ -60,8 +59,9 @@ class ImpactIndex:
     def search(
         self, queries: DataFrame, key: str, vector: str, k: int, skip_own: bool = False, block_values: int = 1 << 18
     ) -> DataFrame:
-        """Each query's `k` best rows, or all if there are fewer, as (query_id, rank, id, score).
+        """Each query's `k` best rows, or all if there are fewer, as (query_id, rank, id, score, saturated).
 
+        Ranks are exact at any size of score. One beyond 64 bits is `saturated`: shown as the nearest within them.
         Ties go to the smaller id. With `skip_own`, a query does not find the row with its own key.
         Queries travel in blocks of about `block_values` components, and one task meets one block
         and shard at a time. Null and repeated queries are treated as in `build`.
@@ -75,12 +75,26 @@ class ImpactIndex:
                 shard, (ids, vectors) = _Shard(row), _unpack(row["members"])
                 found = [shard.best(v, k, own if skip_own else None) for own, v in zip(ids, vectors)]
                 asked = np.repeat(ids, [len(best) for best, _ in found])
-                yield pa.record_batch([asked, *map(np.concatenate, zip(*found))], ["query_id", "id", "score"])
+                best, scores = map(np.concatenate, zip(*found))
+                yield pa.record_batch([asked, best, *_in_two_widths(scores)], ["query_id", "id", "score", "wide"])
 
         meetings = shards.join(blocks.hint("merge"), ["shard", "block"])
-        found = meetings.mapInArrow(search_shards, "query_id bigint, id bigint, score bigint")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+        found = meetings.mapInArrow(search_shards, "query_id bigint, id bigint, score bigint, wide binary")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("wide"), "id"))
+        saturated = F.col("wide").isNotNull() & ~F.col("wide").isin(_widened(LONG.min), _widened(LONG.max))
+        ranked = found.select("query_id", rank.alias("rank"), "id", "score", saturated.alias("saturated"))
+        return ranked.where(F.col("rank") <= k)
+
+
+def _in_two_widths(scores: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The nearest 64-bit integers and, where those are at an end of their range, the exact scores in sortable bytes."""
+    nearest = scores.clip(LONG.min, LONG.max).astype(np.int64)
+    wide = [None if LONG.min < score < LONG.max else _widened(score) for score in scores.tolist()]
+    return nearest, pa.array(wide, pa.binary())
+
+
+def _widened(score: int) -> bytes:
+    return (score + (1 << 8 * WIDE_BYTES - 1)).to_bytes(WIDE_BYTES)
 
 
 def _deal(rows: DataFrame, key: str, vector: str, values: int, name: str) -> tuple[DataFrame, int]:
@@ -110,7 +124,7 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for row in (row for batch in batches for row in batch.to_struct_array()):
         ids, vectors = _unpack(row["members"])
-        step = max(1.0, np.abs(vectors).max(initial=0) / LEVELS)
+        step = max(1.0, np.abs(vectors, dtype=float).max(initial=0) / LEVELS)
         quantised = np.rint(vectors / step).astype(np.int32)
         holders, dimensions = np.nonzero(quantised)
         segment_of = dimensions * (2 * LEVELS + 1) + quantised[holders, dimensions] + LEVELS
@@ -140,7 +154,7 @@ class _Shard:
         width = self.vectors.shape[1]
         query = np.pad(query[:width], (0, max(0, width - len(query))))
         members = self.possible_members(query, k, np.flatnonzero(self.ids != skipped))
-        scores = self.vectors[members] @ query
+        scores = self._exact_scores(members, query)
         top = np.lexsort((self.ids[members], -scores))[:k]
         return self.ids[members[top]], scores[top]
 
@@ -152,11 +166,11 @@ class _Shard:
         possible score is below the exact scores of the `k` that lead so far.
         """
         few = max(k, int(RESCORED_SHARE * len(members)))
-        impacts = query[self.dimensions] * self.levels * self.step
+        impacts = query[self.dimensions] * (self.levels * self.step)
         order = np.argsort(-np.abs(impacts))[: np.count_nonzero(impacts)]
         next_impact = np.append(np.abs(impacts[order]), 0.0)
         # The factor is a little over a half, which also covers floating-point error.
-        quantising = 0.501 * self.step * np.abs(query).sum()
+        quantising = 0.501 * self.step * np.abs(query, dtype=float).sum()
         work = np.cumsum(self.lengths[order])
         stops = np.searchsorted(work, PROOF_AFTER * work.max(initial=0), side="right")
 
@@ -171,6 +185,11 @@ class _Shard:
             np.add.at(scores, holders, np.repeat(impacts[segments], lengths))
             np.subtract.at(unread, holders, 1)
             so_far = scores[members]
-            entry_score = (self.vectors[members[np.argpartition(so_far, -k)[-k:]]] @ query).min()
+            entry_score = self._exact_scores(members[np.argpartition(so_far, -k)[-k:]], query).min()
             members = members[so_far + unread[members] * next_impact[stop] >= entry_score - quantising]
         return members
+
+    def _exact_scores(self, members: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """In 64 bits where no sum can overflow, and else in Python's unbounded integers."""
+        is_safe = self.step * LEVELS * np.abs(query, dtype=float).sum() < LONG.max / 2
+        return self.vectors[members] @ (query if is_safe else query.astype(object))
