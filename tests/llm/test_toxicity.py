@@ -1,6 +1,8 @@
 """The insults, and the sentences around them, are made up for these tests."""
 
+import math
 import random
+import string
 from functools import cache
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose
-from yearmark.llm import jobs
+from yearmark.llm import jobs, lexicon
 from yearmark.llm.lexicon import Lexicon
 from yearmark.llm.tables import read_corpus_table
 from yearmark.llm.toxicity import Context, ToxicityModel, fit_toxicity
@@ -35,17 +37,17 @@ def distance(a: str, b: str) -> int:
     max_edits=st.integers(0, 2),
 )
 def test_the_automaton_agrees_with_edit_distances(terms, words, max_edits):
-    lexicon = Lexicon(terms, max_edits)
+    automaton = Lexicon(terms, max_edits)
     for word in [*words, *terms, *(term[1:] + "a" for term in terms)]:
         near = sorted((distance(word, t), t) for t in terms if distance(word, t) <= min(max_edits, len(t) // 4))
-        assert lexicon.match(word) == tuple((term, edits) for edits, term in near[:1])
+        assert automaton.match(word) == tuple((term, edits) for edits, term in near[:1])
 
 
 def test_stems_match_any_ending_but_no_misspelling():
-    lexicon = Lexicon(["lummo*", "lummox"])
-    assert lexicon.match("lummox") == (("lummo*", 0), ("lummox", 0))
-    assert lexicon.match("lummoxish") == (("lummo*", 0),)
-    assert lexicon.match("lumoxish") == ()
+    automaton = Lexicon(["lummo*", "lummox"])
+    assert automaton.match("lummox") == (("lummo*", 0), ("lummox", 0))
+    assert automaton.match("lummoxish") == (("lummo*", 0),)
+    assert automaton.match("lumoxish") == ()
 
 
 @pytest.mark.parametrize(
@@ -109,6 +111,41 @@ def test_fitting_finds_the_insults_and_not_their_company(spark, tmp_path):
     assert scores[0] > 0.7 and scores[1] < 0.1 and scores[2] < 0.4
 
 
+def test_a_lexicon_of_any_size_is_learned_whole(spark):
+    draw = random.Random(0)
+    terms = sorted({"".join(draw.choices(string.ascii_lowercase, k=4)) for _ in range(3020)})
+    abusive = [" ".join([term, *prose(0, words)]) for term in terms for words in (1, 2, 3, 4)]
+    texts = abusive + [" ".join(prose(0, 4) + prose(n, 60)) for n in range(3000)]
+    marks = local_frame(spark, [(n, int(n < len(abusive))) for n in range(len(texts))], "doc_id bigint, toxic int")
+    model = fit_toxicity(corpus(spark, enumerate(texts)), marks)
+    assert len(terms) > 3000 and {cue.rstrip("~") for cue, _ in model.strengths} == set(terms)
+
+
+def test_forgetting_states_changes_no_match(monkeypatch):
+    words = ["nitwit", "nitwt", "lumomx", "other", "clodpoles"] * 2
+    expected = list(map(Lexicon(INSULTS).match, words))
+    monkeypatch.setattr(lexicon, "REMEMBERED_POSITIONS", 0)
+    assert list(map(Lexicon(INSULTS).match, words)) == expected
+
+
+def test_scores_of_whole_texts_equal_checking_every_word_against_every_term(spark):
+    draw = random.Random(1)
+    strengths = {cue: draw.random() for term in INSULTS for cue in (term, f"{term}~")}
+
+    def garbled(word: str) -> str:
+        at = draw.randrange(len(word))
+        return word[:at] + draw.choice(["", "x", word[at], word[at] * 2]) + word[at + 1 :]
+
+    def strength(word: str) -> float:
+        edits, term = min((distance(word, term), term) for term in INSULTS)
+        return strengths.get(term + "~" * edits, 0.0)
+
+    texts = [prose(n, 5) + [garbled(garbled(term)) for term in draw.choices(INSULTS, k=n % 5)] for n in range(100)]
+    model = ToxicityModel(list(strengths.items()), base_rate=0.02)
+    rows = model.transform(corpus(spark, enumerate(map(", ".join, texts)))).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == approx([1 - 0.98 * math.prod(1 - strength(w) for w in set(t)) for t in texts])
+
+
 def test_without_labels_only_known_terms_count(spark):
     model = fit_toxicity(corpus(spark, []), local_frame(spark, [], "doc_id bigint, toxic int"), known_terms=["Nitwit"])
     assert [cue for cue, _ in model.strengths] == ["nitwit", "nitwit~"] and model.base_rate < 0.1

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 
 STEM_MARK = "*"
 LETTERS_PER_EDIT = 4
+# Once the remembered states hold this many positions they are forgotten, and built again as words need them.
+REMEMBERED_POSITIONS = 1_000_000
 
 # A trie node, the edits so far, and the letter still owed if two letters are being swapped.
 Position = tuple[int, int, str]
@@ -35,12 +37,12 @@ class Lexicon:
                 tolerated = min(max_edits, len(term) // LETTERS_PER_EDIT)
                 self._words[self._insert(term, tolerated)] = term, tolerated
         self._alphabet = {letter for children in self._children for letter in children}
-        self._states: dict[tuple, _State] = {}
-        self._dead = self._state([], frozenset())
-        self._start = self._state([(0, 0, "")], frozenset())
+        self._forget_states()
 
     def match(self, word: str) -> tuple[tuple[str, int], ...]:
         """(term, edits) for the terms that the word spells exactly, or else for the nearest one."""
+        if self._remembered > REMEMBERED_POSITIONS:
+            self._forget_states()
         state, dead = self._start, self._dead
         for letter in word:
             state = state.moves.get(letter) or self._move(state, letter)
@@ -48,6 +50,12 @@ class Lexicon:
                 break
         return state.matches
 
+    def _forget_states(self) -> None:
+        self._states: dict[tuple, _State] = {}
+        self._remembered = 0
+        self._dead = self._state([], frozenset())
+        self._start = self._state([(0, 0, "")], frozenset())
+
     def _insert(self, letters: str, tolerated: int) -> int:
         path = [0]
         for letter in letters:
@@ -94,6 +102,7 @@ class Lexicon:
         key = frozenset(positions), stems
         if key not in self._states:
             self._states[key] = _State(*key, self._accepted(*key))
+            self._remembered += len(positions)
         return self._states[key]
 
     def _accepted(self, positions: Iterable[Position], stems: Iterable[str]) -> tuple[tuple[str, int], ...]:

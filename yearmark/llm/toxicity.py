@@ -101,7 +101,10 @@ class ToxicityModel(Stage, Model):
     text: str = "text"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Add `score` and the `matches` behind it, replacing columns of those names. Rows are scored one by one."""
+        """Add `score` and the `matches` behind it, replacing columns of those names.
+
+        Rows are scored one by one and texts of any length whole, so repeated rows stay and no rows give none.
+        """
         scored = self._scored(dataset)
         return dataset.withColumns({"score": scored["score"], "matches": scored["matches"]})
 
@@ -157,14 +160,13 @@ def fit_toxicity(
     label: str = "toxic",
     known_terms: Sequence[str] = (),
     max_examples: int = 30_000,
-    max_candidates: int = 2_000,
     max_edits: int = 1,
     context: Context = Context(),
 ) -> ToxicityModel:
     """Learn a lexicon and the strengths of its cues from the documents that `labels` marks 0 or 1.
 
-    At most `max_examples` labelled rows are used, drawn by a hash of their key, and the
-    `max_candidates` most telling words and stems compete for the lexicon. `known_terms` join it
+    At most `max_examples` labelled rows are used, drawn by a hash of their key, and all
+    their words and stems that lean toxic compete for the lexicon. `known_terms` join it
     in any case. Rows with a null key or label teach nothing, and copies of a text count once.
     Without toxic examples only the known terms are matched.
     """
@@ -178,7 +180,7 @@ def fit_toxicity(
     )
     terms = {term.lower() for term in known_terms}
     if size["toxic"] and size["toxic"] < size["all"]:
-        is_sure = _candidates(examples, size["toxic"] / size["all"], size["all"], max_candidates)
+        is_sure = _candidates(examples, size["toxic"] / size["all"], size["all"])
         # Words that merely keep company with abuse also lean toxic, but the real terms explain them away.
         fit = _fit_noisy_or(_cues_used(examples, list(is_sure), 0, context), list(is_sure), SELECTION_PRIOR)
         needed = (fit.explained >= MIN_EXPLAINED_EXAMPLES) & (fit.strengths >= MIN_STRENGTH)
@@ -190,8 +192,8 @@ def fit_toxicity(
     return ToxicityModel(strengths, fit.base_rate, max_edits, context, text)
 
 
-def _candidates(examples: DataFrame, toxic_share: float, n_bytes: int, limit: int) -> dict[str, bool]:
-    """The words and stems that lean toxic most clearly, and whether each is beyond doubt.
+def _candidates(examples: DataFrame, toxic_share: float, n_bytes: int) -> dict[str, bool]:
+    """The words and stems that clearly lean toxic, and whether each is beyond doubt.
 
     That takes more toxic witnesses than chance would give any of the sample's many rare words.
     Texts of about one length count as one witness, as they may be near copies.
@@ -210,9 +212,9 @@ def _candidates(examples: DataFrame, toxic_share: float, n_bytes: int, limit: in
     evidence = F.col("n") * (precision * F.log(precision / toxic_share) + harmless_part)
     by_chance = F.pow(F.lit(toxic_share), "witnesses") * (n_bytes / BYTES_PER_RARE_WORD)
     leaning = counts.where((F.col("toxic") >= MIN_TOXIC_USES) & (precision >= max(MIN_PRECISION, toxic_share)))
-    best = leaning.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(limit)
+    clear = leaning.where(evidence >= MIN_EVIDENCE)
     sure = (precision >= SURE_PRECISION) & (by_chance < 1)
-    found = {row.term: row for row in best.select("term", "toxic", sure.alias("sure")).collect()}
+    found = {row.term: row for row in clear.select("term", "toxic", sure.alias("sure")).collect()}
 
     # A stem that has no more toxic uses than one of its words would only add false matches.
     stem_of = {term: term[:STEM_LETTERS] + STEM_MARK for term in found if not term.endswith(STEM_MARK)}
