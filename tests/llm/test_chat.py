@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import LONG_TEXT, corpus
-from tests.support import count_in_plan
-from yearmark.llm.chat import MARKER_TOKENS, Budget, format_windows, loss_text, parse_turns
+from tests.support import assert_same_rows, count_in_plan, query
+from yearmark.llm.chat import MARKER_TOKENS, Budget, format_windows
+from yearmark.llm.chat_template import loss_text, parse_turns
+from yearmark.llm.jobs import conversation_digests
+from yearmark.llm.jobs_sql import CONVERSATION_DIGESTS_SQL
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 BUDGET = Budget(tokens=60, history=20, windows_per_block=3)
@@ -53,14 +56,53 @@ def test_windows_keep_the_system_turn_and_the_budget(long_talk):
 
 def test_windows_repeat_as_much_history_as_fits_and_are_filled_greedily(long_talk):
     said, windows = long_talk
-    block = BUDGET.tokens * BUDGET.windows_per_block
     for previous, window in pairwise(windows):
         first = said.index(tuple(window.turns[window.n_repeated]))
         allowed = max(0, min(BUDGET.history, BUDGET.tokens - tokens([said[0], said[first]])))
         start = min(n for n in range(1, first + 1) if tokens(said[n:first]) <= allowed)
         assert list(map(tuple, window.turns[1 : window.n_repeated])) == said[start:first]
-        if previous.offset // block == window.offset // block:
-            assert previous.n_tokens + tokens([said[first]]) > BUDGET.tokens
+        assert previous.n_tokens + tokens([said[first]]) > BUDGET.tokens
+
+
+def greedy_windows(said: list[tuple], budget: Budget) -> list[list[tuple]]:
+    system = said[: said[0][0] == "system"]
+    others, room, windows = said[len(system) :], max(budget.tokens - tokens(system), tokens(system)), [[]]
+    for place, turn in enumerate(others):
+        if windows[-1] and tokens([*windows[-1], turn]) > room:
+            history = others[:place]
+            while history and tokens(history) > min(budget.history, room - tokens([turn])):
+                history = history[1:]
+            windows.append(history)
+        windows[-1].append(turn)
+    return [system + window for window in windows]
+
+
+@pytest.mark.parametrize("windows_per_block", [1, 4])
+def test_windows_equal_a_plain_greedy_packer_across_block_edges(spark, windows_per_block):
+    draw, talks = random.Random(windows_per_block), {}
+    for key, opening in enumerate([None, None, 1, 20, 26, 27, 56, 300] * 3):
+        sizes = draw.choices([0, 0, 2, 5, 9, 30, 70, 400], [9, 9, 9, 9, 5, 2, 1, 1], k=draw.choice([1, 8, 150]))
+        talks[key] = [("system", "s " * (opening or 0))] * bool(opening)
+        talks[key] += [(("user", "assistant", "system")[n % 3], f"t{n}" + " w" * size) for n, size in enumerate(sizes)]
+    rows = [(key, 50 * n, *turn) for key, said in talks.items() for n, turn in enumerate(said)]
+    budget = Budget(60, 20, windows_per_block)
+    found = read_back(spark, rows, budget)
+    for key, said in talks.items():
+        assert [list(map(tuple, window.turns)) for window in found[key]] == greedy_windows(said, budget)
+        assert [w.offset for w in found[key]] == [tokens(new_turns(found[key][:n])) for n in range(len(found[key]))]
+
+
+def test_a_system_turn_over_the_budget_leaves_answers_their_questions(spark):
+    said = [("system", "rule " * 2000)] + [(("user", "assistant")[n % 2], f"line {n}") for n in range(1000)]
+    windows = read_back(spark, [(1, n, *turn) for n, turn in enumerate(said)], Budget())[1]
+    assert new_turns(windows) == said and sum(window.n_tokens for window in windows) < 2 * tokens(said)
+    assert all(window.n_repeated > 1 for window in windows[1:])
+
+
+def test_the_supplied_conversations_read_back_as_they_were(spark, folders):
+    digests = conversation_digests(spark, folders["sf0.01"], budget=Budget(200, 90, 1))
+    found = digests.drop("formatted_chars", "n_windows").toArrow().to_pylist()
+    assert_same_rows(found, query(folders["sf0.01"], CONVERSATION_DIGESTS_SQL))
 
 
 def test_the_template_and_its_mask(spark):

@@ -1,12 +1,14 @@
 """The texts, and the edits that damage them, are made up for these tests."""
 
 import zlib
-from itertools import count, pairwise
+from itertools import combinations, count, pairwise
 
 import pytest
 
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose
-from yearmark.llm.fingerprints import MAX_PIECES, SYMBOLS, add_fingerprints, fingerprint, likeness
+from tests.support import tuples
+from yearmark.llm.fingerprints import FEW_PIECES, MAX_PIECES, SYMBOLS, add_fingerprints, fingerprint, likeness
+from yearmark.llm.neighbours import with_next_text
 from yearmark.runtime import local_frame
 
 
@@ -16,20 +18,42 @@ def byte_by_byte(data: bytes) -> str:
         window = (window << 8 | byte) % 2**64
         hashes.append(window * 0x9E3779B97F4A7C15 % 2**64)
 
-    def signature(block: int) -> str:
+    def pieces(block: int) -> list[int]:
         cuts = [0, *(at for at, value in enumerate(hashes, 1) if value < 2**64 // block), len(data)]
-        return "".join(SYMBOLS[zlib.crc32(data[a:b]) % 64] for a, b in pairwise(cuts) if data)
+        return [zlib.crc32(data[a:b]) for a, b in pairwise(cuts) if data]
+
+    def signature(block: int) -> str:
+        own = pieces(block)
+        kept = sorted(range(len(own)), key=lambda at: (own[:at].count(own[at]), own[at]))[:MAX_PIECES]
+        return "".join(SYMBOLS[own[at] % 64] for at in sorted(kept))
 
-    block = next(4 << n for n in count() if len(signature(4 << n)) <= MAX_PIECES)
+    block = next(4 << n for n in count() if len(pieces(4 << n)) <= MAX_PIECES)
+    block = max(4, block // 2) if len(pieces(block)) < FEW_PIECES else block
     return f"{block}:{signature(block)}:{signature(2 * block)}:{signature(4 * block)}:{zlib.crc32(data):08x}"
 
 
+def plain_likeness(left: str, right: str) -> float:
+    ours, theirs = ({int(f.split(":")[0]) << n: f.split(":")[n + 1] for n in range(3)} for f in (left, right))
+    if left == right or not ours.keys() & theirs:
+        return float(left == right)
+    a, b = (own[min(ours.keys() & theirs)] for own in (ours, theirs))
+    edits = list(range(len(b) + 1))
+    for row, symbol in enumerate(a, 1):
+        above, edits = edits, [row]
+        for column, other in enumerate(b):
+            edits.append(min(above[column] + (symbol != other), above[column + 1] + 1, edits[-1] + 1))
+    return (max(len(a), len(b)) - edits[-1]) / max(len(a), len(b), 8)
+
+
 def compare(spark, pairs) -> list[float]:
     prints = [[text if text is None else fingerprint(text.encode()) for text in pair] for pair in pairs]
     return [row[0] for row in local_frame(spark, prints, "a string, b string").select(likeness("a", "b")).collect()]
 
 
-@pytest.mark.parametrize("text", ["", "a", "short text", "\0" * 999, "ab" * 999, LONG_TEXT], ids=len)
+TEXTS = ["", "a", "short text", "\0" * 999, "ab" * 999, "one of many lines\n" * 400, LONG_TEXT]
+
+
+@pytest.mark.parametrize("text", TEXTS, ids=len)
 def test_fingerprints_equal_rolling_byte_by_byte(text):
     assert fingerprint(text.encode()) == byte_by_byte(text.encode())
 
@@ -53,3 +77,23 @@ def test_every_odd_row_gets_the_fingerprint_of_its_text(spark):
     rows = add_fingerprints(corpus(spark, ODD_ROWS)).collect()
     assert [row.fingerprint for row in rows] == [fingerprint((text or "").encode()) for _, text in ODD_ROWS]
     assert add_fingerprints(corpus(spark, [])).collect() == []
+
+
+def test_likeness_equals_a_plain_edit_distance(spark):
+    texts = [" ".join(prose(1, size) + prose(size, size // 3)) for size in (0, 1, 3, 40, 90, 170, 400, 900, 4000)]
+    pairs = list(combinations(texts + TEXTS[:-1], 2))
+    assert compare(spark, pairs) == [plain_likeness(*(fingerprint(text.encode()) for text in pair)) for pair in pairs]
+
+
+def test_repeated_lines_stay_alike_after_one_inserted_character(spark):
+    texts = [(" ".join(prose(n, 3 + n % 9)) + "\n") * (60 + 40 * n) for n in range(60)]
+    assert min(compare(spark, [(text, f"{text[:777]}#{text[777:]}") for text in texts])) > 0.8
+    assert max(compare(spark, pairwise(texts))) < 0.6
+
+
+def test_every_text_meets_the_next_and_the_last_meets_the_first(spark):
+    rows = [*ODD_ROWS, *((n * n, str(n)) for n in range(3, 400))]
+    rows.remove(next(row for row in rows if row[0] == -(2**63)))
+    ordered = sorted(((key, text or "") for key, text in rows), key=lambda row: (row[0] is not None, row))
+    expected = [(*row, following[1]) for row, following in zip(ordered, ordered[1:] + ordered[:1])]
+    assert tuples(with_next_text(corpus(spark, rows))) == expected and tuples(with_next_text(corpus(spark, []))) == []

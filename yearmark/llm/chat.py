@@ -1,9 +1,8 @@
-r"""Formatting conversations as training windows within a token budget, in Spark SQL alone.
+"""Formatting conversations as training windows within a token budget, in Spark SQL alone.
 
-A turn is written as `### role:`, a line break, its text and `</turn>` with another line break.
-Inside roles and texts, a backslash goes before each backslash, before a `#` that follows a `#`,
-and before the slash of `</turn>`; in roles also before a line break. So no text can pose as a
-marker, and dropping those backslashes restores it.
+Windows are filled greedily, by prefix sums of the turns' tokens. A long conversation is packed in
+blocks by many tasks. Each block learns which window is open at its start from a pass over the token
+counts alone, so the size of the blocks never changes a window.
 """
 
 from collections.abc import Sequence
@@ -13,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearmark.functions.lists import let
+from yearmark.llm.chat_template import CLOSE, turn_header, write_turn
 
-OPEN, AFTER_ROLE, CLOSE = "### ", ":\n", "</turn>\n"
 MARKER_TOKENS = 4
 TURNS_PER_SEGMENT = 4096
+# What decides about windows, without the texts.
+COUNTS = ("start", "tokens", "room", "own")
 
-_ESCAPED = r"\\|#(?<=##)|/(?<=</)(?=turn>)"
 _ROUGH_TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 
 
@@ -26,7 +26,7 @@ _ROUGH_TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 class Budget:
     """A window holds at most `tokens`, of which at most `history` repeat the turns before it.
 
-    A long conversation is packed in independent blocks of about `windows_per_block` windows.
+    A long conversation is packed in blocks of about `windows_per_block` windows.
     """
 
     tokens: int = 1024
@@ -54,7 +54,9 @@ def format_windows(
     Every window begins with the conversation's opening system turn, if it has one, and repeats as
     many earlier turns as the budget's history allows. A turn of the `targets` roles is under the
     loss only in the window that introduces it. A turn too long for the budget is never cut: it
-    gets a window to itself, whose `n_tokens` shows the excess.
+    gets a window to itself, whose `n_tokens` shows the excess. Other turns always have as much
+    room as the system turn takes, so one of over half the budget stretches the windows to twice
+    its length. With the default budget, the output is at most seven times as long as the input.
 
     `tokens` may name a column of exact token counts per text; otherwise words and symbols are
     counted. A null role or text is empty, and a null key is a conversation like any other. Turns
@@ -74,129 +76,151 @@ def format_windows(
         body.alias("text"),
         (F.greatest(counted, F.lit(0)).cast("long") + MARKER_TOKENS).alias("tokens"),
     )
-    blocks = _gather_blocks(_with_prefix_sums(rows), budget, targets)
-    windows = blocks.select("conversation", F.inline(_pack(F.col("turns"), F.col("block_start"), budget)))
-    held = F.col("turns")
+    blocks = _gather_blocks(_deal_to_blocks(_with_prefix_sums(rows), budget), budget, targets)
+    windows = blocks.select("conversation", F.inline(_pack(F.col("turns"), F.col("open"), budget)))
+    held, first_new = F.col("turns"), F.col("first_new")
     return windows.select(
         F.col("conversation.id").alias(key),
-        "offset",
+        (first_new - F.least(held[0]["start"], F.lit(0))).alias("offset"),
         F.array_join(held["written"], "").alias("text"),
         F.aggregate(held["tokens"], F.lit(0).cast("long"), lambda total, n: total + n).alias("n_tokens"),
-        F.size(F.filter(held, lambda t: t["start"] < F.col("offset"))).alias("n_repeated"),
-        _loss_spans(held, F.col("offset")).alias("loss_spans"),
+        F.size(F.filter(held, lambda t: t["start"] < first_new)).alias("n_repeated"),
+        _loss_spans(held, first_new).alias("loss_spans"),
         held[0]["total"].alias("conversation_tokens"),
     )
 
 
-def parse_turns(window: Column | str) -> Column:
-    """The (role, text) pairs that a window's text was written from."""
-    written = F.filter(F.split(window, CLOSE), lambda part: part != "")
-
-    def read(halves: Column) -> Column:
-        role = F.substr(halves[0], F.lit(len(OPEN) + 1))
-        return F.struct(_unescape(role).alias("role"), _unescape(halves[1]).alias("text"))
-
-    return F.transform(written, lambda part: let(F.split(part, AFTER_ROLE, 2), read))
-
-
-def loss_text(window: Column, spans: Column) -> Column:
-    """The original text under a window's loss mask."""
-    parts = F.transform(spans, lambda span: _unescape(window.substr(span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(parts, "")
-
-
-def _escape(text: Column | str, pattern: str = _ESCAPED) -> Column:
-    return F.regexp_replace(text, pattern, r"\\$0")
-
-
-def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
-
-
 def _with_prefix_sums(rows: DataFrame) -> DataFrame:
-    """Add `start`, the conversation's tokens before each turn, and its `total`.
+    """Add a conversation's `total` tokens, those of its opening `system` turn, and each turn's `start` after that.
 
-    Turns are summed in segments of their numbers, so an endless conversation spreads over many tasks.
+    So only the opening system turn starts below 0. Turns are summed in segments of their numbers,
+    so that an endless conversation spreads over many tasks.
     """
 
     def sum_before(partition: Sequence[str], *order: str) -> Column:
         so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("tokens").over(so_far) - F.col("tokens")
 
-    keys = ["conversation", "segment"]
+    keys, whole = ["conversation", "segment"], Window.partitionBy("conversation")
     rows = rows.withColumn("segment", F.coalesce(F.expr(f"turn div {TURNS_PER_SEGMENT}"), F.lit(2**62)))
-    segments = rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
-    total = F.sum("tokens").over(Window.partitionBy("conversation"))
-    carried = segments.select(*keys, sum_before(["conversation"], "segment").alias("carried"), total.alias("total"))
-    start = F.col("carried") + sum_before(keys, "turn", "role", "text", "tokens")
+    if_system = F.when(F.col("role") == "system", F.struct("text", "tokens")).alias("system")
+    opening = F.min(F.struct("segment", "turn", "role", if_system)).alias("opening")
+    system = F.coalesce(F.min("opening").over(whole)["system"]["tokens"], F.lit(0))
+    carried = (
+        rows.groupBy(*keys)
+        .agg(F.sum("tokens").alias("tokens"), opening)
+        .select(*keys, sum_before(["conversation"], "segment"), F.sum("tokens").over(whole), system)
+        .toDF(*keys, "carried", "total", "system")
+    )
+    start = F.col("carried") + sum_before(keys, "turn", "role", "text", "tokens") - F.col("system")
     return rows.join(carried.hint("merge"), keys).withColumn("start", start)
 
 
-def _gather_blocks(rows: DataFrame, budget: Budget, targets: Sequence[str]) -> DataFrame:
-    """Per block, the written turns that start in it, after the system turn and the history it may need.
+def _deal_to_blocks(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Send each turn to its `own` block and to those whose windows may hold it, and add the windows' `room`."""
+    start, room = F.col("start"), F.greatest(budget.tokens - F.col("system"), "system")
+
+    def block_at(position: Column) -> Column:
+        return F.call_function("div", F.greatest(position, F.lit(0)), room * budget.windows_per_block)
+
+    last = block_at(F.col("total") - F.col("system") - 1)
+    earliest = block_at(F.least(start, start + F.col("tokens") - room))
+    latest = F.when(start < 0, last).otherwise(F.least(block_at(start + budget.history), last))
+    dealt = rows.withColumn("block", F.explode(F.sequence(earliest, latest)))
+    return dealt.withColumns({"room": room, "own": F.col("block") == block_at(start), "is_long": last > 0})
+
+
+def _gather_blocks(dealt: DataFrame, budget: Budget, targets: Sequence[str]) -> DataFrame:
+    """Per block its written `turns`, and where the window begins that is `open` at its start.
 
     A block is gathered in the task of the segment with its number. So an ordinary conversation,
     which is all of segment 0 and block 0, is not shuffled a second time.
     """
-    size = budget.tokens * budget.windows_per_block
-    start, own, last = F.col("start"), F.expr(f"start div {size}"), F.expr(f"(total - 1) div {size}")
-    pinned = (start == 0) & (F.col("role") == "system")
-    reach = F.when(pinned, last).otherwise(F.least(F.expr(f"(start + {budget.history}) div {size}"), last))
-    header = F.concat(F.lit(OPEN), _escape("role", _ESCAPED + r"|\n"), F.lit(AFTER_ROLE))
     entry = F.struct(
-        "start",
-        "tokens",
+        *COUNTS,
         "total",
-        pinned.alias("pinned"),
         F.col("role").isin(list(targets)).alias("target"),
-        F.length(header).alias("header_length"),
-        F.concat(header, _escape("text"), F.lit(CLOSE)).alias("written"),
+        F.length(turn_header("role")).alias("header_length"),
+        write_turn("role", "text").alias("written"),
     )
-    dealt = rows.withColumn("block", F.explode(F.sequence(own, reach)))
 
     def gather(part: DataFrame, number: str, name: str) -> DataFrame:
         return part.groupBy("conversation", F.col(number).alias("block")).agg(F.collect_list(entry).alias(name))
 
+    keys = ["conversation", "block"]
     staying = gather(dealt.where("block = segment"), "segment", "staying")
     moving = gather(dealt.where("block <> segment"), "block", "moving")
-    return staying.join(moving, ["conversation", "block"], "full").select(
-        "conversation",
-        (F.col("block") * size).alias("block_start"),
-        F.sort_array(F.flatten(F.array_compact(F.array("staying", "moving")))).alias("turns"),
-    )
+    blocks = staying.join(moving.join(_open_windows(dealt.where("is_long"), budget), keys, "full"), keys, "full")
+    return blocks.withColumn("turns", F.sort_array(F.flatten(F.array_compact(F.array("staying", "moving")))))
+
+
+def _open_windows(dealt: DataFrame, budget: Budget) -> DataFrame:
+    """For each block, where the window begins that the blocks before it leave `open`.
+
+    Only a block's first few turns could start its first window. It works out which window
+    each of them would leave open at its end, and those short lists are then followed in order.
+    """
+
+    def outcomes(own: Column) -> Column:
+        def left_open(first: Column) -> Column:
+            return F.aggregate(own, first["begin"], lambda at, t: F.when(_fits(t, at), at).otherwise(t["begin"]))
+
+        possible = F.filter(own, lambda turn: turn["start"] <= own[0]["start"] + turn["room"])
+        return F.transform(possible, lambda first: first.withField("left_open", left_open(first)))
+
+    def follow(opens: Column, block: Column) -> Column:
+        open_ = F.element_at(opens, -1)
+        first = F.get(F.filter(block["outcomes"], lambda turn: ~_fits(turn, open_)), 0)
+        return F.concat(opens, F.array(F.coalesce(first["left_open"], open_)))
+
+    counts = F.sort_array(F.collect_list(F.struct(*COUNTS))).alias("turns")
+    blocks = dealt.groupBy("conversation", "block").agg(counts)
+    blocks = blocks.withColumn("outcomes", let(_own_turns(F.col("turns"), budget), outcomes))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "outcomes")))
+    chains = blocks.groupBy("conversation").agg(in_order.alias("all"))
+    opens = F.aggregate("all", F.array(F.lit(None).cast("long")), follow).alias("open")
+    return chains.select("conversation", F.inline(F.arrays_zip(F.col("all.block").alias("block"), opens))).dropna()
+
+
+def _own_turns(turns: Column, budget: Budget) -> Column:
+    """A block's own turns, each with where its history would `begin` if it opened a window."""
+    most_turns = budget.history // MARKER_TOKENS
+
+    def with_begin(turn: Column, place: Column) -> Column:
+        history = F.greatest(F.least(F.lit(budget.history), turn["room"] - turn["tokens"]), F.lit(0))
+        nearby = F.slice(turns, F.greatest(place - most_turns, F.lit(0)) + 1, most_turns + 1)
+        earliest = F.filter(nearby, lambda other: other["start"] >= turn["start"] - history)[0]["start"]
+        return F.struct(*[turn[name].alias(name) for name in COUNTS], F.greatest(earliest, F.lit(0)).alias("begin"))
+
+    return F.filter(F.transform(turns, with_begin), lambda turn: turn["own"])
 
 
-def _pack(turns: Column, block_start: Column, budget: Budget) -> Column:
-    """A block's windows as (offset, turns). Each takes new turns for as long as their prefix sums fit."""
+def _fits(turn: Column, begin: Column) -> Column:
+    """Whether a window from `begin`, if there is one, has room for a turn. The first always joins the system turn."""
+    return begin.isNotNull() & ((turn["start"] + turn["tokens"] - begin <= turn["room"]) | (turn["start"] == begin))
 
-    def cuts(system_tokens: Column) -> Column:
-        room = budget.tokens - system_tokens
 
-        def place(opened: Column, turn: Column) -> Column:
-            begin = F.try_element_at(opened, F.lit(-1))["begin"]
-            fits = (turn["start"] + turn["tokens"] - begin <= room) | (turn["start"] == begin)
-            history = F.greatest(F.least(F.lit(budget.history), room - turn["tokens"]), F.lit(0))
-            earliest = F.array_min(F.filter(turns["start"], lambda start: start >= turn["start"] - history))
-            cut = F.struct(turn["start"].alias("offset"), F.greatest(earliest, system_tokens).alias("begin"))
-            return F.when(fits, opened).otherwise(F.concat(opened, F.array(cut)))
+def _pack(turns: Column, open_: Column, budget: Budget) -> Column:
+    """The windows that a block's own turns open, as (first_new, turns)."""
 
-        new_turns = F.filter(turns, lambda turn: turn["start"] >= block_start)
-        return F.aggregate(new_turns, F.array().cast("array<struct<offset:long,begin:long>>"), place)
+    def place(opened: Column, turn: Column) -> Column:
+        cut = F.struct(turn["start"].alias("first_new"), turn["begin"].alias("begin"))
+        current = F.coalesce(F.try_element_at(opened, F.lit(-1))["begin"], open_)
+        return F.when(_fits(turn, current), opened).otherwise(F.concat(opened, F.array(cut)))
 
-    def window(cut: Column, following: Column) -> Column:
-        stop = F.coalesce(following["offset"], F.lit(2**62))
-        held = F.filter(turns, lambda t: t["pinned"] | ((t["start"] >= cut["begin"]) & (t["start"] < stop)))
-        return F.struct(cut["offset"].alias("offset"), held.alias("turns"))
+    def window(cut: Column) -> Column:
+        held = F.filter(turns, lambda t: (t["start"] < 0) | ((t["start"] >= cut["begin"]) & _fits(t, cut["begin"])))
+        return F.struct(cut["first_new"].alias("first_new"), held.alias("turns"))
 
-    system_tokens = F.when(turns[0]["pinned"], turns[0]["tokens"]).otherwise(0)
-    return let(let(system_tokens, cuts), lambda all_: F.transform(all_, lambda cut, i: window(cut, F.get(all_, i + 1))))
+    none = F.array().cast("array<struct<first_new:long,begin:long>>")
+    return F.transform(F.aggregate(_own_turns(turns, budget), none, place), window)
 
 
-def _loss_spans(turns: Column, offset: Column) -> Column:
+def _loss_spans(turns: Column, first_new: Column) -> Column:
     def add(state: Column, turn: Column) -> Column:
         end = state["length"] + F.length(turn["written"])
         span = F.struct((state["length"] + turn["header_length"]).alias("start"), (end - len(CLOSE)).alias("end"))
-        learned = turn["target"] & (turn["start"] >= offset)
+        learned = turn["target"] & (turn["start"] >= first_new)
         spans = F.when(learned, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("length"), spans.alias("spans"))
 

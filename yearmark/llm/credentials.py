@@ -76,7 +76,7 @@ def find_credentials(
     A finding has its kind and role, its `start`, `value_start` and exclusive `end` in code points
     from 0, and the roles of the complementary parts `linked` to it within `reach` code points.
     Null and empty texts have no findings. Rows with null or repeated keys each get the findings
-    of their own text. Other columns are ignored.
+    of their own text, which is read whole at any length. Other columns are ignored, and no rows give none.
     """
     rows = _identified(docs, key, text)
     found = _link(_parts(rows.where(_is_suspect(F.col("text"), rules)), rules), rules, reach)

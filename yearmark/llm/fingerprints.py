@@ -7,6 +7,9 @@ and an edit changes only the symbols of the pieces that it touches.
 A fingerprint reads `block:fine:medium:coarse:checksum`. The three signatures cover the whole text
 with pieces of about one, two and four times `block` bytes, so that texts of rather different
 lengths still have a block size in common.
+
+A repetitive text has few distinct rolling hashes, so one doubling of the block size can take it from
+too many pieces to almost none. It then keeps the smaller size, and its signatures leave out repeats.
 """
 
 import string
@@ -25,6 +28,7 @@ SYMBOLS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 WINDOW = 8
 MIN_BLOCK = 4
 MAX_PIECES = 128
+FEW_PIECES = 32
 SIGNATURES = 3
 # Signatures shorter than this agree by chance too often to earn a full score.
 TELLING_PIECES = 8
@@ -33,24 +37,46 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(data: bytes) -> str:
-    """The fingerprint at the smallest block size that cuts `data` into at most `MAX_PIECES` pieces."""
+    """The fingerprint at the smallest block size that cuts `data` into at most `MAX_PIECES` pieces.
+
+    If that leaves fewer than `FEW_PIECES`, it is at half that size.
+    """
     block, ends, hashes = MIN_BLOCK, np.empty(0, np.intp), np.empty(0, np.uint64)
     for start in range(0, len(data), SLAB_BYTES):
-        rolled = _rolling_hashes(data, start, min(start + SLAB_BYTES, len(data) - 1))
-        triggers = np.flatnonzero(rolled < 2**64 // block)
-        ends, hashes = np.append(ends, start + triggers + 1), np.append(hashes, rolled[triggers])
+        ends, hashes = map(np.append, (ends, hashes), _triggers(data, start, block))
         while len(ends) >= MAX_PIECES:
             block *= 2
             still = hashes < 2**64 // block
             ends, hashes = ends[still], hashes[still]
+    if block > MIN_BLOCK and len(ends) + 1 < FEW_PIECES:
+        block //= 2
+        slabs = [_triggers(data, start, block) for start in range(0, len(data), SLAB_BYTES)]
+        ends, hashes = map(np.concatenate, zip(*slabs))
 
     def signature(size: int) -> str:
         cuts, view = [0, *ends[hashes < 2**64 // size].tolist(), len(data)], memoryview(data)
-        return "".join([SYMBOLS[zlib.crc32(view[a:b]) % len(SYMBOLS)] for a, b in pairwise(cuts) if a < b])
+        pieces = [zlib.crc32(view[a:b]) for a, b in pairwise(cuts) if a < b]
+        return "".join([SYMBOLS[piece % len(SYMBOLS)] for piece in _without_repeats(pieces)])
 
     return ":".join([str(block), *(signature(block << n) for n in range(SIGNATURES)), f"{zlib.crc32(data):08x}"])
 
 
+def _without_repeats(pieces: list[int]) -> list[int]:
+    """At most `MAX_PIECES` in their order: first occurrences before second ones and so on, and then by lowest hash."""
+    if len(pieces) <= MAX_PIECES:
+        return pieces
+    order, ascending = np.argsort(pieces, kind="stable"), np.sort(pieces)
+    occurrence = np.arange(len(pieces)) - np.searchsorted(ascending, ascending)
+    return [pieces[place] for place in np.sort(order[np.argsort(occurrence, kind="stable")[:MAX_PIECES]])]
+
+
+def _triggers(data: bytes, start: int, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where pieces end in the slab from `start`, and the rolling hashes there."""
+    rolled = _rolling_hashes(data, start, min(start + SLAB_BYTES, len(data) - 1))
+    found = np.flatnonzero(rolled < 2**64 // block)
+    return start + found + 1, rolled[found]
+
+
 def _rolling_hashes(data: bytes, start: int, stop: int) -> np.ndarray:
     """For each position, the window that ends there, read as one number and scrambled."""
     padded = data[max(0, start - WINDOW) : stop].rjust(stop - start + WINDOW, b"\n")
@@ -61,12 +87,18 @@ def add_fingerprints(docs: DataFrame, texts: Mapping[str, Column | str] | None =
     """Add the fingerprints of whole `texts` under their names, by default that of `text` as `fingerprint`.
 
     Columns of those names are replaced. Equal texts have equal fingerprints, and a null text has
-    that of the empty one. Rows are handled one by one, without a shuffle.
+    that of the empty one. Rows are handled one by one and without a shuffle, so no rows give none.
     """
     of = value_udf(docs.sparkSession, lambda: fingerprint, "string")
     return docs.withColumns({name: of(utf8(text)) for name, text in (texts or {"fingerprint": "text"}).items()})
 
 
+def compare_texts(docs: DataFrame, others: Mapping[str, Column | str], text: str = "text") -> DataFrame:
+    """Add the `fingerprint` of `text`, and for each of the `others` its `<name>_fingerprint` and `near_<name>`."""
+    printed = add_fingerprints(docs, {"fingerprint": text} | {f"{name}_fingerprint": others[name] for name in others})
+    return printed.withColumns({f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others})
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
     """How alike two fingerprints are, from 0 to 1; null if either is null.
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from yearmark.llm.bpe import BytePairCodec
 from yearmark.llm.byte_tokens import add_token_ids
 from yearmark.llm.chat import Budget, format_windows
+from yearmark.llm.chat_template import read_back_digests
 from yearmark.llm.credentials import RULES, find_credentials
 from yearmark.llm.digests import EMPTY_SHA256, joined_digests
-from yearmark.llm.fingerprints import add_fingerprints
+from yearmark.llm.fingerprints import add_fingerprints, compare_texts
 from yearmark.llm.impact_search import ImpactIndex, to_integers
 from yearmark.llm.jaccard import Similarity, near_duplicate_classes
 from yearmark.llm.language import fit_languages
 from yearmark.llm.mixing import in_turn, plan_mix
+from yearmark.llm.neighbours import with_next_text
 from yearmark.llm.packing import Packing, assemble_sequences
 from yearmark.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from yearmark.llm.repair import Repair, repair_conversations
@@ -73,6 +75,11 @@ def chat_windows(spark: SparkSession, input_dir: str, *, budget: Budget = Budget
     return format_windows(read_corpus_table(spark, input_dir, "conversations"), budget)
 
 
+def conversation_digests(spark: SparkSession, input_dir: str, *, budget: Budget = Budget()) -> DataFrame:
+    """Format all conversations and read them back, with digests that show that nothing was lost or learned twice."""
+    return read_back_digests(chat_windows(spark, input_dir, budget=budget))
+
+
 def credential_report(spark: SparkSession, input_dir: str, *, reach: int = 200) -> DataFrame:
     """List the credentials in every document, with counts and a digest of the strong findings."""
 
@@ -124,6 +131,12 @@ def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
     return add_fingerprints(read_documents(spark, input_dir)).select("doc_id", "fingerprint")
 
 
+def neighbour_likeness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say how alike each document is to the next by id, which finds revisions that were stored one after another."""
+    compared = compare_texts(with_next_text(read_documents(spark, input_dir)), {"next": "next_text"})
+    return compared.select("doc_id", "fingerprint", "near_next")
+
+
 def near_duplicates(spark: SparkSession, input_dir: str, *, similarity: Similarity = Similarity()) -> DataFrame:
     """Put every document into its class of exact and near copies."""
     return near_duplicate_classes(read_documents(spark, input_dir), similarity)
@@ -192,11 +205,13 @@ JOBS = (
     toxicity_scores,
     nearest_vectors,
     chat_windows,
+    conversation_digests,
     credential_report,
     source_mix,
     document_languages,
     token_counts,
     document_fingerprints,
+    neighbour_likeness,
     near_duplicates,
     encoding_digests,
     shared_prefixes,

@@ -7,10 +7,22 @@ WITH vectors AS (
 scored AS (
     SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
     FROM vectors query JOIN vectors other ON query.vec_id % 100 = 0 AND query.vec_id <> other.vec_id)
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score,
+       false AS saturated
 FROM scored QUALIFY rank <= 10
 """
 
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS learned
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+FROM joined
+"""
+
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
