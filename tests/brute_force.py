@@ -113,12 +113,15 @@ def softmax(features: np.ndarray, labels, others: np.ndarray) -> np.ndarray:
         odds = np.exp(rows @ weights[:-1] + weights[-1])
         return odds / odds.sum(axis=1, keepdims=True)
 
-    targets, inputs = np.asarray(labels)[:, None] == np.unique(labels), np.column_stack([features, np.ones(len(labels))])
-    penalties = np.append(np.ones(features.shape[1]), 0)
+    def slopes(weights: np.ndarray) -> np.ndarray:
+        return inputs.T @ (probabilities(features, weights) - targets) + penalties[:, None] * weights
+
+    targets = np.asarray(labels)[:, None] == np.unique(labels)
+    inputs, penalties = np.column_stack([features, np.ones(len(labels))]), np.append(np.ones(features.shape[1]), 0)
     inverse = np.linalg.inv(inputs.T @ inputs / 2 + np.diag(penalties))
     weights = ahead = np.zeros((len(penalties), targets.shape[1]))
-    while np.abs(slopes := inputs.T @ (probabilities(features, ahead) - targets) + penalties[:, None] * ahead).max() > 1e-7:
-        weights, before = ahead - inverse @ slopes, weights
+    while np.abs(steepest := slopes(ahead)).max() > 1e-7:
+        weights, before = ahead - inverse @ steepest, weights
         ahead = weights + 0.85 * (weights - before)
     return probabilities(others, ahead)
 

@@ -55,7 +55,8 @@ def test_every_line_is_accepted_or_quarantined(either_spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [257, 1500, 1 << 20])
 def test_one_file_read_in_parts_gives_the_papers_of_the_array_form(spark, tmp_path, split_bytes):
-    records = [{"title": "é" * (600 if n == 50 else n % 9), "year": "n.d." if n % 7 == 3 else 1900 + n} for n in range(99)]
+    records = [{"title": "é" * (n % 9), "year": "n.d." if n % 7 == 3 else 1900 + n} for n in range(99)]
+    records[50]["title"] = "longer than a part " * 60
     (tmp_path / "arrays").mkdir()
     for origin, own in {"train": records, "test": records[:5]}.items():
         (tmp_path / "arrays" / f"{origin}.json").write_text(json.dumps(own))
@@ -65,7 +66,8 @@ def test_one_file_read_in_parts_gives_the_papers_of_the_array_form(spark, tmp_pa
     assert accepted.rdd.getNumPartitions() >= (tmp_path / "train.jsonl").stat().st_size // split_bytes
     assert count_in_plan("(?<!Broadcast)Exchange", accepted) == 0
 
-    lines, papers = ingest.import_json_lines(session, str(tmp_path)), ingest.import_json_files(spark, f"{tmp_path}/arrays")
+    lines = ingest.import_json_lines(session, str(tmp_path))
+    papers = ingest.import_json_files(spark, f"{tmp_path}/arrays")
     assert tuples(lines.where("status = 'ok'").select(papers.columns)) == tuples(papers)
     assert tuples(lines.where("origin = 'train' and status != 'ok'").select("line_no")) == list(zip(range(3, 99, 7)))
 

@@ -161,6 +161,28 @@ def test_a_network_never_fits_its_validation_rows_and_ignores_partitioning(spark
     assert predictions(first, df).max() < 2100
 
 
+def test_a_network_trains_in_several_tasks_and_ignores_the_size_of_batches(spark):
+    network = NeuralNetwork(hidden=(8,), centre=2000, spread=10, max_epochs=2, batch_rows=256, learning_rate=0.05)
+
+    def losses(batch_rows: int) -> tuple:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+        df = table(session, *planted(12_000, 4)).withColumn("held_out", F.col("group") == 0)
+        assert network._shuffled(df)[0].rdd.getNumPartitions() == 4
+        return network.fit(df.repartition(batch_rows % 7)).losses
+
+    usual, small = concurrently(spark, losses, [10_000, 701])
+    assert small == approx(usual, rel=1e-9) and usual[1] < usual[0]
+
+
+def test_fits_that_run_out_of_passes_say_so(spark, caplog):
+    df = table(spark, *planted(80, 4))
+    for hasty in KernelRegression(landmarks=10, max_passes=1), Lasso(max_passes=1):
+        caplog.clear()
+        assert not hasty.fit(df).converged and "still improving" in caplog.text
+    assert KernelRegression(landmarks=10).fit(df).converged and Lasso().fit(df).converged
+
+
 def test_forests_are_repeatable_and_heed_row_weights(spark):
     df = table(spark, *planted(90, 3))
     first, second = (predictions(Forest(trees=5, max_depth=3).fit(df), df) for _ in range(2))

@@ -6,7 +6,7 @@ from pytest import approx
 
 from tests import samples
 from tests.dense import planted, predictions, signed, table
-from tests.support import limited
+from tests.support import limited, tuples
 from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.metrics import mean_absolute_error
 from yearmark.evaluation.search import search
@@ -82,6 +82,16 @@ def test_default_forests_use_a_term_and_an_editor_of_one_paper_in_a_thousand(spa
     assert text_only[0] > 2005 and text_only[1] < 1985
 
 
+def test_a_whole_job_with_its_own_settings_is_the_same_on_the_route_for_large_tables(spark, folders):
+    sessions = [spark, limited(spark, SINGLE_TASK_ROWS=150, TREE_NODES=1000, MODEL_VALUES=1000)]
+
+    def predicted(session) -> list[tuple]:
+        return tuples(prediction.predict_year_forest(session, folders["sf0.001"]).drop("mae"))
+
+    in_tasks, distributed = concurrently(spark, predicted, sessions)
+    assert distributed == in_tasks
+
+
 def test_splits_must_gain_enough(spark):
     df = table(spark, np.array([[0.0], [1.0]] * 10), [2000, 2002] * 10)
     assert set(predictions(Tree(min_gain=0.9).fit(df), df)) == {2000, 2002}

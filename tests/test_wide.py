@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
@@ -42,7 +41,8 @@ def test_a_sweep_multiplies_like_dense_matrices(either_spark):
     summed = images.map(np.add, matrix).table(either_spark).withColumnRenamed("slot", "id")
     assert lists(summed, "weights") == approx(features.T @ features @ weights + weights)
     assert matrix.total(lambda own: own.T @ own) == approx(weights.T @ weights)
-    assert lists(matrix.apply_to(df, lambda block, own: block.times(own), "scores"), "scores") == approx(features @ weights)
+    scored = matrix.apply_to(df, lambda block, own: block.times(own), "scores")
+    assert lists(scored, "scores") == approx(features @ weights)
 
 
 def test_blocks_of_rows_stay_in_place_when_they_meet_a_sharded_matrix(tight_spark):
@@ -141,7 +141,8 @@ def test_fourier_regression_follows_a_curve_and_ignores_wild_labels(spark):
 
 @pytest.fixture(scope="module")
 def worded_rows() -> list[tuple]:
-    return [(n, f"k{n % 3}" if n else None, f"aa t{n % 5} t{n % 5} u{n % 2}" * (n != 4), 1.0 * (n % 5)) for n in range(20)]
+    texts = [f"aa t{n % 5} t{n % 5} u{n % 2}" if n != 4 else "" for n in range(20)]
+    return [(n, f"k{n % 3}" if n else None, text, 1.0 * (n % 5)) for n, text in enumerate(texts)]
 
 
 def test_interactions_equal_the_dense_outer_product_without_a_shuffle(spark, worded_rows):

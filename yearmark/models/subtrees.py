@@ -5,17 +5,43 @@ binned, and the larger child keeps its parent's bins less those.
 """
 
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from yearmark.models.tree_nodes import NONE
-from yearmark.models.tree_rows import Block, sum_by_key
+from yearmark.models.tree_nodes import NONE, SparseRows, Trees
+from yearmark.models.tree_rows import Block, bootstrap_counts, renumbered, sum_by_key
 from yearmark.models.tree_splits import COUNT, Frontier, SplitRules, Splits, is_negative
 from yearmark.operators.linalg import spans
 
 
+@dataclass(frozen=True)
+class Sampler:
+    """Says which of `n` rows each tree draws, and what a row adds to a node with its weight multiplied by `scale`."""
+
+    rules: SplitRules
+    n: int
+    bootstrap: bool
+    scale: float
+
+    def drawn(self, block: Block, rows: SparseRows, router: Trees) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per tree: the rows that it draws into leaves of the `router` that have a part, that part, and how often."""
+        ranks = range(block.first, block.first + rows.n)
+        for tree in (tree for tree in router if (tree.part != NONE).any()):
+            seed = self.rules.seed % 2**64, int(tree.tree[0])
+            times = bootstrap_counts(self.n, ranks, seed) if self.bootstrap else np.ones(rows.n, np.int64)
+            places = tree.part[tree.leaves(rows)]
+            row = np.flatnonzero((times > 0) & (places != NONE))
+            yield row, places[row], times[row]
+
+    def sums(self, block: Block) -> np.ndarray:
+        """The sums of each row on its own."""
+        weights = np.rint(block.weights * self.scale)
+        weighted_labels = np.rint(weights * (block.labels - self.rules.centre) / self.rules.unit)
+        return np.array([np.ones(len(weights)), weights, weighted_labels], np.int64)
+
+
 class Draws(NamedTuple):
     """Rows of a block as trees drew them: each with the `node` that it is in and the `sums` that it adds there."""
 
@@ -23,6 +49,12 @@ class Draws(NamedTuple):
     node: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def of(cls, row: np.ndarray, place: np.ndarray, times: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, "Draws"]:
+        """The distinct places of the nodes that rows were drawn into, and the draws with those numbered from 0."""
+        places, node = renumbered(place)
+        return places, cls(row, node.astype(np.int64), sums.take(row, axis=1) * times)
+
     def take(self, chosen: np.ndarray) -> "Draws":
         return Draws(*(column.take(chosen, axis=-1) for column in self))
 

@@ -9,7 +9,7 @@ Trees grow in waves, each stored before the next begins, so the shuffle that is
 time does not grow with their number.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil, frexp, inf
 
@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from yearmark.models.subtrees import Binner, Draws, SubtreeGrower
+from yearmark.models.subtrees import Draws, Sampler, SubtreeGrower
+from yearmark.models.tree_levels import split_level
 from yearmark.models.tree_nodes import NODES, NONE, SparseRows, Trees
-from yearmark.models.tree_rows import ENTRIES_PER_TASK, Block, TrainingRows, bootstrap_counts, renumbered, sum_by_key
-from yearmark.models.tree_splits import COUNT, FEATURE_SHIFT, Frontier, SplitRules, Splits
+from yearmark.models.tree_rows import ENTRIES_PER_TASK, Block, TrainingRows, renumbered
+from yearmark.models.tree_splits import COUNT, Frontier, SplitRules, Splits
 from yearmark.models.tree_table import TreeTable
-from yearmark.operators.parcels import PARCELS, by_address, fetch, unwrap, wrap
+from yearmark.operators.parcels import by_address, unwrap
 from yearmark.runtime import Limit, scratch_dir
 
 # All rows together sum to about this many binary digits, which doubles still hold exactly.
@@ -58,23 +59,15 @@ def grow(
     spark, scale = data.blocks.sparkSession, 2.0 ** (SUM_BITS - data.n.bit_length()) / power_of_two(goal.heaviest)
     total_weight = scale * goal.heaviest * data.n or 1.0
     rules = replace(rules, centre=goal.centre, unit=power_of_two(goal.reach), total_weight=total_weight)
-    grower, cores = _Grower(rules, data.n, bootstrap, scale), spark.sparkContext.defaultParallelism
+    sampler = Sampler(rules, data.n, bootstrap, scale)
+    per_wave = max(FEWEST_TREES_PER_WAVE, 2 * spark.sparkContext.defaultParallelism * _part_draws(data) // data.n)
+    waves = (_wave(data, sampler, trees[start : start + per_wave]) for start in range(0, len(trees), per_wave))
 
-    fitting_rows = max(1, ENTRIES_PER_TASK[1] * data.n // data.entries)
-    part_draws = DRAWS_PER_PART if data.n <= fitting_rows else min(DRAWS_PER_PART, fitting_rows)
-    per_wave = max(FEWEST_TREES_PER_WAVE, 2 * cores * part_draws // data.n)
-
-    def waves() -> Iterator[tuple[pa.Table, DataFrame | None]]:
-        for wave in (trees[start : start + per_wave] for start in range(0, len(trees), per_wave)):
-            fair_share = data.n * len(wave) // min(data.tasks, FEWEST_TREES_PER_WAVE)
-            crown, small = grower.crown(data, wave, min(Limit.SINGLE_TASK_ROWS.of(spark), fitting_rows, fair_share))
-            below = grower.finish(data, crown, _with_parts(small, data, part_draws)) if len(small) else None
-            yield rules.describe(crown, len(crown)), below
-
-    if len(trees) * 2 * min(data.n / rules.min_leaf, 2 ** min(rules.max_depth, 62)) <= in_memory:
-        return pa.concat_tables(t for crown, below in waves() for t in ([crown, below.toArrow()] if below else [crown]))
+    most_leaves = min(data.n / rules.min_leaf, 2 ** min(rules.max_depth, 62))
+    if len(trees) * 2 * most_leaves <= in_memory:
+        return pa.concat_tables(t for crown, below in waves for t in ([crown, below.toArrow()] if below else [crown]))
     folder, schema = scratch_dir(spark), from_arrow_schema(NODES)
-    for crown, below in waves():
+    for crown, below in waves:
         if len(crown):
             spark.createDataFrame(crown, schema).coalesce(1).write.parquet(folder, mode="append")
         if below:
@@ -88,141 +81,74 @@ def power_of_two(at_least: float) -> float:
     return 2.0 ** frexp(at_least)[1]
 
 
-def _with_parts(small: Frontier, data: TrainingRows, part_draws: int) -> Frontier:
+def _wave(data: TrainingRows, sampler: Sampler, trees: range) -> tuple[pa.Table, DataFrame | None]:
+    """The crowns of some trees, and the subtrees below them. A lone tree is not left to one task either."""
+    fair_share = data.n * len(trees) // min(data.tasks, FEWEST_TREES_PER_WAVE)
+    most_rows = min(Limit.SINGLE_TASK_ROWS.of(data.blocks.sparkSession), _fitting_rows(data), fair_share)
+    rules, frontier = sampler.rules, Frontier.roots(trees, data.n)
+    if data.n > most_rows and rules.max_depth <= SHALLOW:
+        most_rows = 0
+    small, crown = frontier[:0], []
+    while len(frontier):
+        # A root has not been summed up yet, so it cannot simply become a leaf.
+        is_open, fits = rules.may_split(frontier) | (frontier.depth == 0), frontier.sums[COUNT] <= most_rows
+        crown.append((frontier[~is_open], None))
+        small, frontier = small + frontier[is_open & fits], frontier[is_open & ~fits]
+        if len(frontier):
+            frontier, splits = split_level(data, sampler, frontier, _router(rules, [*crown, (small, None)], frontier))
+            crown.append((frontier, splits))
+            frontier = frontier.children(splits)
+    below = _finish(data, sampler, crown, _with_parts(small, data)) if len(small) else None
+    return rules.describe(crown, len(crown)), below
+
+
+def _finish(data: TrainingRows, sampler: Sampler, crown: Levels, small: Frontier) -> DataFrame:
+    """The whole subtrees below the `small` nodes. A row goes once to each part that has any of its nodes."""
+    rules, router = sampler.rules, _router(sampler.rules, crown, small)
+
+    def deal(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
+        row, node, times = map(np.concatenate, zip(*sampler.drawn(block, rows, router)))
+        for part, own in by_address(small.part[node]):
+            sent, places = renumbered(row[own])
+            yield part, (tuple(block.take(sent)), places, node[own].astype(np.int32), times[own].astype(np.int16))
+
+    def finish_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parcels := list(unwrap(batches))):
+            return
+        pieces, rows, nodes, times = zip(*parcels)
+        pieces = list(map(Block._make, pieces))
+        shifts = np.cumsum([0, *(len(piece.labels) for piece in pieces)])
+        row, node, times = map(np.concatenate, ([own + by for own, by in zip(rows, shifts)], nodes, times))
+        block = Block.joined(pieces)
+        grower, sums = SubtreeGrower(block, rules), sampler.sums(block)
+        sizes = np.bincount(node, block.lengths[row] + 1).astype(np.int64)
+        for _, own in by_address(((np.cumsum(sizes) - sizes) // ENTRIES_AT_ONCE)[node]):
+            places, draws = Draws.of(row[own], node[own], times[own], sums)
+            yield from rules.describe(grower.levels(small[places], draws), crown_levels=1).to_batches()
+
+    dealt = data.send(deal).repartitionById(int(small.part.max()) + 1, "address")
+    return dealt.mapInArrow(finish_part, from_arrow_schema(NODES))
+
+
+def _router(rules: SplitRules, others: Levels, frontier: Frontier) -> Trees:
+    """The trees so far, in which the `part` of a node is its place in the frontier, if it has one."""
+    elsewhere = [(replace(nodes, part=np.full(len(nodes), NONE)), splits) for nodes, splits in others]
+    return Trees.of(rules.describe([*elsewhere, (replace(frontier, part=np.arange(len(frontier))), None)], 0))
+
+
+def _with_parts(small: Frontier, data: TrainingRows) -> Frontier:
     """Give nodes the tasks that finish them. Tasks get about equal work, and trees stay together."""
     small = small[np.argsort(small.tree, kind="stable")]
     work, cores = small.sums[COUNT], data.blocks.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, ceil(int(work.sum()) * data.entries / data.n / ENTRIES_PER_TASK[0]))
-    share = ceil(work.sum() / (busy * ceil(work.sum() / part_draws / busy)))
+    share = ceil(work.sum() / (busy * ceil(work.sum() / _part_draws(data) / busy)))
     return replace(small, part=np.unique((np.cumsum(work) - work) // share, return_inverse=True)[1])
 
 
-@dataclass(frozen=True)
-class _Grower:
-    rules: SplitRules
-    n: int
-    bootstrap: bool
-    scale: float
-
-    def crown(self, data: TrainingRows, trees: range, most_rows: int) -> tuple[Levels, Frontier]:
-        """Split all nodes of over `most_rows` draws. Returns the nodes that are done, and those left for tasks."""
-        frontier = Frontier.roots(trees, self.n)
-        small, done = frontier[:0], []
-        most_rows = 0 if self.n > most_rows and self.rules.max_depth <= SHALLOW else most_rows
-        while len(frontier):
-            # A root has not been summed up yet, so it cannot simply become a leaf.
-            is_open, fits = self.rules.may_split(frontier) | (frontier.depth == 0), frontier.sums[COUNT] <= most_rows
-            done.append((frontier[~is_open], None))
-            small, frontier = small + frontier[is_open & fits], frontier[is_open & ~fits]
-            if len(frontier):
-                frontier, splits = self._split_level(data, frontier, self._router([*done, (small, None)], frontier))
-                done.append((frontier, splits))
-                frontier = frontier.children(splits)
-        return done, small
-
-    def finish(self, data: TrainingRows, crown: Levels, small: Frontier) -> DataFrame:
-        """The whole subtrees below the `small` nodes. A row goes once to each part that has any of its nodes."""
-        router = self._router(crown, small)
-
-        def deal(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
-            row, node, times = map(np.concatenate, zip(*self._drawn(block, rows, router)))
-            for part, own in by_address(small.part[node]):
-                sent, places = renumbered(row[own], rows.n)
-                yield part, (tuple(block.take(sent)), places, node[own].astype(np.int32), times[own].astype(np.int16))
-
-        def finish_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (parcels := list(unwrap(batches))):
-                return
-            pieces, rows, nodes, times = zip(*parcels)
-            pieces = list(map(Block._make, pieces))
-            shifts = np.cumsum([0, *(len(piece.labels) for piece in pieces)])
-            row, node, times = map(np.concatenate, ([own + by for own, by in zip(rows, shifts)], nodes, times))
-            block = Block.joined(pieces)
-            grower, sums = SubtreeGrower(block, self.rules), self._sums(block)
-            sizes = np.bincount(node, block.lengths[row] + 1).astype(np.int64)
-            for _, own in by_address(((np.cumsum(sizes) - sizes) // ENTRIES_AT_ONCE)[node]):
-                places, local = renumbered(node[own], len(small))
-                draws = Draws(row[own], local.astype(np.int64), sums[:, row[own]] * times[own])
-                yield from self.rules.describe(grower.levels(small[places], draws), crown_levels=1).to_batches()
-
-        dealt = data.send(deal).repartitionById(int(small.part.max()) + 1, "address")
-        return dealt.mapInArrow(finish_parts, from_arrow_schema(NODES))
-
-    def _split_level(self, data: TrainingRows, frontier: Frontier, router: Trees) -> tuple[Frontier, Splits]:
-        """The frontier's sums and best splits, from one pass. Bins meet in lanes, by node and then by feature.
-
-        Bins that are sure to be within the model limit need only one lane, and so no shuffle.
-        """
-        offered = min(1.0, self.rules.offered / max(self.rules.width, 1))
-        bins = int(frontier.sums[COUNT].sum()) * data.entries / data.n * offered
-        few = bins <= Limit.MODEL_VALUES.of(data.blocks.sparkSession)
-        lanes = 1 if few else max(2, data.tasks, ceil(bins / ENTRIES_PER_TASK[1]))
-        spread = max(1, lanes // len(frontier))
-
-        def tally(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
-            binner, sums = Binner(block), self._sums(block)
-            for row, node, times in self._drawn(block, rows, router):
-                places, local = renumbered(node, len(frontier))
-                draws = Draws(row, local.astype(np.int64), sums[:, row] * times)
-                totals, labels = draws.totals(len(places)), binner.two_labels(draws, len(places))
-                keys, binned = binner.bins(draws)
-                local, code, binned = self.rules.on_offer(frontier[places], *binner.spelled_out(keys), binned)
-                bins_of = dict(by_address((places[local] * spread + (code >> FEATURE_SHIFT) % spread) % lanes))
-                for lane, copies in by_address((places[:, None] * spread + np.arange(spread)).ravel() % lanes):
-                    own, at = copies // spread, bins_of.get(lane, copies[:0])
-                    of_nodes = places[own], totals[:, own], labels[:, own]
-                    yield lane, (*of_nodes, places[local[at]], code[at], binned[:, at])
-
-        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals, low, high = np.zeros_like(frontier.sums), np.full(len(frontier), inf), np.full(len(frontier), -inf)
-            waiting, fresh = [(frontier.node[:0], frontier.node[:0], totals[:, :0])], 0
-            for places, sums, labels, *more in unwrap(batches):
-                totals[:, places] += sums
-                low[places], high[places] = np.min([low[places], *labels], 0), np.max([high[places], *labels], 0)
-                waiting.append(more)
-                if (fresh := fresh + len(more[0])) > max(ENTRIES_AT_ONCE, len(waiting[0][0])):
-                    waiting, fresh = [_merged(waiting)], 0
-            node, code, sums = _merged(waiting)
-            summed = replace(frontier, sums=totals)
-            kept = (self.rules.may_split(summed) & (low < high))[node]
-            splits, own = self.rules.best_splits(summed, node[kept], code[kept], sums[:, kept]), totals[COUNT] > 0
-            yield wrap(0, (np.flatnonzero(own), totals[:, own], tuple(splits)))
-
-        tallies, totals = data.send(tally), np.zeros_like(frontier.sums)
-        if few:
-            answers = list(unwrap(choose(tallies.toArrow().to_batches())))
-        else:
-            answers = fetch(tallies.repartitionById(lanes, "address").mapInArrow(choose, PARCELS))
-        for places, sums, _ in answers:
-            totals[:, places] = sums
-        return replace(frontier, sums=totals), Splits.best_of(splits for _, _, splits in answers)
-
-    def _router(self, others: Levels, frontier: Frontier) -> Trees:
-        """The trees so far, in which the `part` of a node is its place in the frontier, if it has one."""
-        elsewhere = [(replace(nodes, part=np.full(len(nodes), NONE)), splits) for nodes, splits in others]
-        return Trees.of(self.rules.describe([*elsewhere, (replace(frontier, part=np.arange(len(frontier))), None)], 0))
-
-    def _drawn(self, block: Block, rows: SparseRows, router: Trees) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per tree with nodes in the frontier: the rows that it drew into them, their places there, and how often."""
-        ranks = range(block.first, block.first + rows.n)
-        for tree in (tree for tree in router if (tree.part != NONE).any()):
-            seed = self.rules.seed % 2**64, int(tree.tree[0])
-            times = bootstrap_counts(self.n, ranks, seed) if self.bootstrap else np.ones(rows.n, np.int64)
-            places = tree.part[tree.leaves(rows)]
-            row = np.flatnonzero((times > 0) & (places != NONE))
-            yield row, places[row], times[row]
-
-    def _sums(self, block: Block) -> np.ndarray:
-        """The sums of each row on its own."""
-        weights = np.rint(block.weights * self.scale)
-        weighted_labels = np.rint(weights * (block.labels - self.rules.centre) / self.rules.unit)
-        return np.array([np.ones(len(weights)), weights, weighted_labels], np.int64)
-
-
-def _merged(bins: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Several lists of (node, code, sums) as one, in order and with equal bins added up."""
-    node, code, sums = map(np.hstack, zip(*bins))
-    codes, place = np.unique(code, return_inverse=True)
-    bits = len(codes).bit_length()
-    keys, sums = sum_by_key(node << bits | place, np.arange(len(node)), sums)
-    return keys >> bits, codes[keys & (1 << bits) - 1], sums
+def _fitting_rows(data: TrainingRows) -> int:
+    return max(1, ENTRIES_PER_TASK[1] * data.n // data.entries)
+
+
+def _part_draws(data: TrainingRows) -> int:
+    """The draws that one task finishes. If it can hold the whole table, they may be more than its rows."""
+    return DRAWS_PER_PART if data.n <= _fitting_rows(data) else min(DRAWS_PER_PART, _fitting_rows(data))

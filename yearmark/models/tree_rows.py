@@ -52,7 +52,7 @@ class Block(NamedTuple):
         return np.cumsum(self.lengths) - self.lengths
 
     def take(self, rows: np.ndarray) -> "Block":
-        used, entries = renumbered(self.entries[spans(self.starts[rows], self.lengths[rows])], len(self.codes))
+        used, entries = renumbered(self.entries[spans(self.starts[rows], self.lengths[rows])])
         return Block(0, self.labels[rows], self.weights[rows], self.lengths[rows], entries, self.codes[used])
 
     def decoded(self, coding: Coding) -> SparseRows:
@@ -154,9 +154,9 @@ def sum_by_key(keys: np.ndarray, owners: np.ndarray, sums: np.ndarray) -> tuple[
     return keys[lasts], np.array([np.diff(np.cumsum(part[owners])[lasts], prepend=0) for part in sums])
 
 
-def renumbered(numbers: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+def renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of some small numbers, and each number's place among them."""
-    used = np.zeros(below, bool)
+    used = np.zeros(numbers.max(initial=0) + 1, bool)
     used[numbers] = True
     return np.flatnonzero(used), (np.cumsum(used, dtype=np.int32) - 1)[numbers]
 

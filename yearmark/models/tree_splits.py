@@ -129,7 +129,8 @@ class Frontier:
         split = self[splits.nodes]
         rest, depth = split.sums - splits.sums, split.depth + 1
         failing = Frontier(split.tree, split.free, split.free + 2, depth, split.part, rest)
-        return failing + Frontier(split.tree, split.free + 1, split.free + 2 * rest[COUNT], depth, split.part, splits.sums)
+        passing = Frontier(split.tree, split.free + 1, split.free + 2 * rest[COUNT], depth, split.part, splits.sums)
+        return failing + passing
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,7 @@ class SplitRules:
         return (frontier.depth < self.max_depth) & (frontier.sums[COUNT] >= max(self.min_split, 2 * self.min_leaf))
 
     def on_offer(self, frontier: Frontier, node: np.ndarray, code: np.ndarray, sums: np.ndarray) -> tuple:
-        """The bins that their nodes may use. A node walks through all features at its own stride, and takes the first."""
+        """The bins that their nodes may use. A node takes the features that come first at its own stride."""
         if self.offered >= self.width:
             return node, code, sums
         keys = self._keys(frontier)

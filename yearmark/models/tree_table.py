@@ -37,7 +37,7 @@ class TreeTable:
         return cls(spark.createDataFrame(NODES.empty_table()), 0, 1)
 
     def with_totals(self, df: DataFrame, cuts: Sequence[Cut], step: float) -> DataFrame:
-        """Add `_totals`: per cut, the sum of the trees' values in whole `step`s. Only one wave is shuffled at a time."""
+        """Add `_totals`: per cut, the sum of the trees' values in whole `step`s. Waves are shuffled one by one."""
         rows, size = materialize_with(df.withColumn("_row", F.monotonically_increasing_id()), n=F.count("*"))
         per_block = min(Limit.SINGLE_TASK_ROWS.of(df.sparkSession), VALUES_AT_ONCE // len(cuts))
         blocks = size["n"] // max(per_block, FEWEST_ROWS_PER_BLOCK) + 1

@@ -134,9 +134,9 @@ class Forest(TreeSettings):
         nodes = grow(data, Goal.of(data), rules, range(self.trees), self.bootstrap, in_memory)
         if self.max_leaves >= 0:
             nodes = pruned(nodes.leading(self.cut) if isinstance(nodes, TreeTable) else nodes, self.cut)
-        if isinstance(nodes, pa.Table):
-            nodes = TreeTable(spark.createDataFrame(nodes), self.trees, self.trees) if self.as_table else Trees.of(nodes)
-        return TreeModel(nodes, _value_step(data), 1 / self.trees, 0.0, (data.low, data.high))
+            nodes = TreeTable(spark.createDataFrame(nodes), self.trees, self.trees) if self.as_table else nodes
+        trees = nodes if isinstance(nodes, TreeTable) else Trees.of(nodes)
+        return TreeModel(trees, _value_step(data), 1 / self.trees, 0.0, (data.low, data.high))
 
 
 @dataclass(eq=False, kw_only=True)
@@ -195,6 +195,8 @@ class TreeModel(Stage, Model):
 
     def predict_cuts(self, dataset: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
         """Add `predictions`: what each of the smaller forests inside this one predicts, from one walk per tree."""
+        if self.trees is None:
+            return dataset.withColumn("predictions", F.array_repeat(double(None), len(cuts)))
         steps = constant_array([self.step * (1 / cut.trees) for cut in cuts], "double")
         means = F.zip_with("_totals", steps, lambda total, step: clip(total * step, *self.bounds))
         return self.trees.with_totals(dataset, cuts, self.step).withColumn("predictions", means).drop("_totals")

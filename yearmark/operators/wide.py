@@ -31,7 +31,7 @@ FIGURES = -1
 
 
 class SparseBlock(NamedTuple):
-    """Rows with an integer each, their `marks`. An entry has a `row`, a `value` and a `column`, its place in `slots`."""
+    """Rows with integer `marks`. An entry has a `row`, a `value` and a `column`, its place in `slots`."""
 
     marks: np.ndarray
     row: np.ndarray

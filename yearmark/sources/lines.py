@@ -62,7 +62,7 @@ def _parsed(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def _placed(lines: DataFrame, name: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Add each stored line's place in its partition as `name`, with the step that makes it count from its file's start."""
+    """Add each stored line's place in its partition as `name`, and give the step that counts it per origin."""
     placed = lines.withColumn(name, F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1))
     stretches = placed.groupBy("origin", "_stretch").agg(F.count("*").alias("n"), F.min(name).alias("first"))
     carried = running_totals(stretches, ["_stretch"], F.col("n"), by=["origin"])
