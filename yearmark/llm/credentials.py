@@ -96,15 +96,16 @@ def redact_credentials(
     """All rows and columns of `docs`, with `mark` in place of each secret and strong identifier.
 
     Values that overlap share one mark. Texts without findings, null ones too, stay as they are,
-    and only those in which a sensitive pattern occurs are shuffled.
+    and no rows give none. Every text is screened once, and only those with a sensitive pattern are shuffled.
     """
-    suspect = _is_suspect(F.col(text), rules)
-    suspects = materialize(_identified(docs.where(suspect), key, text, F.struct("*").alias("row")))
+    screened = materialize(docs.select(F.struct("*").alias("row"), _is_suspect(F.col(text), rules).alias("suspect")))
+    suspects, others = (screened.where(side).select("row.*") for side in ("suspect", "not suspect"))
+    suspects = materialize(_identified(suspects, key, text, F.struct("*").alias("row")))
     found = _link(_parts(suspects, rules), rules, reach)
     sensitive = F.filter("findings", lambda part: part["kind"].isin([rule.kind for rule in rules if rule.is_sensitive]))
     redacted = F.coalesce(_blank_out(F.col("text"), sensitive, mark), "text")
     changed = suspects.join(found, "document", "left").select(F.col("row").withField(text, redacted).alias("row"))
-    return docs.where(~suspect).union(changed.select("row.*"))
+    return others.union(changed.select("row.*"))
 
 
 def _identified(docs: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
