@@ -70,6 +70,12 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert model.transform(corpus(spark, [])).collect() == []
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = [(n, sentence("one", n), language) for n in range(5) for language in ("zz", "aa", "mm")]
+    rows = fit_languages(corpus(spark, twins, SCHEMA)).transform(corpus(spark, twins, SCHEMA)).collect()
+    assert {row.lang_pred for row in rows} == {"aa"}
+
+
 def test_without_examples_everything_is_undetermined(spark):
     rows = fit_languages(corpus(spark, [], SCHEMA)).transform(corpus(spark, UNSEEN, SCHEMA)).collect()
     assert {(row.lang_pred, row.score) for row in rows} == {("und", 0.0)}

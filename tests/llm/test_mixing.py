@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -81,3 +81,28 @@ def test_the_job_meets_its_targets(spark, folders):
     plan = jobs.source_mix(spark, folders["sf0.001"]).collect()
     assert_meets_targets(plan, sources)
     assert all(row.taken == row.size * row.copies <= 3 * row.size for row in plan)
+
+
+def test_the_tree_of_duels_equals_playing_them_one_by_one(spark):
+    docs = corpus(spark, [(n, "w " * (1 + 7 * n % 101), "only") for n in range(100)], SCHEMA)
+    unit = "struct(doc_id, xxhash64(source, 0, text))"
+    chances = [f"shiftrightunsigned(xxhash64(xxhash64(0, {level}), {unit}), 11) / pow(2, 53)" for level in range(4)]
+    entrants = docs.selectExpr(f"pmod(xxhash64(0, {unit}), 25)", "length(text) / 2", "doc_id", *chances).collect()
+    groups, winners = defaultdict(list), set()
+    for node, words, key, *luck in entrants:
+        groups[node].append((words, key, words * 0.375, luck))
+    for level in range(4):
+        playing, groups = groups, defaultdict(list)
+        for node, (holder, *rivals) in ((node, sorted(own, reverse=True)) for node, own in playing.items()):
+            for rival in rivals:
+                pot = holder[2] + rival[2]
+                least, most = max(pot - rival[0], 0), min(pot, holder[0])
+                taker, giver = (holder, rival)[:: 1 if rival[3][level] * (most - least) < holder[2] - least else -1]
+                if pot >= taker[0]:
+                    winners.add(taker[1])
+                    taker, pot = giver, pot - taker[0]
+                holder = (*taker[:2], pot, taker[3])
+            groups[node // 4].append(holder)
+    winners |= {key for words, key, held, _ in groups[0] if 2 * held >= words}
+    plan = plan_mix(docs, in_turn(1), share=0.375, fan_in=4)
+    assert {row.doc_id for row in plan.where("copies = 1").collect()} == winners and 25 < len(winners) < 50

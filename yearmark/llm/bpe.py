@@ -39,7 +39,8 @@ class BytePairCodec:
     """Encodes and decodes with the tokenizer whose JSON text is `definition`.
 
     All methods work row by row without a shuffle, and replace columns that have the names of their
-    outputs. A null text, or null ids, count as empty. Nothing is truncated, padded or added.
+    outputs. A null text, or null ids, count as empty. Nothing is truncated, padded or added,
+    and no rows give none.
     """
 
     definition: str

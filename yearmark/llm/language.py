@@ -88,7 +88,7 @@ class LanguageModel(Stage, Model):
         """Add `lang_pred` and its `score` from 0 to 1, replacing columns of those names.
 
         A null text, a text without letters, and any text when no language was learned, is 'und'
-        with score 0. Ties go to the first language by name. Rows are judged one by one.
+        with score 0. Ties go to the first language by name. Rows are judged one by one, so no rows give none.
         """
         languages, grams, weights, longest = self.languages, self.grams, self.weights, self.longest
 

@@ -62,7 +62,8 @@ def plan_mix(
     their order or partitioning.
 
     A null source is a source of its own. Null and empty texts have size 0 and are not taken. Rows
-    alike in key, source and text are rounded as one document. Other columns are ignored.
+    alike in key, source and text are rounded as one document. A text of any length is counted and taken whole.
+    Other columns are ignored, and no rows give none.
     """
     plan = _plan(docs, weights, key, text, source, share, max_copies, fan_in, seed)
     return plan.select(F.col("unit.id").alias(key), "size", "source_size", "target", "copies")

@@ -101,7 +101,7 @@ def count_tokens(docs: DataFrame, vocabulary: Sequence[str], *, text: str = "tex
 
     Words lie between white space and punctuation, and may be of any length. A word that the
     vocabulary cannot spell is one unknown token. Null and empty texts count 0. Rows are counted
-    one by one, without a shuffle.
+    one by one, without a shuffle, so no rows give none.
     """
     names = "n_words", "n_tokens", "n_unknown"
 
