@@ -2,7 +2,7 @@
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and works on
 all rows that the stage before it kept. All but the last return the columns that they were given,
-extra ones too. An empty table passes through every stage.
+extra ones too. Every stage reads texts of any length whole, and lets an empty table pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, to meet the weights. Texts without words go."""
+    """Take each document up to three times, under its own id, to meet the weights. Texts without words go.
+
+    Repeated rows are all taken equally often.
+    """
     return mix_sources(docs, in_turn(*SOURCE_WEIGHTS))
 
 
