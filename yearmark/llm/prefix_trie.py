@@ -4,35 +4,22 @@ A conversation is a key of fixed-width turn ids. The sorted keys are cut into ra
 size, wherever that falls, so a beginning that most conversations share spreads over many tasks.
 Each range builds an adaptive radix tree and emits a node at every depth that ends a turn.
 
-A range also takes in the last key before it, as a guest. Neighbouring trees then overlap in exactly
-one path, so a node that several ranges hold is the sum of their counts less those of that path.
+A very long conversation is cut into bands of turns, each a key of its own behind a stem that stands for
+all earlier turns. The tries of the later bands are counted first, and hand their totals up.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
-from itertools import accumulate
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from yearmark.llm.radix_tree import RadixTree
+from yearmark.llm.trie_ranges import COUNTS, PARTS, range_nodes
 from yearmark.llm.turns import ID_BYTES, joined_ids, turn_id
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import running_totals
 from yearmark.operators.relational import union_all
-from yearmark.runtime import materialize
-
-COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-# `seam` names a node that other ranges may hold too, and `parent_seam` such a parent.
-PARTS = pa.schema(
-    [(name, pa.int64()) for name in ("conv_id", "depth", "parent_conv_id", *COUNTS)]
-    + [("seam", pa.string()), ("parent_seam", pa.string()), ("ends", pa.list_(pa.int64()))]
-)
+from yearmark.runtime import materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -66,21 +53,59 @@ def build_prefix_trie(
     or text is empty. Turns without a number come first, ties go by their ids, and repeated rows are turns
     of their own. Rows without a key belong to no conversation. Other columns are ignored, and without
     conversations there is not even a root. Texts of any length are hashed where they are read, and
-    only their ids and sizes are shuffled; those of one conversation make one row.
+    only their ids and sizes are shuffled. No task holds more than twice `turns_per_tree` of those.
     """
     name, body = F.col(key).cast("long").alias("conv_id"), F.coalesce(text, F.lit(""))
     size = F.coalesce(F.col(tokens) if tokens else F.length(body), F.lit(0)).cast("long")
-    step = F.struct(F.col(turn).alias("turn"), turn_id(F.coalesce(role, F.lit("")), body).alias("id"), size.alias("n"))
-    listed = [] if conversations is None else [conversations.select(name)]
-    steps = union_all([turns.select(name, step.alias("step")), *listed]).where(F.col("conv_id").isNotNull())
-    paths = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    keyed = paths.select("conv_id", joined_ids(F.col("steps.id")).alias("key"), F.col("steps.n").alias("sizes"))
-    trees = _deal_ranges(keyed, turns_per_tree).groupBy("range")
-    return _join_seams(materialize(trees.applyInArrow(_range_nodes, from_arrow_schema(PARTS))))
+    said = turn_id(F.coalesce(role, F.lit("")), body)
+    steps = turns.select(name, turn, said, size).toDF("conv_id", "turn", "id", "size").where("conv_id is not null")
+    placed = running_totals(steps, ["turn", "id"], F.lit(1), by=["conv_id"])
+    # A turn that fills its band also opens the next, so that all members of a node are members of its stem.
+    bands = F.expr(f"array_distinct(array(_before div {turns_per_tree}, (_before + 1) div {turns_per_tree}))")
+    opened = placed.select("*", F.posexplode(bands).alias("is_next", "band"))
+    banded = opened.selectExpr("conv_id", "band", "if(is_next = 0, struct(_before, id, size), null) as step")
+    listed = [] if conversations is None else [conversations.select(name, F.lit(0).alias("band")).dropna()]
+    keyed, deepest = materialize_with(_band_keys(union_all([banded, *listed])), band=F.max("band"))
+    if deepest["band"]:
+        keyed = _with_totals_beyond(keyed, _band_tries(keyed.where("band > 0"), turns_per_tree)[0])
+
+    nodes, ends = _band_tries(keyed, turns_per_tree)
+    depth = (F.col("band") * turns_per_tree + F.col("level")).alias("depth")
+    return PrefixTrie(
+        nodes.where("band = 0 or level > 0").select("conv_id", depth, "parent_conv_id", *COUNTS),
+        ends.select(F.explode("ends").alias("member"), "conv_id", depth),
+    )
+
+
+def _band_keys(steps: DataFrame) -> DataFrame:
+    """Per conversation and band, its turns' `sizes` and its `key`: a hash of the earlier bands, and then its ids."""
+    bands = steps.groupBy("conv_id", "band").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    ids, in_order = joined_ids(F.col("steps.id")), Window.partitionBy("conv_id").orderBy("band")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    halves = [F.coalesce(F.bit_xor(F.xxhash64(F.lit(half), "band", ids)).over(earlier), F.lit(0)) for half in (0, 1)]
+    stem = joined_ids(F.array(*[F.lpad(F.hex(half), ID_BYTES, "0") for half in halves]))
+    return bands.select(
+        "conv_id",
+        "band",
+        F.concat(stem, ids).alias("key"),
+        F.col("steps.size").alias("sizes"),
+        F.lead("band").over(in_order).isNull().alias("is_last"),
+        F.lit([0, 0, 0]).alias("beyond"),
+    )
+
+
+def _with_totals_beyond(keyed: DataFrame, later_nodes: DataFrame) -> DataFrame:
+    """Let the smallest member of each later band's trie carry that trie's totals up through its earlier bands."""
+    tops = later_nodes.where("level = 0").select("conv_id", "band", *COUNTS)
+    deepest_first = Window.partitionBy("conv_id").orderBy(F.desc("band"))
+    deeper = deepest_first.rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.lag("n_children").over(deepest_first), F.sum(F.col("n_leaves") - 1).over(deeper)]
+    beyond = F.array(*[F.coalesce(total, F.lit(0)) for total in (*totals, F.sum("saved_tokens").over(deeper))])
+    return keyed.join(tops, ["conv_id", "band"], "left").withColumn("beyond", beyond).select(keyed.columns)
 
 
 def _deal_ranges(keyed: DataFrame, turns_per_tree: int) -> DataFrame:
-    """Give each conversation its `range` in key order. The one that `closes` a range is also the next one's `guest`."""
+    """Give each key its `range` in their order. The one that `closes` a range is also the next one's `guest`."""
     weight = F.size("sizes") + 1
     placed = running_totals(keyed, ["key", "conv_id"], weight)
     own, following = (F.call_function("div", F.col("_before") + more, F.lit(turns_per_tree)) for more in (0, weight))
@@ -88,9 +113,14 @@ def _deal_ranges(keyed: DataFrame, turns_per_tree: int) -> DataFrame:
     return placed.select(*keyed.columns, (own != following).alias("closes"), ranges)
 
 
-def _join_seams(parts: DataFrame) -> PrefixTrie:
-    """Sum up the few nodes that ranges share, and tell their children and ends the smallest member."""
-    shared = parts.where("seam is not null").groupBy("seam", "parent_seam", "depth")
+def _band_tries(keyed: DataFrame, turns_per_tree: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes of all keys, and lists of the conversations that end at them.
+
+    The few nodes that ranges share are summed up, and tell their children and ends their smallest member.
+    """
+    ranges = _deal_ranges(keyed, turns_per_tree).groupBy("range")
+    parts = materialize(ranges.applyInArrow(range_nodes, from_arrow_schema(PARTS)))
+    shared = parts.where("seam is not null").groupBy("seam", "parent_seam", "band", "level")
     uses = F.sum(F.size("ends") + F.col("n_children")).alias("uses")
     summed = shared.agg(F.min("conv_id").alias("conv_id"), *[F.sum(name).alias(name) for name in COUNTS], uses)
     seams = Lookup.of(summed.withColumn("smallest", F.col("conv_id")), "seam", "uses")
@@ -100,87 +130,4 @@ def _join_seams(parts: DataFrame) -> PrefixTrie:
 
     whole = union_all([parts.where("seam is null"), seams.table.drop("smallest")])
     nodes = resolved(whole.withColumn("seam", F.col("parent_seam")), "parent_conv_id")
-    ends = resolved(parts.where(F.size("ends") > 0), "conv_id")
-    return PrefixTrie(
-        nodes.select("conv_id", "depth", "parent_conv_id", *COUNTS),
-        ends.select(F.explode("ends").alias("member"), "conv_id", "depth"),
-    )
-
-
-class _Member(NamedTuple):
-    conv_id: int
-    key: bytes
-    sizes: list[int]
-    closes: bool
-    guest: int
-
-
-@dataclass(slots=True)
-class _Below:
-    """Counts over a subtree of a radix tree. `branches` are its topmost nodes that end a turn."""
-
-    convs: int = 0
-    branches: int = 0
-    leaves: int = 0
-    saved: int = 0
-
-    def add(self, other: "_Below") -> None:
-        self.convs += other.convs
-        self.branches += other.branches
-        self.leaves += other.leaves
-        self.saved += other.saved
-
-
-def _range_nodes(table: pa.Table) -> pa.Table:
-    """One range's nodes as `PARTS`, with the paths of its first and last keys marked as seams."""
-    tree, ordered = RadixTree(), table.sort_by("conv_id")
-    members = list(map(_Member, *(ordered[name].to_pylist() for name in _Member._fields)))
-    for member in members:
-        tree.insert(member.key, member)
-    nodes = {(node["conv_id"], node["depth"]): node for node in _turn_nodes(tree)}
-
-    def parent_of(node: dict) -> dict:
-        return nodes.get((node["parent_conv_id"], node["depth"] - 1), {})
-
-    end_of = {conv_id: node for node in nodes.values() for conv_id in node["ends"]}
-    for member in (member for member in members if member.closes):
-        node = end = end_of[member.conv_id]
-        for seam in reversed(_prefix_names(member.key)):
-            node["seam"] = seam
-            node["n_convs"] -= member.guest
-            node["n_leaves"] -= member.guest
-            node["n_children"] -= member.guest and node is not end
-            node = parent_of(node)
-        if member.guest:
-            end["ends"].remove(member.conv_id)
-    return pa.Table.from_pylist([node | {"parent_seam": parent_of(node).get("seam")} for node in nodes.values()], PARTS)
-
-
-def _turn_nodes(tree: RadixTree) -> Iterator[dict]:
-    """The nodes at whole turns, children first. Members came in by ascending id, so a node's first is its smallest."""
-    edges, depths, above, below = list(tree.edges()), {}, {}, defaultdict(_Below)
-    for parent, node in edges:
-        depths[node] = range(parent.depth // ID_BYTES + 1 if parent else 0, node.depth // ID_BYTES + 1)
-        above[node] = parent and (parent.first.conv_id if depths[parent] else above[parent])
-
-    for parent, node in reversed(edges):
-        own, ends = below.pop(node, None) or _Below(leaves=1), [member.conv_id for member in node.ends]
-        own.convs += len(ends)
-        for depth in reversed(depths[node]):
-            own.saved += (own.convs - 1) * node.first.sizes[depth - 1] if depth else 0
-            yield {
-                "conv_id": node.first.conv_id,
-                "depth": depth,
-                "parent_conv_id": above[node] if depth == depths[node][0] else node.first.conv_id,
-                **dict(zip(COUNTS, (own.convs, own.branches, own.leaves, own.saved))),
-                "ends": ends,
-            }
-            own.branches, ends = 1, []
-        below[parent].add(own)
-
-
-def _prefix_names(key: bytes) -> list[str]:
-    """A digest of a key's first 0, 1, 2... turns."""
-    ids = (key[start : start + ID_BYTES] for start in range(0, len(key), ID_BYTES))
-    digests = accumulate(ids, lambda before, more: blake2b(before + more, digest_size=ID_BYTES).digest(), initial=b"")
-    return [digest.hex() for digest in digests]
+    return nodes, resolved(parts.where(F.size("ends") > 0), "conv_id")
