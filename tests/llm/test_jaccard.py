@@ -11,6 +11,7 @@ from tests.llm.samples import LONG_TEXT, ODD_ROWS, corpus, prose
 from tests.support import tuples
 from yearmark.llm import group_matrix
 from yearmark.llm.components import connected_components
+from yearmark.llm.group_matrix import GroupJoin
 from yearmark.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes, similarity_join
 from yearmark.runtime import Limit, local_frame
 
@@ -76,6 +77,30 @@ def test_the_join_finds_every_link_also_beyond_the_broadcast_limit(tight_spark):
     assert dict(members.collect()) == {key: representative.get(held) for key, held in sets.items()}
 
 
+def test_groups_that_share_only_a_rare_phrase_are_not_brought_together(spark, monkeypatch):
+    # Filled-in templates whose values recur, so that every text has each of its phrases in common with some others.
+    draw = random.Random(0)
+    fillings = [[draw.randrange(60) for _ in range(40)] for _ in range(300)]
+    fillings += [[*values[:-1], 60] for values in fillings[:5]]
+    texts = {n: " ".join(f"{slot}={v} a b c d e{slot}" for slot, v in enumerate(own)) for n, own in enumerate(fillings)}
+    counts = {}
+
+    def counting(step):
+        def counted(*given):
+            pairs = step(*given)
+            counts[step.__name__] = pairs.count()
+            return pairs
+
+        return counted
+
+    for step in GroupJoin._comparable, GroupJoin._all_pairs:
+        monkeypatch.setattr(GroupJoin, step.__name__, counting(step))
+    found = near_duplicate_classes(corpus(spark, texts.items()), Similarity(group_members=1))
+    component = brute_force_components(texts, brute_force_links({n: shingles(texts[n], 5) for n in texts}, 0.75))
+    assert {row.doc_id: row.component_id for row in found.collect()} == component
+    assert len(set(component.values())) == 300 and 10 * counts["_all_pairs"] < counts["_comparable"]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     copies = [(20, "twice THE  same"), (21, f"{LONG_TEXT} with an ending")]
     kept = [(22, ""), (23, None), (None, "one text")]

@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = materialize(edges.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint"))
     for table in reversed(rounds):
-        later = labels.withColumnRenamed("node", "merged")
-        component = F.coalesce("component", "merged").alias("component")
-        labels = materialize(table.join(later, "merged", "left").select("node", component))
+        later = table.groupBy("merged").count().join(labels.withColumnRenamed("node", "merged"), "merged")
+        attached = Lookup.of(later, "merged", uses="count").attach(table, "component", how="left")
+        labels = materialize(attached.select("node", F.coalesce("component", "merged").alias("component")))
     if not rounds:
         return labels
     names = labels.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("nodes"))

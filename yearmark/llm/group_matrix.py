@@ -3,9 +3,10 @@
 1. Similar sets are partitioned into bounded groups. Each group stores its union of shingles, and
    finds the links among its own members with one matrix product.
 2. The token-group matrix says which groups hold each shingle. It reduces every group to the
-   members that share enough with other groups, and leads those to the few that could hold a partner.
+   members that share enough with other groups. Counting the rare shingles that two groups have
+   in common there bounds their members' overlaps, and only pairs that qualify are brought together.
 3. A member's overlap with such a group's union bounds its overlap with everyone in it. The group
-   is opened only where that bound qualifies.
+   is opened only for the members whose bound qualifies too.
 
 Where very many groups would meet, each first opens just a few. That usually shows them to be one
 class, so that step 3 has nothing left to prove between them.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from yearmark.functions.lists import let
 from yearmark.llm.components import connected_components, least_reachable
 from yearmark.llm.shingles import ShingledTexts, digest
-from yearmark.llm.token_groups import GROUP_FIELDS, Group, Links
+from yearmark.llm.token_groups import GROUP_FIELDS, TOKENS_PER_SPARE, Group, Links
 from yearmark.llm.workers import expand_rows
 from yearmark.operators.lookup import Lookup
 from yearmark.runtime import materialize
@@ -151,7 +152,7 @@ class GroupJoin:
             groups, before = _merge_families(groups, links), total
 
     def _few_pairs(self, groups: DataFrame, seed: int) -> DataFrame:
-        """Some of `_all_pairs` for each group and either role, drawn without forming the others."""
+        """Some meeting pairs for each group and either role, drawn without forming the others."""
 
         def few(df: DataFrame, per: str) -> DataFrame:
             place = F.row_number().over(Window.partitionBy(per).orderBy(F.xxhash64(F.lit(seed), *df.columns)))
@@ -159,22 +160,24 @@ class GroupJoin:
 
         probes, postings = _probes_and_postings(groups)
         met = probes.join(few(postings, "token"), "token").union(few(probes, "token").join(postings, "token"))
-        pairs = self._comparable(met)
+        pairs = self._comparable(met).select("group", "opened")
         return few(pairs, "group").union(few(pairs, "opened")).distinct()
 
     def _all_pairs(self, groups: DataFrame) -> DataFrame:
-        """Each `group` with those of other families that its probes lead to, as `opened`.
+        """Each `group` with those of other families that enough of its probes lead to, as `opened`.
 
         Families meet first and their groups afterwards, so those of one family are never paired.
         """
         probes, postings = _probes_and_postings(groups)
         met = probes.select("token", "family").distinct().join(postings, "token").where("family <> other.family")
-        return self._comparable(met.join(probes, ["token", "family"]))
+        pairs = self._comparable(met.join(probes, ["token", "family"]))
+        enough = F.expr(f"count > least div {TOKENS_PER_SPARE}") | self._is_enough(F.col("count"), F.col("least"))
+        return pairs.where(enough).select("group", "opened")
 
     def _comparable(self, met: DataFrame) -> DataFrame:
         sizes_fit = (F.col("least") <= F.col("other.most")) & self._is_enough(F.col("most"), F.col("other.least"))
         pairs = met.where("family <> other.family").where(sizes_fit)
-        return pairs.select("group", F.col("other.group").alias("opened")).distinct()
+        return pairs.groupBy("group", "least", F.col("other.group").alias("opened")).count()
 
     def _open(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
         """The links from each pair's `group` into the one `opened`."""

@@ -15,7 +15,6 @@ from yearmark.llm.components import connected_components
 from yearmark.llm.group_matrix import GroupJoin
 from yearmark.llm.shingles import ShingledTexts
 from yearmark.operators.lookup import Lookup
-from yearmark.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -50,15 +49,18 @@ def near_duplicate_classes(
     Null, empty and blank texts have no shingles and are classes of their own. A row with a null
     key joins the class of an equal text, if there is one, and links nothing. Repeated rows get the
     same class; different texts under one key may join their classes. Other columns are ignored.
+    Texts of any length are compared whole, and no rows give none.
 
-    Groups that are already known to be in one class are not compared, so the work for a crowd of
-    near copies grows with its size and not with its square.
+    Groups that are already known to be in one class are not compared, which spares a crowd of near copies
+    most of its pairs. Texts that are all made of the same few phrases and yet do not link, such as filled-in
+    templates, have no rare shingle to tell them apart; nearly all their groups are compared with each other.
     """
     corpus = similarity.shingle(docs, key, text)
     components = connected_components(similarity.links(corpus, every_link=False)).withColumnRenamed("node", "id")
     component = F.coalesce("component", "id")
-    classes = materialize(corpus.sets.join(components, "id", "left").select("set", component.alias("component")))
-    return corpus.rows.join(classes, "set", "left").select(
+    classes = corpus.sets.join(components, "id", "left").withColumn("component", component)
+    shared = classes.where("copies > 1 or component <> id").select("set", "component", "copies")
+    return Lookup.of(shared, "set", uses="copies").attach(corpus.rows, "component", how="left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 

@@ -67,9 +67,9 @@ class ShingledTexts:
 
     @cached_property
     def sets(self) -> DataFrame:
-        """One of `rows` per distinct set that is not empty: that with the smallest id."""
-        usable = self.rows.where("size > 0 and id is not null")
-        return materialize(usable.groupBy("set", "size", "lowest").agg(F.min("id").alias("id")))
+        """One of `rows` per distinct set that is not empty: that with the smallest id, and how many `copies` it has."""
+        equal = self.rows.where("size > 0").groupBy("set", "size", "lowest")
+        return materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")).where("id is not null"))
 
     def linkable(self, threshold: Fraction) -> DataFrame:
         """The `sets` that could reach a Jaccard `threshold`, with the share of `lonely` shingles found in each.

@@ -11,6 +11,8 @@ from yearmark.llm.workers import sorted_distinct
 
 GROUP_FIELDS = "ids array<bigint>, sizes array<bigint>, tokens array<bigint>, bits binary"
 TOKENS_PER_PRODUCT = 4096
+# A set probes and posts one spare token for each so many, and must then meet a partner in as many more.
+TOKENS_PER_SPARE = 24
 
 # The places of linked members in two groups, and how many tokens each pair shares.
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -75,14 +77,15 @@ class Group:
         """What can link to other groups, given the tokens that they `shared` with this one, rarest first.
 
         Returns the members that share enough, reduced to those tokens, with the tokens to probe
-        and to post. Sets that overlap in n tokens still meet if each drops its n - 1 commonest,
-        so the probes of the smaller of two linked sets always meet the postings of the larger.
+        and to post. Sets that overlap in n tokens still share k if each drops its n - k commonest. So the probes
+        of the smaller of two linked sets meet the postings of the larger in more tokens than it has spare.
         """
         bits = self.bits[np.searchsorted(self.tokens, shared)]
         sets = [shared[bits[:, member // 8] & (128 >> member % 8) > 0] for member in range(len(self.ids))]
 
         def prefixes(share: Fraction) -> list[np.ndarray]:
-            return [held[: max(0, len(held) - needed + 1)] for held, needed in zip(sets, at_least(share, self.sizes))]
+            demands = zip(sets, at_least(share, self.sizes), self.sizes // TOKENS_PER_SPARE)
+            return [held[: (len(held) - n + 1 + spare) * (len(held) >= n)] for held, n, spare in demands]
 
         probes, postings = prefixes(share_of_smaller(threshold)), prefixes(threshold)
         kept = [member for member, posted in enumerate(postings) if len(posted)]
