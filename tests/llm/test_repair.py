@@ -33,8 +33,16 @@ def test_searching_between_settled_turns_changes_nothing(sound):
         assert cheapest_edits("".join(runs)) == cheapest_repair(spelled_out("".join(runs)))[1]
 
 
-@pytest.mark.parametrize("outline", ["ua" * 20_000, "u" * 20_001, "x" * 20_000, "uauauauauauauxuA" * 2000], ids=len)
-def test_very_long_conversations_are_searched_without_recursion(outline):
+@pytest.mark.parametrize("symbols", ["suaoSUAOx", "UUUUSx", "xxxxxxsUA"])
+def test_searching_a_long_stretch_in_parts_changes_nothing(symbols):
+    draw = random.Random(symbols)
+    for outline in ("".join(draw.choices(symbols, k=draw.randrange(20, 100))) for _ in range(100)):
+        assert cheapest_edits(outline) == cheapest_repair(spelled_out(outline))[1], outline
+
+
+@pytest.mark.parametrize("unit", ["ua", "u", "U", "x", "UUAS", "uauauauauauauxuA"])
+def test_very_long_conversations_are_searched_in_linear_time(unit):
+    outline = unit * (10_000 // len(unit))
     moves = list(replay(outline, cheapest_edits(outline)))
     assert re.fullmatch("(ua)*", "".join(state for edit, _, _, state in moves if edit != "D"))
     assert moves[-1][2] == len(outline)

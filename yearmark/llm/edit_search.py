@@ -5,7 +5,8 @@ assistant or other role, in upper case if its text is cut off, and `x` for a tur
 repaired roles are one optional system turn and then pairs of user and assistant, or nothing at all.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
@@ -20,6 +21,8 @@ COMPLETE = (START, "a")
 # Giving up a turn costs at least 1, and rejoining an alternation costs an insert. So a turn
 # with this many alternating ones on either side is kept by every cheapest repair.
 SETTLING_TURNS = 4
+# Every rise of the bound repeats a search, so none covers more turns than this.
+TURNS_PER_SEARCH = 24
 
 Move = tuple[str, int, int, str]
 
@@ -27,15 +30,15 @@ Move = tuple[str, int, int, str]
 def cheapest_edits(outline: str) -> str:
     """The initials of the cheapest edits in order; of equally cheap ones, the first in ASCII order.
 
-    The stretches between settled turns are searched one by one, which keeps long conversations linear.
+    The stretches between settled turns are searched one by one.
     """
     audits, start, state = [], 0, START
     for place in _settled(outline):
         role = outline[place].lower()
         goals = tuple(before for before, expected in NEXT_ROLE.items() if expected == role)
-        audits += [_deepen(outline[start:place], state, goals), KEEP]
+        audits += [_search(outline[start:place], state, goals), KEEP]
         start, state = place + 1, role
-    return "".join([*audits, _deepen(outline[start:], state, COMPLETE)])
+    return "".join([*audits, _search(outline[start:], state, COMPLETE)])
 
 
 def replay(outline: str, audit: str) -> Iterator[Move]:
@@ -46,8 +49,24 @@ def replay(outline: str, audit: str) -> Iterator[Move]:
         yield move
 
 
-def _deepen(outline: str, start: str, goals: tuple[str, ...]) -> str:
-    """Search depth first under rising bounds. `failed` keeps what a state's remaining edits cost at least."""
+def _search(outline: str, start: str, goals: tuple[str, ...]) -> str:
+    """A long stretch is searched in parts from its end, each knowing what the rest costs. That keeps it linear."""
+    rests, parts, audits = dict.fromkeys(goals, 0), [], []
+    for first in reversed(range(0, len(outline) or 1, TURNS_PER_SEARCH)):
+        part = outline[first : first + TURNS_PER_SEARCH]
+        parts.append({state: _deepen(part, state, rests) for state in (NEXT_ROLE if first else [start])})
+        rests = {state: cost - min(parts[-1].values())[0] for state, (cost, _, _) in parts[-1].items()}
+    for found in reversed(parts):
+        _, audit, start = found[start]
+        audits.append(audit)
+    return "".join(audits)
+
+
+def _deepen(outline: str, start: str, rests: Mapping[str, int]) -> tuple[int, str, str]:
+    """The cost, audit and last state of the first cheapest path that ends in one of `rests`, which adds its cost.
+
+    It searches depth first under rising bounds. `failed` keeps what a state's remaining edits cost at least.
+    """
     floors, failed = _floors(outline), {}
 
     def at_least(place: int, state: str) -> int:
@@ -59,14 +78,16 @@ def _deepen(outline: str, start: str, goals: tuple[str, ...]) -> str:
         path = [("", 0, 0, start, _moves(outline, 0, start))]
         while path:
             _, spent, place, state, untried = path[-1]
-            if place == len(outline) and state in goals:
-                return "".join(step[0] for step in path)
+            stopping = rests.get(state, math.inf) if place == len(outline) else math.inf
+            if spent + stopping <= bound:
+                return spent + stopping, "".join(step[0] for step in path), state
             for edit, cost, *reached in untried:
                 if spent + cost + at_least(*reached) <= bound:
                     path.append((edit, spent + cost, *reached, _moves(outline, *reached)))
                     break
             else:
-                failed[place, state] = min(cost + at_least(*to) for _, cost, *to in _moves(outline, place, state))
+                going_on = min(cost + at_least(*to) for _, cost, *to in _moves(outline, place, state))
+                failed[place, state] = min(stopping, going_on)
                 path.pop()
 
 
