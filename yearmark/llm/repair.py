@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from yearmark.llm.edit_search import DELETE, DOOMED, INSERT, KEEP, cheapest_edits, replay
 from yearmark.llm.turns import ID_BYTES, joined_ids, turn_id
 from yearmark.llm.workers import Memo, expand_rows
-from yearmark.runtime import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SENTENCE_ENDS = (".", "!", "?")
@@ -72,7 +71,7 @@ def repair_conversations(
         "steps array<struct<edit:string,source:int,role:string>>, "
         f"gaps bigint, {', '.join(f'{name} bigint' for name in FIGURES)}, audit string"
     )
-    plans = materialize(expand_rows(_outlines(blocks), partial(_plan_blocks, Memo(cheapest_edits)), returns))
+    plans = expand_rows(_outlines(blocks), partial(_plan_blocks, Memo(cheapest_edits)), returns)
     named = F.col("conversation.id").alias(key)
     report = plans.where(F.col("audit").isNotNull()).select(named, "gaps", *FIGURES, "audit")
     planned = blocks.join(plans.hint("merge"), ["conversation", "block"])
