@@ -5,7 +5,6 @@ The plan's patterns offer each length a numbered series of places, and the piece
 among those of its length takes the n-th. So one shuffle places all pieces, however many they are.
 """
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,8 +17,10 @@ from yearmark.functions.lists import constant_array
 from yearmark.llm.bpe import ID_BYTES
 from yearmark.llm.cutting_stock import Pattern, relax, round_patterns
 from yearmark.operators.lookup import Lookup
-from yearmark.runtime import Limit, local_frame, materialize
+from yearmark.operators.ordering import running_totals
+from yearmark.runtime import local_frame, materialize
 
+PIECES_PER_BUCKET = 256
 # A series of places: `copies` neighbouring ones from `offset` on, in each sequence from `sequence` on.
 SERIES = "array<struct<first_rank:bigint,copies:int,sequence:bigint,offset:int>>"
 
@@ -93,14 +94,13 @@ class Packing:
 
     def _ranked(self, pieces: DataFrame) -> DataFrame:
         """Add `_rank` within each length, in a random order. A frequent length is split into buckets by that order."""
-        counts, most = _piece_counts(self.patterns), Limit.SINGLE_TASK_ROWS.of(pieces.sparkSession)
-        buckets = constant_array([math.ceil(counts[length] / most) for length in range(self.capacity + 1)], "bigint")
+        counts = _piece_counts(self.patterns)
+        buckets = constant_array([counts[n] // PIECES_PER_BUCKET + 1 for n in range(self.capacity + 1)], "bigint")
         draw = F.xxhash64(*pieces.columns)
         dealt = pieces.withColumn("_bucket", F.struct("length", F.pmod(draw, buckets[F.col("length").cast("int")])))
-        so_far = F.sum("count").over(Window.partitionBy("_bucket.length").orderBy("_bucket"))
-        sizes = dealt.groupBy("_bucket").count().withColumn("_before", so_far - F.col("count"))
+        sizes = running_totals(dealt.groupBy("length", "_bucket").count(), ["_bucket"], F.col("count"), by=["length"])
         numbered = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(draw)) - 1)
-        carried = Lookup.of(sizes, "_bucket", "count").attach(numbered, "_before")
+        carried = Lookup.of(sizes.select("_bucket", "count", "_before"), "_bucket", "count").attach(numbered, "_before")
         return carried.withColumn("_rank", F.col("_before") + F.col("_rank"))
 
 
