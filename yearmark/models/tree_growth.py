@@ -108,9 +108,10 @@ def _finish(data: TrainingRows, sampler: Sampler, crown: Levels, small: Frontier
 
     def deal(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
         row, node, times = map(np.concatenate, zip(*sampler.drawn(block, rows, router)))
+        starts, node, times = block.starts, node.astype(np.int32), times.astype(np.int16)
         for part, own in by_address(small.part[node]):
             sent, places = renumbered(row[own])
-            yield part, (tuple(block.take(sent)), places, node[own].astype(np.int32), times[own].astype(np.int16))
+            yield part, (tuple(block.take(sent, starts)), places, node[own], times[own])
 
     def finish_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parcels := list(unwrap(batches))):

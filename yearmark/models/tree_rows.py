@@ -51,8 +51,9 @@ class Block(NamedTuple):
     def starts(self) -> np.ndarray:
         return np.cumsum(self.lengths) - self.lengths
 
-    def take(self, rows: np.ndarray) -> "Block":
-        used, entries = renumbered(self.entries[spans(self.starts[rows], self.lengths[rows])])
+    def take(self, rows: np.ndarray, starts: np.ndarray) -> "Block":
+        """Some rows as a block of their own, given this one's `starts`."""
+        used, entries = renumbered(self.entries[spans(starts[rows], self.lengths[rows])])
         return Block(0, self.labels[rows], self.weights[rows], self.lengths[rows], entries, self.codes[used])
 
     def decoded(self, coding: Coding) -> SparseRows:
@@ -156,7 +157,11 @@ def sum_by_key(keys: np.ndarray, owners: np.ndarray, sums: np.ndarray) -> tuple[
 
 def renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of some small numbers, and each number's place among them."""
-    used = np.zeros(numbers.max(initial=0) + 1, bool)
+    span = numbers.max(initial=0) + 1
+    if span > 16 * len(numbers):
+        distinct, places = np.unique(numbers, return_inverse=True)
+        return distinct.astype(np.int64), places.astype(np.int32)
+    used = np.zeros(span, bool)
     used[numbers] = True
     return np.flatnonzero(used), (np.cumsum(used, dtype=np.int32) - 1)[numbers]
 

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from yearmark.functions.lists import constant_array
 from yearmark.functions.sparse import feature_parts
 from yearmark.models.tree_nodes import NODES, VALUES_AT_ONCE, Cut, SparseRows, Trees, reached
-from yearmark.operators.linalg import as_lists
+from yearmark.models.tree_splits import scramble
+from yearmark.operators.linalg import accumulate, as_lists
 from yearmark.operators.relational import join_blocks, union_all
 from yearmark.runtime import Limit, materialize, materialize_with
 
-FEWEST_ROWS_PER_BLOCK = 64
+FEWEST_ROWS_PER_MEETING = 64
 
 
 @dataclass(frozen=True)
@@ -39,15 +41,12 @@ class TreeTable:
     def with_totals(self, df: DataFrame, cuts: Sequence[Cut], step: float) -> DataFrame:
         """Add `_totals`: per cut, the sum of the trees' values in whole `step`s. Waves are shuffled one by one."""
         rows, size = materialize_with(df.withColumn("_row", F.monotonically_increasing_id()), n=F.count("*"))
-        per_block = min(Limit.SINGLE_TASK_ROWS.of(df.sparkSession), VALUES_AT_ONCE // len(cuts))
-        blocks = size["n"] // max(per_block, FEWEST_ROWS_PER_BLOCK) + 1
-        block = F.pmod(F.xxhash64("_row"), F.lit(blocks)).cast("int").alias("meeting")
-        inputs, totals = rows.select("_row", *feature_parts(df), block), []
+        inputs, totals = rows.select("_row", *feature_parts(df)), []
         lists = F.collect_list("_totals")
         zeros = F.array_repeat(F.lit(0).cast("bigint"), len(cuts))
         summed = F.aggregate(lists, zeros, lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b))
         for wave in self._waves():
-            parts = union_all([*totals, _wave_totals(wave, _crown(wave, cuts), inputs, blocks, cuts, step)])
+            parts = union_all([*totals, _wave_totals(wave, _crown(wave, cuts), inputs, size["n"], cuts, step)])
             totals = [materialize(parts.groupBy("_row").agg(summed.alias("_totals")))]
         return join_blocks([rows, *totals], ["_row"], "inner").drop("_row")
 
@@ -81,28 +80,48 @@ def _crown(wave: DataFrame, cuts: Sequence[Cut]) -> pa.Table:
 
 
 def _wave_totals(
-    wave: DataFrame, crown: pa.Table, rows: DataFrame, blocks: int, cuts: Sequence[Cut], step: float
+    wave: DataFrame, crown: pa.Table, rows: DataFrame, n: int, cuts: Sequence[Cut], step: float
 ) -> DataFrame:
-    """One row (_row, _totals) for each row and each part in which it has a leaf."""
+    """One row (_row, _totals) for each of `n` rows and each part in which it has a leaf.
+
+    A part that too many rows visit is copied, and meets some of them in each of several tasks.
+    """
+    spark, parts = rows.sparkSession, int(crown["part"].to_numpy().max()) + 1
+    most = max(FEWEST_ROWS_PER_MEETING, min(Limit.SINGLE_TASK_ROWS.of(spark), VALUES_AT_ONCE // len(cuts)))
+    router, visitors = Trees.of(crown), np.zeros(parts)
+
+    def count(total: np.ndarray, batch: pa.RecordBatch, _: None) -> None:
+        total += np.bincount(_visits(router, batch)[0], minlength=parts)
+
+    if n > most:
+        cores = spark.sparkContext.defaultParallelism
+        visitors = accumulate(rows.coalesce(cores), cores, (parts,), count)
+    copies = visitors.astype(np.int64) // most + 1
+    firsts = np.append(0, np.cumsum(copies))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        router = Trees.of(crown)
         for batch in batches:
-            sparse, n = SparseRows.of(batch["slots"], batch["values"]), batch.num_rows
-            visits = np.unique([tree.part[tree.leaves(sparse)] * np.int64(n) + np.arange(n) for tree in router])
-            for part, row in (np.divmod(visits[start : start + n], n) for start in range(0, len(visits), n)):
-                meeting = part * blocks + batch["meeting"].to_numpy()[row]
-                yield batch.take(row).set_column(3, "meeting", pa.array(meeting, pa.int32()))
+            (part, row), draws = _visits(router, batch), scramble(batch["_row"].to_numpy()) >> 24
+            meeting = pa.array(firsts[part] + draws[row] % copies[part], pa.int32())
+            for some in (slice(start, start + len(batch)) for start in range(0, len(row), len(batch))):
+                yield batch.take(row[some]).append_column("meeting", meeting[some])
 
-    def score(key: tuple, visitors: pa.Table, nodes: pa.Table) -> pa.Table:
+    def score(guests: pa.Table, nodes: pa.Table) -> pa.Table:
         trees = Trees.of(pa.concat_tables([crown, nodes.select(NODES.names).cast(crown.schema)]))
-        sparse = SparseRows.of(visitors["slots"].combine_chunks(), visitors["values"].combine_chunks())
-        totals = trees.totals(sparse, cuts, step, part=key[0].as_py() // blocks)
-        return pa.table({"_row": visitors["_row"].combine_chunks(), "_totals": as_lists(totals)})
-
-    first = F.col("part") * blocks
-    copies = wave.withColumn("meeting", F.explode(F.sequence(first, first + blocks - 1)))
-    sides = rows.mapInArrow(deal, rows.schema), copies
-    meetings = (int(crown["part"].to_numpy().max()) + 1) * blocks
-    visitors, nodes = (side.repartitionById(meetings, "meeting").groupBy("meeting") for side in sides)
-    return visitors.cogroup(nodes).applyInArrow(score, "_row bigint, _totals array<bigint>")
+        sparse = SparseRows.of(guests["slots"].combine_chunks(), guests["values"].combine_chunks())
+        totals = trees.totals(sparse, cuts, step, nodes["part"][0].as_py())
+        return pa.table({"_row": guests["_row"].combine_chunks(), "_totals": as_lists(totals)})
+
+    first, stop = (constant_array(firsts.tolist(), "int")[F.col("part") + later] for later in (0, 1))
+    dealt = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, meeting int")
+    sides = dealt, wave.withColumn("meeting", F.explode(F.sequence(first, stop - 1)))
+    guests, hosts = (side.repartitionById(int(firsts[-1]), "meeting").groupBy("meeting") for side in sides)
+    return guests.cogroup(hosts).applyInArrow(score, "_row bigint, _totals array<bigint>")
+
+
+def _visits(router: Trees, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a part and a row of the batch that the crowns lead into it."""
+    rows = SparseRows.of(batch["slots"], batch["values"])
+    pairs = np.sort([tree.part[tree.leaves(rows)] for tree in router], axis=0)
+    tree, row = np.nonzero(np.diff(pairs, axis=0, prepend=-1))
+    return pairs[tree, row], row

@@ -1,7 +1,9 @@
 """Tuples of NumPy arrays as single rows, which Spark shuffles and stores far faster than a row per number."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -32,6 +34,20 @@ def fetch(parcels: DataFrame) -> list:
     return list(unwrap([parcels.toArrow()]))
 
 
+def deliver(
+    parcels: DataFrame, tasks: int, receive: Callable[[int, Iterator[pa.Buffer]], Iterable[pa.Table]], *order: str
+) -> DataFrame:
+    """Stream each address's parcels, in `order`, to `receive`, which answers with others. None are held meanwhile."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["address"].to_pylist(), batch["parcel"]))
+        for address, own in groupby(rows, itemgetter(0)):
+            for answer in receive(address, (parcel.as_buffer() for _, parcel in own if parcel.is_valid)):
+                yield from answer.to_batches()
+
+    return parcels.repartitionById(tasks, "address").sortWithinPartitions("address", *order).mapInArrow(stream, PARCELS)
+
+
 def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct address with the ascending places where it stands."""
     order = np.argsort(addresses, kind="stable")

@@ -6,6 +6,7 @@ stay where they are from pass to pass, and an algorithm is written once for both
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -20,12 +21,11 @@ from pyspark.sql import functions as F
 from yearmark.functions.hashing import row_hash
 from yearmark.functions.sparse import feature_parts, vector_width
 from yearmark.operators.linalg import accumulate, as_lists, coordinates, dot_products
-from yearmark.operators.parcels import PARCELS, by_address, unwrap, wrap, wrap_all
+from yearmark.operators.parcels import PARCELS, by_address, deliver, unwrap, wrap, wrap_all
 from yearmark.operators.relational import join_blocks, union_all
 from yearmark.runtime import Limit, cached, materialize, tasks_for, with_row_ids
 
-ENTRIES_PER_BLOCK = (10_000, 250_000)
-SHARDS = "address int, numbers binary"
+ENTRIES_PER_BLOCK = (10_000, 1_000_000)
 # The address under which a pass's figures travel beside its sums per feature.
 FIGURES = -1
 
@@ -97,7 +97,7 @@ class InlineMatrix:
 
 @dataclass(frozen=True)
 class ShardedMatrix:
-    """The same as a stored table of `count` shards, in which slot s is row s div `count` of shard s mod `count`."""
+    """The same as a table of `count` shards of plain doubles. Slot s is row s div `count` of shard s mod `count`."""
 
     shards: DataFrame
     width: int
@@ -110,7 +110,7 @@ class ShardedMatrix:
 
     def total(self, measure: Callable[..., np.ndarray], *others: "ShardedMatrix") -> np.ndarray:
         def add(total: np.ndarray, batch: pa.RecordBatch, _: None) -> None:
-            for numbers in batch["numbers"]:
+            for numbers in batch["parcel"]:
                 total += np.frombuffer(numbers.as_buffer()).reshape(total.shape)
 
         results, shape = self._per_shard(measure, others)
@@ -122,7 +122,7 @@ class ShardedMatrix:
         def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (shard for batch in batches for shard in batch.to_pylist()):
                 slots = np.arange(shard["address"], width, count, dtype=np.int32)
-                weights = np.frombuffer(shard["numbers"]).reshape(len(slots), columns)
+                weights = np.frombuffer(shard["parcel"]).reshape(len(slots), columns)
                 yield pa.record_batch({"slot": slots, "weights": as_lists(weights)})
 
         return self.shards.mapInArrow(spread, "slot int, weights array<double>")
@@ -145,10 +145,9 @@ class ShardedMatrix:
                 for asker, (*_, slots) in zip(batch["address"].to_pylist(), unwrap([batch])):
                     yield from wrap_all((to, (asker, slots[at])) for to, at in by_address(slots % count)).to_batches()
 
-        def reply(shard: pa.Table, requests: pa.Table) -> pa.Table:
-            rows = len(range(shard["address"][0].as_py(), width, count))
-            values = np.frombuffer(shard["numbers"][0].as_buffer()).reshape(rows, columns)
-            return wrap_all((asker, (slots, values[slots // count])) for asker, slots in unwrap([requests]))
+        def reply(address: int, parcels: Iterator[pa.Buffer]) -> Iterator[pa.Table]:
+            values = np.frombuffer(next(parcels)).reshape(len(range(address, width, count)), columns)
+            return (wrap_all([(asker, (slots, values[slots // count]))]) for asker, slots in map(pickle.loads, parcels))
 
         def run(own: pa.Table, replies: pa.Table) -> pa.Table:
             block = SparseBlock(*next(unwrap([own])))
@@ -157,8 +156,8 @@ class ShardedMatrix:
                 weights[np.searchsorted(block.slots, slots)] = values
             return work(block, weights)
 
-        requests = blocks.mapInArrow(ask, PARCELS).groupBy("address")
-        replies = self.shards.groupBy("address").cogroup(requests).applyInArrow(reply, PARCELS)
+        requests = blocks.mapInArrow(ask, PARCELS).withColumn("after_shard", F.lit(True))
+        replies = deliver(union_all([self.shards, requests]), count, reply, "after_shard")
         return blocks.groupBy("address").cogroup(replies.groupBy("address")).applyInArrow(run, returns)
 
     def _per_shard(self, work: Callable[..., np.ndarray], others: tuple) -> tuple[DataFrame, tuple]:
@@ -167,13 +166,13 @@ class ShardedMatrix:
         sizes = [matrix.columns for matrix in matrices]
 
         def run(shards: pa.Table) -> pa.Table:
-            address, given = shards["address"][0].as_py(), shards.sort_by("place")["numbers"]
+            address, given = shards["address"][0].as_py(), shards.sort_by("place")["parcel"]
             rows = len(range(address, width, count))
             arrays = [np.frombuffer(numbers.as_buffer()).reshape(rows, n) for numbers, n in zip(given, sizes)]
             return _shard(address, work(*arrays))
 
         tagged = union_all(matrix.shards.withColumn("place", F.lit(place)) for place, matrix in enumerate(matrices))
-        results = tagged.repartitionById(count, "address").groupBy("address").applyInArrow(run, SHARDS)
+        results = tagged.repartitionById(count, "address").groupBy("address").applyInArrow(run, PARCELS)
         return results, np.shape(work(*(np.zeros((0, n)) for n in sizes)))
 
 
@@ -224,13 +223,13 @@ class RowBlocks:
         needed = math.ceil(width * most_columns / Limit.MODEL_VALUES.of(spark))
         if needed <= 1:
             return InlineMatrix(make(np.arange(width)))
-        count = min(width, max(needed, self.tasks))
+        count = min(width, max(needed, self._busy))
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for address in (address for batch in batches for address in batch["id"].to_pylist()):
                 yield from _shard(address, make(np.arange(address, width, count))).to_batches()
 
-        shards = materialize(spark.range(count).mapInArrow(fill, SHARDS))
+        shards = materialize(spark.range(count).mapInArrow(fill, PARCELS))
         return ShardedMatrix(shards, width, make(np.arange(0)).shape[1], count)
 
     def sweep(self, matrix: Matrix, work: PerSlot, columns: int, figures: int = 0) -> tuple[Matrix, np.ndarray]:
@@ -245,9 +244,14 @@ class RowBlocks:
                 total[:size].reshape(len(values), columns)[block.slots] += per_slot
                 total[size:] += own
 
-        total = accumulate(self.blocks, self.tasks, (size + figures,), add, matrix.values)
+        total = accumulate(self.blocks.coalesce(self._busy), self._busy, (size + figures,), add, matrix.values)
         return InlineMatrix(total[:size].reshape(self.width, columns)), total[size:]
 
+    @property
+    def _busy(self) -> int:
+        """As many tasks as run at once. More would only multiply what each sends per feature."""
+        return min(self.tasks, self.blocks.sparkSession.sparkContext.defaultParallelism)
+
     def _sweep_shards(self, matrix: ShardedMatrix, work: PerSlot, columns: int, figures: int) -> tuple:
         width, count = matrix.width, matrix.count
 
@@ -256,17 +260,16 @@ class RowBlocks:
             parts = [(to, (block.slots[at] // count, per_slot[at])) for to, at in by_address(block.slots % count)]
             return wrap_all([*parts, (FIGURES, (np.arange(figures), own))])
 
-        def gather(parts: pa.Table) -> pa.Table:
-            address = parts["address"][0].as_py()
+        def gather(address: int, parcels: Iterator[pa.Buffer]) -> list[pa.Table]:
             total = np.zeros(figures if address == FIGURES else (len(range(address, width, count)), columns))
-            for rows, values in unwrap([parts.drop_null()]):
+            for rows, values in map(pickle.loads, parcels):
                 total[rows] += values
-            return _shard(address, total)
+            return [_shard(address, total)]
 
         every = self.blocks.sparkSession.range(FIGURES, count, numPartitions=1).selectExpr("int(id) as address")
         parts = union_all([matrix.meet(self.blocks, scatter, PARCELS), every])
-        sums = materialize(parts.groupBy("address").applyInArrow(gather, SHARDS))
-        own = np.frombuffer(sums.where(F.col("address") == FIGURES).first().numbers) if figures else np.zeros(0)
+        sums = materialize(deliver(parts, count, gather))
+        own = np.frombuffer(sums.where(F.col("address") == FIGURES).first().parcel) if figures else np.zeros(0)
         return replace(matrix, shards=sums.where(F.col("address") != FIGURES), columns=columns), own
 
 
@@ -279,4 +282,4 @@ def _pack(sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _shard(address: int, values: np.ndarray) -> pa.Table:
-    return pa.table({"address": pa.array([address], pa.int32()), "numbers": [np.asarray(values, float).tobytes()]})
+    return pa.table({"address": pa.array([address], pa.int32()), "parcel": [np.asarray(values, float).tobytes()]})
