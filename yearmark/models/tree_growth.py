@@ -30,7 +30,7 @@ from yearmark.runtime import Limit, scratch_dir
 # All rows together sum to about this many binary digits, which doubles still hold exactly.
 SUM_BITS = 48
 DRAWS_PER_PART = 1_000_000
-ENTRIES_AT_ONCE = 700_000
+ENTRIES_AT_ONCE = 2_000_000
 FEWEST_TREES_PER_WAVE = 4
 # For trees no deeper than this, a few more sums are cheaper than moving any row.
 SHALLOW = 4
