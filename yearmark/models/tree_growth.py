@@ -30,7 +30,8 @@ from yearmark.runtime import Limit, scratch_dir
 # All rows together sum to about this many binary digits, which doubles still hold exactly.
 SUM_BITS = 48
 DRAWS_PER_PART = 1_000_000
-ENTRIES_AT_ONCE = 2_000_000
+# Deep subtrees end in many small levels, whose fixed cost they share. Shallow ones do better within the cache.
+ENTRIES_AT_ONCE_PER_LEVEL, MOST_ENTRIES_AT_ONCE = 20_000, 2_000_000
 FEWEST_TREES_PER_WAVE = 4
 # For trees no deeper than this, a few more sums are cheaper than moving any row.
 SHALLOW = 4
@@ -105,6 +106,7 @@ def _wave(data: TrainingRows, sampler: Sampler, trees: range) -> tuple[pa.Table,
 def _finish(data: TrainingRows, sampler: Sampler, crown: Levels, small: Frontier) -> DataFrame:
     """The whole subtrees below the `small` nodes. A row goes once to each part that has any of its nodes."""
     rules, router = sampler.rules, _router(sampler.rules, crown, small)
+    at_once = min(MOST_ENTRIES_AT_ONCE, ENTRIES_AT_ONCE_PER_LEVEL * max(rules.max_depth, 1))
 
     def deal(block: Block, rows: SparseRows) -> Iterator[tuple[int, tuple]]:
         row, node, times = map(np.concatenate, zip(*sampler.drawn(block, rows, router)))
@@ -123,7 +125,7 @@ def _finish(data: TrainingRows, sampler: Sampler, crown: Levels, small: Frontier
         block = Block.joined(pieces)
         grower, sums = SubtreeGrower(block, rules), sampler.sums(block)
         sizes = np.bincount(node, block.lengths[row] + 1).astype(np.int64)
-        for _, own in by_address(((np.cumsum(sizes) - sizes) // ENTRIES_AT_ONCE)[node]):
+        for _, own in by_address(((np.cumsum(sizes) - sizes) // at_once)[node]):
             places, draws = Draws.of(row[own], node[own], times[own], sums)
             yield from rules.describe(grower.levels(small[places], draws), crown_levels=1).to_batches()
 
