@@ -14,7 +14,8 @@ from yearmark.operators.ordering import running_totals
 from yearmark.operators.relational import blank_missing, fill_missing, stack, union_all, unstack
 from yearmark.plans.experiments import fit_pipeline, labelled, write_records, write_years
 from yearmark.plans.feature_sets import KEY_WITH_ORIGIN, NO_ABSTRACT, UNKNOWN
-from yearmark.runtime import local_frame, materialize, together
+from yearmark.runtime import local_frame, materialize, materialize_with, together
+from yearmark.sources.arrays import triage_large_files
 from yearmark.sources.exports import (
     HIDDEN_FILE,
     UNKNOWN_ORIGIN,
@@ -30,6 +31,7 @@ from yearmark.sources.outputs import Output, publish
 from yearmark.sources.tables import LABELLED_COLUMNS, TABLES, read_both, read_table, read_test, read_train
 
 RECORD_KEY = ("file_id", "record_no")
+RECORDS_PER_SEGMENT = 4096
 
 
 @job
@@ -82,24 +84,32 @@ def predict_from_json_files(
 
 
 @job
-def import_json_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a folder of JSON array files into the tables that the other jobs read.
+def import_json_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, whole_file_bytes: int = 16 << 20
+) -> DataFrame:
+    """Turn a folder of JSON array files, of any number and size, into the tables that the other jobs read.
 
     A file's name begins with its origin, 'train' or 'test'. Each origin's accepted records are
-    numbered from 0 without gaps, by path and then by place in the file. Writes `papers_train`,
+    numbered from 0 without gaps, by path and then by place in the file. A `.json` file of more than
+    `whole_file_bytes` is read by many tasks, with the same result. Writes `papers_train`,
     `papers_test`, Spark's English `stop_words`, and a `quarantine` of the files and records that
     were set aside. Returns the papers of both origins as they were written.
     """
     origin = F.regexp_extract("file_name", r"/(train|test)[^/]*\z", 1)
-    exports = materialize(read_export_files(spark, input_dir))
+    is_large = F.col("file_name").endswith(".json") & (F.col("file_size") > whole_file_bytes)
+    exports, found = materialize_with(read_export_files(spark, input_dir, is_large), large=F.count_if(is_large))
     excuse = F.when(F.col("hidden"), HIDDEN_FILE).when(origin == "", UNKNOWN_ORIGIN)
-    triaged = materialize(triage(exports.where(excuse.isNull())).withColumn("origin", origin))
+    triaged = materialize(triage(exports.where(excuse.isNull() & ~is_large)))
+    if found["large"]:
+        triaged = triaged.unionByName(triage_large_files(spark, input_dir, is_large & (origin != "")))
+    triaged = triaged.withColumns({"record_no": F.col("record_no").cast("bigint"), "origin": origin})
     strays = exports.where(excuse.isNotNull()).select("file_id", "file_name", excuse.alias("reason"))
 
-    accepted, file = triaged.where("accepted"), ["origin", "file_name"]
-    starts = running_totals(accepted.groupBy(*file).count(), ["file_name"], F.col("count"), by=["origin"])
-    place = F.row_number().over(Window.partitionBy(*file).orderBy("record_no")) - 1
-    papers = accepted.join(starts, file).withColumn("paper_id", F.col("_before") + place)
+    accepted = triaged.where("accepted").withColumn("segment", F.expr(f"record_no div {RECORDS_PER_SEGMENT}"))
+    segment = ["origin", "file_name", "segment"]
+    starts = running_totals(accepted.groupBy(*segment).count(), segment[1:], F.col("count"), by=["origin"])
+    place = F.row_number().over(Window.partitionBy(*segment).orderBy("record_no")) - 1
+    papers = accepted.join(starts, segment).withColumn("paper_id", F.col("_before") + place)
     output = _publish_inputs(papers, union_all([quarantined(triaged), strays]), output_dir)
     return stack(train=output.read("papers_train"), test=output.read("papers_test"))
 

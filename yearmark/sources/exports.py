@@ -36,19 +36,28 @@ EMPTY_FILE, INVALID_FILE, BAD_YEAR, UNKNOWN_ORIGIN = "empty_file", "invalid_file
 HIDDEN_FILE = "hidden_file"
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in and below a folder, as a table of (file_id, file_name, hidden, body) with the path as name.
+def scan_folder(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
+    """The texts in and below a folder: file_name, file_size, the `start` of the stretch that a task reads, value."""
+    scanned = spark.read.text(folder, recursiveFileLookup=True, **options)
+    name = F.regexp_replace("_metadata.file_path", SCHEME, "/").alias("file_name")
+    return scanned.select(name, "_metadata.file_size", F.col("_metadata.file_block_start").alias("start"), "value")
 
-    Spark reads nothing whose name, or whose folder's, begins with `_` or `.`. Such files are `hidden`, without a body.
+
+def read_export_files(spark: SparkSession, folder: str, is_large: Column) -> DataFrame:
+    """All files in and below a folder, as (file_id, file_name, file_size, hidden, body) with the path as name.
+
+    Spark reads nothing whose name, or whose folder's, begins with `_` or `.`. Such files are `hidden`. They
+    have no body, and neither has one that `is_large` by its name and size.
     """
-    scanned = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    scanned = scan_folder(spark, folder, wholetext=True)
     # A scan also yields no row for an empty file, so the names come from listings.
     visible = {re.sub(SCHEME, "/", uri) for uri in scanned.inputFiles()}
-    names = [re.sub(SCHEME, "/", uri) for uri in files.list_files(spark, folder)]
-    listed = local_frame(spark, [(name, name not in visible) for name in names], "file_name string, hidden boolean")
-    name = F.regexp_replace("_metadata.file_path", SCHEME, "/")
-    exports = listed.join(scanned.select(name, "value").toDF("file_name", "body").hint("merge"), "file_name", "left")
-    return exports.select(F.xxhash64("file_name").alias("file_id"), "file_name", "hidden", "body")
+    sizes = {re.sub(SCHEME, "/", uri): size for uri, size in files.list_files(spark, folder)}
+    rows = [(name, size, name not in visible) for name, size in sizes.items()]
+    listed = local_frame(spark, rows, "file_name string, file_size bigint, hidden boolean")
+    bodies = scanned.where(~is_large).select("file_name", F.col("value").alias("body"))
+    exports = listed.join(bodies.hint("merge"), "file_name", "left")
+    return exports.select(F.xxhash64("file_name").alias("file_id"), *listed.columns, "body")
 
 
 def parse_array(body: Column) -> Column:
@@ -71,6 +80,11 @@ def parse_array(body: Column) -> Column:
     return let(F.from_json(document, schema, STRICT_JSON), records_if_whole)
 
 
+def parse_lone_record(body: Column) -> Column:
+    """The record of a body that is a JSON array of exactly one object, else null."""
+    return let(parse_array(body), lambda records: F.when(F.size(records) == 1, F.get(records, 0)))
+
+
 def parse_files(exports: DataFrame) -> DataFrame:
     """Each file's `status` ('ok', 'empty' or 'invalid') and, if it is ok, its `records`."""
     has_content = F.col("body").rlike(r"[^ \t\r\n]").alias("has_content")
@@ -104,7 +118,12 @@ def triage(exports: DataFrame) -> DataFrame:
     rows = parse_files(exports).select(
         "file_id", "file_name", "status", F.posexplode_outer("records").alias("record_no", "record")
     )
-    rows, record = rows.where("record_no is not null or status != 'ok'"), F.col("record")
+    return triage_records(rows.where("record_no is not null or status != 'ok'"))
+
+
+def triage_records(rows: DataFrame) -> DataFrame:
+    """`triage` for files that are already taken apart into (file_id, file_name, status, record_no, record)."""
+    record = F.col("record")
     reason = (
         F.when(F.col("status") == "empty", EMPTY_FILE)
         .when(F.col("status") == "invalid", INVALID_FILE)

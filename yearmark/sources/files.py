@@ -30,8 +30,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The URIs of all files in and below a folder, also those that Spark's readers pass over."""
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The URIs and sizes of all files in and below a folder, also those that Spark's readers pass over."""
     system, location = _resolve(spark, folder)
     waiting = [location]
     while waiting:
@@ -39,7 +39,7 @@ def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
             if status.isDirectory():
                 waiting.append(status.getPath())
             else:
-                yield status.getPath().toUri().toString()
+                yield status.getPath().toUri().toString(), status.getLen()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

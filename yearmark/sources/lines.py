@@ -9,12 +9,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearmark.functions.lists import let
 from yearmark.operators.lookup import Lookup
 from yearmark.operators.ordering import running_totals
 from yearmark.operators.relational import stack
 from yearmark.runtime import materialize
-from yearmark.sources.exports import BAD_YEAR, is_bad_year, parse_array, typed_columns
+from yearmark.sources.exports import BAD_YEAR, is_bad_year, parse_lone_record, typed_columns
 from yearmark.sources.tables import LABELLED_COLUMNS
 
 OK, INVALID = "ok", "invalid"
@@ -45,8 +44,7 @@ def _parsed(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         stretch = F.struct("_metadata.file_path", "_metadata.file_block_start")
         return spark.read.text(path, lineSep="\n").select(stretch.alias("_stretch"), F.col("value").alias("text"))
 
-    as_array = parse_array(F.concat(F.lit("["), "text", F.lit("]")))
-    lone = let(as_array, lambda records: F.when(F.size(records) == 1, F.get(records, 0)))
+    lone = parse_lone_record(F.concat(F.lit("["), "text", F.lit("]")))
     lines = stack(**{origin: scan(path) for origin, path in paths.items()}).withColumn("record", lone)
     record = F.col("record")
     status = F.when(record.isNull(), INVALID).when(is_bad_year(record["year"]), BAD_YEAR).otherwise(OK)
