@@ -92,6 +92,15 @@ def test_windows_equal_a_plain_greedy_packer_across_block_edges(spark, windows_p
         assert [w.offset for w in found[key]] == [tokens(new_turns(found[key][:n])) for n in range(len(found[key]))]
 
 
+def test_conversations_whose_numbers_repeat_or_are_missing_pack_like_numbered_ones(either_spark, monkeypatch):
+    monkeypatch.setattr("yearmark.llm.chat.TURNS_PER_SEGMENT", 4)
+    said = [("system", "be brief")] + [("user", f"t{n // 3:03d}" + " w" * (n // 3 % 7)) for n in range(90)]
+    numbers = {1: range(91), 2: [None] * 91, 3: [7] * 91, None: [0, *[4] * 45, *[None] * 45]}
+    found = read_back(either_spark, [(key, n, *turn) for key, own in numbers.items() for n, turn in zip(own, said)])
+    for key in numbers:
+        assert [list(map(tuple, window.turns)) for window in found[key]] == greedy_windows(said, BUDGET)
+
+
 def test_a_system_turn_over_the_budget_leaves_answers_their_questions(spark):
     said = [("system", "rule " * 2000)] + [(("user", "assistant")[n % 2], f"line {n}") for n in range(1000)]
     windows = read_back(spark, [(1, n, *turn) for n, turn in enumerate(said)], Budget())[1]

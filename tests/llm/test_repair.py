@@ -67,6 +67,15 @@ def test_reports_and_repaired_turns_equal_a_plain_search(spark, block_bits):
     assert tuples(describe_repair(repair)) == [(conv_id, *repair_report(own)) for conv_id, own in grouped.items()]
 
 
+def test_conversations_whose_numbers_repeat_or_are_missing_are_repaired_in_blocks(tight_spark):
+    draw = random.Random(3)
+    said = [(draw.choice(["user", "assistant"]), f"{draw.randrange(30)}{draw.choice('.. ')}") for _ in range(60)]
+    talks = {1: [(None, *turn) for turn in said], 2: [(draw.choice([3, 9, 9]), *turn) for turn in said]}
+    rows = [(conv_id, *row) for conv_id, own in talks.items() for row in own]
+    repair = repair_conversations(corpus(tight_spark, rows, TURNS), block_bits=2)
+    assert tuples(describe_repair(repair)) == [(conv_id, *repair_report(own)) for conv_id, own in talks.items()]
+
+
 def test_repaired_turns_say_how_they_came_about(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi."), (1, 5, "user", "Hello!"), (1, 6, "user", "Bye.")]
     repair = repair_conversations(corpus(spark, [*rows, (1, 7, "assistant", " ")], TURNS))

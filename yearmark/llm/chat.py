@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from yearmark.functions.lists import let
 from yearmark.llm.chat_template import CLOSE, turn_header, write_turn
+from yearmark.llm.turns import split_crowds
+from yearmark.operators.lookup import Lookup
+from yearmark.operators.ordering import GROUP
 
 MARKER_TOKENS = 4
 TURNS_PER_SEGMENT = 4096
@@ -94,7 +97,8 @@ def _with_prefix_sums(rows: DataFrame) -> DataFrame:
     """Add a conversation's `total` tokens, those of its opening `system` turn, and each turn's `start` after that.
 
     So only the opening system turn starts below 0. Turns are summed in segments of their numbers,
-    so that an endless conversation spreads over many tasks.
+    so that an endless conversation spreads over many tasks. So does a segment that is crowded
+    because its numbers repeat or are missing.
     """
 
     def sum_before(partition: Sequence[str], *order: str) -> Column:
@@ -108,12 +112,17 @@ def _with_prefix_sums(rows: DataFrame) -> DataFrame:
     system = F.coalesce(F.min("opening").over(whole)["system"]["tokens"], F.lit(0))
     carried = (
         rows.groupBy(*keys)
-        .agg(F.sum("tokens").alias("tokens"), opening)
-        .select(*keys, sum_before(["conversation"], "segment"), F.sum("tokens").over(whole), system)
-        .toDF(*keys, "carried", "total", "system")
+        .agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"), opening)
+        .select(*keys, "turns", sum_before(["conversation"], "segment"), F.sum("tokens").over(whole), system)
+        .toDF(*keys, "turns", "carried", "total", "system")
     )
-    start = F.col("carried") + sum_before(keys, "turn", "role", "text", "tokens") - F.col("system")
-    return rows.join(carried.hint("merge"), keys).withColumn("start", start)
+    order, most = ["turn", "role", "text", "tokens"], 2 * TURNS_PER_SEGMENT
+    ordinary, crowded = split_crowds(rows, keys, most, order, F.col("tokens"))
+    summed = ordinary.join(carried.drop("turns").hint("merge"), keys).withColumn("_before", sum_before(keys, *order))
+    if crowded:
+        of_crowds = Lookup.of(carried.where(F.col("turns") > most).withColumn(GROUP, F.struct(*keys)), GROUP, "turns")
+        summed = summed.union(of_crowds.attach(crowded, "carried", "total", "system").select(summed.columns))
+    return summed.withColumn("start", F.col("carried") + F.col("_before") - F.col("system"))
 
 
 def _deal_to_blocks(rows: DataFrame, budget: Budget) -> DataFrame:

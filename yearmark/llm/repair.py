@@ -1,6 +1,6 @@
 """Repairing the structure of conversations: blank and repeated turns go, and roles are made to alternate.
 
-Texts are shuffled once, into blocks of a bounded span of turn numbers. The search sees only a conversation's
+Texts are shuffled once, into blocks of a bounded number of turns. The search sees only a conversation's
 outline, which is some twenty bytes a turn, and sends each block its own share of the edits.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearmark.llm.edit_search import DELETE, DOOMED, INSERT, KEEP, cheapest_edits, replay
-from yearmark.llm.turns import ID_BYTES, joined_ids, turn_id
+from yearmark.llm.turns import ID_BYTES, joined_ids, turn_id, with_blocks
 from yearmark.llm.workers import Memo, expand_rows
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -63,11 +63,11 @@ def repair_conversations(
         F.coalesce(text, F.lit("")).alias("text"),
     )
     rows = turns.select(F.struct(F.col(key).alias("id")).alias("conversation"), said.alias("said"))
-    block = F.coalesce(F.shiftright("said.turn", block_bits), F.lit(-(2**63))).alias("block")
-    blocks = rows.groupBy("conversation", block).agg(F.sort_array(F.collect_list("said")).alias("said"))
+    dealt = with_blocks(rows, "conversation", "said.turn", ["said"], block_bits)
+    blocks = dealt.groupBy("conversation", "block").agg(F.sort_array(F.collect_list("said")).alias("said"))
 
     returns = (
-        f"{rows.select('conversation').schema.toDDL()}, block bigint, first_turn bigint, "
+        f"{dealt.select('conversation', 'block').schema.toDDL()}, first_turn bigint, "
         "steps array<struct<edit:string,source:int,role:string>>, "
         f"gaps bigint, {', '.join(f'{name} bigint' for name in FIGURES)}, audit string"
     )
@@ -79,7 +79,7 @@ def repair_conversations(
 
 
 def _outlines(blocks: DataFrame) -> DataFrame:
-    """Per conversation its `gaps`, and per block the role initials, text faults and ids of its turns."""
+    """Per conversation its `blocks`: their turns' role initials, text faults and ids, and which numbers they use."""
 
     def initial(said: Column) -> Column:
         letter = F.substring(said["role"], 1, 1)
@@ -89,16 +89,15 @@ def _outlines(blocks: DataFrame) -> DataFrame:
         last = F.substring(F.rtrim(said["text"], F.lit(WHITE_SPACE)), -1, 1)
         return F.when(last.isin(*SENTENCE_ENDS), "-").when(last == "", "b").otherwise("t")
 
+    numbers = F.array_distinct(F.array_compact("said.turn"))
     outline = F.struct(
         "block",
         F.array_join(F.transform("said", initial), "").alias("roles"),
         F.array_join(F.transform("said", fault), "").alias("faults"),
         joined_ids(F.transform("said", lambda said: turn_id(said["role"], said["text"]))).alias("ids"),
+        F.array(F.array_min(numbers), F.array_max(numbers), F.size(numbers)).alias("numbers"),
     )
-    numbers = F.array_distinct(F.array_compact("said.turn"))
-    span = F.try_subtract(F.max(F.array_max(numbers)), F.min(F.array_min(numbers)))
-    gaps = F.when(F.sum(F.size(numbers)) > 0, span - (F.sum(F.size(numbers)) - 1)).otherwise(0)
-    return blocks.groupBy("conversation").agg(gaps.alias("gaps"), F.sort_array(F.collect_list(outline)).alias("blocks"))
+    return blocks.groupBy("conversation").agg(F.sort_array(F.collect_list(outline)).alias("blocks"))
 
 
 def _plan_blocks(audits: Memo, row: pa.StructScalar) -> Iterator[dict]:
@@ -119,13 +118,22 @@ def _plan_blocks(audits: Memo, row: pa.StructScalar) -> Iterator[dict]:
 
     counted = Counter(faults)
     illegal = sum(left + right not in LEGAL_NEIGHBOURS for left, right in pairwise(roles))
-    report = {name: counted[letter] for letter, name in FAULTS.items()} | dict(illegal=illegal, cost=total, audit=audit)
+    report = {name: counted[letter] for letter, name in FAULTS.items()}
+    report |= dict(gaps=_gaps(blocks), illegal=illegal, cost=total, audit=audit)
     first_turn = 0
     for block, own in zip(blocks, steps):
         yield conversation | report | {"block": block["block"], "first_turn": first_turn, "steps": own}
         first_turn, report = first_turn + len(own), {}
 
 
+def _gaps(blocks: list[dict]) -> int | None:
+    """The turn numbers that are skipped within blocks and between them. Neighbouring blocks may share one."""
+    numbered = [block["numbers"] for block in blocks if block["numbers"][-1]]
+    within = sum(last - first + 1 - used for first, last, used in numbered)
+    between = sum(max(first - last - 1, 0) for (_, last, _), (first, _, _) in pairwise(numbered))
+    return within + between if within + between < 2**63 else None
+
+
 def _first_faults(blocks: list[dict]) -> Iterator[str]:
     seen = set()
     for block in blocks:

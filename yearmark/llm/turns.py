@@ -1,8 +1,13 @@
 """What the operators on conversations share."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearmark.operators.lookup import Lookup
+from yearmark.operators.ordering import GROUP, running_totals
+
 ID_BYTES = 16
 
 
@@ -14,3 +19,33 @@ def turn_id(role: Column, text: Column) -> Column:
 def joined_ids(ids: Column) -> Column:
     """A list of turn ids as one string of `ID_BYTES` bytes each."""
     return F.unhex(F.array_join(ids, ""))
+
+
+def split_crowds(
+    rows: DataFrame, keys: Sequence[str], most: int, order: Sequence[str], weight: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups of at most `most`, and those of the larger groups, if there are any.
+
+    The latter come with their `running_totals` in `order`, which many tasks work out even if all rows are equal.
+    """
+    grouped = rows.withColumn(GROUP, F.struct(*keys))
+    crowds = Lookup.of(grouped.groupBy(GROUP).count().where(F.col("count") > most), GROUP, "count")
+    if not crowds.n_keys:
+        return rows, None
+    marked = crowds.attach(grouped, "count", how="left")
+    crowded = marked.where("count is not null").select(*rows.columns, F.monotonically_increasing_id().alias("_row"))
+    return marked.where("count is null").select(rows.columns), running_totals(crowded, [*order, "_row"], weight, keys)
+
+
+def with_blocks(rows: DataFrame, key: str, turn: str, order: Sequence[str], bits: int) -> DataFrame:
+    """Add a `block` that sorts like a conversation's turns, those without a number first.
+
+    A block is a span of 2^bits turn numbers. If numbers repeat or are missing so often that a span has
+    over twice as many turns, it is cut by their rank in `order`. So no block has more than that.
+    """
+    spanned = rows.withColumn("span", F.coalesce(F.shiftright(turn, bits), F.lit(-(2**63))))
+    dealt, crowded = split_crowds(spanned, [key, "span"], 2 << bits, order, F.lit(1))
+    dealt = dealt.withColumn("part", F.lit(0).cast("long"))
+    if crowded:
+        dealt = dealt.union(crowded.withColumn("part", F.shiftright("_before", bits)).select(dealt.columns))
+    return dealt.select(*rows.columns, F.struct("span", "part").alias("block"))
