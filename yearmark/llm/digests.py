@@ -13,6 +13,7 @@ from yearmark.llm.workers import utf8
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 GROUPS_PER_BATCH = 4096
+SPAN_BITS = 12
 
 
 def joined_digests(
@@ -39,3 +40,13 @@ def joined_digests(
 
     pieces = rows.select(*keys, order, utf8(text).alias("_piece"))
     return pieces.repartition(*keys).sortWithinPartitions(*keys, order).drop(order).mapInArrow(stream, schema)
+
+
+def id_digests(rows: DataFrame, keys: Sequence[str], ids: str, name: str) -> DataFrame:
+    """Per group of `keys`, the SHA-256 of its unique `ids`, ascending and joined by commas, as the column `name`.
+
+    Spans of ids are sorted and spelled out by many tasks, so the one that hashes a hot group only reads their texts.
+    """
+    spans = rows.groupBy(*keys, F.shiftright(ids, SPAN_BITS).alias("_span"))
+    spelled = F.array_join(F.sort_array(F.collect_list(ids)).cast("array<string>"), ",")
+    return joined_digests(spans.agg(spelled.alias("_text")), keys, "_span", F.col("_text"), ",", name)

@@ -10,7 +10,7 @@ from yearmark.llm.byte_tokens import add_token_ids
 from yearmark.llm.chat import Budget, format_windows
 from yearmark.llm.chat_template import read_back_digests
 from yearmark.llm.credentials import RULES, find_credentials
-from yearmark.llm.digests import EMPTY_SHA256, joined_digests
+from yearmark.llm.digests import EMPTY_SHA256, id_digests, joined_digests
 from yearmark.llm.fingerprints import add_fingerprints, compare_texts
 from yearmark.llm.impact_search import ImpactIndex, to_integers
 from yearmark.llm.jaccard import Similarity, near_duplicate_classes
@@ -157,7 +157,7 @@ def shared_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
 def describe_trie(trie: PrefixTrie) -> DataFrame:
     """The nodes, each with a digest of the ascending ids of the conversations that end there."""
     node = ["conv_id", "depth"]
-    ends = joined_digests(trie.ends, node, "member", F.col("member").cast("string"), ",", "ends_sha256")
+    ends = id_digests(trie.ends, node, "member", "ends_sha256")
     return trie.nodes.join(ends.hint("merge"), node, "left").fillna({"ends_sha256": EMPTY_SHA256})
 
 
