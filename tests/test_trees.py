@@ -11,9 +11,10 @@ from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.metrics import mean_absolute_error
 from yearmark.evaluation.search import search
 from yearmark.evaluation.selection import eliminate
-from yearmark.models import tree_growth, tree_rows
+from yearmark.models import subtrees, tree_growth, tree_rows
 from yearmark.models.adaboost import AdaBoost
 from yearmark.models.tree_nodes import Trees
+from yearmark.models.tree_splits import Packing
 from yearmark.models.tree_table import TreeTable
 from yearmark.models.trees import Boosting, Forest, Tree
 from yearmark.plans import baselines, prediction
@@ -198,3 +199,28 @@ def test_elimination_fits_in_every_round_and_keeps_a_rare_decisive_feature(spark
     assert widths == [9, 7, 5, 3]
     assert [dropped_in[slot] for slot in (0, 1, 8, 6, 7)] == [None, None, None, 1, 1]
     assert sorted(dropped_in[slot] for slot in range(2, 6)) == [2, 2, 3, 3]
+
+
+def test_the_crowns_of_several_waves_share_their_passes(spark, monkeypatch):
+    features, labels = signed(200)
+    forest, passes, split_level = Forest(trees=12, max_depth=2), [], tree_growth.split_level
+    monkeypatch.setattr(subtrees, "GROUP_SIZE", 500)
+    expected = forest.fit(table(spark, features, labels)).trees
+
+    monkeypatch.setattr(tree_growth, "DRAWS_PER_PART", 1)
+    monkeypatch.setattr(tree_growth, "split_level", lambda *given: passes.append(1) or split_level(*given))
+    grown = forest.fit(table(limited(spark, SINGLE_TASK_ROWS=50), features, labels)).trees
+    assert len(passes) == 2
+    for name in "tree", "slot", "threshold", "children", "n", "value":
+        assert np.array_equal(getattr(grown, name), getattr(expected, name))
+
+
+@pytest.mark.parametrize(
+    ("weights", "labels", "integers"),
+    [([8, 8, 8], [-64, 0, 32], 1), ([8, 8, 8], [-(2**40), 1, 5], 2), ([8, 4, 8], [-64, 0, 32], 3)],
+)
+def test_packed_sums_add_up_exactly(weights, labels, integers):
+    sums, times = np.array([[1, 1, 1], weights, labels]), np.array([4000, 95, 1])
+    packing = Packing.of(sums, int(times.sum()))
+    packed = packing.packed(sums)
+    assert len(packed) == integers and np.array_equal(packing.unpacked(packed @ times), sums @ times)

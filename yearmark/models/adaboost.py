@@ -14,7 +14,7 @@ from yearmark.functions.lists import constant_array
 from yearmark.functions.numeric import double
 from yearmark.functions.sparse import feature_parts
 from yearmark.models.tree_growth import Goal, grow
-from yearmark.models.tree_nodes import SparseRows, Trees
+from yearmark.models.tree_nodes import Rows, SparseRows, Trees
 from yearmark.models.tree_rows import Block, TrainingRows
 from yearmark.models.tree_splits import SplitRules
 from yearmark.models.trees import TreeSettings
@@ -54,7 +54,7 @@ class AdaBoost(TreeSettings):
 def _assess(tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
     """A tree's largest miss, its weighted mean miss, and the largest weight."""
 
-    def measure(block: Block, rows: SparseRows) -> list[tuple[int, tuple]]:
+    def measure(block: Block, rows: Rows) -> list[tuple[int, tuple]]:
         misses = np.abs(block.labels - next(tree.outputs(rows)))
         return [(0, (misses.max(), misses @ block.weights, block.weights.sum(), block.weights.max()))]
 
@@ -63,7 +63,7 @@ def _assess(tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
 
 
 def _reweighted(
-    tree: Trees, worst: float, shrink: float, rows: SparseRows, labels: np.ndarray, weights: np.ndarray
+    tree: Trees, worst: float, shrink: float, rows: Rows, labels: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     return labels, weights * shrink ** (1 - np.abs(labels - next(tree.outputs(rows))) / worst)
 
