@@ -11,7 +11,7 @@ from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.metrics import mean_absolute_error
 from yearmark.evaluation.search import search
 from yearmark.evaluation.selection import eliminate
-from yearmark.models import subtrees, tree_growth, tree_rows
+from yearmark.models import subtrees, tree_growth, tree_rows, tree_table
 from yearmark.models.adaboost import AdaBoost
 from yearmark.models.tree_nodes import Trees
 from yearmark.models.tree_splits import Packing
@@ -224,3 +224,13 @@ def test_packed_sums_add_up_exactly(weights, labels, integers):
     packing = Packing.of(sums, int(times.sum()))
     packed = packing.packed(sums)
     assert len(packed) == integers and np.array_equal(packing.unpacked(packed @ times), sums @ times)
+
+
+def test_small_stored_trees_are_scored_whole_even_if_grown_in_pieces(spark, monkeypatch):
+    df, forest = table(limited(spark, SINGLE_TASK_ROWS=190), *signed(200)), Forest(trees=5, max_depth=5, as_table=True)
+    stored, crowns, wave_totals = forest.fit(df), [], tree_table._wave_totals
+    monkeypatch.setattr(tree_table, "_wave_totals", lambda *given: crowns.append(given[1]) or wave_totals(*given))
+    from_table = predictions(stored, df)
+    assert [crown["part"].to_pylist() for crown in crowns] == [[0] * 5]
+    stored.trees = Trees.of(stored.trees.nodes.toArrow())
+    assert np.array_equal(from_table, predictions(stored, df))
