@@ -74,6 +74,12 @@ def limited(spark, **limits: int):
     return session
 
 
+def shuffle_files(spark) -> set[str]:
+    """The shuffle files that a local session has on its disk."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {path for path in disk.getAllFiles().mkString("\n").splitlines() if "/shuffle_" in path}
+
+
 def outcomes_of(*runs: Run):
     """Repeat a test for the `outcome` of each run."""
     return pytest.mark.parametrize("outcome", runs, indirect=True, ids=[run.name for run in runs])

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -6,7 +8,8 @@ from pytest import approx
 
 from tests import samples
 from tests.dense import planted, predictions, signed, table
-from tests.support import limited, tuples
+from tests.support import limited, shuffle_files, tuples
+from yearmark import runtime
 from yearmark.evaluation.holdout import Holdout
 from yearmark.evaluation.metrics import mean_absolute_error
 from yearmark.evaluation.search import search
@@ -234,3 +237,14 @@ def test_small_stored_trees_are_scored_whole_even_if_grown_in_pieces(spark, monk
     assert [crown["part"].to_pylist() for crown in crowns] == [[0] * 5]
     stored.trees = Trees.of(stored.trees.nodes.toArrow())
     assert np.array_equal(from_table, predictions(stored, df))
+
+
+def test_growing_trees_frees_the_shuffle_files_of_earlier_ones(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SECONDS_BETWEEN_RELEASES", 0)
+    df, before = table(spark, *planted(40, 3)), shuffle_files(spark)
+    Tree().fit(df)
+    left, deadline = shuffle_files(spark) - before, time.monotonic() + 60
+    while left and time.monotonic() < deadline:
+        Tree().fit(df)
+        left &= shuffle_files(spark)
+    assert not left
