@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pytest import approx
 
-from tests import brute_force
+from tests import brute_force, samples
 from tests.dense import planted, predictions, table
 from tests.support import count_in_plan, limited
 from yearmark.features.blocks import Category, Terms
@@ -23,6 +23,7 @@ from yearmark.models.softmax import SoftmaxClassifier
 from yearmark.models.trees import Tree
 from yearmark.operators.parcels import PARCELS
 from yearmark.operators.wide import InlineMatrix, RowBlocks, ShardedMatrix
+from yearmark.plans.regressors import text_kernel_features
 from yearmark.runtime import concurrently, local_frame
 
 
@@ -173,3 +174,15 @@ def test_wide_features_reach_models_without_json_and_with_equal_predictions(spar
 
     narrow, wide = concurrently(spark, predicted, [spark, limited(spark, INLINE_ITEMS=8)])
     assert np.array(wide) == approx(np.array(narrow))
+
+
+def test_kernel_features_reach_the_caller_without_being_stored(spark, tmp_path, monkeypatch):
+    # Made-up papers.
+    papers = [(n, "article", f"common word{n % 5}", None, 2000 + n % 5, "P", None, None) for n in range(30)]
+    folder = samples.write(tmp_path, {"papers_train": papers, "papers_test": [], "stop_words": []})
+    frame, stored = type(spark.range(0)), set()
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.update(df.columns) or checkpoint(df))
+    rows = text_kernel_features(spark, folder, kernel=FourierRegression(directions=8, max_passes=2)).collect()
+    assert "features" in stored and "mapped" not in stored and [len(row.mapped) for row in rows] == [16] * 30
+    assert rows[0].mae == approx(np.mean([abs(row.year - row.predicted) for row in rows if row.held_out]))
