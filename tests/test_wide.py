@@ -18,6 +18,7 @@ from yearmark.functions.hashing import normal_draws
 from yearmark.functions.sparse import with_mllib_vector
 from yearmark.models.fourier import FourierMap, FourierRegression
 from yearmark.models.linear import Lasso
+from yearmark.models.network import NeuralNetwork
 from yearmark.models.ridge import Ridge
 from yearmark.models.softmax import SoftmaxClassifier
 from yearmark.models.trees import Tree
@@ -186,3 +187,18 @@ def test_kernel_features_reach_the_caller_without_being_stored(spark, tmp_path,
     rows = text_kernel_features(spark, folder, kernel=FourierRegression(directions=8, max_passes=2)).collect()
     assert "features" in stored and "mapped" not in stored and [len(row.mapped) for row in rows] == [16] * 30
     assert rows[0].mae == approx(np.mean([abs(row.year - row.predicted) for row in rows if row.held_out]))
+
+
+def test_a_network_beyond_the_model_limit_is_the_same_network(spark, tmp_path):
+    rows = [(n, f"t{n % 7} u{n % 5} v{n // 2}" if n % 50 else "", n % 7 / 7, n % 3 == 0) for n in range(1200)]
+    network = NeuralNetwork(hidden=(8, 4), max_epochs=2, learning_rate=0.05)
+
+    def fitted(session) -> tuple:
+        df = local_frame(session, rows, "id int, text string, label double, held_out boolean")
+        df, path = Featurizer([Terms("text")], ["id"]).fit(df).transform(df), f"{tmp_path}/{id(session)}"
+        PipelineModel([model := network.fit(df)]).save(path)
+        assert isinstance(model.first, ShardedMatrix) == (session is not spark)
+        return model.losses, predictions(PipelineModel.load(path), df)
+
+    whole, wide = concurrently(spark, fitted, [spark, limited(spark, MODEL_VALUES=2000)])
+    assert wide[0] == approx(whole[0], rel=1e-7) and wide[1] == approx(whole[1], abs=1e-7)
