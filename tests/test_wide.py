@@ -1,5 +1,7 @@
 """The learners for any number of features against dense arithmetic, with their matrices in memory and as tables."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +10,8 @@ from pytest import approx
 
 from tests import brute_force, samples
 from tests.dense import planted, predictions, table
-from tests.support import count_in_plan, limited
+from tests.support import count_in_plan, limited, shuffle_files
+from yearmark import runtime
 from yearmark.features.blocks import Category, Terms
 from yearmark.features.featurizer import Featurizer
 from yearmark.features.interactions import Interactions
@@ -202,3 +205,17 @@ def test_a_network_beyond_the_model_limit_is_the_same_network(spark, tmp_path):
 
     whole, wide = concurrently(spark, fitted, [spark, limited(spark, MODEL_VALUES=2000)])
     assert wide[0] == approx(whole[0], rel=1e-7) and wide[1] == approx(whole[1], abs=1e-7)
+
+
+def test_passes_over_a_sharded_matrix_free_the_shuffle_files_of_earlier_ones(tight_spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SECONDS_BETWEEN_RELEASES", 0)
+    with RowBlocks.of(table(tight_spark, *planted(50, 9))) as rows:
+        matrix = rows.matrix(lambda slots: np.ones((len(slots), 2)), 2)
+        assert rows.blocks.count() and isinstance(matrix, ShardedMatrix)
+        before = shuffle_files(tight_spark)
+        matrix, _ = rows.sweep(matrix, lambda _, own: (own, []), 2)
+        left, deadline = shuffle_files(tight_spark) - before, time.monotonic() + 60
+        while left and time.monotonic() < deadline:
+            matrix, _ = rows.sweep(matrix, lambda _, own: (own, []), 2)
+            left &= shuffle_files(tight_spark)
+    assert not left
