@@ -167,3 +167,20 @@ def test_folds_go_by_place_and_the_first_take_the_extra_rows(either_spark):
     assert [row[1] for row in tuples(df.select("key", cuts[5]))] == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 4, 4]
     with pytest.raises(ValueError):
         fold_number(df, F.col("key"), 14)
+
+
+def test_the_driver_receives_a_large_sum_once_however_many_tasks_add_to_it(spark, monkeypatch):
+    rows, size, received = spark.range(0, 50, numPartitions=5), 500_000, []
+    to_arrow = type(rows).toArrow
+
+    def watched(df):
+        received.append(to_arrow(df))
+        return received[-1]
+
+    def add(total, batch, _):
+        total += batch["id"].to_numpy().sum() * np.arange(len(total))
+
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    assert np.array_equal(linalg.accumulate(rows, 5, (size,), add), sum(range(50)) * np.arange(size))
+    assert sum(table.nbytes for table in received) < 1.01 * 8 * size
+    assert not linalg.accumulate(rows.where("id < 0"), 5, (size,), add).any()
