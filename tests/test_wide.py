@@ -12,6 +12,7 @@ from tests import brute_force, samples
 from tests.dense import planted, predictions, table
 from tests.support import count_in_plan, limited, shuffle_files
 from yearmark import runtime
+from yearmark.features import topics
 from yearmark.features.blocks import Category, Terms
 from yearmark.features.featurizer import Featurizer
 from yearmark.features.interactions import Interactions
@@ -26,7 +27,7 @@ from yearmark.models.ridge import Ridge
 from yearmark.models.softmax import SoftmaxClassifier
 from yearmark.models.trees import Tree
 from yearmark.operators.parcels import PARCELS
-from yearmark.operators.wide import InlineMatrix, RowBlocks, ShardedMatrix
+from yearmark.operators.wide import InlineMatrix, RowBlocks, ShardedMatrix, SparseBlock
 from yearmark.plans.regressors import text_kernel_features
 from yearmark.runtime import concurrently, local_frame
 
@@ -219,3 +220,17 @@ def test_passes_over_a_sharded_matrix_free_the_shuffle_files_of_earlier_ones(tig
             matrix, _ = rows.sweep(matrix, lambda _, own: (own, []), 2)
             left &= shuffle_files(tight_spark)
     assert not left
+
+
+def test_topic_mixtures_of_padded_rows_equal_those_of_each_row_alone():
+    random = np.random.default_rng(0)
+    counts = np.tile(random.poisson(np.linspace(0, 1, 30)[:, None], (30, 200)), (2, 1)).astype(float)
+    affinities, (row, column) = random.random((200, 4)), np.nonzero(counts)
+    block = SparseBlock(np.arange(60), row, column, counts[row, column], np.arange(200))
+    expected = np.ones((60, 4))
+    for _ in range(topics.STEPS_PER_ROW):
+        leanings = topics._exp_digamma(expected)
+        expected = leanings * ((counts / (leanings @ affinities.T)) @ affinities) + 1 / 4
+    mixtures = topics._mixtures(block, affinities)
+    assert mixtures == approx(expected, rel=1e-9) and np.array_equal(mixtures[:30], mixtures[30:])
+    assert sum(padded.size for _, _, padded in topics._padded_rows(block)) < 1.25 * len(row)
