@@ -1,6 +1,7 @@
 """The learners for any number of features against dense arithmetic, with their matrices in memory and as tables."""
 
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tests import brute_force, samples
 from tests.dense import planted, predictions, table
 from tests.support import count_in_plan, limited, shuffle_files
 from yearmark import runtime
-from yearmark.features import topics
+from yearmark.features import leading_components, topics
 from yearmark.features.blocks import Category, Terms
 from yearmark.features.featurizer import Featurizer
 from yearmark.features.interactions import Interactions
@@ -234,3 +235,13 @@ def test_topic_mixtures_of_padded_rows_equal_those_of_each_row_alone():
     mixtures = topics._mixtures(block, affinities)
     assert mixtures == approx(expected, rel=1e-9) and np.array_equal(mixtures[:30], mixtures[30:])
     assert sum(padded.size for _, _, padded in topics._padded_rows(block)) < 1.25 * len(row)
+
+
+def test_a_pass_for_components_never_holds_all_scores_of_a_block():
+    n, basis = 100_000, normal_draws(np.arange(1000), range(200), seed=0)
+    block = SparseBlock(np.arange(n), np.arange(n), np.arange(n) % 1000, np.ones(n), np.arange(1000))
+    tracemalloc.start()
+    image, _ = leading_components._scatter(basis.mean(axis=0), block, basis)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(image, 100 * (basis - basis.mean(axis=0))) and peak < n * 200 * 8 / 2

@@ -16,6 +16,7 @@ from yearmark.operators.wide import Matrix, RowBlocks, SparseBlock
 from yearmark.stages import Stage
 
 FEWEST_SPARE_DIRECTIONS = 10
+SCORES_AT_ONCE = 1 << 22
 # Directions whose squared length is below this share of the longest one's are rounding noise.
 NOISE = 1e-13
 
@@ -88,7 +89,10 @@ class LeadingComponentModel(Stage, Model):
 
 def _scatter(origin: np.ndarray, block: SparseBlock, basis: np.ndarray) -> tuple[np.ndarray, list]:
     """Centred scores sum to zero over all rows, so the rows themselves can stay uncentred and sparse."""
-    return block.transposed_times(block.times(basis) - origin), []
+    image, transposed, step = np.empty_like(basis), block.transposed(), SCORES_AT_ONCE // len(block.marks) + 1
+    for some in (slice(start, start + step) for start in range(0, len(origin), step)):
+        image[:, some] = transposed.times(block.times(basis[:, some]) - origin[some])
+    return image, []
 
 
 def _turned(coordinates: np.ndarray, basis: np.ndarray) -> np.ndarray:

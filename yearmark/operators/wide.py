@@ -51,9 +51,12 @@ class SparseBlock(NamedTuple):
     def times(self, per_slot: np.ndarray) -> np.ndarray:
         return dot_products((self.row, self.column, self.value), len(self.marks), per_slot.T)
 
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+    def transposed(self) -> "SparseBlock":
         order = np.argsort(self.column, kind="stable")
-        return dot_products((self.column[order], self.row[order], self.value[order]), len(self.slots), per_row.T)
+        return SparseBlock(self.slots, self.column[order], self.row[order], self.value[order], self.marks)
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        return self.transposed().times(per_row)
 
     def moments(self) -> np.ndarray:
         """Per slot, the sum of its values and that of their squares."""
