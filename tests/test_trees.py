@@ -1,4 +1,5 @@
 import time
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from yearmark.models.tree_nodes import Trees
 from yearmark.models.tree_splits import Packing
 from yearmark.models.tree_table import TreeTable
 from yearmark.models.trees import Boosting, Forest, Tree
+from yearmark.operators.parcels import fetch
 from yearmark.plans import baselines, prediction
 from yearmark.runtime import Limit, concurrently, local_frame, shared_dir
 from yearmark.sources import files
@@ -248,3 +250,29 @@ def test_growing_trees_frees_the_shuffle_files_of_earlier_ones(spark, monkeypatc
         Tree().fit(df)
         left &= shuffle_files(spark)
     assert not left
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=3, max_depth=5, min_leaf=2), Boosting(trees=2), AdaBoost(trees=2)])
+def test_rows_that_are_alike_in_the_offered_features_are_kept_once_and_give_the_same_trees(spark, monkeypatch, learner):
+    features, labels = planted(600, 8)
+    df, kept, grow = table(limited(spark, SINGLE_TASK_ROWS=400), features, labels), [], tree_growth._crowns
+
+    def watched(data, *given):
+        kept.append(sum(fetch(data.send(lambda block, _: [(0, len(block.labels))]))))
+        return grow(data, *given)
+
+    monkeypatch.setattr(tree_rows, "row_hash", lambda _: F.xxhash64("id"))
+    # These weights keep all rows apart, and are too close to 1 to change any sum.
+    apart = df.withColumn("weight", 1 + F.col("id") * 2.0**-52)
+    expected = predictions(replace(learner, weight="weight").among([0, 1]).fit(apart), df)
+    monkeypatch.setattr(tree_growth, "_crowns", watched)
+    assert predictions(learner.among([0, 1]).fit(df), df) == approx(expected, abs=1e-8)
+    assert set(kept) == {len(np.unique(np.column_stack([features[:, :2], labels]), axis=0))}
+
+
+def test_rows_with_equal_hashes_are_only_merged_if_they_are_equal(monkeypatch):
+    monkeypatch.setattr(tree_rows, "scramble", np.zeros_like)
+    labels, weights, lengths = np.array([1.0, 1, 2, 1, 1, 1]), np.array([1.0, 1, 1, 3, 1, 1]), np.array([2] * 5 + [0])
+    block = tree_rows.Block(0, labels, weights, lengths, np.array([0, 1, 0, 2, 0, 1, 0, 1, 0, 1]), np.arange(3))
+    distinct, places = block.distinct()
+    assert places.tolist() == [0, 1, 2, 3, 0, 4] and distinct.entries.tolist() == [0, 1, 0, 2, 0, 1, 0, 1]

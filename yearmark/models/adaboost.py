@@ -15,7 +15,7 @@ from yearmark.functions.numeric import double
 from yearmark.functions.sparse import feature_parts
 from yearmark.models.tree_growth import Goal, grow
 from yearmark.models.tree_nodes import Rows, SparseRows, Trees
-from yearmark.models.tree_rows import Block, TrainingRows
+from yearmark.models.tree_rows import Block, RowsByCode, TrainingRows
 from yearmark.models.tree_splits import SplitRules
 from yearmark.models.trees import TreeSettings
 from yearmark.operators.linalg import as_lists
@@ -54,9 +54,9 @@ class AdaBoost(TreeSettings):
 def _assess(tree: Trees, data: TrainingRows) -> tuple[float, float, float]:
     """A tree's largest miss, its weighted mean miss, and the largest weight."""
 
-    def measure(block: Block, rows: Rows) -> list[tuple[int, tuple]]:
-        misses = np.abs(block.labels - next(tree.outputs(rows)))
-        return [(0, (misses.max(), misses @ block.weights, block.weights.sum(), block.weights.max()))]
+    def measure(block: Block, rows: RowsByCode) -> list[tuple[int, tuple]]:
+        misses, weights = np.abs(block.labels - next(tree.outputs(rows)))[rows.of_rank], block.weights[rows.of_rank]
+        return [(0, (misses.max(), misses @ weights, weights.sum(), weights.max()))]
 
     worst, weighted, weight, heaviest = zip(*fetch(data.send(measure)))
     return float(max(worst)), math.fsum(weighted) / math.fsum(weight), float(max(heaviest))
