@@ -245,3 +245,14 @@ def test_a_pass_for_components_never_holds_all_scores_of_a_block():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert np.allclose(image, 100 * (basis - basis.mean(axis=0))) and peak < n * 200 * 8 / 2
+
+
+def test_a_pass_for_topics_never_holds_a_number_per_entry_and_topic():
+    row, column = np.repeat(np.arange(4000), 100), np.tile(np.arange(100), 4000)
+    block = SparseBlock(np.arange(4000), row, column, np.ones(len(row)), np.arange(100))
+    weights = 1 + np.random.default_rng(0).random((100, 10))
+    tracemalloc.start()
+    shared_out, _ = topics._share_out(weights.sum(axis=0), block, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shared_out.sum(axis=1) == approx(4000) and peak < 8 * 10 * len(row)
