@@ -7,7 +7,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.dense import planted, predictions, table
-from tests.support import estimate_digits
+from tests.support import estimate_digits, limited
 from yearmark.evaluation.folds import cross_validate
 from yearmark.evaluation.search import all_settings, random_settings
 from yearmark.models.adaboost import AdaBoost
@@ -84,6 +84,31 @@ def test_ridge_solves_many_folds_in_groups_that_fit_the_limit(tight_spark):
         assert actual[own] == approx(brute_force.ridge(features[~own], labels[~own], features[own]), abs=1e-5)
 
 
+def test_ridge_sends_the_driver_the_weights_of_many_folds_once_and_not_in_every_pass(spark, monkeypatch):
+    features, labels = planted(60, 300)
+    df, received = table(limited(spark, MODEL_VALUES=1000), features, labels), []
+    to_arrow = type(df).toArrow
+    monkeypatch.setattr(type(df), "toArrow", lambda frame: received.append(to_arrow(frame)) or received[-1])
+    models = Ridge(penalty=1000.0).fit_subsets(df, [F.col("group") != fold for fold in range(3)])
+    assert models[0].passes > 4 and sum(own.nbytes for own in received) < 3 * 8 * 1000
+    for fold, model in enumerate(models):
+        own = np.arange(60) % 3 != fold
+        expected = brute_force.ridge(features[own], labels[own], features, 1000.0)
+        assert predictions(model, df) == approx(expected, abs=1e-5)
+
+
+def test_ridge_on_the_executors_equals_ridge_on_the_driver_with_empty_rows_and_subsets(spark, monkeypatch):
+    features, labels = planted(12, 3)
+    features[3:] *= np.arange(9)[:, None] % 3 == 0
+    subsets = [F.col("id") < 8, F.lit(False), F.lit(True)]
+    monkeypatch.setattr("yearmark.models.ridge.ENTRIES_PER_BLOCK", (1, 100))
+    expected = Ridge().fit_subsets(table(spark, features, labels), subsets)
+    models = Ridge().fit_subsets(table(limited(spark, MODEL_VALUES=9), features, labels), subsets)
+    for model, wanted in zip(models, expected, strict=True):
+        assert model.weights.matrix == approx(wanted.weights.matrix, abs=1e-6)
+        assert model.intercept == approx(wanted.intercept, abs=1e-6)
+
+
 def test_lasso_finds_a_feature_that_matters_only_given_another(either_spark, monkeypatch):
     strong = np.array([2.0, -2.0] * 15 + [1.0] * 10)
     correction = (np.arange(40) >= 30).astype(float)
