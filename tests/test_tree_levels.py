@@ -3,12 +3,15 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from yearmark.models import tree_growth, tree_levels
 from yearmark.models.subtrees import Sampler
 from yearmark.models.tree_nodes import NODES
-from yearmark.models.tree_rows import Block, RowsByCode
+from yearmark.models.tree_rows import Block, RowLists, RowsByCode, coded_block
 from yearmark.models.tree_splits import COUNT, Coding, Frontier, SplitRules, Splits
+from yearmark.operators.linalg import as_lists
 from yearmark.operators.parcels import unwrap, wrap
 
 
@@ -30,3 +33,23 @@ def test_a_level_needs_few_bytes_per_entry_beside_the_blocks():
     ((_, totals, splits),) = unwrap(level.choose(bins))
     assert totals[:, 0].tolist() == [4 * n, 4 * n, 2 * n] and Splits(*splits).sums[COUNT].tolist() == [2 * n]
     assert peak < 4 * len(blocks) * len(entries)
+
+
+@pytest.mark.parametrize("heaviest", [1, 3])
+def test_large_nodes_read_only_the_features_on_offer_and_split_the_same(monkeypatch, heaviest):
+    random, n, width, coding, stored = np.random.default_rng(0), 2000, 100, Coding(np.array([[0, 100]]), 4), []
+    for first in 0, n:
+        numbers = {"label": random.random(n), "weight": random.integers(heaviest, size=n) + 1.0, "draw": np.arange(n)}
+        slots, values = np.tile(np.arange(width), (n, 1)), random.integers(-2, 3 + first // n, (n, width)) / 2
+        table = pa.table(numbers | {"slots": as_lists(slots), "values": as_lists(values)})
+        *fields, bounds, holders, of_rank = coded_block(table, coding, first)
+        stored.append((Block(*fields), RowsByCode(coding, n, fields[-1], bounds, holders, of_rank)))
+    rules, roots = SplitRules(coding, 10, 3, 2, 1, 0.0, 0), Frontier.roots(range(3), 2 * n)
+    router = tree_growth._router(rules, NODES.empty_table(), roots)
+    level, read, take = tree_levels._Level(Sampler(rules, 2 * n, True, 1024.0), roots, router, 3), [], RowLists.take
+    monkeypatch.setattr(RowLists, "take", lambda self, rows: read.append(self.lengths[rows].sum()) or take(self, rows))
+
+    by_code = [wrap(*sent) for sent in level.tally(stored)]
+    assert sum(read) <= len(roots) * 2 * n * rules.offered
+    monkeypatch.setattr(tree_levels, "HOLDERS_PER_ENTRY", 0)
+    np.testing.assert_equal(list(unwrap(by_code)), [parcel for _, parcel in level.tally(stored)])
