@@ -41,3 +41,11 @@ def test_values_of_short_rows_are_found_without_a_search_of_the_batch(monkeypatc
     rows, searched, search = sparse_rows(np.random.default_rng(1).normal(size=(400, 30))), [], np.searchsorted
     monkeypatch.setattr(np, "searchsorted", lambda keys, wanted: searched.extend(wanted) or search(keys, wanted))
     assert len(set(rows.leaves(random_tree(30)))) > 50 and not searched
+
+
+def test_most_values_that_a_row_lacks_are_never_looked_up(monkeypatch):
+    random, tree, looked_up, find = np.random.default_rng(1), random_tree(700), [], SparseRows._find
+    rows = sparse_rows(random.normal(size=(400, 700)) * (random.random((400, 700)) < 0.03))
+    monkeypatch.setattr(SparseRows, "_find", lambda *given: looked_up.extend(given[1]) or find(*given))
+    steps = tree.depth[rows.leaves(tree)].sum()
+    assert 0 < len(looked_up) < steps / 3
