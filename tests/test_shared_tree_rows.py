@@ -4,11 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.dense import signed, table
 from tests.support import limited
+from yearmark.evaluation.folds import fit_subsets
 from yearmark.models import tree_rows
-from yearmark.models.trees import Forest
+from yearmark.models.trees import Boosting, Forest
 from yearmark.plans import feature_studies
 from yearmark.runtime import concurrently
 
@@ -43,6 +45,17 @@ def test_confined_forests_are_the_same_from_shared_rows(spark, repeating_rows):
             fit(replace(FOREST, value_bits=8))
 
 
+@pytest.mark.parametrize("learner", [replace(FOREST, weight="group"), Boosting(trees=2, max_depth=2)])
+def test_subsets_are_coded_once_and_give_the_trees_of_separate_fits(spark, repeating_rows, codings, learner):
+    rows = repeating_rows.withColumn("label", F.round("label"))
+    subsets = [F.col("group") != 0, F.col("id") >= 160, F.when(F.col("id") == 7, True), F.lit(False)]
+    models = fit_subsets(learner, rows, subsets)
+    assert len(codings) == 1
+    expected = concurrently(spark, lambda subset: learner.fit(rows.where(subset)), subsets)
+    np.testing.assert_equal(nodes(models), nodes(expected))
+    assert [(own.offset, own.bounds) for own in models] == [(own.offset, own.bounds) for own in expected]
+
+
 def test_comparing_encoders_codes_the_papers_once(spark, folders, codings):
     assert feature_studies.compare_encoders(spark, folders["sf0.001"], forest=FOREST).count() == 7
     assert len(codings) == 1
