@@ -59,3 +59,8 @@ def test_subsets_are_coded_once_and_give_the_trees_of_separate_fits(spark, repea
 def test_comparing_encoders_codes_the_papers_once(spark, folders, codings):
     assert feature_studies.compare_encoders(spark, folders["sf0.001"], forest=FOREST).count() == 7
     assert len(codings) == 1
+
+
+def test_all_steps_of_an_elimination_code_the_papers_once(spark, folders, codings):
+    features = feature_studies.recursive_elimination(spark, folders["sf0.001"], keep=10, step=400, forest=FOREST)
+    assert features.agg(F.max("dropped_in")).first()[0] > 1 and len(codings) == 1
