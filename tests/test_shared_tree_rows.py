@@ -64,3 +64,8 @@ def test_comparing_encoders_codes_the_papers_once(spark, folders, codings):
 def test_all_steps_of_an_elimination_code_the_papers_once(spark, folders, codings):
     features = feature_studies.recursive_elimination(spark, folders["sf0.001"], keep=10, step=400, forest=FOREST)
     assert features.agg(F.max("dropped_in")).first()[0] > 1 and len(codings) == 1
+
+
+def test_both_forests_of_an_ablation_code_the_papers_once(spark, folders, codings):
+    assert feature_studies.ablate_features(spark, folders["sf0.001"], forest=FOREST).count() == 2
+    assert len(codings) == 1
